@@ -40,13 +40,14 @@ def parse_date_header(header: Column) -> Column:
     The weekday, the seconds and the comment are optional; case and the amount of white space do
     not matter. Anything else, such as a missing zone or a day that does not exist, gives null.
     """
-    fields = F.split(F.upper(F.regexp_replace(header, _DATE_HEADER, "$1 $2 $3 $4 $5 0$6 $7")), " ")
+    # Any other header matches the second alternative, which leaves all fields empty.
+    fields = F.regexp_replace(header, rf"{_DATE_HEADER}|\A.*", "$1 $2 $3 $4 $5 0$6 $7")
     # Passing the fields through a one-element array has the pattern matched once, not per field.
-    return F.when(header.rlike(_DATE_HEADER), F.transform(F.array(fields), _instant)[0])
+    return F.transform(F.array(F.split(F.upper(fields), " ")), _instant)[0]
 
 
 def _instant(fields: Column) -> Column:
-    day, year, hour, minute, second = (fields[i].cast("int") for i in (0, 2, 3, 4, 5))
+    day, year, hour, minute, second = (fields[i].try_cast("int") for i in (0, 2, 3, 4, 5))
     month = F.array_position(F.lit(list(MONTHS)), fields[1]).cast("int")
     offsets = F.map_from_arrays(
         F.lit(list(ZONE_HOURS)), F.lit([f"{hours:+03d}00" for hours in ZONE_HOURS.values()])

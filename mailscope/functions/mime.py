@@ -121,4 +121,5 @@ def mime_content(
         rows = [_read_content(raw.as_py() or b"", full_text, without_markup) for raw in messages]
         return pa.array(rows, pa.struct([(name, pa.string()) for name in _CONTENT_FIELDS]))
 
-    return decode_mime(raw_bytes)
+    # Otherwise Spark pushes a filter on the text below this call, and decodes everything twice.
+    return decode_mime.asNondeterministic()(raw_bytes)

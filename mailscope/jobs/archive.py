@@ -19,7 +19,7 @@ from mailscope.schemas import MESSAGES
 from mailscope.sources import delimited, filesystem
 from mailscope.sources.eml import read_eml
 from mailscope.sources.mbox import read_mbox
-from mailscope.sources.tables import WORD_TABLES, read_lexicon, table_path
+from mailscope.sources.words import lexicon_files, read_lexicon
 
 _LAYOUTS = {
     "messages": delimited.MESSAGES,
@@ -50,7 +50,7 @@ def analyse_archive(
         output_dir: a new or empty folder, or that of an earlier start.
         mailbox_path: mailboxes to read.
         eml_path: single message files to read. At least one of the two inputs is needed.
-        words_dir: a folder with the three word tables, in place of the default stop list.
+        words_dir: a folder for ``read_lexicon``. Without one, words are not lemmatised.
         iterations: the number of PageRank iterations.
         topic_count: the number of topics.
 
@@ -115,8 +115,7 @@ def _check_paths(
     if not inputs:
         raise ValueError("give mailboxes, message files or both")
     output = filesystem.qualified(spark, output_dir)
-    word_tables = [table_path(words_dir, name) for name in WORD_TABLES] if words_dir else []
-    for path in (*inputs, *word_tables):
+    for path in inputs + (lexicon_files(spark, words_dir) if words_dir else []):
         if not filesystem.exists(spark, path):
             raise ValueError(f"{path} does not exist")
         if f"{output}/".startswith(f"{filesystem.qualified(spark, path)}/"):

@@ -38,7 +38,7 @@ def archive_to_topics(
     topic_count: int = TOPIC_COUNT,
     lexicon: Lexicon | None = None,
 ) -> DataFrame:
-    """Like :func:`discover_topics`, but straight from a folder of message files."""
+    """Find the topics of a folder of message files, without writing the message table first."""
     require_count("topic_count", topic_count, minimum=2)
     messages = parse_messages(read_eml(spark, eml_path))
     return write_topics(model_topics(messages, topic_count, lexicon), f"{output_dir}/topics")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mailscope.functions.words import DEFAULT_STOP_WORDS, remove_stop_words, tokenize
 from mailscope.operators.messages import has_text
 from mailscope.operators.skew import balanced_join
-from mailscope.scratch import checkpoint, stage
-from mailscope.session import WORD_LIST_BYTES
+from mailscope.scratch import stage
+from mailscope.session import LEXICON_WORDS
 
 # WordNet's rules for English nouns: an ending, and what replaces it in the base form.
 NOUN_ENDINGS = (
@@ -96,10 +96,9 @@ class Lexicon:
         if nouns is not None:
             lemmas = lemma_table(nouns, exceptions).join(dropped, "form", "left_anti")
             rewrites = rewrites.union(lemmas)
-        rewrites = checkpoint(rewrites)
-        size = rewrites.agg(F.sum(F.octet_length(F.concat_ws(" ", "form", "lemma")))).first()[0]
-        fits = (size or 0) <= WORD_LIST_BYTES.get(spark)
-        return cls(rewrites, rewrites.toArrow() if fits else None)
+        limit = LEXICON_WORDS.get(spark)
+        fetched = rewrites.limit(limit + 1).toArrow()
+        return cls(rewrites, fetched if len(fetched) <= limit else None)
 
     def apply(self, tokens: DataFrame) -> DataFrame:
         """Rewrite the array ``words`` of each row, keeping order, repeats and empty arrays."""

@@ -11,7 +11,8 @@ from mailscope.operators.graph.ranking import top_ranks
 from mailscope.operators.messages import with_sent_time
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.plans.ranks import correspondent_ranks
-from mailscope.sources.tables import read_for_text_work, read_lexicon, read_table
+from mailscope.sources.tables import read_for_text_work, read_table
+from mailscope.sources.words import read_lexicon
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, *keep: str) -> vocabulary.Corpus:

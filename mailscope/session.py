@@ -37,8 +37,8 @@ class Limit:
 
 # A join key with more rows than this is cut into slices that go to different tasks.
 ROWS_PER_KEY = Limit("spark.mailscope.rowsPerKey", 250_000)
-# A word list up to this size is sent to every task; a larger one is joined.
-WORD_LIST_BYTES = Limit("spark.mailscope.wordListBytes", 16 << 20)
+# A lexicon of up to this many words is sent to every task; a larger one is joined.
+LEXICON_WORDS = Limit("spark.mailscope.lexiconWords", 1_000_000)
 # A file up to this size is read in one piece; a larger one is streamed or split.
 WHOLE_FILE_BYTES = Limit("spark.mailscope.wholeFileBytes", 32 << 20)
 

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailscope.operators.tokens import Lexicon
 from mailscope.schemas import TABLES
 from mailscope.sources.filesystem import size_in_bytes
 
-WORD_TABLES = ("stop_words", "noun_lemmas", "noun_exceptions")
-
 # Stored bytes that are worth a task of text work, and about the size of a Parquet row group.
 _BYTES_PER_TASK = 128 << 10
 _ROW_GROUP_BYTES = 32 << 20
@@ -40,11 +37,6 @@ def read_for_text_work(spark: SparkSession, tables_dir: str, name: str) -> DataF
     return table.repartition(tasks, table.columns[0])
 
 
-def read_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
-    """The lexicon of the tables ``stop_words``, ``noun_lemmas`` and ``noun_exceptions``."""
-    return Lexicon.build(spark, *(read_table(spark, tables_dir, name) for name in WORD_TABLES))
-
-
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that later steps need not redo it."""
     rows.write.parquet(folder)

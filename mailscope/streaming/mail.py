@@ -10,7 +10,7 @@ from mailscope.functions.arrays import array_sum
 from mailscope.operators.messages import parse_messages
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.operators.topics import TopicModel
-from mailscope.session import WORD_LIST_BYTES
+from mailscope.session import LEXICON_WORDS
 from mailscope.streaming.batches import append_rows
 
 SCORES = (
@@ -44,7 +44,7 @@ def score_arriving_mail(
     null for mail without any weight.
     """
     if lexicon.in_memory is None:
-        raise ValueError(f"a stream needs its lexicon in memory; raise {WORD_LIST_BYTES.key}")
+        raise ValueError(f"a stream needs its lexicon in memory; raise {LEXICON_WORDS.key}")
     model = TopicModel.load(deliveries.sparkSession, model_dir)
     tokens = prepare_tokens(_new_messages(deliveries), lexicon, keep=["file_id"])
     scored = model.with_top_topic(model.with_shares(model.vocabulary.weigh(tokens)))
