@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 
 def require_count(name: str, value: int, minimum: int) -> None:
     """Raise ``ValueError`` unless ``value`` is a whole number of at least ``minimum``."""
@@ -13,3 +15,9 @@ def require_fraction(name: str, value: float) -> None:
     """Raise ``ValueError`` unless ``value`` lies strictly between 0 and 1."""
     if not isinstance(value, (int, float)) or not 0 < value < 1:
         raise ValueError(f"{name} must lie between 0 and 1, not {value!r}")
+
+
+def require_choice(name: str, value: str, choices: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
+    if value not in choices:
+        raise ValueError(f"{name} must be one of {', '.join(choices)}, not {value!r}")

@@ -12,6 +12,7 @@ from mailscope.jobs import archive, graph_files, imports, ingest, ranks, topics
 from mailscope.operators.graph.ranking import ITERATIONS
 from mailscope.operators.topics import TOPIC_COUNT
 from mailscope.plans.catalog import REPORTS
+from mailscope.scratch import remove_intermediate_tables
 from mailscope.session import build_session
 from mailscope.sources.tables import write_table
 from mailscope.sources.words import read_lexicon
@@ -88,14 +89,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, on the active session if there is one, and print its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
+    """Run one parsed command and print its first rows."""
+    arguments = dict(vars(parsed))
     job, rows_to_show = arguments.pop("job"), arguments.pop("show")
-    spark = SparkSession.getActiveSession() or build_session()
     if "lexicon" in inspect.signature(job).parameters:
         words_dir = arguments.pop("words_dir")
         arguments["lexicon"] = read_lexicon(spark, words_dir) if words_dir else None
     result = job(spark, **arguments)
     if rows_to_show:
         result.show(rows_to_show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own, and clear its intermediate tables afterwards."""
+    parsed = build_parser().parse_args(argv)
+    with build_session() as spark:
+        try:
+            run(spark, parsed)
+        finally:
+            remove_intermediate_tables()

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode has no white space above U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# The characters that end a line, and all white space, as character classes.
-_BREAK = r"[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]"
+# The characters that end a line (Java's \v has most of them), and all white space.
+_BREAK = r"[\v\x1c-\x1e]"
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# A whole run of white space that holds a line break or two spaces in a row.
-_GAP = rf"(?![!-~])(?<!{_SPACE}){_SPACE}*?(?:{_BREAK}|  ){_SPACE}*+"
-# Up to four spaces, tabs or ASCII punctuation marks; '@' and '.' stay, so addresses survive.
-_FILLER = r"[ \t\p{Punct}&&[^@.]]{1,4}"
+# Space, tab and ASCII punctuation; '@' and '.' stay, so that addresses survive. Java matches a
+# class that lists its characters faster than one that is composed of ranges.
+_FILLER = "".join(re.escape(mark) for mark in f" \t{string.punctuation}" if mark not in "@.")
 
 
 def is_filled(text: Column) -> Column:
@@ -43,7 +45,9 @@ def flatten_whitespace(text: Column) -> Column:
     Lines, and phrases set apart by two spaces, are trimmed and joined with one space. A lone
     tab inside a phrase survives. Null gives ``""``.
     """
-    return trim_white_space(F.regexp_replace(F.coalesce(text, F.lit("")), _GAP, " "))
+    lines = F.replace(F.coalesce(text, F.lit("")), F.lit("  "), F.lit("\n"))
+    pieces = F.transform(F.split(lines, _BREAK), trim_white_space)
+    return F.array_join(F.array_remove(pieces, ""), " ")
 
 
 def clean_body(flat_text: Column) -> Column:
@@ -52,7 +56,7 @@ def clean_body(flat_text: Column) -> Column:
     A run of ``n`` spaces, tabs and punctuation marks other than ``@`` and ``.`` becomes
     ``ceil(n / 4)`` spaces. The result is not trimmed.
     """
-    return strip_non_ascii(F.regexp_replace(flat_text, _FILLER, " "))
+    return strip_non_ascii(F.regexp_replace(flat_text, f"[{_FILLER}]{{1,4}}", " "))
 
 
 def compose_message(subject: Column, body: Column) -> Column:

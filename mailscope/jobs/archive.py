@@ -16,6 +16,7 @@ from mailscope.operators.messages import has_text, parse_messages
 from mailscope.operators.tables import close_gaps, with_row_index
 from mailscope.operators.topics import TOPIC_COUNT
 from mailscope.schemas import MESSAGES
+from mailscope.session import reads_small_files
 from mailscope.sources import delimited, filesystem
 from mailscope.sources.eml import read_eml
 from mailscope.sources.mbox import read_mbox
@@ -30,6 +31,7 @@ _LAYOUTS = {
 }
 
 
+@reads_small_files
 def analyse_archive(
     spark: SparkSession,
     output_dir: str,
@@ -92,7 +94,7 @@ def analyse_archive(
 
     def write_described_topics(folder: str) -> None:
         lexicon = read_lexicon(spark, words_dir) if words_dir else None
-        write_topics(model_topics(messages, topic_count, lexicon), folder)
+        write_topics(model_topics(messages, "msg_id", topic_count, lexicon), folder)
 
     stages = {
         "messages": write_messages,

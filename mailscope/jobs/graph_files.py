@@ -33,7 +33,9 @@ def build_graph_files(
     if has_ids:
         content = message_content(messages)
     else:
-        messages = with_row_index(messages, layout.columns, "msg_id")
+        # The last sort key lets the copies of one mail fall into different ranges.
+        messages = messages.withColumn("copy", F.monotonically_increasing_id())
+        messages = with_row_index(messages, [*layout.columns, "copy"], "msg_id")
         content = messages.where(has_text()).withColumnRenamed("msg_id", "row_index")
     edges = with_row_index(edge_list(messages), ["msg_id", "dst"], "edge_index")
 

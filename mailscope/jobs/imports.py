@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.addresses import split_addresses
 from mailscope.scratch import stage
+from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 
 
+@reads_small_files
 def import_files(
     spark: SparkSession, path: str, layout: delimited.Layout, output_dir: str
 ) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators.messages import parse_messages
+from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
 from mailscope.sources.mbox import read_mbox
 from mailscope.sources.tables import write_table
 
 
+@reads_small_files
 def unpack_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) -> DataFrame:
     """Split mailboxes into single messages and store them, bytes unchanged, for parallel work.
 
@@ -28,6 +30,7 @@ def unpack_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) ->
     )
 
 
+@reads_small_files
 def parse_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) -> DataFrame:
     """Parse mailboxes into the message table, keyed by ``path`` and ``msg_no``, and return it.
 
@@ -38,6 +41,7 @@ def parse_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) ->
     return _write_messages(mailboxes.balanced(), output_dir)
 
 
+@reads_small_files
 def parse_mail_dump(spark: SparkSession, eml_path: str, output_dir: str) -> DataFrame:
     """Parse a folder of message files into the message table, keyed by ``path``, and return it.
 

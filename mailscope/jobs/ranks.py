@@ -10,6 +10,7 @@ from mailscope.operators.edges import edge_list
 from mailscope.operators.graph.ranking import ITERATIONS, pagerank, top_ranks
 from mailscope.operators.messages import parse_messages
 from mailscope.scratch import checkpoint
+from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 from mailscope.sources.mbox import read_mbox
 
@@ -23,6 +24,7 @@ def rank_top_addresses(
     return _write_top_ranks(edges, output_dir, iterations)
 
 
+@reads_small_files
 def archive_to_ranks(
     spark: SparkSession, mailbox_path: str, output_dir: str, iterations: int = ITERATIONS
 ) -> DataFrame:

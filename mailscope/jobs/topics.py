@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.arguments import require_count
+from mailscope.functions.arrays import computed_once
 from mailscope.jobs.imports import import_files
 from mailscope.operators.messages import parse_messages
 from mailscope.operators.tokens import Lexicon
 from mailscope.operators.topics import TOPIC_COUNT, TopicModel, fit_topics, topic_terms
 from mailscope.operators.vocabulary import build_corpus
+from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
 
@@ -28,9 +30,11 @@ def discover_topics(
     """
     require_count("topic_count", topic_count, minimum=2)
     content = import_files(spark, content_path, delimited.CONTENT, output_dir)
-    return write_topics(model_topics(content, topic_count, lexicon), f"{output_dir}/topics")
+    model = model_topics(content, "row_index", topic_count, lexicon)
+    return write_topics(model, f"{output_dir}/topics")
 
 
+@reads_small_files
 def archive_to_topics(
     spark: SparkSession,
     eml_path: str,
@@ -40,16 +44,18 @@ def archive_to_topics(
 ) -> DataFrame:
     """Find the topics of a folder of message files, without writing the message table first."""
     require_count("topic_count", topic_count, minimum=2)
-    messages = parse_messages(read_eml(spark, eml_path))
-    return write_topics(model_topics(messages, topic_count, lexicon), f"{output_dir}/topics")
+    parsed = parse_messages(read_eml(spark, eml_path))
+    messages = parsed.select("path", computed_once(parsed["message"]).alias("message"))
+    model = model_topics(messages, "path", topic_count, lexicon)
+    return write_topics(model, f"{output_dir}/topics")
 
 
 def model_topics(
-    messages: DataFrame, topic_count: int = TOPIC_COUNT, lexicon: Lexicon | None = None
+    messages: DataFrame, key: str, topic_count: int = TOPIC_COUNT, lexicon: Lexicon | None = None
 ) -> TopicModel:
-    """Tokenise and weigh the column ``message``, and fit topics to it."""
+    """Tokenise and weigh the ``message`` of each ``key``, and fit topics to all of them."""
     lexicon = lexicon or Lexicon.build(messages.sparkSession)
-    return fit_topics(build_corpus(messages, lexicon, keep=()), topic_count)
+    return fit_topics(build_corpus(messages, lexicon, key), topic_count)
 
 
 def write_topics(model: TopicModel, folder: str) -> DataFrame:

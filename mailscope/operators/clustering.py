@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.functions.arrays import array_sum, constant_array
-from mailscope.operators.vocabulary import Corpus, has_weight
+from mailscope.operators.vocabulary import Corpus
 from mailscope.scratch import stage
 
 
-def cluster_messages(
-    corpus: Corpus, cluster_count: int = 20, key: str = "msg_id", seed: int = 123
-) -> DataFrame:
+def cluster_messages(corpus: Corpus, cluster_count: int = 20, seed: int = 123) -> DataFrame:
     """Sort the messages that have any weight into clusters by spherical k-means.
 
     Returns the key, ``cluster_id``, and the cosine ``similarity`` between the message and the
     mean of its cluster's unit vectors. Messages with equal text share a cluster.
     """
     require_count("cluster_count", cluster_count, minimum=2)
-    weighed = corpus.messages.where(has_weight())
+    key, weighed = corpus.key, corpus.messages.where("has_weight")
     if not any(corpus.vocabulary.idf):
         return weighed.select(key, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("similarity"))
 

@@ -54,6 +54,7 @@ def co_recipient_pairs(messages: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     last_lists = members.select(
         F.col("list_id").alias("last_list"), "email", F.col("src").alias("last_src"), "copies"
     )
+    # Both sides of this join are plain shuffles, so adaptive execution can split a heavy key.
     in_last = F.col("last_src").isNotNull()
     new_sender = F.col("shared").isNotNull() & ~F.col("src").eqNullSafe(F.col("last_src"))
     return (

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.arguments import require_count
 from mailscope.functions.addresses import extract_addresses, sender
 from mailscope.functions.arrays import computed_once
 from mailscope.functions.headers import header_value, header_values
 from mailscope.functions.text import is_blank, is_filled
-from mailscope.operators.messages import addressed_messages
+from mailscope.operators.skew import balanced_join
 from mailscope.operators.tables import with_row_index
+from mailscope.scratch import stage
 
 RECIPIENT_HEADERS = ("to", "cc", "bcc")
 
@@ -30,7 +32,7 @@ def edge_list(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFra
     """
     recipient = F.explode(F.array_distinct(F.split("to_addrs", ","))).alias("dst")
     return (
-        _with_sender(messages)
+        _with_sender(messages, keep)
         .select(*keep, "src", recipient)
         .where(~is_blank(F.col("dst")))
         .withColumn("dst", F.lower("dst"))
@@ -44,14 +46,14 @@ def recipient_lists(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> D
     """
     pieces = F.filter(F.split("to_addrs", ","), lambda piece: ~is_blank(piece))
     recipients = F.array_distinct(F.transform(pieces, lambda piece: F.lower(piece)))
-    has_recipient = ~is_blank(F.replace(F.col("to_addrs"), F.lit(",")))
-    addressed = _with_sender(messages).where(has_recipient)
-    return addressed.select(*keep, "src", recipients.alias("recipients"))
+    lists = _with_sender(messages, keep).select(*keep, "src", computed_once(recipients).alias("recipients"))
+    return lists.where(F.size("recipients") > 0)
 
 
-def _with_sender(messages: DataFrame) -> DataFrame:
-    with_source = addressed_messages(messages).withColumn("src", sender(F.col("from_addrs")))
-    return with_source.where(F.col("src").isNotNull())
+def _with_sender(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    ends = F.struct(sender(F.col("from_addrs")).alias("src"), "to_addrs")
+    with_ends = messages.select(*keep, computed_once(ends).alias("ends"))
+    return with_ends.select(*keep, "ends.*").dropna(subset=["src", "to_addrs"])
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -89,8 +91,8 @@ def node_list(edges: DataFrame) -> DataFrame:
 def adjacency(edges: DataFrame) -> DataFrame:
     """Each sender with the sorted array of its distinct recipients and their number.
 
-    This is an export format: a sender's whole list is one row. The graph algorithms use flat
-    links instead, which put no bound on the recipients of a bulk sender.
+    A sender's whole list is one row, and so must fit in one task. :func:`adjacency_pages` has no
+    such limit, and the graph algorithms use neither, only flat links.
     """
     return (
         distinct_links(edges)
@@ -100,6 +102,32 @@ def adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
+def adjacency_pages(edges: DataFrame, page_size: int = 1_000) -> DataFrame:
+    """Like :func:`adjacency`, with each list dealt over rows of about ``page_size`` recipients.
+
+    ``page`` numbers a sender's rows, and ``out_degree`` counts the recipients on all of them.
+    """
+    require_count("page_size", page_size, minimum=1)
+    page = F.pmod(F.xxhash64("dst"), F.ceil(F.col("out_degree") / page_size)).alias("page")
+    return (
+        with_out_degree(distinct_links(edges))
+        .groupBy("src", page, "out_degree")
+        .agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
+        .select("src", "page", "neighbors", "out_degree")
+    )
+
+
+def with_out_degree(links: DataFrame, senders: DataFrame | None = None) -> DataFrame:
+    """Add the ``out_degree`` of its source to each distinct link.
+
+    With ``senders``, a table of one row per ``src``, only their links stay and get its columns.
+    """
+    links = stage(links, "links")
+    degrees = links.groupBy("src").agg(F.count("*").alias("out_degree"))
+    per_source = stage(degrees if senders is None else degrees.join(senders, "src"), "senders")
+    return balanced_join(links, per_source, ["src"], load="out_degree", spread_by="dst")
+
+
 def links_with_copies(headers: DataFrame, key: str) -> DataFrame:
     """Links from the ``headers`` of raw mail, with Cc and Bcc recipients included.
 

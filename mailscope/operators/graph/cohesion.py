@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.components import with_end_values
-from mailscope.operators.graph.indexing import both_ways, index_graph
+from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees, with_end_values
 from mailscope.operators.graph.iteration import (
     along_links,
     receiver,
@@ -18,10 +17,6 @@ from mailscope.operators.skew import balanced_join
 from mailscope.scratch import stage
 
 
-def _degrees(pairs: DataFrame) -> DataFrame:
-    return stage(both_ways(pairs).groupBy(receiver()).agg(F.count("*").alias("degree")), "degrees")
-
-
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """The ``degree``, ``triangles`` and ``clustering`` coefficient of every address.
 
@@ -31,7 +26,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """
     graph = index_graph(distinct_links(edges))
     pairs = stage(graph.neighbour_pairs(), "pairs")
-    degrees = _degrees(pairs)
+    degrees = pair_degrees(pairs)
 
     in_order = F.col("src_degree") <= F.col("dst_degree")
     upward = with_end_values(pairs, degrees, "degree").select(
@@ -74,7 +69,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     graph = index_graph(distinct_links(edges))
     pairs = stage(graph.neighbour_pairs(), "pairs")
-    estimates = _degrees(pairs).withColumnRenamed("degree", "core")
+    estimates = pair_degrees(pairs).withColumnRenamed("degree", "core")
 
     highest_first = Window.partitionBy("id").orderBy(F.desc("core"))
     at_least = F.sum("neighbours").over(highest_first.rowsBetween(Window.unboundedPreceding, 0))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.components import with_end_values
-from mailscope.operators.graph.indexing import both_ways, index_graph
+from mailscope.operators.graph.indexing import both_ways, index_graph, with_end_values
 from mailscope.operators.graph.iteration import along_links, receiver, with_own_links
 from mailscope.operators.skew import balanced_join, with_group_summary
 from mailscope.scratch import checkpoint, stage
@@ -33,7 +32,7 @@ def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
     total_weight = links.count()
 
     members = graph.nodes.select("email", "id")
-    for level in range(levels):
+    for level in range(levels if total_weight else 0):
         chosen = _choose_communities(links, total_weight, sweeps)
         joined = balanced_join(members, chosen, ["id"], load="degree", spread_by="email", how="left")
         members = joined.select("email", F.coalesce("community", "id").alias("id"))
@@ -52,18 +51,16 @@ def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
 def _choose_communities(links: DataFrame, total_weight: int, sweeps: int) -> DataFrame:
     """One level: ``id``, weighted ``degree`` and chosen ``community`` of each linked node."""
     nodes = stage(links.groupBy(receiver()).agg(F.sum("weight").alias("degree")), "degrees")
-    between_nodes = links.where(F.col("src") != F.col("dst"))
+    between_nodes = with_own_links(links.where(F.col("src") != F.col("dst")), nodes)
     chosen = nodes.withColumn("community", F.col("id"))
-    with along_links(with_own_links(between_nodes, nodes), links.count()) as send:
+    ties = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
+    node = receiver(), F.col("dst_degree").alias("degree")
+    with along_links(with_end_values(between_nodes, nodes, "degree", ["dst"]), links.count()) as send:
         for sweep in range(sweeps):
-            offers = (
-                send(_with_volume(chosen, total_weight))
-                .groupBy(receiver(), "community", "volume")
-                .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own"))
-                .join(nodes.hint("shuffle_hash"), "id")
-            )
+            sent = send(_with_volume(chosen, total_weight))
+            offers = sent.groupBy("dst", "dst_degree", "community", "volume").agg(*ties)
             best = F.max_by("community", _appeal(total_weight, sweep)).alias("community")
-            chosen = stage(offers.groupBy("id", "degree").agg(best), "choices")
+            chosen = stage(offers.groupBy(*node).agg(best), "choices")
     return chosen
 
 
@@ -79,9 +76,9 @@ def _with_volume(chosen: DataFrame, total_weight: int) -> DataFrame:
 
 def _appeal(total_weight: int, sweep: int) -> Column:
     """What a node gains in a community: its links into it, less those expected by chance."""
-    others = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / max(total_weight, 1))
+    others = F.col("volume") - F.when(F.col("own"), F.col("dst_degree")).otherwise(0)
+    gain = F.col("weight") - F.col("dst_degree") * (others / total_weight)
     # Nodes that all moved at once would keep swapping places, so a random third stay each time.
-    resting = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(3)) == 0
+    resting = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(3)) == 0
     tie_break = F.pmod(F.xxhash64("community"), F.lit(1 << 20)) / float(1 << 45)
     return F.when(F.col("own") | ~resting, gain + tie_break)

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.indexing import both_ways, index_graph, reversed_links, undirected
+from mailscope.operators.graph.indexing import (
+    both_ways,
+    index_graph,
+    pair_degrees,
+    reversed_links,
+    undirected,
+    with_end_values,
+)
 from mailscope.operators.graph.iteration import (
-    STEPS_PER_CHECKPOINT,
     along_links,
     own_value,
     receiver,
@@ -20,6 +26,9 @@ from mailscope.operators.graph.iteration import (
 from mailscope.operators.skew import balanced_join, with_group_summary
 from mailscope.scratch import stage
 
+# Nodes this many hops apart can merge on one level, which shortens a chain about sixfold.
+_MERGE_RADIUS = 5
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Put each address into its group of addresses that mail connects, ignoring direction.
@@ -57,17 +66,6 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stage(labelled.withColumn("component", F.coalesce("component", "id")), "components")
 
 
-def with_end_values(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of materialised ``nodes`` (``id``, ``degree``) for either end of each link."""
-    for end, other_end in (("src", "dst"), ("dst", "src")):
-        values = nodes.select(
-            F.col("id").alias(end), F.col(column).alias(f"{end}_{column}"), "degree"
-        )
-        links = balanced_join(links, values, [end], load="degree", spread_by=other_end)
-        links = links.drop("degree")
-    return links
-
-
 def _priority(node: str, seed: int) -> Column:
     # For one 64-bit input this hash is a permutation, so no two nodes tie.
     return F.xxhash64(F.lit(seed), F.col(node))
@@ -75,15 +73,14 @@ def _priority(node: str, seed: int) -> Column:
 
 def _nearby_leaders(pairs: DataFrame, pair_count: int, seed: int) -> DataFrame:
     """For each node, the node of lowest random priority within a few hops, as ``component``."""
-    links = both_ways(pairs)
-    nodes = stage(links.groupBy(receiver()).agg(F.count("*").alias("degree")), "degrees")
+    nodes = pair_degrees(pairs)
     updates = (
         F.min_by("component", _priority("component", seed)).alias("component"),
         own_value("degree").alias("degree"),
     )
-    with along_links(with_own_links(links, nodes), 2 * pair_count) as send:
+    with along_links(with_own_links(both_ways(pairs), nodes), 2 * pair_count) as send:
         leaders = nodes.withColumn("component", F.col("id"))
-        for _ in range(STEPS_PER_CHECKPOINT):
+        for _ in range(_MERGE_RADIUS):
             leaders = send(leaders).groupBy(receiver()).agg(*updates)
         return stage(leaders, "leaders")
 
@@ -135,24 +132,42 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _best_relatives(links: DataFrame, link_count: int, favourite: int, seed: int) -> DataFrame:
     """Each node's best ancestor and descendant, and whether it lies between cycles.
 
-    Both directions run in the same steps: node ``~n`` is node ``n`` in the reversed graph.
+    Both directions run in the same steps: node ``~n`` is node ``n`` in the reversed graph. A
+    node counts the ``feeders`` that a cycle may still lead to, and tells its targets once it has
+    none left. Only nodes with news send anything.
     """
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
-    nodes = stage(ends.groupBy("id").agg(F.count("*").alias("degree")), "degrees")
-    start = nodes.select(
-        F.explode(F.array("id", F.bitwise_not("id"))).alias("id"),
-        F.col("id").alias("best"),
-        F.lit(True).alias("fed"),
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    degrees = F.count("*").alias("degree"), F.sum("end").alias("in_degree")
+    nodes = stage(ends.groupBy("id").agg(*degrees), "degrees")
+    directions = F.array(
+        F.struct("id", F.col("in_degree").alias("feeders")),
+        F.struct(
+            F.bitwise_not("id").alias("id"), (F.col("degree") - F.col("in_degree")).alias("feeders")
+        ),
+    )
+    start = nodes.select(F.inline(directions), F.col("id").alias("best")).withColumns(
+        {"ran_dry": F.col("feeders") == 0, "changed": F.lit(True)}
     )
     mirrored = reversed_links(links).select(F.bitwise_not("src"), F.bitwise_not("dst"))
 
+    own = F.col("own")
     priority = F.when(F.col("best") == favourite, -(2**63)).otherwise(_priority("best", seed))
-    best = F.min_by("best", priority)
-    fed = F.bool_or(~F.col("own") & F.col("fed"))
-    changed = (best != own_value("best")) | (fed != own_value("fed"))
-    updates = best.alias("best"), fed.alias("fed"), changed.alias("changed")
+    best = F.min_by("best", "priority")
+    lost = F.count_if(~own & F.col("ran_dry"))
+    ran_dry = (lost > 0) & (lost == own_value("feeders"))
+    updates = (
+        best.alias("best"),
+        (own_value("feeders") - lost).alias("feeders"),
+        ran_dry.alias("ran_dry"),
+        (ran_dry | (best != own_value("best"))).alias("changed"),
+    )
     with along_links(with_own_links(links.union(mirrored), start), 2 * link_count) as send:
-        settled = repeat_until_settled(start, lambda old: send(old).groupBy(receiver()).agg(*updates))
+
+        def spread(old: DataFrame) -> DataFrame:
+            news = send(old.withColumn("priority", priority)).where(own | F.col("changed"))
+            return news.groupBy(receiver()).agg(*updates)
+
+        settled = repeat_until_settled(start, spread)
 
     forward = F.col("id") >= 0
     relatives = F.struct(
@@ -160,6 +175,6 @@ def _best_relatives(links: DataFrame, link_count: int, favourite: int, seed: int
         F.max(F.when(~forward, F.col("best"))).alias("descendant"),
     )
     both = settled.groupBy(F.greatest("id", F.bitwise_not("id")).alias("id")).agg(
-        relatives.alias("relatives"), F.bool_and("fed").alias("between_cycles")
+        relatives.alias("relatives"), F.bool_and(F.col("feeders") > 0).alias("between_cycles")
     )
     return stage(both.join(nodes, "id"), "relatives")

@@ -127,3 +127,21 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     others = [name for name in pairs.columns if name not in ("src", "dst")]
     return pairs.select(F.inline(F.array(F.struct("src", "dst"), back)), *others)
+
+
+def pair_degrees(pairs: DataFrame) -> DataFrame:
+    """The ``id`` and ``degree`` of every node on an undirected pair, materialised."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
+    return stage(ends.groupBy("id").agg(F.count("*").alias("degree")), "degrees")
+
+
+def with_end_values(
+    links: DataFrame, nodes: DataFrame, column: str, ends: Sequence[str] = ("src", "dst")
+) -> DataFrame:
+    """Add a column of materialised ``nodes`` (``id``, ``degree``) as ``<end>_<column>``."""
+    for end in ends:
+        values = nodes.select("id", column, "degree").toDF(end, f"{end}_{column}", "degree")
+        other_end = "dst" if end == "src" else "src"
+        links = balanced_join(links, values, [end], load="degree", spread_by=other_end)
+        links = links.drop("degree")
+    return links

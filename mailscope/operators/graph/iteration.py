@@ -14,7 +14,9 @@ from mailscope.session import ROWS_PER_KEY, partitions_for, temporary_settings
 
 Step = Callable[[DataFrame], DataFrame]
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
+# An open-ended loop looks more often, since steps past the last change are wasted.
+STEPS_PER_LOOK = 5
 
 # Every step has the same, known plan. Planning it afresh for each stage would cost time and
 # lose the partitioning that links and values share; equal class names let steps share their code.
@@ -97,6 +99,6 @@ def repeat(values: DataFrame, step: Step, times: int) -> DataFrame:
 def repeat_until_settled(values: DataFrame, step: Step) -> DataFrame:
     """Apply ``step`` until it marks no row as ``changed``, however long that takes."""
     while True:
-        values = repeat(values, step, STEPS_PER_CHECKPOINT)
+        values = repeat(values, step, STEPS_PER_LOOK)
         if values.where("changed").count() == 0:
             return values.drop("changed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.indexing import both_ways, index_graph
+from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees
 from mailscope.operators.graph.iteration import (
     Step,
     along_links,
@@ -91,11 +92,11 @@ def estimate_betweenness(edges: DataFrame, sources: int = BROKER_SOURCES) -> Dat
     """
     require_count("sources", sources, minimum=1)
     graph = index_graph(distinct_links(edges), ordered=True)
-    links = both_ways(stage(graph.neighbour_pairs(), "pairs"))
-    starts, population = _stratified_sources(links, 2 * graph.link_count, sources)
+    pairs = stage(graph.neighbour_pairs(), "pairs")
+    starts, population = _stratified_sources(pairs, 2 * graph.link_count, sources)
     sample_size = min(sources, population)
     size = max(2 * graph.link_count, sample_size * population)
-    with along_links(links, size) as send:
+    with along_links(both_ways(pairs), size) as send:
         dependencies = _dependencies(_count_shortest_paths(starts, send), send)
     if not dependencies:
         return graph.nodes.select("email", F.lit(0.0).alias("betweenness"))
@@ -106,14 +107,14 @@ def estimate_betweenness(edges: DataFrame, sources: int = BROKER_SOURCES) -> Dat
     return graph.nodes.join(totals, "id", "left").select("email", "betweenness").fillna(0.0)
 
 
-def _stratified_sources(links: DataFrame, size: int, wanted: int) -> tuple[DataFrame, int]:
+def _stratified_sources(pairs: DataFrame, size: int, wanted: int) -> tuple[DataFrame, int]:
     """An even sample of the nodes that have neighbours, and the number of those nodes.
 
     How much a source depends on a broker follows mostly from its busiest neighbour and its own
     degree, so the nodes are sorted by these and picked at equal distances.
     """
-    degrees = checkpoint(links.groupBy(receiver()).agg(F.count("*").alias("degree")))
-    with along_links(links, size) as send:
+    degrees = pair_degrees(pairs)
+    with along_links(both_ways(pairs), size) as send:
         strata = checkpoint(
             send(degrees)
             .groupBy(receiver())
@@ -132,16 +133,14 @@ def _count_shortest_paths(starts: DataFrame, send: Step) -> list[DataFrame]:
     """For each distance, the number of shortest ``paths`` from each ``source`` to each ``id``."""
     level = starts.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths"))
     levels = []
-    while level.count():
+    while not level.isEmpty():
         levels.append(level)
         arrivals = send(level).select(receiver(), "source", "paths")
-        # A neighbour that is not new lies on one of the last two levels, and is marked with -1.
+        # A neighbour that is not new lies on one of the last two levels, which cancel its sum.
         for earlier in levels[-2:]:
-            arrivals = arrivals.union(earlier.withColumn("paths", F.lit(-1.0)))
-        totals = arrivals.groupBy("id", "source").agg(
-            F.sum("paths").alias("paths"), (F.min("paths") > 0).alias("is_new")
-        )
-        level = checkpoint(totals.where("is_new").drop("is_new"))
+            arrivals = arrivals.union(earlier.withColumn("paths", F.lit(-math.inf)))
+        totals = arrivals.groupBy("id", "source").agg(F.sum("paths").alias("paths"))
+        level = checkpoint(totals.where(F.col("paths") > 0))
     return levels
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count, require_fraction
-from mailscope.operators.edges import counted_links, distinct_links
+from mailscope.operators.edges import counted_links, distinct_links, with_out_degree
 from mailscope.operators.graph.indexing import Graph, index_graph, reversed_links
 from mailscope.operators.graph.iteration import (
     STEPS_PER_CHECKPOINT,
@@ -19,9 +19,8 @@ from mailscope.operators.graph.iteration import (
     repeat,
     with_own_links,
 )
-from mailscope.operators.skew import balanced_join
 from mailscope.operators.tables import highest_first, top_rows
-from mailscope.scratch import checkpoint, stage
+from mailscope.scratch import checkpoint
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -82,17 +81,9 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 
     Links whose source has no row in ``ranks`` carry nothing and are left out.
     """
-    links = stage(distinct_links(edges), "links")
-    senders = (
-        links.groupBy("src")
-        .agg(F.count("*").alias("out_degree"))
-        .join(ranks.withColumnRenamed("email", "src"), "src")
-        .select("src", "out_degree", (F.col("pagerank") / F.col("out_degree")).alias("contribution"))
-    )
-    carried = balanced_join(
-        links, stage(senders, "senders"), ["src"], load="out_degree", spread_by="dst"
-    )
-    return carried.select("src", "dst", "out_degree", "contribution")
+    links = with_out_degree(distinct_links(edges), ranks.withColumnRenamed("email", "src"))
+    contribution = (F.col("pagerank") / F.col("out_degree")).alias("contribution")
+    return links.select("src", "dst", "out_degree", contribution)
 
 
 def update_ranks(contributions: DataFrame, damping: float = DAMPING) -> DataFrame:

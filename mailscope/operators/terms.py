@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mailscope.arguments import require_count, require_fraction
 from mailscope.functions.arrays import computed_once, euclidean_length
 from mailscope.operators.tables import TIE_DECIMALS, highest_first, top_rows
-from mailscope.operators.vocabulary import Corpus
+from mailscope.operators.vocabulary import Corpus, term_rows
 from mailscope.scratch import stage
 
 # The most cells of any matrix that a task holds while it counts shared messages.
@@ -24,7 +24,7 @@ _MATRIX_CELLS = 1 << 22
 _SKETCH_GROUPS = 256
 
 
-def message_keywords(corpus: Corpus, n: int = 5, key: str = "msg_id") -> DataFrame:
+def message_keywords(corpus: Corpus, n: int = 5) -> DataFrame:
     """The ``n`` heaviest terms of each message with their ``place``, found without a shuffle."""
     require_count("n", n, minimum=1)
     ranked = F.transform(
@@ -36,13 +36,14 @@ def message_keywords(corpus: Corpus, n: int = 5, key: str = "msg_id") -> DataFra
         ),
     )
     top = F.posexplode(F.slice(F.sort_array(ranked), 1, n)).alias("position", "keyword")
-    return corpus.messages.select(key, top).select(
-        key, (F.col("position") + 1).alias("place"), "keyword.term", "keyword.weight"
+    return corpus.messages.select(corpus.key, top).select(
+        corpus.key, (F.col("position") + 1).alias("place"), "keyword.term", "keyword.weight"
     )
 
 
-def term_top_messages(corpus: Corpus, n: int = 10, key: str = "msg_id") -> DataFrame:
+def term_top_messages(corpus: Corpus, n: int = 10) -> DataFrame:
     """For each term the ``n`` messages in which it weighs most, relative to their whole weight."""
+    key = corpus.key
     scored = (
         corpus.messages.select(key, computed_once(F.col("terms")).alias("terms"))
         .withColumn("length", euclidean_length(F.col("terms.weight")))
@@ -57,7 +58,7 @@ def term_top_messages(corpus: Corpus, n: int = 10, key: str = "msg_id") -> DataF
 def heaviest_terms(weighed: DataFrame, by: list[str], n: int = 10) -> DataFrame:
     """For each group of weighed messages, the ``n`` terms with the largest summed ``weight``."""
     sums = (
-        weighed.select(*by, F.inline("terms"))
+        term_rows(weighed, *by)
         .where(F.col("weight") > 0)
         .groupBy(*by, "term")
         .agg(F.sum("weight").alias("weight"))
@@ -72,7 +73,7 @@ def distinctive_terms(corpus: Corpus, by: str, n: int = 10) -> DataFrame:
     ``score`` is the term's count in the group times the logarithm of that count over the count
     that the group's size would lead one to expect.
     """
-    occurrences = corpus.messages.select(by, F.inline("terms"))
+    occurrences = term_rows(corpus.messages, by)
     counts = stage(occurrences.groupBy(by, "term").agg(F.sum("tf").alias("term_count")), "counts")
     # Both windows, like the broadcast, span at most one row per vocabulary term.
     overall = (
@@ -188,7 +189,8 @@ def frequent_tokens(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     combine = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     estimate = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(counters // 7))
     return (
-        tokens.select(group, F.explode("words").alias("token"))
+        tokens.select(group, F.explode_outer("words").alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("total"))
         .groupBy(F.lit("all").alias("corpus"))

@@ -15,10 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.arguments import require_count
+from mailscope.arguments import require_choice, require_count
 from mailscope.functions.arrays import constant_array, position_of_max
 from mailscope.operators.terms import term_overlaps
-from mailscope.operators.vocabulary import Corpus, Vocabulary, has_weight
+from mailscope.operators.vocabulary import Corpus, Vocabulary
 from mailscope.scratch import checkpoint
 from mailscope.session import partitions_for
 
@@ -60,7 +60,7 @@ class TopicModel:
     def with_shares(self, weighed: DataFrame) -> DataFrame:
         """Add each message's ``topic_shares``, in topic order; null if it has no weight."""
         inferred = self.lda.transform(weighed)
-        shares = F.when(has_weight(), vector_to_array(F.col("topicDistribution")))
+        shares = F.when(F.col("has_weight"), vector_to_array(F.col("topicDistribution")))
         return inferred.withColumn("topic_shares", shares).drop("topicDistribution")
 
     def with_top_topic(self, shares: DataFrame) -> DataFrame:
@@ -91,46 +91,52 @@ class TopicModel:
         return cls(vocabulary, LocalLDAModel.load(f"{folder}/lda"))
 
 
-def fit_topics(corpus: Corpus, topic_count: int = TOPIC_COUNT, features: str = "weights") -> TopicModel:
-    """Fit topics to all messages by expectation-maximisation, with a fixed seed.
+def fit_topics(
+    corpus: Corpus, topic_count: int = TOPIC_COUNT, features: str = "weights", optimizer: str = "em"
+) -> TopicModel:
+    """Fit topics to all messages, with a fixed seed.
 
     Args:
         corpus: the weighed messages.
         topic_count: the number of topics, at least 2.
         features: fit on the TF-IDF ``weights``, or on the plain ``counts`` for which the model
             is defined.
+        optimizer: ``em`` visits every message in each of its iterations and keeps state for it.
+            ``online`` makes about one pass in random batches and keeps no such state, which
+            suits the very largest archives.
     """
     require_count("topic_count", topic_count, minimum=2)
-    return _fit(_training_vectors(corpus, features), corpus.vocabulary, topic_count)
+    require_choice("features", features, ("weights", "counts"))
+    require_choice("optimizer", optimizer, ("em", "online"))
+    return _fit(_training_vectors(corpus, features), corpus.vocabulary, topic_count, optimizer)
 
 
 def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
-    """The vectors in an order of their own, so that the fit does not depend on the input's."""
-    if features not in ("weights", "counts"):
-        raise ValueError(f"features must be 'weights' or 'counts', not {features!r}")
+    """The vectors arranged by their key, so that the fit does not depend on the input's order."""
     if not corpus.vocabulary.terms:
         raise ValueError("the vocabulary is empty: no message has a word that is not a stop word")
     if features == "weights" and not any(corpus.vocabulary.idf):
         raise ValueError("no term has a weight: every term of the vocabulary is in every message")
-    vectors = corpus.messages.select(features)
-    partitions = partitions_for(vectors.sparkSession, corpus.entries)
-    fingerprint = F.xxhash64(F.unwrap_udt(features))
-    return checkpoint(vectors.repartition(partitions, fingerprint).sortWithinPartitions(fingerprint))
+    partitions = partitions_for(corpus.messages.sparkSession, corpus.entries)
+    vectors = corpus.messages.select(corpus.key, features).repartition(partitions, corpus.key)
+    return checkpoint(vectors.sortWithinPartitions(corpus.key).select(features))
 
 
-def _fit(vectors: DataFrame, vocabulary: Vocabulary, topic_count: int) -> TopicModel:
+def _fit(
+    vectors: DataFrame, vocabulary: Vocabulary, topic_count: int, optimizer: str = "em"
+) -> TopicModel:
     (features,) = vectors.columns
-    distributed = LDA(
+    fitted = LDA(
         featuresCol=features,
         k=topic_count,
-        optimizer="em",
+        optimizer=optimizer,
         maxIter=ITERATIONS,
         seed=SEED,
         docConcentration=[50 / topic_count + 1],
         topicConcentration=TOPIC_CONCENTRATION,
     ).fit(vectors)
     # The local form holds only the terms of each topic, and nothing about single messages.
-    local = distributed.toLocal()
+    local = fitted.toLocal() if fitted.isDistributed() else fitted
     settings = {local.featuresCol: features, local.k: topic_count, local.seed: SEED}
     return TopicModel(vocabulary, local.copy(settings))
 

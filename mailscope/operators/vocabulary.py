@@ -87,7 +87,8 @@ class Vocabulary:
 
         Adds the sparse vectors ``counts`` and ``weights`` for Spark ML, and the same numbers as
         ``terms``: an array of ``term_id, term, tf, weight`` in the order of the ids. A weight
-        is the count times the idf, not normalised. Spark computes only the forms that are used.
+        is the count times the idf, not normalised, and ``has_weight`` says whether any is above
+        0. Spark computes only the forms that are used.
         """
         # Spark ML refuses an empty vocabulary; no token is the empty string.
         counter = CountVectorizerModel.from_vocabulary(list(self.terms) or [""], "words", "counts")
@@ -109,12 +110,14 @@ class Vocabulary:
                 (count * idf[term_id]).alias("weight"),
             ),
         )
-        return scaler.transform(counted).withColumn("terms", terms)
+        has_weight = F.exists(sparse["indices"], lambda term_id: idf[term_id] > 0)
+        return scaler.transform(counted).withColumns({"terms": terms, "has_weight": has_weight})
 
 
-def has_weight() -> Column:
-    """True for weighed messages that have a term with a weight above 0."""
-    return F.exists("terms", lambda term: term["weight"] > 0)
+def term_rows(weighed: DataFrame, *columns: str) -> DataFrame:
+    """One row per weighed message and term: ``columns``, then ``term_id, term, tf, weight``."""
+    # For a plain ``inline`` Spark adds a test for emptiness, which builds each array twice more.
+    return weighed.select(*columns, F.inline_outer("terms")).where(F.col("term_id").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -124,25 +127,28 @@ class Corpus:
     Attributes:
         vocabulary: the terms chosen from the messages.
         messages: the messages as :meth:`Vocabulary.weigh` gives them.
+        key: the column that identifies a message.
         entries: the number of pairs of a message and a vocabulary term in it.
     """
 
     vocabulary: Vocabulary
     messages: DataFrame
+    key: str
     entries: int
 
 
 def build_corpus(
     messages: DataFrame,
     lexicon: Lexicon,
-    keep: Sequence[str] = ("msg_id",),
+    key: str = "msg_id",
+    keep: Sequence[str] = (),
     size: int = VOCABULARY_SIZE,
 ) -> Corpus:
     """Tokenise the messages once, choose their vocabulary and weigh them.
 
-    The columns in ``keep`` stay with each message, which saves joining them back later.
+    The key and the columns in ``keep`` stay with each message, so they need no join later.
     """
-    tokens = stage(prepare_tokens(messages, lexicon, keep), "tokens")
+    tokens = stage(prepare_tokens(messages, lexicon, [key, *keep]), "tokens")
     chosen = build_vocabulary(term_statistics(tokens), size).collect()
     vocabulary = Vocabulary.from_rows(chosen)
-    return Corpus(vocabulary, vocabulary.weigh(tokens), sum(row["doc_freq"] for row in chosen))
+    return Corpus(vocabulary, vocabulary.weigh(tokens), key, sum(row["doc_freq"] for row in chosen))

@@ -62,6 +62,11 @@ def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges.adjacency(_edges(spark, tables_dir))
 
 
+def adjacency_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same lists in rows of about 1,000 recipients, for senders who write to millions."""
+    return edges.adjacency_pages(_edges(spark, tables_dir))
+
+
 def address_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mail volume and the number of contacts of each address, in both directions."""
     return contacts.address_degrees(_edges(spark, tables_dir))

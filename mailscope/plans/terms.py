@@ -16,10 +16,10 @@ from mailscope.sources.words import read_lexicon
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, *keep: str) -> vocabulary.Corpus:
-    """The weighed messages with the columns in ``keep``, ``sent_month`` and ``sender`` included."""
+    """The weighed messages. ``keep`` may name their ``sent_month``, ``sender`` or any column."""
     messages = with_sent_time(read_for_text_work(spark, tables_dir, "mail_messages"))
     messages = messages.withColumn("sender", sender(F.col("from_addrs")))
-    return vocabulary.build_corpus(messages, read_lexicon(spark, tables_dir), keep)
+    return vocabulary.build_corpus(messages, read_lexicon(spark, tables_dir), keep=keep)
 
 
 def _lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def term_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message with text as a sparse vector: ascending ``term_ids`` and their ``counts``."""
     sparse = F.unwrap_udt("counts")
-    return read_corpus(spark, tables_dir, "msg_id").messages.select(
+    return read_corpus(spark, tables_dir).messages.select(
         "msg_id",
         sparse["indices"].alias("term_ids"),
         sparse["values"].cast("array<bigint>").alias("counts"),
@@ -64,17 +64,17 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count and the TF-IDF weight of each vocabulary term in each message."""
-    return read_corpus(spark, tables_dir, "msg_id").messages.select("msg_id", F.inline("terms"))
+    return vocabulary.term_rows(read_corpus(spark, tables_dir).messages, "msg_id")
 
 
 def message_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most telling words of each message."""
-    return terms.message_keywords(read_corpus(spark, tables_dir, "msg_id"))
+    return terms.message_keywords(read_corpus(spark, tables_dir))
 
 
 def term_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each vocabulary term, the ten messages to read first."""
-    return terms.term_top_messages(read_corpus(spark, tables_dir, "msg_id"))
+    return terms.term_top_messages(read_corpus(spark, tables_dir))
 
 
 def term_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:

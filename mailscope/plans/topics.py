@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mailscope.operators import clustering
 from mailscope.operators.topics import TopicModel, compare_topic_counts, fit_topics, topic_terms
-from mailscope.operators.vocabulary import has_weight
 from mailscope.plans.ranks import correspondent_ranks
 from mailscope.plans.terms import read_corpus
 from mailscope.scratch import new_folder
@@ -17,7 +16,8 @@ from mailscope.sources.tables import write_table
 def _fit_and_share(spark: SparkSession, tables_dir: str, *keep: str) -> tuple[TopicModel, DataFrame]:
     corpus = read_corpus(spark, tables_dir, *keep)
     model = fit_topics(corpus)
-    return model, model.with_shares(corpus.messages.where(has_weight())).select(*keep, "topic_shares")
+    shares = model.with_shares(corpus.messages.where("has_weight"))
+    return model, shares.select("msg_id", *keep, "topic_shares")
 
 
 def topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def choose_topic_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic shares and the leading topic of each message that has any weight."""
-    model, shares = _fit_and_share(spark, tables_dir, "msg_id")
+    model, shares = _fit_and_share(spark, tables_dir)
     return model.with_top_topic(shares).drop("top_share")
 
 
@@ -48,7 +48,7 @@ def topic_trends(spark: SparkSession, tables_dir: str, output_dir: str | None =
     scratch folder.
     """
     output_dir = output_dir or new_folder(spark, "topic-trends")
-    model, shares = _fit_and_share(spark, tables_dir, "msg_id", "sent_month")
+    model, shares = _fit_and_share(spark, tables_dir, "sent_month")
     months = model.mean_shares(write_table(shares, f"{output_dir}/message_shares"), by="sent_month")
     return months.select("*", F.posexplode("topic_shares").alias("topic", "mean_share")).select(
         "sent_month", "topic", "messages", "mean_share", model.top_terms(F.col("topic")).alias("top_terms")
@@ -69,4 +69,4 @@ def sender_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages sorted into twenty piles of like subject matter."""
-    return clustering.cluster_messages(read_corpus(spark, tables_dir, "msg_id"))
+    return clustering.cluster_messages(read_corpus(spark, tables_dir))

@@ -7,8 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailscope.sources.filesystem import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -28,9 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/mailscope-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders.setdefault(shared, OwnFolder(spark, shared, "mailscope"))
+    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_intermediate_tables() -> None:
+    """Delete all that this process wrote under :func:`new_folder`, once no result needs it."""
+    while _own_folders:
+        _own_folders.popitem()[1].remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark's default of 4 MB for opening a file would give a task only 32 small files.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(64 << 10)}
 
 RECOMMENDED_SETTINGS = {
+    **_SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -78,3 +83,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def reads_small_files(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job pack thousands of files into a task, unless its session has a setting for that."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
+        settings = {key: spark.conf.get(key, value) for key, value in _SMALL_FILE_SETTINGS.items()}
+        with temporary_settings(spark, settings):
+            return job(spark, *args, **kwargs)
+
+    return run

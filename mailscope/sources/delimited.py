@@ -8,18 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.arrays import computed_once
-from mailscope.sources.filesystem import uri_to_path
 from mailscope.sources.records import read_records, split_fields
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column: its name in a DataFrame, its title in the header, its type and its valid text."""
+    """A column of a delimited file.
+
+    Attributes:
+        name: its name in a DataFrame.
+        title: its name in the header line.
+        data_type: its type.
+        pattern: what its whole text must match, if anything.
+        required: whether it must not be empty.
+    """
 
     name: str
     title: str
     data_type: str = "string"
     pattern: str | None = None
+    required: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,6 @@ class Layout:
 
 
 _INDEX = "[0-9]{1,18}"
-_NOT_EMPTY = "(?s).++"
 
 MESSAGES = Layout(
     "|",
@@ -67,8 +74,8 @@ EDGES = Layout(
     ",",
     (
         Field("edge_index", "", "bigint"),
-        Field("src", "From", pattern=_NOT_EMPTY),
-        Field("dst", "To", pattern=_NOT_EMPTY),
+        Field("src", "From", required=True),
+        Field("dst", "To", required=True),
     ),
     allows_surplus=True,
 )
@@ -102,8 +109,8 @@ def write_ranks(top: DataFrame, folder: str) -> None:
 def scan_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Every record of the files at or below ``path``, well-formed or not.
 
-    Returns the file's ``path``, the layout's columns with null for an empty field, and a
-    ``problem``. For a malformed record that says what is wrong, and ``record`` holds its text.
+    Returns the file's ``path`` as a URI, the layout's columns with null for an empty field, and
+    for a malformed record the ``problem`` with it and its text as ``record``.
     Empty lines are skipped, and so is the header, wherever it stands.
     """
     fields = F.col("fields")
@@ -120,7 +127,7 @@ def scan_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         for position, field in enumerate(layout.fields)
     ]
     text = F.when(F.col("problem").isNotNull(), F.col("record")).alias("record")
-    return records.select(uri_to_path(F.col("uri")).alias("path"), *values, "problem", text)
+    return records.select("path", *values, "problem", text)
 
 
 def _problem(fields: Column, layout: Layout) -> Column:
@@ -129,6 +136,8 @@ def _problem(fields: Column, layout: Layout) -> Column:
     if not layout.allows_surplus:
         problem = problem.when(F.size(fields) > len(layout.fields), "too many fields")
     for position, field in enumerate(layout.fields):
+        if field.required:
+            problem = problem.when(F.get(fields, position) == "", f"invalid {field.name}")
         if field.pattern is not None:
             valid = F.get(fields, position).rlike(rf"\A{field.pattern}\z")
             problem = problem.when(~valid, f"invalid {field.name}")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,13 +53,9 @@ def listed_paths(scan: DataFrame) -> DataFrame:
         spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
-    return DataFrame(uris.toDF(), spark).select(uri_to_path(F.col("value")).alias("path"))
-
-
-def uri_to_path(uri: Column) -> Column:
-    """An escaped file URI in the plain spelling that all ``path`` columns use."""
-    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+    unescaped = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+    return DataFrame(uris.toDF(), spark).select(path.alias("path"))
 
 
 def read_note(spark: SparkSession, path: str) -> str:

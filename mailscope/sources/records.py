@@ -19,6 +19,7 @@ from mailscope.scratch import stage
 from mailscope.session import WHOLE_FILE_BYTES
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_fields(record: Column, separator: str, quoted: bool = True) -> Column:
@@ -47,20 +48,22 @@ def _leaves_quote_open(text: Column, separator: str) -> Column:
 
 
 def read_records(spark: SparkSession, path: str, separator: str, quoted: bool = True) -> DataFrame:
-    """The ``record``s, ended by LF or CRLF, of the files at or below ``path``, with their ``uri``.
+    """The ``record``s, ended by LF or CRLF, of the files at or below ``path``, with their ``path``.
 
     If a large file never closes a quote, the lines from there on are marked ``unclosed`` and are
     not joined, since they could be most of the file.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     lines = reader.text(path, lineSep="\n")
-    uri, whole = F.col("_metadata.file_path").alias("uri"), F.lit(False).alias("unclosed")
+    source = F.col("_metadata.file_path").alias("path")
+    closed = F.lit(False).alias("unclosed")
     if not quoted:
-        records = lines.select(uri, F.col("value").alias("record"), whole)
+        records = lines.select(source, F.col("value").alias("record"), closed)
     else:
         is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.get(spark)
+        each_record = F.explode(_records_of(F.col("value"), separator)).alias("record")
         files = reader.text(path, wholetext=True).where(is_small)
-        records = files.select(uri, F.explode(_records_of(F.col("value"), separator)).alias("record"), whole)
+        records = files.select(source, each_record, closed)
         if not lines.where(~is_small).isEmpty():
             records = records.union(_join_lines(lines.where(~is_small), separator))
     record = F.col("record")
@@ -71,18 +74,20 @@ def read_records(spark: SparkSession, path: str, separator: str, quoted: bool =
 def _records_of(text: Column, separator: str) -> Column:
     mark = re.escape(separator)
     field = rf'(?:"{_QUOTED_TEXT}"?+)?+[^{mark}\n]*+'
-    byte_order_mark = r"(?:\A\x{FEFF})?+"
-    return F.regexp_extract_all(text, F.lit(rf"{byte_order_mark}({field}(?:{mark}{field})*+)\n?+"), 1)
+    record = rf"(?:\A{_BYTE_ORDER_MARK})?+({field}(?:{mark}{field})*+)\n?+"
+    is_plain = ~text.contains('"') & ~text.startswith(_BYTE_ORDER_MARK)
+    matched = F.regexp_extract_all(text, F.lit(record), 1)
+    return F.when(is_plain, F.split(text, "\n")).otherwise(matched)
 
 
 def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
     """Join the lines of large files into records. No window spans more than one input split."""
-    in_split = Window.partitionBy("uri", "split").orderBy("position")
-    in_file = Window.partitionBy("uri").orderBy("split")
+    in_split = Window.partitionBy("path", "split").orderBy("position")
+    in_file = Window.partitionBy("path").orderBy("split")
     line = F.col("value")
     has_quote = line.contains('"')
     lines = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         line.alias("record"),
@@ -91,19 +96,19 @@ def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
     )
     lines = stage(_accumulate_quotes(lines, in_split), "lines")
 
-    splits = lines.groupBy("uri", "split").agg(
+    splits = lines.groupBy("path", "split").agg(
         *(F.max_by(effect, "position").alias(effect) for effect in ("opens", "stays"))
     )
     entered = _accumulate_quotes(splits, in_file).select(
-        "uri", "split", F.col("opened").alias("in_quote")
+        "path", "split", F.col("opened").alias("in_quote")
     )
     open_before = F.when(F.col("in_quote"), F.col("stayed")).otherwise(F.col("opened"))
     open_after = F.when(F.col("in_quote"), F.col("stays")).otherwise(F.col("opens"))
     # One row per input split, of which Spark already holds a list to schedule the scan.
-    lines = lines.join(F.broadcast(entered), ["uri", "split"])
-    complete = lines.where(~open_before & ~open_after).select("uri", "record", F.lit(False))
+    lines = lines.join(F.broadcast(entered), ["path", "split"])
+    complete = lines.where(~open_before & ~open_after).select("path", "record", F.lit(False))
     fragments = lines.where(open_before | open_after).select(
-        "uri",
+        "path",
         "split",
         "position",
         "record",
@@ -140,20 +145,20 @@ def _accumulate_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
 
 def _join_fragments(fragments: DataFrame, in_file: WindowSpec) -> DataFrame:
     """Number the records that span several lines through each file, and put them together."""
-    splits = fragments.groupBy("uri", "split").agg(
+    splits = fragments.groupBy("path", "split").agg(
         F.max("begun").alias("begun"), F.count_if("ends").alias("ended")
     )
     offsets = splits.select(
-        "uri",
+        "path",
         "split",
         (F.sum("begun").over(in_file) - F.col("begun")).alias("earlier"),
-        F.sum("ended").over(Window.partitionBy("uri")).alias("closed"),
+        F.sum("ended").over(Window.partitionBy("path")).alias("closed"),
     )
-    numbered = fragments.join(offsets, ["uri", "split"]).withColumn(
+    numbered = fragments.join(offsets, ["path", "split"]).withColumn(
         "record_no", F.col("earlier") + F.col("begun")
     )
     is_closed = F.col("record_no") <= F.col("closed")
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
-    joined = numbered.where(is_closed).groupBy("uri", "record_no").agg(F.array_join(in_order, "\n"))
-    unclosed = numbered.where(~is_closed).select("uri", "record", F.lit(True))
+    joined = numbered.where(is_closed).groupBy("path", "record_no").agg(F.array_join(in_order, "\n"))
+    unclosed = numbered.where(~is_closed).select("path", "record", F.lit(True))
     return unclosed.union(joined.drop("record_no").withColumn("unclosed", F.lit(False)))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from mailscope.operators import contacts
+from mailscope.operators.edges import adjacency_pages
 from mailscope.operators.graph import cohesion, communities, components, paths, ranking
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import edge_frame
@@ -41,6 +42,13 @@ def edges(spark, tiny_limits):
     return once.union(once.where("edge_id < 20"))
 
 
+def test_adjacency_pages_are_short_and_complete(edges):
+    pages = rows_of(adjacency_pages(edges, page_size=5))
+    expected = [(src, dst, len(GRAPH.targets[src])) for src, dst in GRAPH.weights]
+    assert_rows([(src, dst, degree) for src, _, page, degree in pages for dst in page], expected)
+    assert max(len(page) for _, _, page, _ in pages) < 15
+
+
 def test_ranks_of_a_worked_example(spark):
     edges = edge_frame(spark, map(tuple, "ab ab ac bb bc ca ce df fa".split()))
     assert_rows(ranking.pagerank(edges, 0), [(node, 1.0) for node in "abcdf"])

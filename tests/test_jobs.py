@@ -36,6 +36,10 @@ def eml_dir(tmp_path):
     return write_files(tmp_path / "eml", {f"{n}.eml": raw for n, raw in enumerate([*MAILS, DAMAGED, b""])})
 
 
+def run_command(spark, *argv):
+    cli.run(spark, cli.build_parser().parse_args(argv))
+
+
 def json_records(folder):
     return [json.loads(line) for text in part_texts(folder) for line in text.splitlines()]
 
@@ -67,10 +71,10 @@ def test_mailboxes_to_messages_and_to_ranks(spark, mailbox_dir, tmp_path):
 
 
 def test_the_steps_one_by_one_from_the_command_line(spark, eml_dir, tmp_path, capsys):
-    cli.main(["parse-files", eml_dir, f"{tmp_path}/parsed"])
-    cli.main(["graph", f"{tmp_path}/parsed/messages", f"{tmp_path}/graph"])
-    cli.main(["rank", f"{tmp_path}/graph/edges", f"{tmp_path}/ranked", "--iterations", "3"])
-    cli.main(["topics", f"{tmp_path}/graph/content", f"{tmp_path}/model", "--topics", "3"])
+    run_command(spark, "parse-files", eml_dir, f"{tmp_path}/parsed")
+    run_command(spark, "graph", f"{tmp_path}/parsed/messages", f"{tmp_path}/graph")
+    run_command(spark, "rank", f"{tmp_path}/graph/edges", f"{tmp_path}/ranked", "--iterations", "3")
+    run_command(spark, "topics", f"{tmp_path}/graph/content", f"{tmp_path}/model", "--topics", "3")
 
     (damaged,) = json_records(tmp_path / "parsed/damaged_messages")
     assert damaged["path"].endswith("/30.eml")
@@ -83,10 +87,10 @@ def test_the_steps_one_by_one_from_the_command_line(spark, eml_dir, tmp_path, ca
 
 
 def test_reports_and_imports_from_the_command_line(spark, tables_dir, tmp_path):
-    cli.main(["report", tables_dir, str(tmp_path), "--name", "profile_messages"])
+    run_command(spark, "report", tables_dir, str(tmp_path), "--name", "profile_messages")
     assert spark.read.parquet(f"{tmp_path}/profile_messages").count() == 15
     files = write_files(tmp_path / "in", {"edges.csv": ",From,To\n0,a,b\n"})
-    cli.main(["import", files, str(tmp_path), "--layout", "edges"])
+    run_command(spark, "import", files, str(tmp_path), "--layout", "edges")
     assert_rows(spark.read.parquet(f"{tmp_path}/rows").drop("path"), [("a", "b")])
 
 

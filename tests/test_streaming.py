@@ -137,9 +137,9 @@ def test_each_file_is_parsed_once(spark, tmp_path):
 
 def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path):
     lexicon = Lexicon.build(spark, nouns=frame(spark, "lemma string", [("farma",)]))
-    archive = frame(spark, "message string", zip(themed_texts(30)))
+    archive = frame(spark, "msg_id int, message string", enumerate(themed_texts(30)))
     model_dir = str(tmp_path / "model")
-    model_topics(archive, 3, lexicon).save(spark, model_dir)
+    model_topics(archive, "msg_id", 3, lexicon).save(spark, model_dir)
 
     def start(stream, path):
         return mail.score_arriving_mail(stream, model_dir, lexicon, path)

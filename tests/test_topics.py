@@ -37,6 +37,12 @@ def test_planted_themes_are_recovered(corpus, model):
     assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
 
 
+def test_the_online_optimizer_recovers_themes_from_counts(spark, lexicon):
+    corpus = build_corpus(messages(spark, themed_texts(3000)), lexicon)
+    described = fit_topics(corpus, 3, features="counts", optimizer="online").describe()
+    assert sorted((set(row[2]) for row in rows_of(described)), key=min) == THEMES
+
+
 def test_a_saved_model_assigns_held_out_mail(spark, lexicon, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = TopicModel.load(spark, str(tmp_path))
