@@ -85,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("topics-of-files", topics.archive_to_topics, "eml_path", modelling)
     command("import", import_files, "path").add_argument("--layout", choices=IMPORTS, required=True)
     report = command("report", write_report, "tables_dir")
-    report.add_argument("--name", choices=REPORTS, required=True, metavar="NAME", help="%(choices)s")
+    report.add_argument(
+        "--name", choices=REPORTS, required=True, metavar="NAME", help="%(choices)s"
+    )
     return parser
 
 

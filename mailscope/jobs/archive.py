@@ -127,18 +127,22 @@ def _check_paths(
 def _claim(spark: SparkSession, output_dir: str, arguments: str) -> None:
     """Record the arguments of a first start, and hold every later start to the same ones."""
     record = f"{output_dir}/_arguments"
-    if not filesystem.exists(spark, record):
-        if any(not name.startswith(("_", ".")) for name in filesystem.child_names(spark, output_dir)):
-            raise ValueError(f"{output_dir} holds files that this job did not write")
-        filesystem.write_once(
-            spark, record, lambda folder: filesystem.write_note(spark, f"{folder}/run.json", arguments)
-        )
+    visible = [name for name in filesystem.child_names(spark, output_dir) if name[0] not in "_."]
+    if visible and not filesystem.exists(spark, record):
+        raise ValueError(f"{output_dir} holds files that this job did not write")
+
+    def write_record(folder: str) -> None:
+        filesystem.write_note(spark, f"{folder}/run.json", arguments)
+
+    filesystem.write_once(spark, record, write_record)
     recorded = filesystem.read_note(spark, f"{record}/run.json")
     if recorded != arguments:
         raise ValueError(f"{output_dir} was started with other arguments: {recorded}")
 
 
-def _parse(spark: SparkSession, mailbox_path: str | None, eml_path: str | None, folder: str) -> None:
+def _parse(
+    spark: SparkSession, mailbox_path: str | None, eml_path: str | None, folder: str
+) -> None:
     sources = []
     if mailbox_path:
         mailboxes = read_mbox(spark, mailbox_path)
@@ -147,7 +151,8 @@ def _parse(spark: SparkSession, mailbox_path: str | None, eml_path: str | None,
     if eml_path:
         sources.append(read_eml(spark, eml_path).withColumn("msg_no", F.lit(0).cast("bigint")))
     parsed = parse_messages(reduce(DataFrame.unionByName, sources))
-    parsed.withColumn("msg_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/message_table")
+    table = parsed.withColumn("msg_id", F.monotonically_increasing_id())
+    table.write.parquet(f"{folder}/message_table")
 
 
 def _count_records(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

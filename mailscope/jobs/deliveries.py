@@ -10,7 +10,9 @@ from mailscope.schemas import MESSAGE_COLUMNS, MESSAGE_FIELDS
 from mailscope.sources.stored import StoredTable
 
 _PATH = ("folder", "file_name")
-_SCHEMA = f"folder string, file_name string, file_id bigint, modified_at timestamp, {MESSAGE_FIELDS}"
+_SCHEMA = (
+    f"folder string, file_name string, file_id bigint, modified_at timestamp, {MESSAGE_FIELDS}"
+)
 
 
 def newest_per_path(messages: DataFrame) -> DataFrame:

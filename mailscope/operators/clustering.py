@@ -39,9 +39,12 @@ def cluster_messages(corpus: Corpus, cluster_count: int = 20, seed: int = 123) -
 
     # The model's centres date from before the last assignment, so the means are taken anew.
     centres = np.zeros((cluster_count, len(corpus.vocabulary.terms)))
-    for cluster_id, total in assigned.groupBy("cluster_id").agg(Summarizer.sum(F.col("unit"))).collect():
+    totals = assigned.groupBy("cluster_id").agg(Summarizer.sum(F.col("unit")))
+    for cluster_id, total in totals.collect():
         centres[cluster_id] = total.toArray() / total.norm(2)
     centre = constant_array(centres.tolist(), "array<double>")[F.col("cluster_id")]
     unit = F.unwrap_udt("unit")
-    products = F.zip_with(unit["indices"], unit["values"], lambda term_id, value: centre[term_id] * value)
+    products = F.zip_with(
+        unit["indices"], unit["values"], lambda term_id, value: centre[term_id] * value
+    )
     return assigned.select(key, "cluster_id", array_sum(products).alias("similarity"))

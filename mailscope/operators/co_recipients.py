@@ -28,7 +28,9 @@ def co_recipient_pairs(messages: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     """
     members = _list_members(messages)
     longest_list = F.max(F.struct("length", "list_id")).alias("longest")
-    addresses = stage(members.groupBy("email").agg(longest_list, F.count("*").alias("lists")), "longest")
+    addresses = stage(
+        members.groupBy("email").agg(longest_list, F.count("*").alias("lists")), "longest"
+    )
     in_longest = (F.col("list_id") == F.col("longest.list_id")).alias("in_longest")
     remaining = (
         balanced_join(members, addresses, ["email"], load="lists", spread_by="list_id")
@@ -59,7 +61,10 @@ def co_recipient_pairs(messages: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     new_sender = F.col("shared").isNotNull() & ~F.col("src").eqNullSafe(F.col("last_src"))
     return (
         met.join(last_lists, ["last_list", "email"], "left")
-        .groupBy(F.least("other", "email").alias("email_a"), F.greatest("other", "email").alias("email_b"))
+        .groupBy(
+            F.least("other", "email").alias("email_a"),
+            F.greatest("other", "email").alias("email_b"),
+        )
         .agg(
             (F.zeroifnull(F.sum("shared")) + F.zeroifnull(F.max("copies"))).alias("messages"),
             (F.count_if(new_sender) + F.bool_or(in_last).cast("bigint")).alias("senders"),
@@ -76,7 +81,9 @@ def _list_members(messages: DataFrame) -> DataFrame:
         .agg(F.min("msg_id").alias("list_id"), F.count("*").alias("copies"))
         .withColumn("length", F.size("recipients"))
     )
-    members = lists.select("list_id", "src", "copies", "length", F.explode("recipients").alias("email"))
+    members = lists.select(
+        "list_id", "src", "copies", "length", F.explode("recipients").alias("email")
+    )
     return stage(members, "members")
 
 

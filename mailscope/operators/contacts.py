@@ -24,7 +24,9 @@ CONTACT_SKETCH_BITS = 13
 def _from_both_ends() -> Column:
     """Two rows per edge, one for each end: ``email``, its ``contact`` and whether it ``sends``."""
     ends = [
-        F.struct(F.col(end).alias("email"), F.col(other).alias("contact"), F.lit(sends).alias("sends"))
+        F.struct(
+            F.col(end).alias("email"), F.col(other).alias("contact"), F.lit(sends).alias("sends")
+        )
         for end, other, sends in (("src", "dst", True), ("dst", "src", False))
     ]
     return F.inline(F.array(*ends))

@@ -63,10 +63,13 @@ def split_digests(raw: DataFrame) -> DataFrame:
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in _MEMBER_FIELDS)}>>")
     def bundled_mail(messages: pa.Array) -> pa.Array:
         members = [_members_or_placeholder(message.as_py()) for message in messages]
-        return pa.array(members, pa.list_(pa.struct([(name, pa.string()) for name in _MEMBER_FIELDS])))
+        member_type = pa.struct([(name, pa.string()) for name in _MEMBER_FIELDS])
+        return pa.array(members, pa.list_(member_type))
 
     others = [name for name in raw.columns if name != "raw_bytes"]
-    members = raw.select(*others, F.posexplode(bundled_mail("raw_bytes")).alias("member_no", "member"))
+    members = raw.select(
+        *others, F.posexplode(bundled_mail("raw_bytes")).alias("member_no", "member")
+    )
     return members.select(*others, "member_no", "member.*").select(
         *others, "member_no", "origin", *message_fields()
     )

@@ -46,8 +46,8 @@ def recipient_lists(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> D
     """
     pieces = F.filter(F.split("to_addrs", ","), lambda piece: ~is_blank(piece))
     recipients = F.array_distinct(F.transform(pieces, lambda piece: F.lower(piece)))
-    lists = _with_sender(messages, keep).select(*keep, "src", computed_once(recipients).alias("recipients"))
-    return lists.where(F.size("recipients") > 0)
+    lists = _with_sender(messages, keep).withColumn("recipients", computed_once(recipients))
+    return lists.where(F.size("recipients") > 0).drop("to_addrs")
 
 
 def _with_sender(messages: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -36,15 +36,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
     lists = upward.groupBy("id", "degree").agg(F.collect_list("target").alias("targets"))
     lists = stage(lists, "targets")
-    sides = balanced_join(
-        lists.where(F.size("targets") > 1).select(
-            F.col("id").alias("lowest"), F.col("targets").alias("known"), F.explode("targets").alias("id")
-        ),
-        lists,
-        ["id"],
-        load="degree",
-        spread_by="lowest",
+    first_sides = lists.where(F.size("targets") > 1).select(
+        F.col("id").alias("lowest"),
+        F.col("targets").alias("known"),
+        F.explode("targets").alias("id"),
     )
+    sides = balanced_join(first_sides, lists, ["id"], load="degree", spread_by="lowest")
     closed = sides.select("lowest", "id", F.array_intersect("known", "targets").alias("highest"))
     corners = closed.select(
         F.size("highest").alias("found"),
@@ -55,7 +52,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
     degree = F.col("degree")
-    clustering = F.when(degree > 1, F.col("triangles") / (degree * (degree - 1.0) / 2)).otherwise(0.0)
+    possible = degree * (degree - 1.0) / 2
+    clustering = F.when(degree > 1, F.col("triangles") / possible).otherwise(0.0)
     counted = graph.nodes.join(degrees, "id", "left").join(triangles, "id", "left").fillna(0)
     return counted.select("email", "degree", "triangles", clustering.alias("clustering"))
 

@@ -34,7 +34,9 @@ def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
     members = graph.nodes.select("email", "id")
     for level in range(levels if total_weight else 0):
         chosen = _choose_communities(links, total_weight, sweeps)
-        joined = balanced_join(members, chosen, ["id"], load="degree", spread_by="email", how="left")
+        joined = balanced_join(
+            members, chosen, ["id"], load="degree", spread_by="email", how="left"
+        )
         members = joined.select("email", F.coalesce("community", "id").alias("id"))
         if level + 1 < levels:
             between = with_end_values(links, chosen, "community").groupBy(
@@ -55,7 +57,8 @@ def _choose_communities(links: DataFrame, total_weight: int, sweeps: int) -> Dat
     chosen = nodes.withColumn("community", F.col("id"))
     ties = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
     node = receiver(), F.col("dst_degree").alias("degree")
-    with along_links(with_end_values(between_nodes, nodes, "degree", ["dst"]), links.count()) as send:
+    with_degrees = with_end_values(between_nodes, nodes, "degree", ["dst"])
+    with along_links(with_degrees, links.count()) as send:
         for sweep in range(sweeps):
             sent = send(_with_volume(chosen, total_weight))
             offers = sent.groupBy("dst", "dst_degree", "community", "volume").agg(*ties)

@@ -89,7 +89,9 @@ def _follow(leaders: DataFrame, merged: DataFrame) -> DataFrame:
     """Give each node the component that its leader joined on a later level, if any."""
     later = merged.select(F.col("id").alias("component"), F.col("component").alias("final"))
     moves = leaders.groupBy("component").count().join(later, "component", "left")
-    moved = balanced_join(leaders, stage(moves, "moves"), ["component"], load="count", spread_by="id")
+    moved = balanced_join(
+        leaders, stage(moves, "moves"), ["component"], load="count", spread_by="id"
+    )
     return moved.select("id", F.coalesce("final", "component").alias("component"))
 
 

@@ -87,12 +87,13 @@ def index_graph(
     nodes = stage(nodes, "nodes")
     totals = nodes.agg(
         F.count("*").alias("nodes"),
-        F.sum("out_degree").alias("links"),
-        F.max("out_degree").alias("out_degree"),
-        F.max("in_degree").alias("in_degree"),
-    ).fillna(0).first()
+        F.zeroifnull(F.sum("out_degree")).alias("links"),
+        *(F.zeroifnull(F.max(degree)).alias(degree) for degree in ("out_degree", "in_degree")),
+    ).first()
 
-    def number_end(rows: DataFrame, end: str, other_end: str, degree: str, *extra: str) -> DataFrame:
+    def number_end(
+        rows: DataFrame, end: str, other_end: str, degree: str, *extra: str
+    ) -> DataFrame:
         ids = nodes.select(*within, F.col("email").alias(end), "id", degree, *extra)
         if totals[degree] > ROWS_PER_KEY.get(rows.sparkSession):
             joined = balanced_join(rows, ids, [*within, end], load=degree, spread_by=other_end)

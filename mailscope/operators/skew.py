@@ -14,6 +14,8 @@ from mailscope.session import ROWS_PER_KEY
 # Bounds the broadcast. A key outside the heaviest 10,000 has under 1/10,000 of the rows, so it
 # is joined like any other.
 MAX_HOT_KEYS = 10_000
+# Slices are kept well under the limit, because several of them may hash to the same task.
+_SLICES_PER_LIMIT = 10
 
 _SLICE = "_slice"
 _SLICE_COUNT = "_slice_count"
@@ -37,7 +39,8 @@ class HotKeys:
         heavy = per_key.where(F.col(load) > limit)
         if heavy.count() == 0:
             return cls(tuple(keys))
-        counts = heavy.select(*keys, F.ceil(F.col(load) / limit).alias(_SLICE_COUNT))
+        slice_size = max(limit // _SLICES_PER_LIMIT, 1)
+        counts = heavy.select(*keys, F.ceil(F.col(load) / slice_size).alias(_SLICE_COUNT))
         heaviest = counts.orderBy(F.desc(_SLICE_COUNT)).limit(MAX_HOT_KEYS)
         return cls(tuple(keys), F.broadcast(checkpoint(heaviest)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +36,13 @@ def close_gaps(stored: DataFrame, column: str) -> DataFrame:
     Only those sizes, one row per partition, are brought together and broadcast.
     """
     rows = stored.withColumn("_partition", F.shiftright(column, _POSITION_BITS))
-    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("count").over(earlier)) - F.shiftleft("_partition", _POSITION_BITS)
-    shifts = rows.groupBy("_partition").count().select("_partition", shift.alias("_shift"))
-    shifted = rows.join(F.broadcast(shifts), "_partition")
+    sizes = rows.groupBy("_partition").count().toArrow().sort_by("_partition")
+    partitions, counts = (values.to_numpy() for values in sizes.columns)
+    shifts = counts.cumsum() - counts - (partitions << _POSITION_BITS)
+    table = stored.sparkSession.createDataFrame(
+        pa.table({"_partition": partitions, "_shift": shifts})
+    )
+    shifted = rows.join(F.broadcast(table), "_partition")
     return shifted.withColumn(column, F.col(column) + F.col("_shift")).select(*stored.columns)
 
 

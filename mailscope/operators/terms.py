@@ -115,7 +115,8 @@ def term_overlaps(corpus: Corpus) -> DataFrame:
         )
         for first in range(0, size, band)
     ]
-    by_term = reduce(DataFrame.union, products).repartition("term_id").sortWithinPartitions("term_id")
+    partial_rows = reduce(DataFrame.union, products)
+    by_term = partial_rows.repartition("term_id").sortWithinPartitions("term_id")
     matrix = stage(by_term.mapInArrow(_add_rows, by_term.schema), "cooccurrence")
 
     matrix = matrix.withColumn("own", F.col("shared")[F.col("term_id")])
@@ -136,7 +137,9 @@ def _matrix_rows(term_ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"term_id": pa.array(term_ids, pa.int32()), "shared": rows})
 
 
-def _multiply(batches: Iterator[pa.RecordBatch], size: int, rows: range) -> Iterator[pa.RecordBatch]:
+def _multiply(
+    batches: Iterator[pa.RecordBatch], size: int, rows: range
+) -> Iterator[pa.RecordBatch]:
     """Count, for the terms in ``rows``, the messages of one task that they share with each term."""
     product = np.zeros((len(rows), size), np.int64)
     step = max(_MATRIX_CELLS // size, 1)

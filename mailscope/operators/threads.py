@@ -42,7 +42,9 @@ def find_threads(headers: DataFrame, key: str) -> DataFrame:
     links = balanced_join(
         mentions, stage(shared, "identifiers"), ["identifier"], load="mentions", spread_by="id"
     )
-    members = label_components(mentions.select("id").distinct(), links.withColumnRenamed("id", "src"))
+    members = label_components(
+        mentions.select("id").distinct(), links.withColumnRenamed("id", "src")
+    )
     return with_group_summary(members, "component", "id").select(
         F.col("id").alias(key),
         F.col("first_member").alias("thread_id"),

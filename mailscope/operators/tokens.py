@@ -43,9 +43,7 @@ def lemma_table(nouns: DataFrame, exceptions: DataFrame | None = None) -> DataFr
     """
     lemma = F.col("lemma")
     inflections = [
-        F.when(
-            lemma.endswith(base), F.concat(F.left(lemma, F.length(lemma) - len(base)), F.lit(ending))
-        )
+        F.when(lemma.endswith(base), F.regexp_replace(lemma, rf"{base}\z", ending))
         for ending, base in NOUN_ENDINGS
     ]
     candidates = nouns.select(F.explode(F.array(*inflections)).alias("form"), lemma).dropna()
@@ -133,7 +131,8 @@ def _rewrite_by_join(tokens: DataFrame, rewrites: DataFrame) -> DataFrame:
     """The same result for a lexicon of any size, at the price of shuffling every word."""
     rows = stage(tokens.withColumn("_row", F.monotonically_increasing_id()), "tokens")
     words = rows.select("_row", F.posexplode("words").alias("position", "form"))
-    listed = words.groupBy("form").count().join(rewrites.withColumn("listed", F.lit(True)), "form", "left")
+    forms = words.groupBy("form").count()
+    listed = forms.join(rewrites.withColumn("listed", F.lit(True)), "form", "left")
     result = F.when(F.col("listed"), F.col("lemma")).otherwise(F.col("form"))
     kept = stage(listed.select("form", "count", result.alias("word")).dropna(), "forms")
     regrouped = (

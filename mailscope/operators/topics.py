@@ -67,7 +67,10 @@ class TopicModel:
         """Add the ``top_topic`` of ``topic_shares``, its ``top_share`` and its ``top_terms``."""
         led = shares.withColumn("top_topic", position_of_max(F.col("topic_shares")))
         return led.withColumns(
-            {"top_share": F.array_max("topic_shares"), "top_terms": self.top_terms(F.col("top_topic"))}
+            {
+                "top_share": F.array_max("topic_shares"),
+                "top_terms": self.top_terms(F.col("top_topic")),
+            }
         )
 
     def mean_shares(self, shares: DataFrame, by: str) -> DataFrame:
@@ -153,7 +156,9 @@ def topic_terms(described: DataFrame) -> DataFrame:
     )
 
 
-def compare_topic_counts(corpus: Corpus, topic_counts: Sequence[int] = (5, 10, 20, 40)) -> DataFrame:
+def compare_topic_counts(
+    corpus: Corpus, topic_counts: Sequence[int] = (5, 10, 20, 40)
+) -> DataFrame:
     """Fit a model for each number of topics, side by side, and score every topic.
 
     A topic's ``coherence`` is the mean overlap of all pairs of its ``top_terms``. The rows of

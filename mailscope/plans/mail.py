@@ -14,7 +14,8 @@ from mailscope.sources.tables import read_for_text_work, read_table
 
 def _raw_mail(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The delivered files. Repeated rows are dropped only later, once the rows are small."""
-    return read_for_text_work(spark, tables_dir, "eml_files").select("file_id", *columns, "raw_bytes")
+    files = read_for_text_work(spark, tables_dir, "eml_files")
+    return files.select("file_id", *columns, "raw_bytes")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readable text of each message file, with Unicode and punctuation, from HTML if need be."""
+    """The text of each message file with Unicode and punctuation, from HTML if need be."""
     return messages.full_text(_raw_mail(spark, tables_dir)).dropDuplicates(["file_id"])
 
 
@@ -36,9 +37,8 @@ def header_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, how many files cannot be dated, placed in the graph or read in full."""
     files = messages.parse_losses(_raw_mail(spark, tables_dir, "folder")).distinct()
-    return files.groupBy("folder").agg(
-        F.count("*").alias("file_count"), *(F.count_if(loss).alias(loss) for loss in messages.LOSSES)
-    )
+    losses = [F.count_if(loss).alias(loss) for loss in messages.LOSSES]
+    return files.groupBy("folder").agg(F.count("*").alias("file_count"), *losses)
 
 
 def edges_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

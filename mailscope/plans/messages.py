@@ -35,7 +35,8 @@ def message_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def addressed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The address fields of the messages that have both, and so can enter the graph."""
-    return views.addressed_messages(read_table(spark, tables_dir, "mail_messages")).drop("date_header")
+    messages = read_table(spark, tables_dir, "mail_messages")
+    return views.addressed_messages(messages).drop("date_header")
 
 
 def dated_messages(table_dir: str) -> StoredTable:
@@ -66,4 +67,5 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.length("message").cast("bigint"), list(LENGTH_QUANTILES.values()), _QUANTILE_ACCURACY
     )
     estimates = (quantiles[position].alias(name) for position, name in enumerate(LENGTH_QUANTILES))
-    return views.with_sent_time(texts).groupBy("sent_month").agg(F.count("*").alias("messages"), *estimates)
+    by_month = views.with_sent_time(texts).groupBy("sent_month")
+    return by_month.agg(F.count("*").alias("messages"), *estimates)

@@ -34,7 +34,9 @@ def node_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges.node_list(message_edges(spark, tables_dir))
 
 
-def numbered_links(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def numbered_links(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export links between node numbers, weighted by their messages, for network analysis tools.
 
     Writes ``links`` and the matching ``nodes``, by default to the shared scratch folder.

@@ -13,7 +13,9 @@ from mailscope.scratch import new_folder
 from mailscope.sources.tables import write_table
 
 
-def _fit_and_share(spark: SparkSession, tables_dir: str, *keep: str) -> tuple[TopicModel, DataFrame]:
+def _fit_and_share(
+    spark: SparkSession, tables_dir: str, *keep: str
+) -> tuple[TopicModel, DataFrame]:
     corpus = read_corpus(spark, tables_dir, *keep)
     model = fit_topics(corpus)
     shares = model.with_shares(corpus.messages.where("has_weight"))
@@ -50,9 +52,10 @@ def topic_trends(spark: SparkSession, tables_dir: str, output_dir: str | None =
     output_dir = output_dir or new_folder(spark, "topic-trends")
     model, shares = _fit_and_share(spark, tables_dir, "sent_month")
     months = model.mean_shares(write_table(shares, f"{output_dir}/message_shares"), by="sent_month")
-    return months.select("*", F.posexplode("topic_shares").alias("topic", "mean_share")).select(
-        "sent_month", "topic", "messages", "mean_share", model.top_terms(F.col("topic")).alias("top_terms")
-    )
+    each_topic = F.posexplode("topic_shares").alias("topic", "mean_share")
+    trends = months.select("sent_month", "messages", each_topic)
+    top_terms = model.top_terms(F.col("topic")).alias("top_terms")
+    return trends.select("sent_month", "topic", "messages", "mean_share", top_terms)
 
 
 def sender_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Iterative and streaming jobs plan many small, similar queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The ids that a stream has seen belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,7 +45,7 @@ class Limit:
 
 
 # A join key with more rows than this is cut into slices that go to different tasks.
-ROWS_PER_KEY = Limit("spark.mailscope.rowsPerKey", 250_000)
+ROWS_PER_KEY = Limit("spark.mailscope.rowsPerKey", 100_000)
 # A lexicon of up to this many words is sent to every task; a larger one is joined.
 LEXICON_WORDS = Limit("spark.mailscope.lexiconWords", 1_000_000)
 # A file up to this size is read in one piece; a larger one is streamed or split.

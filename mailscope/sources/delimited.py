@@ -114,7 +114,9 @@ def scan_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     Empty lines are skipped, and so is the header, wherever it stands.
     """
     fields = F.col("fields")
-    found = F.when(~F.col("unclosed"), split_fields(F.col("record"), layout.separator, layout.quoted))
+    found = F.when(
+        ~F.col("unclosed"), split_fields(F.col("record"), layout.separator, layout.quoted)
+    )
     records = (
         read_records(spark, path, layout.separator, layout.quoted)
         .where(F.col("record") != "")

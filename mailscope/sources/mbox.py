@@ -8,8 +8,9 @@ import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
@@ -34,68 +35,103 @@ _STRICT_ENVELOPE = re.compile(_ENVELOPE % _AFTER_EMPTY_LINE)
 _LOOSE_ENVELOPE = re.compile(_ENVELOPE % (_AFTER_EMPTY_LINE + b"|" + _SENDER_AND_TIME))
 
 
+class _Group(NamedTuple):
+    """The messages of some mailboxes, and the uncompressed size of those."""
+
+    messages: DataFrame
+    size_bytes: int
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """What a set of mailboxes holds.
 
     Attributes:
-        messages: the mailbox's key, ``msg_no`` from 0, and the message's unchanged ``raw_bytes``.
-        unreadable: the key and ``error`` of each mailbox that does not decompress completely.
         key: the column that identifies a mailbox.
-        size_bytes: the uncompressed size of the readable mailboxes.
+        unreadable: the key and ``error`` of each mailbox that does not decompress completely.
     """
 
-    messages: DataFrame
-    unreadable: DataFrame
     key: str
-    size_bytes: int
+    unreadable: DataFrame
+    _small: _Group
+    _large: _Group
+
+    @property
+    def messages(self) -> DataFrame:
+        """The mailbox's key, ``msg_no`` from 0, and the unchanged ``raw_bytes`` of each message."""
+        return self._large.messages.union(self._small.messages)
 
-    def without_bodies(self) -> Unpacked:
-        """The same messages cut down to their headers, for jobs that need no text."""
-        heads = self.messages.withColumn("raw_bytes", without_body(F.col("raw_bytes")))
-        return replace(self, messages=heads)
+    def balanced(self, *, headers_only: bool = False) -> DataFrame:
+        """The messages spread evenly, so that all cores share in parsing a huge mailbox.
 
-    def balanced(self) -> DataFrame:
-        """The messages spread evenly, so that all cores share in parsing a huge mailbox."""
-        cores = self.messages.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.size_bytes / _MIN_BYTES_PER_TASK))
-        partitions = max(1, worthwhile, math.ceil(self.size_bytes / _MAX_BYTES_PER_TASK))
-        return self.messages.repartition(partitions, self.key, "msg_no")
+        Small mailboxes are not shuffled once there are enough of them to occupy the cluster. A
+        job that needs no text can have the bodies cut off before the shuffle.
+        """
+        small, large = self._small.messages, self._large.messages
+        if headers_only:
+            head = without_body(F.col("raw_bytes"))
+            small, large = small.withColumn("raw_bytes", head), large.withColumn("raw_bytes", head)
+        cores = small.sparkSession.sparkContext.defaultParallelism
+
+        def spread(messages: DataFrame, size_bytes: int) -> DataFrame:
+            worthwhile = min(cores, math.ceil(size_bytes / _MIN_BYTES_PER_TASK))
+            partitions = max(1, worthwhile, math.ceil(size_bytes / _MAX_BYTES_PER_TASK))
+            return messages.repartition(partitions, self.key, "msg_no")
+
+        if self._small.size_bytes > cores * _MAX_BYTES_PER_TASK:
+            return spread(large, self._large.size_bytes).union(small)
+        return spread(large.union(small), self._large.size_bytes + self._small.size_bytes)
 
 
 def read_mbox(spark: SparkSession, path: str, *, loose: bool = False) -> Unpacked:
     """Unpack the mailboxes at or below ``path``, keyed by their ``path``.
 
     Files named ``*.mbox`` are plain and all others gzip. A large file is streamed by its task,
-    through Arrow's file systems, so a mailbox need not fit in memory.
+    through Arrow's file systems, so a mailbox need not fit in memory. With ``loose``, an
+    envelope line also starts a message where the empty line before it is missing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     is_small = F.col("length") <= WHOLE_FILE_BYTES.get(spark)
-    small = files.where(is_small).select("path", "content")
-    large = files.where(~is_small).select("path", F.col("_metadata.file_path").alias("uri"))
-    mailboxes = large.unionByName(small, allowMissingColumns=True)
-    return _unpack(mailboxes.withColumn("plain", F.col("path").endswith(".mbox")), "path", loose)
+    plain = F.col("path").endswith(".mbox").alias("plain")
+    small = files.where(is_small).select("path", plain, "content")
+    large = files.where(~is_small).select("path", plain, F.col("_metadata.file_path").alias("uri"))
+    return _unpack(small, large, "path", loose)
 
 
 def unpack_column(table: DataFrame, key: str, gzip_column: str, *, loose: bool = False) -> Unpacked:
     """Unpack gzip mailboxes that are stored in a binary column, each under a unique ``key``."""
-    return _unpack(table.select(key, F.col(gzip_column).alias("content")), key, loose)
+    mailboxes = table.select(key, F.col(gzip_column).alias("content"))
+    is_small = F.octet_length("content") <= WHOLE_FILE_BYTES.get(table.sparkSession)
+    return _unpack(mailboxes.where(is_small), mailboxes.where(~is_small), key, loose)
+
+
+def _unpack(small: DataFrame, large: DataFrame, key: str, loose: bool) -> Unpacked:
+    key_field = f"{key} {dict(small.dtypes)[key]}"
 
+    def check(mailboxes: DataFrame, is_large: bool) -> DataFrame:
+        schema = f"{key_field}, size bigint, error string"
+        outcomes = mailboxes.mapInArrow(partial(_check, key), schema)
+        return outcomes.withColumn("is_large", F.lit(is_large))
 
-def _unpack(mailboxes: DataFrame, key: str, loose: bool) -> Unpacked:
     # Damage may show only at the very end of a file, so all are checked before any is split.
-    key_field = f"{key} {dict(mailboxes.dtypes)[key]}"
-    checked = mailboxes.mapInArrow(partial(_check, key), f"{key_field}, size bigint, error string")
-    checked = stage(checked, "mailboxes")
-    size, failures = checked.agg(F.sum("size"), F.count("error")).first()
+    checked = stage(check(large, True).union(check(small, False)), "mailboxes")
     unreadable = checked.where(F.col("error").isNotNull()).select(key, "error")
-    if failures:
-        skipped = F.broadcast(unreadable) if failures <= _MAX_BROADCAST_KEYS else unreadable
-        mailboxes = mailboxes.join(skipped, key, "left_anti")
-    messages = mailboxes.mapInArrow(
-        partial(_split, key, loose), f"{key_field}, msg_no bigint, raw_bytes binary"
-    )
-    return Unpacked(messages, unreadable, key, size or 0)
+    failures, small_bytes, large_bytes = checked.agg(
+        F.count("error"),
+        F.zeroifnull(F.sum(F.when(~F.col("is_large"), F.col("size")))),
+        F.zeroifnull(F.sum(F.when(F.col("is_large"), F.col("size")))),
+    ).first()
+    skipped = F.broadcast(unreadable) if failures <= _MAX_BROADCAST_KEYS else unreadable
+
+    def split(mailboxes: DataFrame, size_bytes: int) -> _Group:
+        if size_bytes == 0:
+            mailboxes = mailboxes.limit(0)
+        elif failures:
+            mailboxes = mailboxes.join(skipped, key, "left_anti")
+        schema = f"{key_field}, msg_no bigint, raw_bytes binary"
+        return _Group(mailboxes.mapInArrow(partial(_split, key, loose), schema), size_bytes)
+
+    return Unpacked(key, unreadable, split(small, small_bytes), split(large, large_bytes))
 
 
 def _chunks(batch: pa.RecordBatch, row: int) -> Iterator[bytes]:

@@ -159,6 +159,7 @@ def _join_fragments(fragments: DataFrame, in_file: WindowSpec) -> DataFrame:
     )
     is_closed = F.col("record_no") <= F.col("closed")
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
-    joined = numbered.where(is_closed).groupBy("path", "record_no").agg(F.array_join(in_order, "\n"))
+    by_record = numbered.where(is_closed).groupBy("path", "record_no")
+    joined = by_record.agg(F.array_join(in_order, "\n").alias("record"))
     unclosed = numbered.where(~is_closed).select("path", "record", F.lit(True))
-    return unclosed.union(joined.drop("record_no").withColumn("unclosed", F.lit(False)))
+    return joined.select("path", "record", F.lit(False)).union(unclosed)

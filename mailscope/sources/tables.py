@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_for_text_work(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, so that all cores can work on it.
 
-    A table with too few row groups to occupy the cluster is spread by its first column, the id.
-    A larger table is read as it lies, without a shuffle.
+    A table with too few row groups to occupy the cluster is dealt out evenly. A larger table is
+    read as it lies, without a shuffle.
     """
     table = read_table(spark, tables_dir, name)
     cores = spark.sparkContext.defaultParallelism
@@ -34,7 +34,7 @@ def read_for_text_work(spark: SparkSession, tables_dir: str, name: str) -> DataF
     tasks = min(cores, size // _BYTES_PER_TASK)
     if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
         return table
-    return table.repartition(tasks, table.columns[0])
+    return table.repartition(tasks)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -31,4 +31,4 @@ def apply_batches(
 def _start(writer: DataStreamWriter, table_dir: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, or without one, work off what is there and stop."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{table_dir}/_checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/_checkpoint")

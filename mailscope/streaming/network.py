@@ -23,7 +23,9 @@ def link_counts(table_dir: str) -> StoredTable:
         totals = F.sum("messages").alias("messages"), F.max("last_at").alias("last_at")
         return rows.groupBy("src", "dst").agg(*totals)
 
-    return StoredTable(table_dir, "src string, dst string, messages bigint, last_at timestamp", combine)
+    return StoredTable(
+        table_dir, "src string, dst string, messages bigint, last_at timestamp", combine
+    )
 
 
 def count_links(messages: DataFrame, table_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -87,7 +89,9 @@ def refresh_ranks(
     Every ranking starts afresh, so it depends only on the links seen so far.
     """
     require_count("iterations", iterations, minimum=0)
-    links = StoredTable(f"{output_dir}/links", "src string, dst string", lambda rows: rows.distinct())
+    links = StoredTable(
+        f"{output_dir}/links", "src string, dst string", lambda rows: rows.distinct()
+    )
     published = published_ranks(output_dir)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:

@@ -36,7 +36,9 @@ def count_days(messages: DataFrame, output_dir: str, interval: str | None = None
     large state in any one place.
     """
     days = daily_volume(output_dir)
-    active = StoredTable(f"{output_dir}/senders", "sent_day date, sender string", lambda rows: rows.distinct())
+    active = StoredTable(
+        f"{output_dir}/senders", "sent_day date, sender string", lambda rows: rows.distinct()
+    )
 
     def count(batch: DataFrame, batch_no: int) -> None:
         sent = batch.groupBy("sent_day", "sender").agg(F.count("*").alias("messages"))
@@ -45,7 +47,9 @@ def count_days(messages: DataFrame, output_dir: str, interval: str | None = None
             F.col("sender") == F.col("known_sender")
         )
         is_new = F.col("sender").isNotNull() & F.col("known_sender").isNull()
-        sent = checkpoint(sent.join(known, same, "left").select(*sent.columns, is_new.alias("is_new")))
+        sent = checkpoint(
+            sent.join(known, same, "left").select(*sent.columns, is_new.alias("is_new"))
+        )
         # The days go first: were the senders stored first, a repeated batch would find none new.
         days.merge(
             sent.select("sent_day", "messages", F.col("is_new").cast("bigint").alias("senders")),
@@ -68,7 +72,7 @@ def term_totals(table_dir: str) -> StoredTable:
 def count_terms(
     messages: DataFrame, lexicon: Lexicon, table_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`term_totals` current. Rare terms are kept too, so a rising term's count is exact."""
+    """Keep :func:`term_totals` current. It holds rare terms too, so a rising one counts in full."""
     table = term_totals(table_dir)
 
     def count(batch: DataFrame, batch_no: int) -> None:

@@ -50,12 +50,15 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def run_sql(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(sql: str, tables_dir: str, **replacements: pa.Table) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
         for table in Path(tables_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            if table.stem in replacements:
+                database.register(table.stem, replacements[table.stem])
+            else:
+                database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 

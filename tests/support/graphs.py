@@ -127,7 +127,9 @@ class PlainGraph:
         totals = dict.fromkeys(self.nodes, 0.0)
         for source in self.nodes:
             distance = self.distances(source, self.neighbours)
-            nearer = {n: [m for m in self.neighbours[n] if distance[m] < d] for n, d in distance.items()}
+            nearer = {
+                n: [m for m in self.neighbours[n] if distance[m] < d] for n, d in distance.items()
+            }
             paths, share = {}, Counter()
             for node in distance:
                 paths[node] = sum(paths[other] for other in nearer[node]) or 1

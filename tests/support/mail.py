@@ -17,7 +17,12 @@ ADDRESS = re.compile(r"[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+")
 
 def make_mail(sender="ann@x.test", to="bob@x.test", subject="Hello", body="Some text\n", **headers):
     """A made-up message. A header that is ``None`` is left out."""
-    fields = {"Date": "Mon, 3 Jan 2022 10:00:00 +0000", "From": sender, "To": to, "Subject": subject}
+    fields = {
+        "Date": "Mon, 3 Jan 2022 10:00:00 +0000",
+        "From": sender,
+        "To": to,
+        "Subject": subject,
+    }
     fields.update({name.replace("_", "-"): value for name, value in headers.items()})
     head = "".join(f"{name}: {value}\n" for name, value in fields.items() if value is not None)
     return f"{head}\n{body}".encode()
@@ -54,7 +59,9 @@ class Mail:
 
     def headers(self, name: str) -> list[str]:
         values = [value for key, value in self.tree.raw_items() if key.lower() == name]
-        texts = [value.encode("ascii", "surrogateescape").decode(errors="replace") for value in values]
+        texts = [
+            value.encode("ascii", "surrogateescape").decode(errors="replace") for value in values
+        ]
         return [re.sub("[\r\n]", "", text).strip() for text in texts]
 
     def header(self, name: str) -> str | None:

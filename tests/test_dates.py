@@ -36,7 +36,8 @@ UNREADABLE = [
 
 @pytest.mark.parametrize(("zone", "ansi"), [("UTC", "true"), ("Pacific/Apia", "false")])
 def test_dates_do_not_depend_on_the_session(spark, zone, ansi):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
+    settings = {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}
+    with temporary_settings(spark, settings):
         parsed = evaluate(spark, parse_date_header, [*READABLE, *UNREADABLE])
         assert parsed == [*READABLE.values(), *(None for _ in UNREADABLE)]
 

@@ -34,7 +34,9 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, either_plan):
     written = frame(spark, ", ".join(f"{name} string" for name in delimited.MESSAGES.columns), rows)
     delimited.write_delimited(written, str(tmp_path / "out"), delimited.MESSAGES)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert_rows(delimited.read_delimited(spark, str(tmp_path / "out"), delimited.MESSAGES), rows)
+        assert_rows(
+            delimited.read_delimited(spark, str(tmp_path / "out"), delimited.MESSAGES), rows
+        )
 
 
 def test_arbitrary_files_are_read_like_the_csv_module_reads_them(spark, tmp_path, either_plan):
@@ -60,9 +62,12 @@ def quarantined(spark, output):
 
 def test_import_of_message_files(spark, tmp_path):
     header = "Date|From|To|Message"
-    text = f'{header}\r\nNone|a,,A|| \r\n\r\n{header}\nd||b|"x\r\ny"\nfew|1\n1|2|3|4|5\nd|a|b|"open\n'
+    valid = f'{header}\r\nNone|a,,A|| \r\n\r\n{header}\nd||b|"x\r\ny"\n'
+    text = valid + 'few|1\n1|2|3|4|5\nd|a|b|"open\n'
     files = {"a.csv": text, "empty.csv": "", "b.csv.gz": gzip.compress(b"\xef\xbb\xbfd|||\n")}
-    imported = imports.import_message_files(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    imported = imports.import_message_files(
+        spark, write_files(tmp_path / "in", files), str(tmp_path)
+    )
     assert_rows(
         imported.drop("path"),
         [(None, ["a", "", "A"], [], " "), ("d", [], ["b"], "x\r\ny"), ("d", [], [], None)],

@@ -62,7 +62,9 @@ def test_pagerank(edges):
 
 
 def test_weighted_pagerank(edges):
-    assert_rows(ranking.weighted_pagerank(edges, 3), GRAPH.rank_history(3, weighted=True)[-1].items())
+    assert_rows(
+        ranking.weighted_pagerank(edges, 3), GRAPH.rank_history(3, weighted=True)[-1].items()
+    )
 
 
 def test_contributions_lead_to_the_next_ranks(edges):
@@ -72,7 +74,9 @@ def test_contributions_lead_to_the_next_ranks(edges):
 
 def test_dropouts(edges):
     last = {node: step for step, ranks in enumerate(GRAPH.rank_history(5)) for node in ranks}
-    expected = [(n, last[n], len(GRAPH.sources[n]), len(GRAPH.targets[n])) for n in last if last[n] < 5]
+    expected = [
+        (n, last[n], len(GRAPH.sources[n]), len(GRAPH.targets[n])) for n in last if last[n] < 5
+    ]
     assert_rows(ranking.rank_dropouts(edges, 5), expected)
 
 

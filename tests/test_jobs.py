@@ -33,7 +33,9 @@ def mailbox_dir(tmp_path):
 
 @pytest.fixture
 def eml_dir(tmp_path):
-    return write_files(tmp_path / "eml", {f"{n}.eml": raw for n, raw in enumerate([*MAILS, DAMAGED, b""])})
+    return write_files(
+        tmp_path / "eml", {f"{n}.eml": raw for n, raw in enumerate([*MAILS, DAMAGED, b""])}
+    )
 
 
 def run_command(spark, *argv):
@@ -49,7 +51,9 @@ def assert_rank_file(folder, iterations):
     header, *lines = (line.split(",") for line in text.splitlines())
     expected = PlainGraph(PAIRS).rank_history(iterations)[-1]
     assert header == ["email", "pagerank"]
-    assert [email for email, _ in lines] == sorted(expected, key=lambda e: (-round(expected[e], 6), e))
+    assert [email for email, _ in lines] == sorted(
+        expected, key=lambda e: (-round(expected[e], 6), e)
+    )
     assert_rows([(email, float(rank)) for email, rank in lines], expected.items())
 
 
@@ -78,11 +82,14 @@ def test_the_steps_one_by_one_from_the_command_line(spark, eml_dir, tmp_path, ca
 
     (damaged,) = json_records(tmp_path / "parsed/damaged_messages")
     assert damaged["path"].endswith("/30.eml")
-    assert json_records(tmp_path / "graph/summary") == [{"messages": 32, "with_text": 32, "addressed": 30}]
+    assert json_records(tmp_path / "graph/summary") == [
+        {"messages": 32, "with_text": 32, "addressed": 30}
+    ]
     nodes = delimited.read_delimited(spark, f"{tmp_path}/graph/nodes", delimited.NODES)
     assert_rows(nodes, enumerate(PlainGraph(PAIRS).nodes))
     assert_rank_file(tmp_path / "ranked/ranks", 3)
-    assert sorted((set(t["terms"]) for t in json_records(tmp_path / "model/topics")), key=min) == THEMES
+    topics = [set(topic["terms"]) for topic in json_records(tmp_path / "model/topics")]
+    assert sorted(topics, key=min) == THEMES
     assert "pagerank" in capsys.readouterr().out
 
 
@@ -101,19 +108,29 @@ def test_the_command_line_rejects_bad_arguments(argv):
 
 
 def test_graph_files_follow_the_message_ids(spark, tmp_path):
-    table = "|Date|From|To|Message\n9||A@x,z@x|c@x,b@x,B@x,b@x, |late\n-2|| ,a@x|b@x|early\n5||b@x|b@x|\n"
+    records = ["9||A@x,z@x|c@x,b@x,B@x,b@x, |late", "-2|| ,a@x|b@x|early", "5||b@x|b@x|"]
+    table = "\n".join(["|Date|From|To|Message", *records])
     folder = write_files(tmp_path / "in", {"messages.csv": table})
     edges = graph_files.build_graph_files(spark, folder, str(tmp_path), has_ids=True)
     ends = [(5, "b@x", "b@x"), (9, "a@x", "b@x"), (9, "a@x", "b@x"), (9, "a@x", "c@x")]
     assert_rows(edges, [(index, *edge) for index, edge in enumerate(ends)])
     assert part_texts(tmp_path / "content") == ["|Message\n0|early\n2|late\n"]
-    assert part_texts(tmp_path / "edges") == [",From,To\n0,b@x,b@x\n1,a@x,b@x\n2,a@x,b@x\n3,a@x,c@x\n"]
+    assert part_texts(tmp_path / "edges") == [
+        ",From,To\n0,b@x,b@x\n1,a@x,b@x\n2,a@x,b@x\n3,a@x,c@x\n"
+    ]
     assert part_texts(tmp_path / "nodes") == [",email\n0,a@x\n1,b@x\n2,c@x\n"]
 
 
-def test_the_whole_analysis_resumes_after_a_stop(spark, mailbox_dir, eml_dir, tmp_path, monkeypatch):
+def test_the_whole_analysis_resumes_after_a_stop(
+    spark, mailbox_dir, eml_dir, tmp_path, monkeypatch
+):
     output = tmp_path / "out"
-    arguments = {"mailbox_path": mailbox_dir, "eml_path": eml_dir, "iterations": 2, "topic_count": 3}
+    arguments = {
+        "mailbox_path": mailbox_dir,
+        "eml_path": eml_dir,
+        "iterations": 2,
+        "topic_count": 3,
+    }
 
     def stop_halfway(top, folder):
         top.write.csv(folder)
@@ -129,7 +146,14 @@ def test_the_whole_analysis_resumes_after_a_stop(spark, mailbox_dir, eml_dir, tm
     assert not (output / "ranks").exists()
 
     counts = dict(rows_of(archive.analyse_archive(spark, str(output), **arguments)))
-    assert counts == {"messages": 62, "content": 62, "edges": 60, "nodes": 7, "ranks": 3, "topics": 3}
+    assert counts == {
+        "messages": 62,
+        "content": 62,
+        "edges": 60,
+        "nodes": 7,
+        "ranks": 3,
+        "topics": 3,
+    }
     assert finished.items() < files().items()
     assert {path.name for path in output.iterdir()} == {"_arguments", "parsed", *counts}
     assert_rank_file(output / "ranks", 2)
@@ -162,8 +186,18 @@ def test_redeliveries_in_any_order(spark, tmp_path, order):
         return file_id, "inbox", name, datetime(2022, 1, day), make_mail(subject=file_id, body="")
 
     batches = [
-        [delivery(1, "newer", 1), delivery(2, "older", 5), delivery(3, "tie", 1), delivery(3, "tie", 1)],
-        [delivery(4, "newer", 2), delivery(5, "older", 4), delivery(6, "tie", 1), delivery(7, "Tie", 1)],
+        [
+            delivery(1, "newer", 1),
+            delivery(2, "older", 5),
+            delivery(3, "tie", 1),
+            delivery(3, "tie", 1),
+        ],
+        [
+            delivery(4, "newer", 2),
+            delivery(5, "older", 4),
+            delivery(6, "tie", 1),
+            delivery(7, "Tie", 1),
+        ],
     ]
     table = deliveries.delivered_messages(str(tmp_path))
     for batch in order:

@@ -13,7 +13,17 @@ from tests.support.compare import rows_of
 from tests.support.frames import frame, write_files
 from tests.support.mail import make_mail, make_mailbox, split_mailbox
 
-PIECES = [b"From a\n", b"From b\r\n", b"\n", b"\r\n", b"To: x\n", b"X-1:", b">From c\n", b"\xff", b"\r"]
+PIECES = [
+    b"From a\n",
+    b"From b\r\n",
+    b"\n",
+    b"\r\n",
+    b"To: x\n",
+    b"X-1:",
+    b">From c\n",
+    b"\xff",
+    b"\r",
+]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
@@ -61,6 +71,14 @@ def test_one_large_mailbox_is_spread_over_all_cores(spark):
     assert max(sizes.values()) < 2 * 10_000 / spark.sparkContext.defaultParallelism
 
 
+def test_many_small_mailboxes_stay_where_they_were_read(spark, monkeypatch):
+    monkeypatch.setattr("mailscope.sources.mbox._MAX_BYTES_PER_TASK", 1)
+    boxes = [(n, gzip.compress(make_mailbox([make_mail()] * n))) for n in (1, 2)]
+    messages = unpack_column(frame(spark, "box int, data binary", boxes), "box", "data").balanced()
+    assert sorted(rows_of(messages.drop("raw_bytes"))) == [(1, 0), (2, 0), (2, 1)]
+    assert messages.select("box", F.spark_partition_id()).distinct().count() == 2
+
+
 def test_every_message_file_is_read_even_if_empty(spark, tmp_path):
     files = {"a b+c%20.eml": make_mail(), "in box/empty +%.eml": b"", "raw": b"\xff\x00"}
     found = rows_of(read_eml(spark, write_files(tmp_path, files)))

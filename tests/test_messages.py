@@ -14,7 +14,9 @@ from tests.support.mail import Mail, flatten, make_mail, page_text
 
 def multipart(*parts, subtype="mixed", boundary="B", closed=True, **headers):
     body = "".join(f"--{boundary}\n{part}\n" for part in parts) + (f"--{boundary}--\n" * closed)
-    return make_mail(body=body, Content_Type=f"multipart/{subtype};\n boundary={boundary}", **headers)
+    return make_mail(
+        body=body, Content_Type=f"multipart/{subtype};\n boundary={boundary}", **headers
+    )
 
 
 PLAIN = "Content-Type: text/plain\n\nplain"
@@ -157,7 +159,10 @@ def test_threads_follow_long_chains_and_absent_messages(spark, tiny_limits):
 
 def test_digests_are_split_into_members(spark):
     rule = "\n\n" + "-" * 30 + "\n\n"
-    members = ["Date: today\nFrom: one@x\nSubject: First\n\nalpha", "From: two@x\nDate: now\n\nbeta"]
+    members = [
+        "Date: today\nFrom: one@x\nSubject: First\n\nalpha",
+        "From: two@x\nDate: now\n\nbeta",
+    ]
     raws = [
         make_mail(subject="Digest", body=rule.join(["intro\n\nFrom: me\n\nstill intro", *members])),
         multipart(PLAIN, ATTACHED_MAIL),
@@ -179,7 +184,10 @@ def test_stored_mail_and_pages_agree_with_the_standard_library(spark, tables_dir
     files = {row[0]: Mail(row[4]) for row in stored_rows(tables_dir, "eml_files")}
     assert_rows(
         reports.decode_messages(spark, tables_dir).drop("parse_error"),
-        [(key, *map(m.header, ("date", "from", "to")), m.subject(), m.body()) for key, m in files.items()],
+        [
+            (key, *map(m.header, ("date", "from", "to")), m.subject(), m.body())
+            for key, m in files.items()
+        ],
     )
     assert_rows(
         reports.html_to_text(spark, tables_dir),

@@ -62,9 +62,36 @@ STATED_REPORTS = {
     terms.central_sender_terms: terms_sql.CENTRAL_SENDER_TERMS,
 }
 
-ADDRESSES = ["a@x", "A@x", " a@x", "b@X.", "c@y@z", "É@x", "é@x", "～@x", "😀@x", "nobody", "", "\xa0"]
-DATES = [None, "", "None", "31 Jan 2022 23:30 -0100", "30 Feb 2022 10:00 GMT", "1 Jan 1970 00:00 +0100"]
-TEXTS = [None, "", " ", "the of", "Geese\tand\nboxes boxes", "a|b \\ \"wolves\" a.b@x.test 12pt Ünï"]
+ADDRESSES = [
+    "a@x",
+    "A@x",
+    " a@x",
+    "b@X.",
+    "c@y@z",
+    "É@x",
+    "é@x",
+    "～@x",
+    "😀@x",
+    "nobody",
+    "",
+    "\xa0",
+]
+DATES = [
+    None,
+    "",
+    "None",
+    "31 Jan 2022 23:30 -0100",
+    "30 Feb 2022 10:00 GMT",
+    "1 Jan 1970 00:00 +0100",
+]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "the of",
+    "Geese\tand\nboxes boxes",
+    "a|b \\ \"wolves\" a.b@x.test 12pt Ünï",
+]
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +99,8 @@ def awkward_dir(spark, tables_dir, tmp_path_factory):
     dice = random.Random(5)
 
     def address_list():
-        return ",".join(dice.choices(ADDRESSES, k=dice.randrange(1, 9))) if dice.random() < 0.9 else None
+        pieces = dice.choices(ADDRESSES, k=dice.randrange(9))
+        return ",".join(pieces) if pieces else None
 
     edges = [(-n, *dice.choices([*ADDRESSES, None], k=2)) for n in range(1, 90)]
     additions = {

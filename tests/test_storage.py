@@ -16,7 +16,9 @@ SCHEMA = "key int, total bigint"
 
 
 def totals(folder):
-    return StoredTable(str(folder), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+    return StoredTable(
+        str(folder), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total"))
+    )
 
 
 def test_batches_are_merged_exactly_once(spark, tmp_path):
@@ -41,7 +43,9 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
 def test_a_stop_leaves_the_earlier_table(spark, tmp_path):
     table = totals(tmp_path)
     table.merge(frame(spark, SCHEMA, [(1, 1)]))
-    failing = spark.range(3).selectExpr("int(id) AS key", "if(id < 2, id, raise_error('x')) AS total")
+    failing = spark.range(3).selectExpr(
+        "int(id) AS key", "if(id < 2, id, raise_error('x')) AS total"
+    )
     with pytest.raises(PySparkException):
         table.merge(failing)
     # What a killed writer leaves behind, made up for the test.

@@ -99,12 +99,16 @@ def test_a_stop_between_the_two_tables_of_daily_volume(spark, tmp_path, monkeypa
         patch.setattr(StoredTable, "merge", merge_only_days)
         feed.deliver(LATE)
     feed.deliver([(11, "2 Jan 2022 11:00 GMT", "a@x", None, None)])
-    assert_rows(statistics.daily_volume(feed.output).read(spark), [(date(2022, 1, 2), 4, 2), *DAYS[1:]])
+    assert_rows(
+        statistics.daily_volume(feed.output).read(spark), [(date(2022, 1, 2), 4, 2), *DAYS[1:]]
+    )
 
 
 def test_term_statistics_equal_those_of_one_batch(spark, tmp_path):
     lexicon = Lexicon.build(spark)
-    output = fed_messages(spark, tmp_path, lambda rows, path: statistics.count_terms(rows, lexicon, path))
+    output = fed_messages(
+        spark, tmp_path, lambda rows, path: statistics.count_terms(rows, lexicon, path)
+    )
     streamed = build_vocabulary(statistics.term_totals(output).read(spark), size=1)
     at_once = term_statistics(prepare_tokens(frame(spark, MESSAGES, FIRST + LATE), lexicon))
     assert_rows(streamed, rows_of(build_vocabulary(at_once, size=1)))

@@ -37,7 +37,8 @@ def test_blank_and_filled(spark):
 
 def test_very_long_texts_are_processed_whole(spark):
     long_texts = ["a" + "\t " * 500_000 + "b", "word\n" * 500_000]
-    assert evaluate(spark, text.flatten_whitespace, long_texts) == list(map(mail.flatten, long_texts))
+    flat = evaluate(spark, text.flatten_whitespace, long_texts)
+    assert flat == [mail.flatten(value) for value in long_texts]
     assert evaluate(spark, addresses.extract_addresses, ["a" * 1_000_000 + " b@c"]) == [["b@c"]]
 
 
@@ -51,7 +52,8 @@ def test_addresses_are_found_like_a_plain_search(spark):
 def test_address_lists(spark):
     lists = ["A@x,b@x", " A@x ", " ,b@x", "", None]
     assert evaluate(spark, addresses.sender, lists) == ["a@x", " a@x ", None, None, None]
-    assert evaluate(spark, addresses.split_addresses, ["a,,a,", "", None]) == [["a", "", "a", ""], [], []]
+    pieces = evaluate(spark, addresses.split_addresses, ["a,,a,", "", None])
+    assert pieces == [["a", "", "a", ""], [], []]
     assert evaluate(spark, addresses.domain, ["a@b@X.Test..", "nobody", "a@"]) == ["x.test", "", ""]
 
 

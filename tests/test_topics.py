@@ -94,7 +94,11 @@ def test_fewer_texts_than_clusters(spark, lexicon):
 
 @pytest.mark.parametrize(
     ("texts", "topic_count", "error"),
-    [(["the and", None], 2, "vocabulary is empty"), (["word"], 2, "no term has a weight"), (["word"], 1, "at least 2")],
+    [
+        (["the and", None], 2, "vocabulary is empty"),
+        (["word"], 2, "no term has a weight"),
+        (["word"], 1, "at least 2"),
+    ],
 )
 def test_impossible_fits_are_explained(spark, lexicon, texts, topic_count, error):
     with pytest.raises(ValueError, match=error):
