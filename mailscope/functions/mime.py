@@ -6,6 +6,7 @@ import email
 import email.errors
 import email.header
 import email.policy
+import hashlib
 import re
 from collections.abc import Iterator
 from email.message import Message
@@ -13,6 +14,7 @@ from email.message import Message
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from mailscope.functions.markup import strip_markup
 
@@ -123,3 +125,36 @@ def mime_content(
 
     # Otherwise Spark pushes a filter on the text below this call, and decodes everything twice.
     return decode_mime.asNondeterministic()(raw_bytes)
+
+
+def _list_attachments(raw: bytes) -> list[tuple[str | None, str, int | None, str | None]]:
+    found = []
+    try:
+        for part in own_parts(read_message(raw, keep_unicode=True)):
+            kind, name = part.get_content_type(), part.get_filename()
+            is_body = kind in ("text/plain", "text/html") or kind.startswith("multipart/")
+            if is_body and part.get_content_disposition() != "attachment":
+                continue
+            data = part.get_payload(decode=True)
+            facts = (None, None) if data is None else (len(data), hashlib.sha256(data).hexdigest())
+            name = name and _ENCODED_RUN.sub(_decode_words, name).encode(errors="replace").decode()
+            found.append((name, kind, *facts))
+    except Exception:
+        # Such mail is named by the ``parse_error`` of ``mime_content``.
+        return found
+    return found
+
+
+def mime_attachments(raw_bytes: Column) -> Column:
+    """The attachments of raw mail as an array of ``name, content_type, size_bytes, sha256``.
+
+    Size and checksum are those of the decoded file. An attached message has neither.
+    """
+    fields = {"name": "string", "content_type": "string", "size_bytes": "int64", "sha256": "string"}
+    result_type = pa.list_(pa.struct(fields))
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def list_attachments(messages: pa.Array) -> pa.Array:
+        return pa.array([_list_attachments(raw.as_py() or b"") for raw in messages], result_type)
+
+    return list_attachments(raw_bytes)

@@ -63,7 +63,7 @@ def index_graph(
     Args:
         links: one row per ``src`` and ``dst``, and per group if there are groups.
         weight: the column that weighs a link. Without one every link weighs 1.
-        within: columns that divide the links into separate graphs, held side by side.
+        within: columns, never null, that divide the links into separate graphs.
         ordered: number from 0 in address order, at the price of a sort. Ids then do not depend
             on how the input was partitioned.
     """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,9 +21,13 @@ from mailscope.operators.graph.iteration import (
 from mailscope.operators.tables import with_row_index
 from mailscope.scratch import checkpoint, stage
 
-# 2^11 registers give a standard error of about 2.3% in about a kilobyte.
+# 2^11 registers give a standard error of about 2.3% in the space of some 32 narrow rows.
 REACH_SKETCH_BITS = 11
+_ROWS_PER_SKETCH = 32
+# Brokers are searched from at least this many sources, and in a small graph from as many as
+# this number of visits to links allows.
 BROKER_SOURCES = 128
+_CHEAP_LINK_VISITS = 10_000_000
 
 
 def hop_distances(edges: DataFrame, origin: str | None = None) -> DataFrame:
@@ -72,7 +75,8 @@ def estimate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     require_count("hops", hops, minimum=1)
     graph = index_graph(distinct_links(edges))
     backwards = graph.proper_links().toDF("dst", "src")
-    with along_links(with_own_links(backwards, graph.nodes), graph.link_count * 8) as send:
+    size = graph.link_count * _ROWS_PER_SKETCH
+    with along_links(with_own_links(backwards, graph.nodes), size) as send:
         sketches = graph.nodes.select("id", F.xxhash64("email").alias("reached"))
         merged = F.hll_sketch_agg("reached", REACH_SKETCH_BITS)
         for _ in range(hops):
@@ -83,15 +87,17 @@ def estimate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     return graph.nodes.join(reach, "id").select("email", bounded)
 
 
-def estimate_betweenness(edges: DataFrame, sources: int = BROKER_SOURCES) -> DataFrame:
+def estimate_betweenness(edges: DataFrame, sources: int | None = None) -> DataFrame:
     """Estimate the fraction of shortest paths between other addresses that pass through each.
 
     Direction is ignored. Brandes' algorithm runs from a stratified sample of ``sources`` nodes,
     all in the same steps and over the whole graph. The result is exact if the graph has no more
     nodes than that, and always 0 for an address on no shortest path.
     """
-    require_count("sources", sources, minimum=1)
+    if sources is not None:
+        require_count("sources", sources, minimum=1)
     graph = index_graph(distinct_links(edges), ordered=True)
+    sources = sources or max(BROKER_SOURCES, _CHEAP_LINK_VISITS // max(2 * graph.link_count, 1))
     pairs = stage(graph.neighbour_pairs(), "pairs")
     starts, population = _stratified_sources(pairs, 2 * graph.link_count, sources)
     sample_size = min(sources, population)
@@ -135,12 +141,11 @@ def _count_shortest_paths(starts: DataFrame, send: Step) -> list[DataFrame]:
     levels = []
     while not level.isEmpty():
         levels.append(level)
-        arrivals = send(level).select(receiver(), "source", "paths")
-        # A neighbour that is not new lies on one of the last two levels, which cancel its sum.
+        arrivals = send(level).groupBy(receiver(), "source").agg(F.sum("paths").alias("paths"))
+        # A neighbour that is not new lies on one of the last two levels.
         for earlier in levels[-2:]:
-            arrivals = arrivals.union(earlier.withColumn("paths", F.lit(-math.inf)))
-        totals = arrivals.groupBy("id", "source").agg(F.sum("paths").alias("paths"))
-        level = checkpoint(totals.where(F.col("paths") > 0))
+            arrivals = arrivals.join(earlier.hint("shuffle_hash"), ["id", "source"], "left_anti")
+        level = checkpoint(arrivals)
     return levels
 
 
@@ -156,14 +161,9 @@ def _dependencies(levels: list[DataFrame], send: Step) -> list[DataFrame]:
     farther = levels[-1].withColumn("beyond", F.lit(0.0))
     for distance in range(len(levels) - 2, 0, -1):
         credit = 1 / (F.col("paths") * (distance + 1)) + F.col("beyond")
-        credits = send(farther).select(receiver(), "source", credit.alias("beyond"))
-        farther = checkpoint(
-            levels[distance]
-            .unionByName(credits, allowMissingColumns=True)
-            .groupBy("id", "source")
-            .agg(F.max("paths").alias("paths"), F.zeroifnull(F.sum("beyond")).alias("beyond"))
-            .where(F.col("paths").isNotNull())
-        )
+        credits = send(farther).groupBy(receiver(), "source").agg(F.sum(credit).alias("beyond"))
+        level = levels[distance].join(credits.hint("shuffle_hash"), ["id", "source"], "left")
+        farther = checkpoint(level.fillna({"beyond": 0.0}))
         dependency = (distance * F.col("paths") * F.col("beyond")).alias("dependency")
         dependencies.append(farther.select("id", dependency))
     return dependencies

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.addresses import extract_addresses, join_addresses
 from mailscope.functions.dates import parse_date_header, utc_month
 from mailscope.functions.headers import has_non_ascii, header_block, header_value
-from mailscope.functions.mime import mime_content
+from mailscope.functions.mime import mime_attachments, mime_content
 from mailscope.functions.text import compose_message, flatten_whitespace, is_filled
 from mailscope.operators.tables import with_row_index
 
@@ -82,6 +82,13 @@ def full_text(raw: DataFrame) -> DataFrame:
     )
 
 
+def attachments(raw: DataFrame) -> DataFrame:
+    """One row per attachment, which the message table leaves out, numbered within its mail."""
+    each = F.posexplode(mime_attachments(F.col("raw_bytes"))).alias("attachment_no", "attachment")
+    others = _other_columns(raw)
+    return raw.select(*others, each).select(*others, "attachment_no", "attachment.*")
+
+
 def header_addresses(headers: DataFrame, key: str) -> DataFrame:
     """One row per address in the From and To lines of :func:`message_headers`."""
     names = ["from", "to"]

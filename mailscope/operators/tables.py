@@ -56,8 +56,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``n`` rows, overall or of each group, with their ``place`` counted from 1.
 
-    Spark cuts every group to ``n`` rows in each task before it shuffles them, so a large group
-    costs no more than a small one.
+    For ``n`` up to 1,000, Spark cuts every group to ``n`` rows in each task before it shuffles
+    them, so a large group costs no more than a small one.
     """
     require_count("n", n, minimum=1)
     candidates = rows if within else preview(rows, n, order_by)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.functions.addresses import extract_addresses
+from mailscope.functions.dates import parse_date_header
 from mailscope.functions.headers import header_value
 from mailscope.operators.graph.components import label_components
 from mailscope.operators.skew import balanced_join, with_group_summary
 from mailscope.scratch import stage
 
 THREAD_HEADERS = ("Message-ID", "In-Reply-To", "References")
+IDENTIFIER_PATTERN = "<[^<>]+>"
 
 
 def find_threads(headers: DataFrame, key: str) -> DataFrame:
@@ -25,7 +28,7 @@ def find_threads(headers: DataFrame, key: str) -> DataFrame:
     Returns the key, the lowest key in the thread as ``thread_id``, and ``thread_size``.
     """
     found = [
-        F.regexp_extract_all(header_value(F.col("headers"), name), F.lit("<[^<>]+>"), 0)
+        F.regexp_extract_all(header_value(F.col("headers"), name), F.lit(IDENTIFIER_PATTERN), 0)
         for name in THREAD_HEADERS
     ]
     identifiers = F.explode_outer(F.flatten(F.array_compact(F.array(*found))))
@@ -50,3 +53,53 @@ def find_threads(headers: DataFrame, key: str) -> DataFrame:
         F.col("first_member").alias("thread_id"),
         F.col("group_size").alias("thread_size"),
     )
+
+
+def reply_times(headers: DataFrame, key: str) -> DataFrame:
+    """How quickly each address answers mail.
+
+    A message's ``In-Reply-To`` header names the mail it answers; of several files with that
+    identifier the earliest counts. A reply is left out if either date is unreadable, or if it is
+    dated before that mail. Rows with the same ``key`` are one message.
+
+    Returns ``email``, its number of ``replies``, and their ``fastest_seconds``, ``mean_seconds``
+    and ``slowest_seconds``.
+    """
+    block = F.col("headers")
+
+    def identifier(name: str) -> Column:
+        return F.regexp_substr(header_value(block, name), F.lit(IDENTIFIER_PATTERN))
+
+    fields = headers.select(
+        key,
+        F.lower(F.get(extract_addresses(header_value(block, "From")), 0)).alias("email"),
+        F.unix_seconds(parse_date_header(header_value(block, "Date"))).alias("sent"),
+        identifier("Message-ID").alias("own"),
+        identifier("In-Reply-To").alias("answered"),
+    )
+    dated = stage(fields.distinct(), "replies").dropna(subset=["sent"])
+    is_reply = F.col("role") == 1
+    originals = (
+        dated.select("sent", F.posexplode(F.array("own", "answered")).alias("role", "answered"))
+        .groupBy("answered")
+        .agg(
+            F.min(F.when(~is_reply, F.col("sent"))).alias("asked"),
+            F.count_if(is_reply).alias("answers"),
+        )
+        .where(F.col("answers") > 0)
+        .dropna()
+    )
+    replies = balanced_join(
+        dated, stage(originals, "originals"), ["answered"], load="answers", spread_by=key
+    )
+    delay = F.col("sent") - F.col("asked")
+    return (
+        replies.where((delay >= 0) & F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(
+            F.count("*").alias("replies"),
+            F.min(delay).alias("fastest_seconds"),
+            F.avg(delay).alias("mean_seconds"),
+            F.max(delay).alias("slowest_seconds"),
+        )
+    )

@@ -33,6 +33,11 @@ NOUN_ENDINGS = (
 _MAX_LITERAL_WORDS = 1_000
 
 
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """The built-in stop list as a table (``word``), ready to be extended by a union."""
+    return spark.createDataFrame(pa.table({"word": DEFAULT_STOP_WORDS}))
+
+
 def lemma_table(nouns: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
     """Every word (``form``) that a dictionary reduces to a different ``lemma``.
 
@@ -88,7 +93,7 @@ class Lexicon:
             exceptions: ``form`` and ``lemma`` of irregular nouns.
         """
         if stop_words is None:
-            stop_words = spark.createDataFrame(pa.table({"word": DEFAULT_STOP_WORDS}))
+            stop_words = default_stop_words(spark)
         dropped = stop_words.select(F.lower("word").alias("form")).dropna()
         rewrites = dropped.distinct().withColumn("lemma", F.lit(None).cast("string"))
         if nouns is not None:

@@ -27,6 +27,8 @@ TERMS_PER_TOPIC = 10
 ITERATIONS = 20
 SEED = 123
 TOPIC_CONCENTRATION = 1.1
+# Until its first checkpoint the fit reads all vectors from a shuffle again in every iteration.
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,7 @@ def _fit(
         seed=SEED,
         docConcentration=[50 / topic_count + 1],
         topicConcentration=TOPIC_CONCENTRATION,
+        checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
     ).fit(vectors)
     # The local form holds only the terms of each topic, and nothing about single messages.
     local = fitted.toLocal() if fitted.isDistributed() else fitted

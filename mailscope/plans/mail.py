@@ -52,6 +52,16 @@ def mail_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.find_threads(messages.message_headers(_raw_mail(spark, tables_dir)), "file_id")
 
 
+def reply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many replies each address sent, and how long they took."""
+    return threads.reply_times(messages.message_headers(_raw_mail(spark, tables_dir)), "file_id")
+
+
+def attachment_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name, type, size and checksum of every attachment of each message file."""
+    return messages.attachments(_raw_mail(spark, tables_dir)).distinct()
+
+
 def split_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table of the mailboxes, with digests and attached mail split into members.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.operators.tokens import Lexicon
+from mailscope.operators.tokens import Lexicon, default_stop_words
 from mailscope.sources.filesystem import exists
 from mailscope.sources.tables import read_table, table_path
 
@@ -16,11 +16,14 @@ WORDNET_FILES = ("index.noun", "noun.exc")
 def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """The lexicon in a folder.
 
-    The folder holds either the three ``WORD_TABLES``, or WordNet's database files, with which
-    the default English stop list applies.
+    The folder holds either the three ``WORD_TABLES``, or WordNet's database files. With those,
+    the default English stop list applies, extended by the lines of an optional ``stop_words.txt``.
     """
     if _holds_wordnet(spark, folder):
-        return Lexicon.build(spark, None, *read_wordnet(spark, folder))
+        stop_words, custom = default_stop_words(spark), f"{folder}/stop_words.txt"
+        if exists(spark, custom):
+            stop_words = stop_words.union(spark.read.text(custom))
+        return Lexicon.build(spark, stop_words, *read_wordnet(spark, folder))
     return Lexicon.build(spark, *(read_table(spark, folder, name) for name in WORD_TABLES))
 
 

@@ -11,7 +11,7 @@ from mailscope.operators.edges import complete_edges, edge_list, recipient_lists
 from mailscope.operators.graph.ranking import ITERATIONS, pagerank, top_ranks
 from mailscope.operators.messages import with_sent_time
 from mailscope.operators.tables import with_row_index
-from mailscope.scratch import checkpoint
+from mailscope.scratch import checkpoint, stage
 from mailscope.sources.stored import StoredTable
 from mailscope.streaming.batches import apply_batches
 
@@ -61,7 +61,7 @@ def register_addresses(
 
     def register(sightings: DataFrame, batch_no: int) -> None:
         spark = sightings.sparkSession
-        seen = checkpoint(sightings.groupBy("email").agg(F.min("msg_id").alias("first_msg_id")))
+        seen = stage(sightings.groupBy("email").agg(F.min("msg_id").alias("first_msg_id")), "seen")
         known = table.read(spark, keys=seen.select("email"))
         matched = checkpoint(seen.join(known.toDF("email", "node_id", "stored"), "email", "left"))
 

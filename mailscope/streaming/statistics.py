@@ -41,15 +41,8 @@ def count_days(messages: DataFrame, output_dir: str, interval: str | None = None
     )
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        sent = batch.groupBy("sent_day", "sender").agg(F.count("*").alias("messages"))
-        known = active.read_uncombined(batch.sparkSession).toDF("known_day", "known_sender")
-        same = F.col("sent_day").eqNullSafe(F.col("known_day")) & (
-            F.col("sender") == F.col("known_sender")
-        )
-        is_new = F.col("sender").isNotNull() & F.col("known_sender").isNull()
-        sent = checkpoint(
-            sent.join(known, same, "left").select(*sent.columns, is_new.alias("is_new"))
-        )
+        counts = checkpoint(batch.groupBy("sent_day", "sender").agg(F.count("*").alias("messages")))
+        sent = checkpoint(_mark_new(counts, active.read_uncombined(batch.sparkSession)))
         # The days go first: were the senders stored first, a repeated batch would find none new.
         days.merge(
             sent.select("sent_day", "messages", F.col("is_new").cast("bigint").alias("senders")),
@@ -64,6 +57,17 @@ def count_days(messages: DataFrame, output_dir: str, interval: str | None = None
     return apply_batches(sendings, count, output_dir, interval)
 
 
+def _mark_new(sent: DataFrame, active: DataFrame) -> DataFrame:
+    """Add whether each sender ``is_new`` on its day. Of the stored days only these are shuffled."""
+    same_day = F.col("sent_day").eqNullSafe(F.col("known_day"))
+    # The calendar bounds this broadcast.
+    days = F.broadcast(sent.select("sent_day").distinct())
+    known = active.toDF("known_day", "known_sender").join(days, same_day, "left_semi")
+    matched = sent.join(known, same_day & (F.col("sender") == F.col("known_sender")), "left")
+    is_new = F.col("sender").isNotNull() & F.col("known_sender").isNull()
+    return matched.select(*sent.columns, is_new.alias("is_new"))
+
+
 def term_totals(table_dir: str) -> StoredTable:
     """The ``term_statistics`` of all mail so far. ``build_vocabulary`` picks the top terms."""
     return _sums(table_dir, "term", "string", "term_count", "doc_freq")

@@ -4,12 +4,14 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailscope.operators import contacts
 from mailscope.operators.edges import adjacency_pages
-from mailscope.operators.graph import cohesion, communities, components, paths, ranking
+from mailscope.operators.graph import cohesion, communities, components, iteration, paths, ranking
+from mailscope.scratch import checkpoint
 from tests.support.compare import assert_rows, rows_of
-from tests.support.frames import edge_frame
+from tests.support.frames import edge_frame, plan_of
 from tests.support.graphs import PlainGraph
 
 
@@ -153,7 +155,7 @@ def team_pairs():
 
 def test_sampled_betweenness_is_close(spark, tiny_limits):
     truth = PlainGraph(team_pairs()).betweenness()
-    found = dict(rows_of(paths.estimate_betweenness(edge_frame(spark, team_pairs()))))
+    found = dict(rows_of(paths.estimate_betweenness(edge_frame(spark, team_pairs()), sources=128)))
     assert found == pytest.approx(truth, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(truth.values()), rel=0.15)
 
@@ -191,6 +193,34 @@ def test_graphs_with_no_link_or_only_a_self_loop(spark, algorithm, alone):
     assert_rows(algorithm(edge_frame(spark, [("a", "a")])), [("a", *alone)])
 
 
+def test_iterations_survive_losing_all_cached_and_shuffled_data(spark, monkeypatch):
+    def lose_everything():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    def checkpoint_amid_losses(rows):
+        lose_everything()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(iteration, "checkpoint", checkpoint_amid_losses)
+    ranks = ranking.pagerank(edge_frame(spark, awkward_pairs()))
+    lose_everything()
+    assert_rows(ranks, GRAPH.rank_history()[-1].items())
+
+
+def test_an_iteration_shuffles_only_its_sums(spark):
+    links = spark.range(100).selectExpr("id % 10 AS src", "id % 7 AS dst")
+    with iteration.along_links(links, 100) as send:
+
+        def step(values):
+            return send(values).groupBy(iteration.receiver()).agg(F.sum("value").alias("value"))
+
+        values = iteration.repeat(spark.range(10).withColumn("value", F.lit(1.0)), step, 1)
+        assert plan_of(step(step(values))).count("Exchange") == 2
+
+
 def test_iterating_leaves_the_session_as_it_was(spark):
     def state():
         return spark.conf.getAll, set(spark.sparkContext._jsc.getPersistentRDDs())

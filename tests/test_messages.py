@@ -1,11 +1,13 @@
 """All mail in this file, the damaged included, is made up for the tests."""
 
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from mailscope.operators import messages
 from mailscope.operators.digests import split_digests
 from mailscope.operators.edges import links_with_copies
-from mailscope.operators.threads import find_threads
+from mailscope.operators.threads import find_threads, reply_times
 from mailscope.plans import mail as reports
 from tests.support.compare import assert_rows, rows_of, stored_rows
 from tests.support.frames import plan_of, raw_frame
@@ -157,6 +159,33 @@ def test_threads_follow_long_chains_and_absent_messages(spark, tiny_limits):
     assert_rows(threads, [(key, *thread) for key, thread in enumerate(expected)])
 
 
+def test_reply_times(spark, tiny_limits):
+    def sent(minute, sender, **headers):
+        return make_mail(sender, Date=f"3 Jan 2022 10:{minute:02d} GMT", **headers)
+
+    raws = [
+        sent(10, "a@x", Message_ID="<q>"),
+        sent(12, "a@x", Message_ID="<q>"),
+        *(sent(minute, "B@x", In_Reply_To="<q> <other>") for minute in range(11, 20)),
+        sent(5, "early@x", In_Reply_To="<q>"),
+        sent(99, "undated@x", In_Reply_To="<q>"),
+        sent(20, "orphan@x", In_Reply_To="<absent>"),
+        sent(20, None, In_Reply_To="<q>"),
+    ]
+    headers = messages.message_headers(raw_frame(spark, raws))
+    assert_rows(reply_times(headers.union(headers), "file_id"), [("b@x", 9, 60, 300.0, 540)])
+
+
+def test_attachments_are_listed(spark):
+    image = 'Content-Type: image/png; name="=?utf-8?q?=C3=A9?="\nContent-Transfer-Encoding: base64'
+    raws = [multipart(ATTACHED_TEXT, PLAIN, f"{image}\n\n/wA=", ATTACHED_MAIL), make_mail(), b""]
+    assert sorted(rows_of(messages.attachments(raw_frame(spark, raws)))) == [
+        (0, 0, "a", "text/plain", 4, sha256(b"file").hexdigest()),
+        (0, 1, "é", "image/png", 2, sha256(b"\xff\x00").hexdigest()),
+        (0, 2, None, "message/rfc822", None, None),
+    ]
+
+
 def test_digests_are_split_into_members(spark):
     rule = "\n\n" + "-" * 30 + "\n\n"
     members = [

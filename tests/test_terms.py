@@ -15,7 +15,7 @@ from tests.support.frames import frame, plan_of, write_files
 
 NOUNS = "ax axe axis box budget font glass glasses goose leaf leave man party woman".split()
 LEMMAS = {
-    "The Budgets, 2016!": ["budget"],
+    "The Budgets, 2016! regards": ["budget"],
     "font fonts": ["font"],
     "parties boxes geese glasses women men": ["party", "box", "goose", "glass", "woman", "man"],
     "leaves axes mice": ["leaf", "axe", "mice"],
@@ -35,7 +35,8 @@ def wordnet_dir(tmp_path):
     # A few made-up lines in the format of WordNet's files.
     index = "  1 licence text\n" + "".join(f"{noun} n 1 0 1 0 00000001\n" for noun in NOUNS)
     irregular = "axes axis axe\ngeese goose\nmice mouse\n"
-    return write_files(tmp_path, {"index.noun": index, "noun.exc": irregular})
+    files = {"index.noun": index, "noun.exc": irregular, "stop_words.txt": "Regards\n"}
+    return write_files(tmp_path, files)
 
 
 def test_tokens_and_lemmas(spark, wordnet_dir, either_plan):
