@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
+from mailscope.functions.arrays import constant_array
 from mailscope.operators.edges import distinct_links
 from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees
 from mailscope.operators.graph.iteration import (
@@ -28,6 +30,10 @@ _ROWS_PER_SKETCH = 32
 # this number of visits to links allows.
 BROKER_SOURCES = 128
 _CHEAP_LINK_VISITS = 10_000_000
+# The searches of one batch share their rows, with a column each, and so their joins and hashing.
+_BATCH_SIZE = 16
+_PATHS = [f"paths_{slot}" for slot in range(_BATCH_SIZE)]
+_BEYOND = [f"beyond_{slot}" for slot in range(_BATCH_SIZE)]
 
 
 def hop_distances(edges: DataFrame, origin: str | None = None) -> DataFrame:
@@ -128,42 +134,57 @@ def _stratified_sources(pairs: DataFrame, size: int, wanted: int) -> tuple[DataF
             .withColumn("shuffled", F.xxhash64("id"))
         )
     population = strata.count()
-    if population <= wanted:
-        return strata.select("id"), population
+    picks = min(wanted, population)
+    middles = [(2 * pick + 1) * population // (2 * picks) for pick in range(picks)]
     numbered = with_row_index(strata, ["busiest", "degree", "shuffled"], "position")
-    middles = [(2 * pick + 1) * population // (2 * wanted) for pick in range(wanted)]
-    return checkpoint(numbered.where(F.col("position").isin(middles)).select("id")), population
+    source_no = F.array_position(constant_array(middles, "bigint"), F.col("position")) - 1
+    sample = numbered.select("id", source_no.alias("source_no")).where(F.col("source_no") >= 0)
+    return checkpoint(sample), population
 
 
 def _count_shortest_paths(starts: DataFrame, send: Step) -> list[DataFrame]:
-    """For each distance, the number of shortest ``paths`` from each ``source`` to each ``id``."""
-    level = starts.select("id", F.col("id").alias("source"), F.lit(1.0).alias("paths"))
+    """For each distance, how many shortest paths of that length lead from each source to a node."""
+    own_slot = F.col("source_no") % _BATCH_SIZE
+    level = starts.select(
+        "id",
+        F.floor(F.col("source_no") / _BATCH_SIZE).alias("batch"),
+        *((own_slot == slot).cast("double").alias(paths) for slot, paths in enumerate(_PATHS)),
+    )
+    # A neighbour that is not new to a source lies on one of the last two levels, which veto it.
+    vetoes = [F.when(F.col(paths) > 0, -math.inf).otherwise(0.0) for paths in _PATHS]
+    sums = [F.greatest(F.sum(paths), F.lit(0.0)).alias(paths) for paths in _PATHS]
+    is_reached = F.greatest(*_PATHS) > 0
     levels = []
     while not level.isEmpty():
         levels.append(level)
-        arrivals = send(level).groupBy(receiver(), "source").agg(F.sum("paths").alias("paths"))
-        # A neighbour that is not new lies on one of the last two levels.
-        for earlier in levels[-2:]:
-            arrivals = arrivals.join(earlier.hint("shuffle_hash"), ["id", "source"], "left_anti")
-        level = checkpoint(arrivals)
+        known = reduce(DataFrame.union, levels[-2:]).select("id", "batch", *vetoes)
+        arrivals = send(level).select(receiver(), "batch", *_PATHS).union(known)
+        level = checkpoint(arrivals.groupBy("id", "batch").agg(*sums).where(is_reached))
     return levels
 
 
 def _dependencies(levels: list[DataFrame], send: Step) -> list[DataFrame]:
-    """Walk back from the farthest level, summing how much each source depends on each node.
+    """Walk back from the farthest level, summing how much the sources depend on each node.
 
     A path counts for a node in proportion to how far along it the node lies (Geisberger, Sanders
     and Schultes 2008), which keeps the neighbours of a sampled source from being overrated.
     """
-    dependencies: list[DataFrame] = []
     if len(levels) < 3:
-        return dependencies
-    farther = levels[-1].withColumn("beyond", F.lit(0.0))
-    for distance in range(len(levels) - 2, 0, -1):
-        credit = 1 / (F.col("paths") * (distance + 1)) + F.col("beyond")
-        credits = send(farther).groupBy(receiver(), "source").agg(F.sum(credit).alias("beyond"))
-        level = levels[distance].join(credits.hint("shuffle_hash"), ["id", "source"], "left")
-        farther = checkpoint(level.fillna({"beyond": 0.0}))
-        dependency = (distance * F.col("paths") * F.col("beyond")).alias("dependency")
+        return []
+    distance = F.col("distance")
+    slots = [(F.col(paths), F.zeroifnull(beyond)) for paths, beyond in zip(_PATHS, _BEYOND)]
+    credits = [
+        F.when(paths > 0, 1 / (paths * distance) + beyond).otherwise(0.0).alias(name)
+        for (paths, beyond), name in zip(slots, _BEYOND)
+    ]
+    sums = [F.sum(beyond).alias(beyond) for beyond in _BEYOND]
+    dependency = (distance * sum(paths * beyond for paths, beyond in slots)).alias("dependency")
+
+    levels = [level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)]
+    farther = levels[-1].withColumns(dict.fromkeys(_BEYOND, F.lit(0.0)))
+    dependencies = []
+    for level in reversed(levels[1:-1]):
+        owed = send(farther.select("id", "batch", *credits)).groupBy(receiver(), "batch").agg(*sums)
+        farther = checkpoint(level.join(owed.hint("shuffle_hash"), ["id", "batch"], "left"))
         dependencies.append(farther.select("id", dependency))
     return dependencies
