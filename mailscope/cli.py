@@ -12,7 +12,7 @@ from mailscope.jobs import archive, graph_files, imports, ingest, ranks, topics
 from mailscope.operators.graph.ranking import ITERATIONS
 from mailscope.operators.topics import TOPIC_COUNT
 from mailscope.plans.catalog import REPORTS
-from mailscope.scratch import remove_intermediate_tables
+from mailscope.scratch import cleared_afterwards
 from mailscope.session import build_session
 from mailscope.sources.tables import write_table
 from mailscope.sources.words import read_lexicon
@@ -106,8 +106,5 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own, and clear its intermediate tables afterwards."""
     parsed = build_parser().parse_args(argv)
-    with build_session() as spark:
-        try:
-            run(spark, parsed)
-        finally:
-            remove_intermediate_tables()
+    with build_session() as spark, cleared_afterwards(spark):
+        run(spark, parsed)

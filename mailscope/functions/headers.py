@@ -25,8 +25,11 @@ def without_body(raw_bytes: Column) -> Column:
 
 
 def header_block(raw_bytes: Column) -> Column:
-    """The header lines of a raw message as text, with all bytes above 127 deleted."""
-    return F.regexp_replace(strip_non_ascii(without_body(raw_bytes).cast("string")), _BODY, "")
+    """The header lines of a raw message as text, with LF line ends and no byte above 127."""
+    head = strip_non_ascii(without_body(raw_bytes).cast("string"))
+    for line_end in ("\r\n", "\r"):
+        head = F.replace(head, F.lit(line_end), F.lit("\n"))
+    return F.regexp_replace(head, _BODY, "")
 
 
 def header_values(block: Column, name: str) -> Column:
@@ -38,7 +41,7 @@ def header_values(block: Column, name: str) -> Column:
 def header_value(block: Column, name: str) -> Column:
     """The unfolded, trimmed value of the first header called ``name``, or null without one."""
     folded = F.get(header_values(block, name), 0)
-    return trim_white_space(F.regexp_replace(folded, r"[\r\n]+", ""))
+    return trim_white_space(F.replace(folded, F.lit("\n")))
 
 
 def has_non_ascii(raw_bytes: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.addresses import split_addresses
@@ -13,37 +13,51 @@ from mailscope.sources import delimited
 
 @reads_small_files
 def import_files(
-    spark: SparkSession, path: str, layout: delimited.Layout, output_dir: str
+    spark: SparkSession,
+    path: str,
+    layout: delimited.Layout,
+    output_dir: str,
+    source: Column | str = "path",
 ) -> DataFrame:
-    """The well-formed records of delimited files, each with its file's ``path``.
+    """The well-formed records of delimited files, each after the ``source`` it came from.
 
     The files are parsed once. Malformed records go to ``quarantine`` in the output folder, with
-    their file and what is wrong with them.
+    their source and what is wrong with them. The source is the file's ``path`` or an expression
+    over it, such as an id in its name.
     """
-    scanned = stage(delimited.scan_delimited(spark, path, layout), "records")
-    delimited.malformed(scanned).write.json(f"{output_dir}/quarantine")
+    scanned = delimited.scan_delimited(spark, path, layout)
+    scanned = stage(scanned.select(source, *scanned.drop("path").columns), "records")
+    delimited.malformed(scanned, layout).write.json(f"{output_dir}/quarantine")
     return delimited.well_formed(scanned)
 
 
-def import_message_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def import_message_files(
+    spark: SparkSession, path: str, output_dir: str, source: Column | str = "path"
+) -> DataFrame:
     """Import ``Date|From|To|Message`` files, with the addresses as ``from_list`` and ``to_list``.
 
     Older files spell a missing date ``None``; it becomes null.
     """
-    return import_files(spark, path, delimited.MESSAGES, output_dir).select(
-        "path",
-        F.nullif("date_header", F.lit("None")).alias("date_header"),
-        split_addresses(F.col("from_addrs")).alias("from_list"),
-        split_addresses(F.col("to_addrs")).alias("to_list"),
-        "message",
+    typed = import_files(spark, path, delimited.MESSAGES, output_dir, source).withColumns(
+        {
+            "date_header": F.nullif("date_header", F.lit("None")),
+            "from_addrs": split_addresses(F.col("from_addrs")),
+            "to_addrs": split_addresses(F.col("to_addrs")),
+        }
     )
+    return typed.withColumnsRenamed({"from_addrs": "from_list", "to_addrs": "to_list"})
 
 
-def import_content_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def import_content_files(
+    spark: SparkSession, path: str, output_dir: str, source: Column | str = "path"
+) -> DataFrame:
     """Import ``|Message`` files as ``row_index`` and ``message``."""
-    return import_files(spark, path, delimited.CONTENT, output_dir)
+    return import_files(spark, path, delimited.CONTENT, output_dir, source)
 
 
-def import_edge_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def import_edge_files(
+    spark: SparkSession, path: str, output_dir: str, source: Column | str = "path"
+) -> DataFrame:
     """Import ``,From,To`` files as ``src`` and ``dst``, reading quotes as ordinary characters."""
-    return import_files(spark, path, delimited.UNQUOTED_EDGES, output_dir).drop("edge_index")
+    edges = import_files(spark, path, delimited.UNQUOTED_EDGES, output_dir, source)
+    return edges.drop("edge_index")

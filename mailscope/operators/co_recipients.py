@@ -31,7 +31,7 @@ def co_recipient_pairs(messages: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     addresses = stage(
         members.groupBy("email").agg(longest_list, F.count("*").alias("lists")), "longest"
     )
-    in_longest = (F.col("list_id") == F.col("longest.list_id")).alias("in_longest")
+    in_longest = F.col("list_id") == F.col("longest.list_id")
     remaining = (
         balanced_join(members, addresses, ["email"], load="lists", spread_by="list_id")
         .where(~in_longest | (F.col("copies") > 1))
@@ -56,9 +56,9 @@ def co_recipient_pairs(messages: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     last_lists = members.select(
         F.col("list_id").alias("last_list"), "email", F.col("src").alias("last_src"), "copies"
     )
-    # Both sides of this join are plain shuffles, so adaptive execution can split a heavy key.
     in_last = F.col("last_src").isNotNull()
     new_sender = F.col("shared").isNotNull() & ~F.col("src").eqNullSafe(F.col("last_src"))
+    # Both sides of this join are plain shuffles, so adaptive execution can split a heavy key.
     return (
         met.join(last_lists, ["last_list", "email"], "left")
         .groupBy(

@@ -138,7 +138,7 @@ def links_with_copies(headers: DataFrame, key: str) -> DataFrame:
     lowered = F.col("headers")
     src = F.get(extract_addresses(header_value(lowered, "from")), 0)
     lists = [
-        extract_addresses(F.replace(F.array_join(header_values(lowered, kind), ","), F.lit("\r")))
+        extract_addresses(F.array_join(header_values(lowered, kind), ","))
         for kind in RECIPIENT_HEADERS
     ]
     counts = [f"{kind}_messages" for kind in RECIPIENT_HEADERS]

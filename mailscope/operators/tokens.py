@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,17 +113,20 @@ class Lexicon:
         if table["lemma"].null_count == len(table) <= _MAX_LITERAL_WORDS:
             words = remove_stop_words(F.col("words"), table["form"].to_pylist())
         else:
-            words = _rewrite_in_place(tokens.sparkSession, F.col("words"), table)
+            words = _rewrite_in_place(F.col("words"), self._shared)
         return tokens.withColumn("words", words)
 
+    @cached_property
+    def _shared(self) -> Broadcast[pa.Table]:
+        return self.rewrites.sparkSession.sparkContext.broadcast(self.in_memory)
 
-def _rewrite_in_place(spark: SparkSession, words: Column, rewrites: pa.Table) -> Column:
+
+def _rewrite_in_place(words: Column, rewrites: Broadcast[pa.Table]) -> Column:
     """Look up all words of a batch at once. Unlike a join, this leaves each array in its row."""
-    shared = spark.sparkContext.broadcast(rewrites)
 
     @F.arrow_udf("array<string>")
     def rewrite_words(lists: pa.Array) -> pa.Array:
-        forms, lemmas = (column.combine_chunks() for column in shared.value.columns)
+        forms, lemmas = (column.combine_chunks() for column in rewrites.value.columns)
         flat = lists.flatten()
         entry = pc.index_in(flat, forms.cast(flat.type))
         rewritten = pc.if_else(entry.is_null(), flat, lemmas.take(entry))

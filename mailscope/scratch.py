@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +14,7 @@ from mailscope.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, OwnFolder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,17 +35,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's own part of the shared folder."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders.setdefault(shared, OwnFolder(spark, shared, "mailscope"))
-    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
-
-
-def remove_intermediate_tables() -> None:
-    """Delete all that this process wrote under :func:`new_folder`, once no result needs it."""
-    while _own_folders:
-        _own_folders.popitem()[1].remove()
+    """An unused path in this application's part of the shared folder."""
+    parent = _scope.get() or f"{shared_folder(spark)}/mailscope-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block at its end. Store results inside the block."""
+    folder = OwnFolder(spark, shared_folder(spark), "mailscope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -151,9 +151,9 @@ def well_formed(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("problem").isNull()).drop("problem", "record")
 
 
-def malformed(scanned: DataFrame) -> DataFrame:
+def malformed(scanned: DataFrame, layout: Layout) -> DataFrame:
     """The ``path``, ``problem`` and ``record`` of the other records."""
-    return scanned.where(F.col("problem").isNotNull()).select("path", "problem", "record")
+    return scanned.where(F.col("problem").isNotNull()).drop(*layout.columns)
 
 
 def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailscope.scratch import cleared_afterwards
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
@@ -25,7 +27,12 @@ def apply_batches(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], table_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number. After a stop, the last one may come again."""
-    return _start(rows.writeStream.foreachBatch(apply), table_dir, interval)
+
+    def apply_and_clear(batch: DataFrame, batch_no: int) -> None:
+        with cleared_afterwards(batch.sparkSession):
+            apply(batch, batch_no)
+
+    return _start(rows.writeStream.foreachBatch(apply_and_clear), table_dir, interval)
 
 
 def _start(writer: DataStreamWriter, table_dir: str, interval: str | None) -> StreamingQuery:

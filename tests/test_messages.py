@@ -62,6 +62,7 @@ def test_headers_are_read_by_the_rules_of_the_format(spark):
         b"Subject: s\nno header\nFrom: body@x\n",
         b"Subject: s\n\xff\nFrom: body@x\n",
         b"To: =?utf-8?q?a=40x?=\nSubject: =?utf-8?b?!?= =?utf-8?b?Y?=\n",
+        b"Date: old\r style\rSubject: s\r\rFrom: body@x\r",
     ]
     decoded = messages.decode_messages(raw_frame(spark, raws)).drop("body", "parse_error")
     assert sorted(rows_of(decoded)) == [
@@ -71,6 +72,7 @@ def test_headers_are_read_by_the_rules_of_the_format(spark):
         (3, None, None, None, "s"),
         (4, None, None, None, "s"),
         (5, None, None, "=?utf-8?q?a=40x?=", "=?utf-8?b?!?= =?utf-8?b?Y?="),
+        (6, "old style", None, None, "s"),
     ]
 
 

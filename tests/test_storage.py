@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -89,8 +88,12 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
         temporary_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}),
     ):
         staged = scratch.stage(spark.range(3), "numbers")
+        with scratch.cleared_afterwards(spark):
+            scratch.stage(staged, "passing")
+            assert list(tmp_path.glob("mailscope-*/passing-*"))
+    assert not list(tmp_path.glob("mailscope-*/passing-*"))
     assert staged.count() == 3
-    assert list(Path(tmp_path).glob("mailscope-*/numbers-*/*.parquet"))
+    assert list(tmp_path.glob("mailscope-*/numbers-*/*.parquet"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
