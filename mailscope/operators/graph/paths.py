@@ -1,39 +1,25 @@
-"""How mail can travel: distances from one address, reach, and brokers."""
+"""How mail can travel: distances from one address, and the reach of each."""
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
-from mailscope.functions.arrays import constant_array
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees
+from mailscope.operators.graph.indexing import index_graph
 from mailscope.operators.graph.iteration import (
-    Step,
     along_links,
     own_value,
     receiver,
     repeat_until_settled,
     with_own_links,
 )
-from mailscope.operators.tables import with_row_index
-from mailscope.scratch import checkpoint, stage
+from mailscope.scratch import checkpoint
 
 # 2^11 registers give a standard error of about 2.3% in the space of some 32 narrow rows.
 REACH_SKETCH_BITS = 11
 _ROWS_PER_SKETCH = 32
-# Brokers are searched from at least this many sources, and in a small graph from as many as
-# this number of visits to links allows.
-BROKER_SOURCES = 128
-_CHEAP_LINK_VISITS = 10_000_000
-# The searches of one batch share their rows, with a column each, and so their joins and hashing.
-_BATCH_SIZE = 16
-_PATHS = [f"paths_{slot}" for slot in range(_BATCH_SIZE)]
-_BEYOND = [f"beyond_{slot}" for slot in range(_BATCH_SIZE)]
 
 
 def hop_distances(edges: DataFrame, origin: str | None = None) -> DataFrame:
@@ -91,100 +77,3 @@ def estimate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
         reach = checkpoint(sketches.select("id", F.hll_sketch_estimate("reached").alias("reach")))
     bounded = F.least("reach", F.lit(graph.node_count)).alias("reach")
     return graph.nodes.join(reach, "id").select("email", bounded)
-
-
-def estimate_betweenness(edges: DataFrame, sources: int | None = None) -> DataFrame:
-    """Estimate the fraction of shortest paths between other addresses that pass through each.
-
-    Direction is ignored. Brandes' algorithm runs from a stratified sample of ``sources`` nodes,
-    all in the same steps and over the whole graph. The result is exact if the graph has no more
-    nodes than that, and always 0 for an address on no shortest path.
-    """
-    if sources is not None:
-        require_count("sources", sources, minimum=1)
-    graph = index_graph(distinct_links(edges), ordered=True)
-    sources = sources or max(BROKER_SOURCES, _CHEAP_LINK_VISITS // max(2 * graph.link_count, 1))
-    pairs = stage(graph.neighbour_pairs(), "pairs")
-    starts, population = _stratified_sources(pairs, 2 * graph.link_count, sources)
-    sample_size = min(sources, population)
-    size = max(2 * graph.link_count, sample_size * population)
-    with along_links(both_ways(pairs), size) as send:
-        dependencies = _dependencies(_count_shortest_paths(starts, send), send)
-    if not dependencies:
-        return graph.nodes.select("email", F.lit(0.0).alias("betweenness"))
-
-    pair_count = (graph.node_count - 1) * (graph.node_count - 2) / 2
-    estimate = F.sum("dependency") * (population / sample_size / pair_count)
-    totals = reduce(DataFrame.union, dependencies).groupBy("id").agg(estimate.alias("betweenness"))
-    return graph.nodes.join(totals, "id", "left").select("email", "betweenness").fillna(0.0)
-
-
-def _stratified_sources(pairs: DataFrame, size: int, wanted: int) -> tuple[DataFrame, int]:
-    """An even sample of the nodes that have neighbours, and the number of those nodes.
-
-    How much a source depends on a broker follows mostly from its busiest neighbour and its own
-    degree, so the nodes are sorted by these and picked at equal distances.
-    """
-    degrees = pair_degrees(pairs)
-    with along_links(both_ways(pairs), size) as send:
-        strata = checkpoint(
-            send(degrees)
-            .groupBy(receiver())
-            .agg(F.max("degree").alias("busiest"), F.count("*").alias("degree"))
-            .withColumn("shuffled", F.xxhash64("id"))
-        )
-    population = strata.count()
-    picks = min(wanted, population)
-    middles = [(2 * pick + 1) * population // (2 * picks) for pick in range(picks)]
-    numbered = with_row_index(strata, ["busiest", "degree", "shuffled"], "position")
-    source_no = F.array_position(constant_array(middles, "bigint"), F.col("position")) - 1
-    sample = numbered.select("id", source_no.alias("source_no")).where(F.col("source_no") >= 0)
-    return checkpoint(sample), population
-
-
-def _count_shortest_paths(starts: DataFrame, send: Step) -> list[DataFrame]:
-    """For each distance, how many shortest paths of that length lead from each source to a node."""
-    own_slot = F.col("source_no") % _BATCH_SIZE
-    level = starts.select(
-        "id",
-        F.floor(F.col("source_no") / _BATCH_SIZE).alias("batch"),
-        *((own_slot == slot).cast("double").alias(paths) for slot, paths in enumerate(_PATHS)),
-    )
-    # A neighbour that is not new to a source lies on one of the last two levels, which veto it.
-    vetoes = [F.when(F.col(paths) > 0, -math.inf).otherwise(0.0) for paths in _PATHS]
-    sums = [F.greatest(F.sum(paths), F.lit(0.0)).alias(paths) for paths in _PATHS]
-    is_reached = F.greatest(*_PATHS) > 0
-    levels = []
-    while not level.isEmpty():
-        levels.append(level)
-        known = reduce(DataFrame.union, levels[-2:]).select("id", "batch", *vetoes)
-        arrivals = send(level).select(receiver(), "batch", *_PATHS).union(known)
-        level = checkpoint(arrivals.groupBy("id", "batch").agg(*sums).where(is_reached))
-    return levels
-
-
-def _dependencies(levels: list[DataFrame], send: Step) -> list[DataFrame]:
-    """Walk back from the farthest level, summing how much the sources depend on each node.
-
-    A path counts for a node in proportion to how far along it the node lies (Geisberger, Sanders
-    and Schultes 2008), which keeps the neighbours of a sampled source from being overrated.
-    """
-    if len(levels) < 3:
-        return []
-    distance = F.col("distance")
-    slots = [(F.col(paths), F.zeroifnull(beyond)) for paths, beyond in zip(_PATHS, _BEYOND)]
-    credits = [
-        F.when(paths > 0, 1 / (paths * distance) + beyond).otherwise(0.0).alias(name)
-        for (paths, beyond), name in zip(slots, _BEYOND)
-    ]
-    sums = [F.sum(beyond).alias(beyond) for beyond in _BEYOND]
-    dependency = (distance * sum(paths * beyond for paths, beyond in slots)).alias("dependency")
-
-    levels = [level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)]
-    farther = levels[-1].withColumns(dict.fromkeys(_BEYOND, F.lit(0.0)))
-    dependencies = []
-    for level in reversed(levels[1:-1]):
-        owed = send(farther.select("id", "batch", *credits)).groupBy(receiver(), "batch").agg(*sums)
-        farther = checkpoint(level.join(owed.hint("shuffle_hash"), ["id", "batch"], "left"))
-        dependencies.append(farther.select("id", dependency))
-    return dependencies

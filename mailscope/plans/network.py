@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import co_recipients, contacts, edges
-from mailscope.operators.graph import cohesion, communities, components, paths
+from mailscope.operators.graph import brokers, cohesion, communities, components, paths
 from mailscope.scratch import new_folder, stage
 from mailscope.sources import delimited
 from mailscope.sources.tables import read_table
@@ -131,4 +131,4 @@ def approx_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates of how much each address stands between the others."""
-    return paths.estimate_betweenness(_edges(spark, tables_dir))
+    return brokers.estimate_betweenness(_edges(spark, tables_dir))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from mailscope.operators import contacts
 from mailscope.operators.edges import adjacency_pages
-from mailscope.operators.graph import cohesion, communities, components, iteration, paths, ranking
+from mailscope.operators.graph import (
+    brokers,
+    cohesion,
+    communities,
+    components,
+    iteration,
+    paths,
+    ranking,
+)
 from mailscope.scratch import checkpoint
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import edge_frame, plan_of
@@ -140,7 +148,7 @@ def test_large_sets_are_estimated_closely(spark):
 
 
 def test_betweenness_from_all_sources_is_exact(spark):
-    found = paths.estimate_betweenness(edge_frame(spark, awkward_pairs()))
+    found = brokers.estimate_betweenness(edge_frame(spark, awkward_pairs()))
     assert_rows(found, GRAPH.betweenness().items())
 
 
@@ -153,9 +161,10 @@ def team_pairs():
     return inside + across + [("bulk", member) for member in dice.sample(everyone, 200)]
 
 
-def test_sampled_betweenness_is_close(spark, tiny_limits):
+def test_sampled_betweenness_is_close(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(brokers, "_CHEAP_VISITS", 1)
     truth = PlainGraph(team_pairs()).betweenness()
-    found = dict(rows_of(paths.estimate_betweenness(edge_frame(spark, team_pairs()), sources=128)))
+    found = dict(rows_of(brokers.estimate_betweenness(edge_frame(spark, team_pairs()))))
     assert found == pytest.approx(truth, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(truth.values()), rel=0.15)
 
@@ -185,7 +194,7 @@ def test_communities_recover_planted_teams(spark, tiny_limits):
         (cohesion.core_numbers, [0]),
         (paths.hop_distances, [0, None]),
         (paths.estimate_reach, [1]),
-        (paths.estimate_betweenness, [0.0]),
+        (brokers.estimate_betweenness, [0.0]),
     ],
 )
 def test_graphs_with_no_link_or_only_a_self_loop(spark, algorithm, alone):
