@@ -16,17 +16,12 @@ from mailscope.functions.text import strip_non_ascii, trim_white_space
 _BODY = r"(?sdm)^(?![!-9;-~]*+:|[ \t]|From ).*"
 
 
-def without_body(raw_bytes: Column) -> Column:
-    """The bytes of a raw message before its first empty line."""
+def header_block(raw_bytes: Column) -> Column:
+    """The header lines of a raw message as text, with LF line ends and no byte above 127."""
     head = raw_bytes.cast("string")
     for empty_line in ("\n\n", "\n\r\n"):
         head = F.substring_index(head, empty_line, 1)
-    return head.cast("binary")
-
-
-def header_block(raw_bytes: Column) -> Column:
-    """The header lines of a raw message as text, with LF line ends and no byte above 127."""
-    head = strip_non_ascii(without_body(raw_bytes).cast("string"))
+    head = strip_non_ascii(head)
     for line_end in ("\r\n", "\r"):
         head = F.replace(head, F.lit(line_end), F.lit("\n"))
     return F.regexp_replace(head, _BODY, "")

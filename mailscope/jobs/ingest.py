@@ -9,7 +9,7 @@ from mailscope.operators.messages import parse_messages
 from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
-from mailscope.sources.mbox import read_mbox
+from mailscope.sources.mbox import RAW_TABLE_OPTIONS, read_mbox
 from mailscope.sources.tables import write_table
 
 
@@ -22,7 +22,8 @@ def unpack_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) ->
     """
     mailboxes = read_mbox(spark, mailbox_path)
     mailboxes.unreadable.write.json(f"{output_dir}/unreadable_mailboxes")
-    return write_table(mailboxes.messages, f"{output_dir}/raw_messages").select(
+    stored = write_table(mailboxes.messages, f"{output_dir}/raw_messages", **RAW_TABLE_OPTIONS)
+    return stored.select(
         "path",
         "msg_no",
         F.octet_length("raw_bytes").cast("bigint").alias("size_bytes"),

@@ -35,7 +35,7 @@ def archive_to_ranks(
     require_count("iterations", iterations, minimum=0)
     mailboxes = read_mbox(spark, mailbox_path)
     mailboxes.unreadable.write.json(f"{output_dir}/unreadable_mailboxes")
-    messages = parse_messages(mailboxes.balanced(headers_only=True))
+    messages = parse_messages(mailboxes.balanced())
     return _write_top_ranks(edge_list(messages, keep=()), output_dir, iterations)
 
 

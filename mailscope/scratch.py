@@ -58,13 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table and read it back.
+def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table, with any writer ``options``, and read it back.
 
     Unlike a checkpoint, the table can be read by column and in new splits, and the planner
     knows its real size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import gzip
 import io
-import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.functions.headers import without_body
 from mailscope.scratch import stage
 from mailscope.session import WHOLE_FILE_BYTES
 
+# One task writes a whole mailbox. Many files let many tasks read it, however well it compresses.
+RAW_TABLE_OPTIONS = {"maxRecordsPerFile": "50000", "parquet.enable.dictionary#raw_bytes": "false"}
+
 _CHUNK_BYTES = 8 << 20
 _MIN_BYTES_PER_TASK = 256 << 10
-_MAX_BYTES_PER_TASK = 128 << 20
+_SPLIT_BYTES = 128 << 20
 _MAX_BROADCAST_KEYS = 100_000
+# Other errors come from the storage, not from the file, and must make Spark retry the task.
+_DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error)
 
 # An envelope is a 'From ' line directly before a header line. In a well-formed mailbox it also
 # follows an empty line; a loose one needs a sender and a time of day on the line instead.
@@ -35,52 +37,27 @@ _STRICT_ENVELOPE = re.compile(_ENVELOPE % _AFTER_EMPTY_LINE)
 _LOOSE_ENVELOPE = re.compile(_ENVELOPE % (_AFTER_EMPTY_LINE + b"|" + _SENDER_AND_TIME))
 
 
-class _Group(NamedTuple):
-    """The messages of some mailboxes, and the uncompressed size of those."""
-
-    messages: DataFrame
-    size_bytes: int
-
-
 @dataclass(frozen=True)
 class Unpacked:
     """What a set of mailboxes holds.
 
     Attributes:
-        key: the column that identifies a mailbox.
+        messages: the mailbox's key, ``msg_no`` from 0, and the message's unchanged ``raw_bytes``.
         unreadable: the key and ``error`` of each mailbox that does not decompress completely.
+        size_bytes: about how many bytes of mail there are.
     """
 
-    key: str
+    messages: DataFrame
     unreadable: DataFrame
-    _small: _Group
-    _large: _Group
-
-    @property
-    def messages(self) -> DataFrame:
-        """The mailbox's key, ``msg_no`` from 0, and the unchanged ``raw_bytes`` of each message."""
-        return self._large.messages.union(self._small.messages)
-
-    def balanced(self, *, headers_only: bool = False) -> DataFrame:
-        """The messages spread evenly, so that all cores share in parsing a huge mailbox.
-
-        Small mailboxes are not shuffled once there are enough of them to occupy the cluster. A
-        job that needs no text can have the bodies cut off before the shuffle.
-        """
-        small, large = self._small.messages, self._large.messages
-        if headers_only:
-            head = without_body(F.col("raw_bytes"))
-            small, large = small.withColumn("raw_bytes", head), large.withColumn("raw_bytes", head)
-        cores = small.sparkSession.sparkContext.defaultParallelism
-
-        def spread(messages: DataFrame, size_bytes: int) -> DataFrame:
-            worthwhile = min(cores, math.ceil(size_bytes / _MIN_BYTES_PER_TASK))
-            partitions = max(1, worthwhile, math.ceil(size_bytes / _MAX_BYTES_PER_TASK))
-            return messages.repartition(partitions, self.key, "msg_no")
+    size_bytes: int
 
-        if self._small.size_bytes > cores * _MAX_BYTES_PER_TASK:
-            return spread(large, self._large.size_bytes).union(small)
-        return spread(large.union(small), self._large.size_bytes + self._small.size_bytes)
+    def balanced(self) -> DataFrame:
+        """The messages, dealt out to all cores if they are too few to occupy them as they lie."""
+        cores = self.messages.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, self.size_bytes // _MIN_BYTES_PER_TASK)
+        if tasks < 2 or self.size_bytes > cores * _SPLIT_BYTES:
+            return self.messages
+        return self.messages.repartition(tasks, *self.messages.drop("raw_bytes").columns)
 
 
 def read_mbox(spark: SparkSession, path: str, *, loose: bool = False) -> Unpacked:
@@ -106,32 +83,36 @@ def unpack_column(table: DataFrame, key: str, gzip_column: str, *, loose: bool =
 
 
 def _unpack(small: DataFrame, large: DataFrame, key: str, loose: bool) -> Unpacked:
+    """Damage may show only at the very end of a mailbox, so no message counts before that end.
+
+    Small mailboxes are checked first, and split later by the tasks that use their messages. A
+    large one is read only once, into a table: one task must decompress it, but any number can
+    then read that table, and losing an executor does not repeat the long task.
+    """
     key_field = f"{key} {dict(small.dtypes)[key]}"
 
-    def check(mailboxes: DataFrame, is_large: bool) -> DataFrame:
-        schema = f"{key_field}, size bigint, error string"
-        outcomes = mailboxes.mapInArrow(partial(_check, key), schema)
-        return outcomes.withColumn("is_large", F.lit(is_large))
+    def split(mailboxes: DataFrame) -> DataFrame:
+        schema = f"{key_field}, msg_no bigint, raw_bytes binary, error string"
+        return mailboxes.mapInArrow(partial(_split, key, loose), schema)
 
-    # Damage may show only at the very end of a file, so all are checked before any is split.
-    checked = stage(check(large, True).union(check(small, False)), "mailboxes")
-    unreadable = checked.where(F.col("error").isNotNull()).select(key, "error")
-    failures, small_bytes, large_bytes = checked.agg(
-        F.count("error"),
-        F.zeroifnull(F.sum(F.when(~F.col("is_large"), F.col("size")))),
-        F.zeroifnull(F.sum(F.when(F.col("is_large"), F.col("size")))),
-    ).first()
-    skipped = F.broadcast(unreadable) if failures <= _MAX_BROADCAST_KEYS else unreadable
+    outcomes = small.mapInArrow(partial(_check, key), f"{key_field}, size bigint, error string")
+    stored = None
+    if not large.isEmpty():
+        sized = split(large).withColumn("size", F.octet_length("raw_bytes"))
+        stored = stage(sized, "messages", **RAW_TABLE_OPTIONS)
+        outcomes = outcomes.union(stored.groupBy(key).agg(F.sum("size"), F.max("error")))
+    outcomes = stage(outcomes, "mailboxes")
+    size_bytes, failures = outcomes.agg(F.zeroifnull(F.sum("size")), F.count("error")).first()
+    unreadable = outcomes.where(F.col("error").isNotNull()).select(key, "error")
 
-    def split(mailboxes: DataFrame, size_bytes: int) -> _Group:
-        if size_bytes == 0:
-            mailboxes = mailboxes.limit(0)
-        elif failures:
-            mailboxes = mailboxes.join(skipped, key, "left_anti")
-        schema = f"{key_field}, msg_no bigint, raw_bytes binary"
-        return _Group(mailboxes.mapInArrow(partial(_split, key, loose), schema), size_bytes)
+    def readable(rows: DataFrame) -> DataFrame:
+        skipped = F.broadcast(unreadable) if failures <= _MAX_BROADCAST_KEYS else unreadable
+        return rows.join(skipped, key, "left_anti") if failures else rows
 
-    return Unpacked(key, unreadable, split(small, small_bytes), split(large, large_bytes))
+    messages = split(readable(small)).drop("error")
+    if stored is not None:
+        messages = messages.union(readable(stored).select(*messages.columns))
+    return Unpacked(messages, unreadable, size_bytes)
 
 
 def _chunks(batch: pa.RecordBatch, row: int) -> Iterator[bytes]:
@@ -153,10 +134,9 @@ def _check(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         outcomes = []
         for row in range(batch.num_rows):
-            # Other errors come from the storage, not the file, and must make Spark retry the task.
             try:
                 outcomes.append({"size": sum(map(len, _chunks(batch, row)))})
-            except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            except _DAMAGE as error:
                 outcomes.append({"error": str(error)})
         columns = [batch[key], *pa.array(outcomes, outcome).flatten()]
         yield pa.record_batch(columns, [key, "size", "error"])
@@ -166,19 +146,23 @@ def _split(key: str, loose: bool, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in batches:
         found, size = [], 0
         for row in range(batch.num_rows):
-            for msg_no, message in enumerate(split_messages(_chunks(batch, row), loose)):
-                if size >= _CHUNK_BYTES:
-                    yield _message_rows(key, batch[key], found)
-                    found, size = [], 0
-                found.append((row, msg_no, message))
-                size += len(message)
+            try:
+                for msg_no, message in enumerate(split_messages(_chunks(batch, row), loose)):
+                    if size >= _CHUNK_BYTES:
+                        yield _message_rows(key, batch[key], found)
+                        found, size = [], 0
+                    found.append((row, msg_no, message, None))
+                    size += len(message)
+            except _DAMAGE as error:
+                found.append((row, None, None, str(error)))
         if found:
             yield _message_rows(key, batch[key], found)
 
 
-def _message_rows(key: str, keys: pa.Array, found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    rows, numbers, messages = map(pa.array, zip(*found))
-    return pa.record_batch([keys.take(rows), numbers, messages], [key, "msg_no", "raw_bytes"])
+def _message_rows(key: str, keys: pa.Array, found: list[tuple]) -> pa.RecordBatch:
+    types = pa.int64(), pa.int64(), pa.binary(), pa.string()
+    rows, *columns = map(pa.array, zip(*found), types)
+    return pa.record_batch([keys.take(rows), *columns], [key, "msg_no", "raw_bytes", "error"])
 
 
 def split_messages(chunks: Iterable[bytes], loose: bool = False) -> Iterator[bytes]:

@@ -37,7 +37,7 @@ def read_for_text_work(spark: SparkSession, tables_dir: str, name: str) -> DataF
     return table.repartition(tasks)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that later steps need not redo it."""
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

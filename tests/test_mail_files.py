@@ -1,6 +1,7 @@
 """All mailboxes in this file, the damaged included, are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from mailscope.sources.eml import read_eml
 from mailscope.sources.mbox import read_mbox, split_messages, unpack_column
 from tests.support.compare import rows_of
-from tests.support.frames import frame, write_files
+from tests.support.frames import frame, plan_of, write_files
 from tests.support.mail import make_mail, make_mailbox, split_mailbox
 
 PIECES = [
@@ -71,12 +72,12 @@ def test_one_large_mailbox_is_spread_over_all_cores(spark):
     assert max(sizes.values()) < 2 * 10_000 / spark.sparkContext.defaultParallelism
 
 
-def test_many_small_mailboxes_stay_where_they_were_read(spark, monkeypatch):
-    monkeypatch.setattr("mailscope.sources.mbox._MAX_BYTES_PER_TASK", 1)
+def test_an_archive_that_fills_the_cluster_is_not_shuffled(spark):
     boxes = [(n, gzip.compress(make_mailbox([make_mail()] * n))) for n in (1, 2)]
-    messages = unpack_column(frame(spark, "box int, data binary", boxes), "box", "data").balanced()
+    unpacked = unpack_column(frame(spark, "box int, data binary", boxes), "box", "data")
+    messages = replace(unpacked, size_bytes=1 << 40).balanced()
     assert sorted(rows_of(messages.drop("raw_bytes"))) == [(1, 0), (2, 0), (2, 1)]
-    assert messages.select("box", F.spark_partition_id()).distinct().count() == 2
+    assert "Exchange" not in plan_of(messages)
 
 
 def test_every_message_file_is_read_even_if_empty(spark, tmp_path):
