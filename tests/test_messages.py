@@ -10,7 +10,7 @@ from mailscope.operators.edges import links_with_copies
 from mailscope.operators.threads import find_threads, reply_times
 from mailscope.plans import mail as reports
 from tests.support.compare import assert_rows, rows_of, stored_rows
-from tests.support.frames import plan_of, raw_frame
+from tests.support.frames import frame, plan_of, raw_frame
 from tests.support.mail import Mail, flatten, make_mail, page_text
 
 
@@ -131,6 +131,14 @@ def test_losses(spark):
     ]
 
 
+def test_the_loss_report_counts_each_file_once(spark, tmp_path):
+    files = [(1, "in", b""), (1, "in", b""), (2, "in", make_mail()), (3, "In", multipart(HTML))]
+    table = frame(spark, "file_id bigint, folder string, raw_bytes binary", files)
+    table.write.parquet(f"{tmp_path}/eml_files.parquet")
+    report = reports.parse_loss_report(spark, str(tmp_path))
+    assert_rows(report, [("in", 2, 1, 1, 1, 0, 0), ("In", 1, 0, 0, 0, 1, 0)])
+
+
 def test_header_addresses(spark):
     raws = [make_mail('"z@x" <A@x>', "b+t@x, b+t@x"), make_mail(None, "nobody")]
     found = messages.header_addresses(messages.message_headers(raw_frame(spark, raws)), "file_id")

@@ -1,7 +1,11 @@
 """Compare the reports with their SQL, on stored tables and on awkward rows made up for the test."""
 
 import random
+import re
+from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from mailscope.operators.co_recipients import co_recipient_pairs
@@ -16,7 +20,9 @@ from mailscope.plans import (
     ranks_sql,
     terms,
     terms_sql,
+    topics,
 )
+from mailscope.plans.catalog import REPORTS
 from mailscope.schemas import TABLES
 from mailscope.sources import delimited
 from mailscope.sources.tables import read_table, table_path
@@ -172,6 +178,40 @@ def test_length_quantiles_are_exact_for_small_months(spark, awkward_dir):
     assert_rows(found, [(month, count, *quantiles) for month, count, quantiles in expected])
 
 
+def weighted_messages(tables_dir, attribute_sql):
+    """For each message with any weight, the last column of a query over the messages."""
+    _, weights = run_sql(terms_sql.TF_IDF_WEIGHTS, tables_dir)
+    weighted = {row[0] for row in weights if row[-1] > 0}
+    return {row[0]: row[-1] for row in run_sql(attribute_sql, tables_dir)[1] if row[0] in weighted}
+
+
+def test_topic_trends_are_the_means_of_the_written_shares(spark, awkward_dir, tmp_path):
+    trends = topics.topic_trends(spark, awkward_dir, str(tmp_path)).drop("top_terms")
+    written = rows_of(spark.read.parquet(f"{tmp_path}/message_shares"))
+    months = weighted_messages(awkward_dir, messages_sql.SENT_TIMES)
+    assert_rows([row[:2] for row in written], months.items())
+    expected = []
+    for month, count in Counter(months.values()).items():
+        means = np.mean([row[2] for row in written if row[1] == month], axis=0)
+        expected += [(month, topic, count, mean) for topic, mean in enumerate(means.tolist())]
+    assert_rows(trends, expected)
+
+
+def test_sender_topics_cover_every_sender_of_weighted_mail(spark, awkward_dir):
+    senders = Counter(weighted_messages(awkward_dir, network_sql.MESSAGE_SENDERS).values())
+    rank = {row[1]: row[2] for row in run_sql(ranks_sql.PLACED_CORRESPONDENTS, awkward_dir)[1]}
+    rows = rows_of(topics.sender_topics(spark, awkward_dir))
+    expected = [(email, count, rank.get(email)) for email, count in senders.items()]
+    assert_rows([row[:3] for row in rows], expected)
+    assert all(0.05 <= share <= 1 and len(top_terms) == 10 for *_, share, top_terms in rows)
+
+
+def test_the_readme_lists_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    section = readme.partition("### Reports")[2].partition("### Streams")[0]
+    assert set(re.findall(r"`([a-z_]+)`", section)) == set(REPORTS)
+
+
 def test_graph_reports_do_not_read_the_text(spark, tables_dir):
     plan = plan_of(network.correspondent_activity(spark, tables_dir))
     assert "struct<date_header:string,from_addrs:string,to_addrs:string>" in plan
