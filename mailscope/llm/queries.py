@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.decontamination import find_contamination
+from mailscope.llm.folds import Holdout
+from mailscope.llm.identifiers import IDENTIFIERS
+from mailscope.llm.language_model import score_texts
 from mailscope.llm.mixing import Recipe, plan_mix
+from mailscope.llm.personal_data import find_personal_data
+from mailscope.llm.quality import QualityModel, fit_quality, quality
+from mailscope.llm.search import quantise, top_inner_products
+from mailscope.llm.secret_findings import bootstrap_findings
+from mailscope.llm.secret_rules import RULE_KINDS
+from mailscope.llm.secrets import find_secrets, fit_scanner
 from mailscope.llm.simhash import near_duplicate_classes
 from mailscope.llm.substrings import find_repeats
+from mailscope.llm.toxicity import fit_toxicity, toxicity
 from mailscope.sources.filesystem import size_in_bytes
 from mailscope.sources.tables import table_path
 
 RECIPE = Recipe(weights=(3, 1, 2), total_share=1.5, max_repeats=2)
+TOXICITY_HOLDOUT = Holdout(folds=3, remainder=1)
+LANGUAGE_HOLDOUT = Holdout(folds=5, remainder=1)
+QUALITY_HOLDOUT = Holdout(folds=4, remainder=2)
+# A classifier predicts label 1 from this score on.
+MIN_SCORE = 0.7
 
 # A single file in this range is worth more than one core, but is too small for Spark to split.
 _UNSPLIT_FILE_BYTES = range(4 << 20, 32 << 20)
@@ -40,12 +57,30 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identifiers in each document, and the terms that would disclose one."""
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    return _span_report(found, [identifier.kind for identifier in IDENTIFIERS])
+
+
 def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     classes = near_duplicate_classes(read(spark, tables_dir, "documents"))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic."""
+    documents = read(spark, tables_dir, "documents")
+    model = fit_toxicity(documents, _training_labels(spark, tables_dir, TOXICITY_HOLDOUT))
+    return _predictions(documents, toxicity(model, "text"), TOXICITY_HOLDOUT)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under a unigram and a context-mixing model."""
+    return score_texts(read(spark, tables_dir, "documents"), LANGUAGE_HOLDOUT)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     return plan_mix(read(spark, tables_dir, "documents"), RECIPE)
@@ -59,5 +94,59 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in each document, by a scanner that is trained on the corpus itself."""
+    documents = read(spark, tables_dir, "documents")
+    scanner = fit_scanner(bootstrap_findings(documents))
+    return _span_report(find_secrets(documents, scanner), RULE_KINDS)
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel | None:
+    """The quality classifier, trained on the labelled documents that are not held out."""
+    labels = _training_labels(spark, tables_dir, QUALITY_HOLDOUT)
+    return fit_quality(read(spark, tables_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is good."""
+    score = quality(quality_model(spark, tables_dir), "text")
+    return _predictions(read(spark, tables_dir, "documents"), score, QUALITY_HOLDOUT)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in units of 1/1024."""
+    embeddings = read(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise("embedding", 1024).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def _training_labels(spark: SparkSession, tables_dir: str, holdout: Holdout) -> DataFrame:
+    return read(spark, tables_dir, "labels").where(~holdout.contains())
+
+
+def _predictions(documents: DataFrame, score: Column, holdout: Holdout) -> DataFrame:
+    scored = documents.select("doc_id", holdout.contains(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the spans that rules have found, and all spans as one string."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = "kind", "start", "end"
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields)))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in rule_kinds),
+        _sha256(listed(of_kinds(*rule_kinds))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
