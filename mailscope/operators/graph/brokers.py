@@ -9,71 +9,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
-from mailscope.functions.arrays import constant_array
 from mailscope.operators.edges import distinct_links
+from mailscope.operators.graph.components import label_components
 from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees
 from mailscope.operators.graph.iteration import Step, along_links, receiver
+from mailscope.operators.skew import with_group_summary
 from mailscope.operators.tables import with_row_index
 from mailscope.scratch import checkpoint, stage
 
-MIN_SOURCES = 128
-# A search visits each link once. Up to this many visits in all cost little beside the steps.
-_CHEAP_VISITS = 10_000_000
+SOURCES_PER_GROUP = 128
+
 # Searches can share their rows, with a column each, and so their joins and hashing. Wider rows
-# take longer to plan, so they are used only as far as the number of visits calls for.
+# take longer to plan, so they gain a column only for every so many visits of a link.
+_VISITS_PER_COLUMN = 5_000_000
 _MAX_SEARCHES_PER_ROW = 16
 
 
-def estimate_betweenness(edges: DataFrame, sources: int | None = None) -> DataFrame:
+def estimate_betweenness(edges: DataFrame, sources: int = SOURCES_PER_GROUP) -> DataFrame:
     """Estimate the fraction of shortest paths between other addresses that pass through each.
 
-    Direction is ignored. Brandes' algorithm runs over the whole graph from a stratified sample
-    of ``sources`` nodes, all in the same steps. The default is ``MIN_SOURCES``, or more where
-    that is cheap. The result is exact if the graph has no more nodes than that, and always 0 for
-    an address on no shortest path.
+    Direction is ignored. Brandes' algorithm runs from a stratified sample of ``sources`` nodes in
+    each connected group, whatever the size of the graph. Groups are disjoint, so all of them are
+    searched in the same steps and columns. The result is exact for a group that has no more nodes
+    than that, and always 0 for an address on no shortest path.
     """
-    if sources is not None:
-        require_count("sources", sources, minimum=1)
+    require_count("sources", sources, minimum=1)
     graph = index_graph(distinct_links(edges), ordered=True)
     pairs = stage(graph.neighbour_pairs(), "pairs")
-    link_count = max(2 * graph.link_count, 1)
-    wanted = sources or max(MIN_SOURCES, _CHEAP_VISITS // link_count)
-    starts, population = _stratified_sources(pairs, link_count, wanted)
-    sample_size = min(wanted, population)
+    nodes, link_count = pair_degrees(pairs), 2 * graph.link_count
+    members = _stratified_sources(pairs, nodes, link_count, sources)
+    starts = checkpoint(members.where(F.col("source_no").isNotNull()))
 
-    width = min(2 + 2 * sample_size * link_count // _CHEAP_VISITS, _MAX_SEARCHES_PER_ROW)
-    with along_links(both_ways(pairs), max(link_count, sample_size * population)) as send:
+    width = min(2 + sources * link_count // _VISITS_PER_COLUMN, _MAX_SEARCHES_PER_ROW)
+    states = members.agg(F.zeroifnull(F.sum("picks"))).first()[0]
+    with along_links(both_ways(pairs), max(link_count, states), nodes) as send:
         dependencies = _dependencies(_count_shortest_paths(starts, send, width), send, width)
     if not dependencies:
         return graph.nodes.select("email", F.lit(0.0).alias("betweenness"))
 
     pair_count = (graph.node_count - 1) * (graph.node_count - 2) / 2
-    estimate = F.sum("dependency") * (population / sample_size / pair_count)
-    totals = reduce(DataFrame.union, dependencies).groupBy("id").agg(estimate.alias("betweenness"))
-    return graph.nodes.join(totals, "id", "left").select("email", "betweenness").fillna(0.0)
+    by_node = reduce(DataFrame.union, dependencies).groupBy("id")
+    totals = by_node.agg(F.sum("dependency").alias("sum"))
+    estimate = F.col("sum") * F.col("group_size") / F.col("picks") / pair_count
+    estimates = totals.join(members, "id").select("id", estimate.alias("betweenness"))
+    return graph.nodes.join(estimates, "id", "left").select("email", "betweenness").fillna(0.0)
 
 
-def _stratified_sources(pairs: DataFrame, link_count: int, wanted: int) -> tuple[DataFrame, int]:
-    """An even sample (``id``, ``source_no``) of the nodes with neighbours, and how many they are.
+def _stratified_sources(
+    pairs: DataFrame, nodes: DataFrame, link_count: int, wanted: int
+) -> DataFrame:
+    """The nodes of all groups of three or more, with ``group_size``, the group's number of
+    ``picks``, and for a picked node its ``source_no`` from 0.
 
     How much a source depends on a broker follows mostly from its busiest neighbour and its own
-    degree, so the nodes are sorted by these and picked at equal distances.
+    degree, so each group is sorted by these and picked from at equal distances.
     """
-    degrees = pair_degrees(pairs)
-    with along_links(both_ways(pairs), link_count) as send:
+    labelled = label_components(nodes, pairs)
+    with along_links(both_ways(pairs), link_count, nodes) as send:
         strata = checkpoint(
-            send(degrees)
-            .groupBy(receiver())
+            send(labelled)
+            .groupBy(receiver(), "component")
             .agg(F.max("degree").alias("busiest"), F.count("*").alias("degree"))
             .withColumn("shuffled", F.xxhash64("id"))
         )
-    population = strata.count()
-    picks = min(wanted, population)
-    middles = [(2 * pick + 1) * population // (2 * picks) for pick in range(picks)]
-    numbered = with_row_index(strata, ["busiest", "degree", "shuffled"], "position")
-    source_no = F.array_position(constant_array(middles, "bigint"), F.col("position")) - 1
-    sample = numbered.select("id", source_no.alias("source_no")).where(F.col("source_no") >= 0)
-    return checkpoint(sample), population
+    numbered = with_row_index(strata, ["component", "busiest", "degree", "shuffled"], "position")
+    size, position = F.col("group_size"), F.col("position") - F.col("first_member")
+    picks = F.least(size, F.lit(wanted))
+    stratum = F.floor((position + 0.5) * picks / size)
+    source_no = F.when(position == F.floor((stratum + 0.5) * size / picks), stratum)
+    members = with_group_summary(numbered, "component", "position").where(size >= 3)
+    return stage(
+        members.select("id", size, picks.alias("picks"), source_no.alias("source_no")), "sources"
+    )
 
 
 def _slots(name: str, width: int) -> list[str]:

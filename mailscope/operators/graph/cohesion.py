@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.operators.edges import distinct_links
 from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees, with_end_values
-from mailscope.operators.graph.iteration import (
-    along_links,
-    receiver,
-    repeat_until_settled,
-    with_own_links,
-)
+from mailscope.operators.graph.iteration import own_value, receiver, spread_until_settled
 from mailscope.operators.skew import balanced_join
 from mailscope.scratch import stage
 
@@ -67,22 +62,38 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     graph = index_graph(distinct_links(edges))
     pairs = stage(graph.neighbour_pairs(), "pairs")
-    estimates = pair_degrees(pairs).withColumnRenamed("degree", "core")
+    nodes = pair_degrees(pairs)
+    estimates = nodes.withColumnRenamed("degree", "core")
+    links = both_ways(pairs).withColumns({"fixed": F.lit(None).cast("long"), "weight": F.lit(1)})
+    cores = spread_until_settled(estimates, links, nodes, _lower, _is_out_of_reach, _fix_settled)
+    core_number = F.zeroifnull("core").cast("int").alias("core_number")
+    return graph.nodes.join(cores, "id", "left").select("email", core_number)
 
-    highest_first = Window.partitionBy("id").orderBy(F.desc("core"))
+
+def _lower(sent: DataFrame) -> DataFrame:
+    """Each node's new estimate ``core``, and the one ``before``."""
+    counts = F.zeroifnull(F.sum("weight")).alias("neighbours"), F.bool_or("own").alias("own")
+    histogram = sent.groupBy(receiver(), F.coalesce("fixed", "core").alias("heard")).agg(*counts)
+    highest_first = Window.partitionBy("id").orderBy(F.desc("heard"))
     at_least = F.sum("neighbours").over(highest_first.rowsBetween(Window.unboundedPreceding, 0))
-    counts = F.count_if(~F.col("own")).alias("neighbours"), F.bool_or("own").alias("own")
-    supported = F.least("core", at_least).alias("supported")
-    updates = (
-        F.max("supported").alias("core"),
-        F.bool_or(F.col("own") & (F.col("supported") < F.col("core"))).alias("changed"),
+    return (
+        histogram.withColumn("supported", F.least("heard", at_least))
+        .groupBy("id")
+        .agg(F.max("supported").alias("core"), own_value("heard").alias("before"))
+        .withColumn("changed", F.col("core") < F.col("before"))
     )
-    with along_links(with_own_links(both_ways(pairs), estimates), 2 * graph.link_count) as send:
 
-        def lower(old: DataFrame) -> DataFrame:
-            histogram = send(old).groupBy(receiver(), "core").agg(*counts)
-            return histogram.select("id", "core", "own", supported).groupBy("id").agg(*updates)
 
-        cores = repeat_until_settled(estimates, lower)
-    core_number = F.zeroifnull("core").cast("int").alias("core_number")
-    return graph.nodes.join(cores, "id", "left").select("email", core_number)
+def _is_out_of_reach(changed: DataFrame) -> Column:
+    """A fall from ``a`` to ``b`` can only lower estimates above ``b`` and up to ``a``, to ``b``."""
+    lowest, highest = changed.agg(F.min("core"), F.max("before")).first()
+    return ~F.col("core").between(lowest + 1, highest)
+
+
+def _fix_settled(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace an open node's settled neighbours by one loop for each of their ``fixed`` values."""
+    finals = nodes.withColumn("final", F.when(F.col("settled"), F.col("core")))
+    needed = with_end_values(links, finals, "final").where(F.col("dst_final").isNull())
+    src = F.nvl2("src_final", "dst", "src").alias("src")
+    fixed = F.coalesce("fixed", "src_final").alias("fixed")
+    return needed.groupBy(src, "dst", fixed).agg(F.sum("weight").alias("weight"))

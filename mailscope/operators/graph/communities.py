@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.arguments import require_count
+from mailscope.arguments import require_fraction
 from mailscope.operators.edges import distinct_links
 from mailscope.operators.graph.indexing import both_ways, index_graph, with_end_values
-from mailscope.operators.graph.iteration import along_links, receiver, with_own_links
+from mailscope.operators.graph.iteration import along_links, own_value, receiver, with_own_links
 from mailscope.operators.skew import balanced_join, with_group_summary
 from mailscope.scratch import checkpoint, stage
 from mailscope.session import ROWS_PER_KEY
 
+MIN_GAIN = 0.002
+# Some nodes rest in each sweep, so the gain is judged over this many of them.
+_SWEEPS_PER_GAIN = 3
+
 
-def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Put each address into a community whose members write mostly among themselves.
 
     Returns ``email``, the community's first address as ``community_email``, and
     ``community_size``. Direction and self-loops are ignored.
 
-    This is the Louvain method (Blondel et al. 2008) with all nodes choosing at once. On each of
-    ``levels`` levels, nodes have ``sweeps`` chances to join the neighbouring community that
-    raises modularity most; the communities then become the nodes of the next level. Modularity
-    charges for a community's size, so a bulk sender does not pull everyone into one.
+    This is the Louvain method (Blondel et al. 2008) with all nodes choosing at once. In each sweep,
+    nodes join the neighbouring community that raises modularity most. Once sweeps raise it by less
+    than ``min_gain``, the communities become the nodes of the next level, and the search ends with
+    the first level that gains less than that. Modularity charges for a community's size, so a bulk
+    sender does not pull everyone into one.
     """
-    require_count("levels", levels, minimum=1)
-    require_count("sweeps", sweeps, minimum=1)
+    require_fraction("min_gain", min_gain)
     graph = index_graph(distinct_links(edges), ordered=True)
     links = both_ways(stage(graph.neighbour_pairs(), "pairs")).withColumn("weight", F.lit(1))
     total_weight = links.count()
 
-    members = graph.nodes.select("email", "id")
-    for level in range(levels if total_weight else 0):
-        chosen = _choose_communities(links, total_weight, sweeps)
+    members, gain = graph.nodes.select("email", "id"), min_gain
+    while total_weight and gain >= min_gain:
+        chosen, gain = _choose_communities(links, total_weight, min_gain)
         joined = balanced_join(
             members, chosen, ["id"], load="degree", spread_by="email", how="left"
         )
         members = joined.select("email", F.coalesce("community", "id").alias("id"))
-        if level + 1 < levels:
+        if gain >= min_gain:
             between = with_end_values(links, chosen, "community").groupBy(
                 F.col("src_community").alias("src"), F.col("dst_community").alias("dst")
             )
@@ -50,21 +56,35 @@ def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
     )
 
 
-def _choose_communities(links: DataFrame, total_weight: int, sweeps: int) -> DataFrame:
-    """One level: ``id``, weighted ``degree`` and chosen ``community`` of each linked node."""
+def _choose_communities(
+    links: DataFrame, total_weight: int, min_gain: float
+) -> tuple[DataFrame, float]:
+    """One level: each linked node's ``id``, weighted ``degree`` and ``community``, and the gain."""
     nodes = stage(links.groupBy(receiver()).agg(F.sum("weight").alias("degree")), "degrees")
     between_nodes = with_own_links(links.where(F.col("src") != F.col("dst")), nodes)
     chosen = nodes.withColumn("community", F.col("id"))
     ties = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
     node = receiver(), F.col("dst_degree").alias("degree")
     with_degrees = with_end_values(between_nodes, nodes, "degree", ["dst"])
-    with along_links(with_degrees, links.count()) as send:
-        for sweep in range(sweeps):
+    # What a node adds to modularity in a community, apart from its links to itself.
+    by_chance = F.col("dst_degree") * (F.col("volume") / total_weight)
+    share = (F.col("weight") - by_chance) / total_weight
+    best, records = chosen, []
+    with along_links(with_degrees, links.count(), nodes) as send:
+        for sweep in itertools.count():
             sent = send(_with_volume(chosen, total_weight))
             offers = sent.groupBy("dst", "dst_degree", "community", "volume").agg(*ties)
-            best = F.max_by("community", _appeal(total_weight, sweep)).alias("community")
-            chosen = stage(offers.groupBy(*node).agg(best), "choices")
-    return chosen
+            choice = F.max_by("community", _appeal(total_weight, sweep)).alias("community")
+            by_node = offers.withColumn("share", share).groupBy(*node)
+            moves = stage(by_node.agg(choice, own_value("share").alias("share")), "choices")
+
+            modularity = round(moves.agg(F.sum("share")).first()[0], 12)
+            records.append(max([modularity, *records]))
+            best = chosen if modularity == records[-1] else best
+            recent = records[-1 - _SWEEPS_PER_GAIN :]
+            if sweep >= _SWEEPS_PER_GAIN and recent[-1] - recent[0] < min_gain:
+                return best, records[-1] - records[0]
+            chosen = moves.drop("share")
 
 
 def _with_volume(chosen: DataFrame, total_weight: int) -> DataFrame:

@@ -20,7 +20,7 @@ from mailscope.operators.graph.iteration import (
     along_links,
     own_value,
     receiver,
-    repeat_until_settled,
+    spread_until_settled,
     with_own_links,
 )
 from mailscope.operators.skew import balanced_join, with_group_summary
@@ -78,7 +78,7 @@ def _nearby_leaders(pairs: DataFrame, pair_count: int, seed: int) -> DataFrame:
         F.min_by("component", _priority("component", seed)).alias("component"),
         own_value("degree").alias("degree"),
     )
-    with along_links(with_own_links(both_ways(pairs), nodes), 2 * pair_count) as send:
+    with along_links(with_own_links(both_ways(pairs), nodes), 2 * pair_count, nodes) as send:
         leaders = nodes.withColumn("component", F.col("id"))
         for _ in range(_MERGE_RADIUS):
             leaders = send(leaders).groupBy(receiver()).agg(*updates)
@@ -110,8 +110,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     # The busiest address most likely lies in the largest component, so it is tried first.
     favourite = graph.most_written_to()
     found = []
-    while link_count := links.count():
-        nodes = _best_relatives(links, link_count, favourite, seed=len(found))
+    while links.count():
+        nodes = _best_relatives(links, favourite, seed=len(found))
         complete = F.col("relatives.ancestor") == F.col("relatives.descendant")
         found.append(nodes.where(complete).select("id", F.col("relatives.ancestor").alias("pivot")))
         undecided = nodes.where(~complete & F.col("between_cycles"))
@@ -131,12 +131,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _best_relatives(links: DataFrame, link_count: int, favourite: int, seed: int) -> DataFrame:
+def _best_relatives(links: DataFrame, favourite: int, seed: int) -> DataFrame:
     """Each node's best ancestor and descendant, and whether it lies between cycles.
 
     Both directions run in the same steps: node ``~n`` is node ``n`` in the reversed graph. A
     node counts the ``feeders`` that a cycle may still lead to, and tells its targets once it has
-    none left. Only nodes with news send anything.
+    none left. Only nodes with news send anything. A node is set aside once no better relative can
+    reach it; if it still counts a feeder then, it is merely searched again.
     """
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
     degrees = F.count("*").alias("degree"), F.sum("end").alias("in_degree")
@@ -154,7 +155,7 @@ def _best_relatives(links: DataFrame, link_count: int, favourite: int, seed: int
 
     own = F.col("own")
     priority = F.when(F.col("best") == favourite, -(2**63)).otherwise(_priority("best", seed))
-    best = F.min_by("best", "priority")
+    best = F.min_by("best", priority)
     lost = F.count_if(~own & F.col("ran_dry"))
     ran_dry = (lost > 0) & (lost == own_value("feeders"))
     updates = (
@@ -163,13 +164,17 @@ def _best_relatives(links: DataFrame, link_count: int, favourite: int, seed: int
         ran_dry.alias("ran_dry"),
         (ran_dry | (best != own_value("best"))).alias("changed"),
     )
-    with along_links(with_own_links(links.union(mirrored), start), 2 * link_count) as send:
 
-        def spread(old: DataFrame) -> DataFrame:
-            news = send(old.withColumn("priority", priority)).where(own | F.col("changed"))
-            return news.groupBy(receiver()).agg(*updates)
+    def is_final(changed: DataFrame) -> Column:
+        return (F.col("feeders") == 0) | (priority <= changed.agg(F.min(priority)).first()[0])
 
-        settled = repeat_until_settled(start, spread)
+    settled = spread_until_settled(
+        start,
+        links.union(mirrored),
+        nodes.select(F.explode(F.array("id", F.bitwise_not("id"))).alias("id"), "degree"),
+        gather=lambda sent: sent.where(own | F.col("changed")).groupBy(receiver()).agg(*updates),
+        is_final=is_final,
+    )
 
     forward = F.col("id") >= 0
     relatives = F.struct(

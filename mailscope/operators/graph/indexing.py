@@ -38,6 +38,14 @@ class Graph:
         """Each pair of different linked nodes once, with the lower id as ``src``."""
         return undirected(self.links)
 
+    def degrees(self) -> DataFrame:
+        """Each node's ``id``, and as its ``degree`` the number of links that leave or reach it."""
+        return self.nodes.select("id", (F.col("out_degree") + F.col("in_degree")).alias("degree"))
+
+    def out_degrees(self) -> DataFrame:
+        """Each node's ``id``, and as its ``degree`` the number of links that leave it."""
+        return self.nodes.select("id", F.col("out_degree").alias("degree"))
+
     def most_written_to(self) -> int | None:
         """The node with the most incoming links, the first address on a tie."""
         first = self.nodes.orderBy(F.desc("in_degree"), "email").first()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.operators.graph.indexing import with_end_values
 from mailscope.operators.skew import HotKeys
-from mailscope.scratch import checkpoint
+from mailscope.scratch import checkpoint, stage
 from mailscope.session import ROWS_PER_KEY, partitions_for, temporary_settings
 
 Step = Callable[[DataFrame], DataFrame]
@@ -31,7 +33,7 @@ _LOOP_SETTINGS = {
 
 
 @contextmanager
-def along_links(links: DataFrame, size: int) -> Iterator[Step]:
+def along_links(links: DataFrame, size: int, nodes: DataFrame | None = None) -> Iterator[Step]:
     """Hold ``links`` ready for repeated joins, and yield the function that does the join.
 
     The function takes per-node values with the column ``id`` and returns, for each link that
@@ -44,12 +46,16 @@ def along_links(links: DataFrame, size: int) -> Iterator[Step]:
     Args:
         links: ``src``, ``dst`` and any further columns.
         size: about how many rows a step handles, which sets the number of partitions.
+        nodes: the stored ``id`` and ``degree`` of the sources, if at hand. They spare writing the
+            links a second time only to find the bulk senders.
     """
     spark = links.sparkSession
     hubs = HotKeys(("src",))
     if size > ROWS_PER_KEY.get(spark):
-        links = checkpoint(links)
-        hubs = HotKeys.find(links.groupBy("src").count(), ["src"], "count")
+        if nodes is None:
+            links = checkpoint(links)
+            nodes = links.groupBy("src").count().toDF("id", "degree")
+        hubs = HotKeys.find(nodes.withColumnRenamed("id", "src"), ["src"], "degree")
     partitions = partitions_for(spark, size)
     placed = hubs.salt(links, spread_by="dst").repartition(partitions, *hubs.join_columns)
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -97,9 +103,49 @@ def repeat(values: DataFrame, step: Step, times: int) -> DataFrame:
     return values
 
 
-def repeat_until_settled(values: DataFrame, step: Step) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``, however long that takes."""
+def links_between_open(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links of which neither end is ``settled``."""
+    ends = with_end_values(links, nodes.where(~F.col("settled")), "settled")
+    return ends.select(*links.columns)
+
+
+def spread_until_settled(
+    values: DataFrame,
+    links: DataFrame,
+    nodes: DataFrame,
+    gather: Step,
+    is_final: Callable[[DataFrame], Column],
+    narrow: Callable[[DataFrame, DataFrame], DataFrame] = links_between_open,
+) -> DataFrame:
+    """Pass values along links until none changes, however long that takes, on a shrinking graph.
+
+    Whenever the nodes that can no longer change hold half of all link ends, they are set aside
+    with their links. A long chain then costs its own links per step, not those of the whole graph.
+
+    Args:
+        values: the ``id`` and first values of some or all nodes.
+        links: ``src``, ``dst`` and any further columns. Each node's own link is added.
+        nodes: the stored ``id`` and ``degree`` of all nodes.
+        gather: turns what arrives over the links into new values, and marks those that ``changed``.
+        is_final: given the rows that have just changed, a test that other rows never will.
+        narrow: given the links, and the nodes with their values and whether they are ``settled``,
+            the links that the open nodes still need.
+    """
+    finished, load = [], F.zeroifnull(F.sum(F.col("degree") + 1))
     while True:
-        values = repeat(values, step, STEPS_PER_LOOK)
-        if values.where("changed").count() == 0:
-            return values.drop("changed")
+        size = nodes.agg(load).first()[0]
+        with along_links(with_own_links(links, nodes), size, nodes) as send:
+            settled_size = 0
+            while 2 * settled_size <= size:
+                values = repeat(values, lambda old: gather(send(old)), STEPS_PER_LOOK)
+                if values.where("changed").count() == 0:
+                    return reduce(DataFrame.union, [*finished, values]).drop("changed")
+                settled = ~F.col("changed") & is_final(values.where("changed"))
+                settled_size = nodes.join(values.where(settled), "id").agg(load).first()[0]
+
+        marked = nodes.join(values.withColumn("settled", settled), "id", "left")
+        marked = stage(marked.fillna({"settled": False}), "nodes")
+        links = stage(narrow(links, marked), "links")
+        nodes = marked.where(~F.col("settled")).select("id", "degree")
+        finished.append(values.where(settled))
+        values = values.where(~settled)

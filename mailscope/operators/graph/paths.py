@@ -1,21 +1,23 @@
-"""How mail can travel: distances from one address, and the reach of each."""
+"""How mail can travel: distances from one address, in links or in time, and the reach of each."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.operators.edges import distinct_links
-from mailscope.operators.graph.indexing import index_graph
+from mailscope.operators.graph.indexing import index_graph, pair_degrees
 from mailscope.operators.graph.iteration import (
     along_links,
     own_value,
     receiver,
-    repeat_until_settled,
+    spread_until_settled,
     with_own_links,
 )
-from mailscope.scratch import checkpoint
+from mailscope.scratch import checkpoint, stage
 
 # 2^11 registers give a standard error of about 2.3% in the space of some 32 narrow rows.
 REACH_SKETCH_BITS = 11
@@ -43,21 +45,65 @@ def hop_distances(edges: DataFrame, origin: str | None = None) -> DataFrame:
         F.when(is_new, F.min("src")).otherwise(own_value("via")).alias("via"),
         is_new.alias("changed"),
     )
-    with along_links(with_own_links(graph.proper_links(), graph.nodes), graph.link_count) as send:
-        reached = repeat_until_settled(
-            start,
-            lambda old: send(old).where(own | F.col("changed")).groupBy(receiver()).agg(*updates),
-        )
+    reached = spread_until_settled(
+        start,
+        graph.proper_links(),
+        graph.degrees(),
+        gather=lambda sent: sent.where(own | F.col("changed")).groupBy(receiver()).agg(*updates),
+        is_final=lambda frontier: F.lit(True),
+    )
 
     # A bulk sender can be the step before most addresses, so its name travels along its links.
     tree = reached.where(F.col("via").isNotNull()).select("via", "id").toDF("src", "dst")
-    with along_links(tree, graph.node_count) as send:
+    with along_links(tree, graph.node_count, graph.out_degrees()) as send:
         names = graph.nodes.select("id", F.col("email").alias("via_email"))
         vias = checkpoint(send(names).select(receiver(), "via_email"))
     joined = graph.nodes.join(reached, "id", "left").join(vias, "id", "left")
     return joined.select("email", "hops", "via_email")
 
 
+def earliest_knowledge(edges: DataFrame, since: datetime, origin: str | None = None) -> DataFrame:
+    """When each address could first have heard what ``origin`` has known ``since`` some instant.
+
+    An edge (``msg_id``, ``sent_at``, ``src``, ``dst``) passes the news on if it is dated later than
+    its sender heard it. The default origin is the address with the most distinct senders.
+
+    Returns ``email``, ``known_at`` (null if never), and the lowest ``via_msg_id`` that brings the
+    news at that time, with its sender ``via_email``.
+    """
+    edges = stage(edges.select("src", "dst", "sent_at", "msg_id"), "edges")
+    nodes = pair_degrees(edges)
+    if origin is None:
+        senders = distinct_links(edges).groupBy(receiver()).count()
+        home = checkpoint(senders.orderBy(F.desc("count"), "id").limit(1))
+    elif (home := nodes.where(F.col("id") == origin)).isEmpty():
+        raise ValueError(f"{origin!r} is not in the graph")
+
+    def news(time: Column, msg_id: Column, sender: Column) -> Column:
+        return F.struct(time.alias("time"), msg_id.alias("msg_id"), sender.alias("sender"))
+
+    nothing = [F.lit(None).cast(edges.schema[name].dataType) for name in ("msg_id", "src")]
+    first = news(F.unix_micros(F.lit(since)), *nothing).alias("heard")
+    own, sent_at, heard_at = F.col("own"), F.unix_micros("sent_at"), F.col("heard.time")
+    passes = own | F.col("changed") & (sent_at > heard_at)
+    told = news(sent_at, F.col("msg_id"), F.col("src"))
+    best = F.min(F.when(own, F.col("heard")).otherwise(told))
+    updates = best.alias("heard"), (~best.eqNullSafe(own_value("heard"))).alias("changed")
+    informed = spread_until_settled(
+        home.select("id", first, F.lit(True).alias("changed")),
+        edges.where(F.col("sent_at") > since),
+        nodes,
+        gather=lambda sent: sent.where(passes).groupBy(receiver()).agg(*updates),
+        is_final=lambda changed: heard_at <= changed.agg(F.min(heard_at)).first()[0],
+    )
+    return nodes.join(informed, "id", "left").select(
+        F.col("id").alias("email"),
+        F.timestamp_micros(heard_at).alias("known_at"),
+        F.col("heard.msg_id").alias("via_msg_id"),
+        F.col("heard.sender").alias("via_email"),
+    )
+
+
 def estimate_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     """Estimate how many addresses, itself included, each address reaches within ``hops`` links.
 

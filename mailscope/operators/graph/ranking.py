@@ -71,7 +71,7 @@ def _damped_sum(contribution: Column, damping: float) -> Column:
 def _pass_ranks(graph: Graph, iterations: int, damping: float) -> DataFrame:
     ranks = graph.nodes.where(F.col("out_degree") > 0).select("id", F.lit(1.0).alias("pagerank"))
     new_rank = _damped_sum(F.col("pagerank") * F.col("share"), damping).alias("pagerank")
-    with along_links(graph.links.drop("weight"), graph.link_count) as send:
+    with along_links(graph.links.drop("weight"), graph.link_count, graph.out_degrees()) as send:
         ranks = repeat(ranks, lambda old: send(old).groupBy(receiver()).agg(new_rank), iterations)
     return graph.nodes.join(ranks, "id")
 
@@ -109,7 +109,7 @@ def rank_dropouts(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     walks = graph.nodes.select("id", F.lit(0).alias("last_round"))
     longest = F.max(F.when(F.col("own"), 0).otherwise(F.col("last_round") + 1)).alias("last_round")
     links = with_own_links(graph.links.select("src", "dst"), graph.nodes)
-    with along_links(links, graph.link_count) as send:
+    with along_links(links, graph.link_count, graph.out_degrees()) as send:
         walks = repeat(walks, lambda old: send(old).groupBy(receiver()).agg(longest), iterations)
     lost = walks.where(F.col("last_round") < iterations)
     return graph.nodes.join(lost, "id").select("email", "last_round", "in_degree", "out_degree")
@@ -133,7 +133,7 @@ def converged_pagerank(
     updates = gain.alias("gain"), (own_value("total") + gain).alias("total")
 
     links = with_own_links(graph.links.drop("weight"), graph.nodes)
-    with along_links(links, graph.link_count) as send:
+    with along_links(links, graph.link_count, graph.out_degrees()) as send:
         for steps in itertools.count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
             ranks = repeat(
                 ranks, lambda old: send(old).groupBy(receiver()).agg(*updates), STEPS_PER_CHECKPOINT
@@ -171,7 +171,7 @@ def personalized_pagerank(
     restart = F.when(F.bool_or("own"), 1 - damping).otherwise(0.0)
     score = (damping * received + restart).alias("score")
     scores = start.select("id", F.lit(1.0).alias("score"))
-    with along_links(links, graph.link_count) as send:
+    with along_links(links, graph.link_count, graph.out_degrees()) as send:
         scores = repeat(scores, lambda old: send(old).groupBy(receiver()).agg(score), iterations)
     return graph.nodes.join(scores.where(F.col("score") > 0), "id").select("email", "score")
 
@@ -195,8 +195,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
         return values.withColumn("value", F.col("value") / (largest or 1.0))
 
     with (
-        along_links(links, graph.link_count) as to_recipients,
-        along_links(reversed_links(links), graph.link_count) as to_senders,
+        along_links(links, graph.link_count, graph.out_degrees()) as to_recipients,
+        along_links(reversed_links(links), graph.link_count, graph.degrees()) as to_senders,
     ):
         hubs = graph.nodes.select("id", F.lit(1.0).alias("value"))
         for done in range(1, iterations + 1):

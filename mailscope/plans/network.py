@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import co_recipients, contacts, edges
 from mailscope.operators.graph import brokers, cohesion, communities, components, paths
+from mailscope.operators.messages import with_sent_time
 from mailscope.scratch import new_folder, stage
 from mailscope.sources import delimited
 from mailscope.sources.tables import read_table
 
+KNOWN_SINCE = datetime(2022, 1, 1, tzinfo=UTC)
+
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mail_edges")
@@ -124,6 +129,12 @@ def hop_distances(spark: SparkSession, tables_dir: str, origin: str | None = Non
     return paths.hop_distances(_edges(spark, tables_dir), origin)
 
 
+def earliest_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each address could first have heard what the most written to knew as 2022 began."""
+    dated = with_sent_time(_messages(spark, tables_dir))
+    return paths.earliest_knowledge(edges.edge_list(dated, ["msg_id", "sent_at"]), KNOWN_SINCE)
+
+
 def approx_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates of how many addresses each address reaches through at most three mails."""
     return paths.estimate_reach(_edges(spark, tables_dir))

@@ -147,3 +147,13 @@ class PlainGraph:
             inside += sum(community[other] == community[node] for other in around)
             volume[community[node]] += len(around)
         return inside / ends - sum((value / ends) ** 2 for value in volume.values())
+
+
+def first_news(edges, since):
+    """Replay edges ``(msg_id, sent_at, src, dst)`` in order of time, from the most written to."""
+    graph = PlainGraph(edge[2:] for edge in edges)
+    heard = {graph.origin(): (since, None, None)}
+    for time, msg_id, src, dst in sorted((t, n, src, dst) for n, t, src, dst in edges if t):
+        if src in heard and time > heard[src][0]:
+            heard.setdefault(dst, (time, msg_id, src))
+    return [(node, *heard.get(node, (None, None, None))) for node in graph.nodes]

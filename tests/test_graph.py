@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from mailscope.operators.graph import (
 )
 from mailscope.scratch import checkpoint
 from tests.support.compare import assert_rows, rows_of
-from tests.support.frames import edge_frame, plan_of
-from tests.support.graphs import PlainGraph
+from tests.support.frames import edge_frame, frame, plan_of
+from tests.support.graphs import PlainGraph, first_news
 
 
 def chain(*nodes):
@@ -161,14 +162,80 @@ def team_pairs():
     return inside + across + [("bulk", member) for member in dice.sample(everyone, 200)]
 
 
-def test_sampled_betweenness_is_close(spark, tiny_limits, monkeypatch):
-    monkeypatch.setattr(brokers, "_CHEAP_VISITS", 1)
+def test_sampled_betweenness_is_close(spark, tiny_limits):
     truth = PlainGraph(team_pairs()).betweenness()
     found = dict(rows_of(brokers.estimate_betweenness(edge_frame(spark, team_pairs()))))
     assert found == pytest.approx(truth, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(truth.values()), rel=0.15)
 
 
+def true_betweenness_sum(pairs):
+    """Each ordered pair at distance d has d - 1 addresses between its ends."""
+    neighbours = {}
+    for src, dst in pairs:
+        neighbours.setdefault(src, set()).add(dst)
+        neighbours.setdefault(dst, set()).add(src)
+    between = 0
+    for source in neighbours:
+        seen, level = {source}, {source}
+        for inner_nodes in itertools.count():
+            if not (level := set().union(*map(neighbours.get, level)) - seen):
+                break
+            between += inner_nodes * len(level)
+            seen |= level
+    return between / (len(neighbours) - 1) / (len(neighbours) - 2)
+
+
+def star_among_pairs():
+    return [("hub", f"leaf{n}") for n in range(250)] + [(f"a{n}", f"b{n}") for n in range(40_000)]
+
+
+def large_connected_graph():
+    dice = random.Random(17)
+    return [(str(n), str(dice.randrange(n))) for n in range(1, 3000) for _ in range(1 + n % 2)]
+
+
+@pytest.mark.parametrize("make", [star_among_pairs, large_connected_graph])
+def test_betweenness_keeps_its_sum_when_few_nodes_are_sampled(spark, make):
+    (total,) = brokers.estimate_betweenness(edge_frame(spark, make())).groupBy().sum().first()
+    assert total == pytest.approx(true_betweenness_sum(make()), rel=0.15)
+
+
+@pytest.mark.parametrize(
+    ("algorithm", "definition"),
+    [
+        (paths.hop_distances, lambda graph: graph.hops(graph.origin())),
+        (cohesion.core_numbers, lambda graph: graph.core_numbers().items()),
+        (components.strong_components, PlainGraph.strong_components),
+    ],
+)
+def test_steps_along_a_tail_do_not_read_the_core(spark, monkeypatch, algorithm, definition):
+    core = list(itertools.permutations([f"core{n}" for n in range(25)], 2))
+    pairs = core + chain("core3", *(f"tail{n}" for n in range(17)))
+    link_counts, along_links = [], iteration.along_links
+
+    def counting(links, *others):
+        link_counts.append(links.count())
+        return along_links(links, *others)
+
+    monkeypatch.setattr(iteration, "along_links", counting)
+    assert_rows(algorithm(edge_frame(spark, pairs)), definition(PlainGraph(pairs)))
+    assert link_counts[0] > len(core) > 8 * max(link_counts[1:])
+
+
+def test_news_travels_only_forward_in_time(spark, tiny_limits):
+    dice, since = random.Random(19), datetime(2022, 1, 1)
+    pairs = [pair for pair in awkward_pairs() if all(pair)] * 2
+    days = [dice.choice([None, *range(-2, 9)]) for _ in pairs] + list(range(1, 14))
+    pairs += chain("boss", *(f"late{n}" for n in range(13)))
+    times = [None if day is None else since + timedelta(day) for day in days]
+    rows = [(n, time, *pair) for n, (time, pair) in enumerate(zip(times, pairs))]
+    edges = frame(spark, "msg_id bigint, sent_at timestamp, src string, dst string", rows)
+    found = paths.earliest_knowledge(edges, since.replace(tzinfo=UTC))
+    assert_rows(found, first_news(rows, since))
+    assert paths.earliest_knowledge(edges.limit(0), since).collect() == []
+
+
 def test_communities_recover_planted_teams(spark, tiny_limits):
     pairs = [*team_pairs(), ("self", "self"), ("x", "y")]
     graph = PlainGraph(pairs)
