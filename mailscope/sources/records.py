@@ -23,7 +23,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_fields(record: Column, separator: str, quoted: bool = True) -> Column:
-    """The unquoted fields of a record, or null if it leaves a quote open."""
+    """The unquoted fields of a record that leaves no quote open."""
     mark = re.escape(separator)
     plain = F.split(record, mark)
     if not quoted:
@@ -36,9 +36,7 @@ def split_fields(record: Column, separator: str, quoted: bool = True) -> Column:
 
     field = f'((?:"{_QUOTED_TEXT}")?+[^{mark}]*+){mark}'
     fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
-    return F.when(~record.contains('"'), plain).when(
-        ~_leaves_quote_open(record, separator), F.transform(fields, unquote)
-    )
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain)
 
 
 def _leaves_quote_open(text: Column, separator: str) -> Column:
@@ -50,8 +48,8 @@ def _leaves_quote_open(text: Column, separator: str) -> Column:
 def read_records(spark: SparkSession, path: str, separator: str, quoted: bool = True) -> DataFrame:
     """The ``record``s, ended by LF or CRLF, of the files at or below ``path``, with their ``path``.
 
-    If a large file never closes a quote, the lines from there on are marked ``unclosed`` and are
-    not joined, since they could be most of the file.
+    If a file never closes a quote, each line from that record on is a row marked ``unclosed``. They
+    are not joined, since they could be most of the file.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     lines = reader.text(path, lineSep="\n")
@@ -63,7 +61,7 @@ def read_records(spark: SparkSession, path: str, separator: str, quoted: bool =
         is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.get(spark)
         each_record = F.explode(_records_of(F.col("value"), separator)).alias("record")
         files = reader.text(path, wholetext=True).where(is_small)
-        records = files.select(source, each_record, closed)
+        records = _split_unclosed(files.select(source, each_record), separator)
         if not lines.where(~is_small).isEmpty():
             records = records.union(_join_lines(lines.where(~is_small), separator))
     record = F.col("record")
@@ -80,6 +78,14 @@ def _records_of(text: Column, separator: str) -> Column:
     return F.when(is_plain, F.split(text, "\n")).otherwise(matched)
 
 
+def _split_unclosed(records: DataFrame, separator: str) -> DataFrame:
+    record = F.col("record")
+    is_open = record.contains('"') & _leaves_quote_open(record, separator)
+    marked = records.withColumn("unclosed", is_open)
+    lines = F.when(F.col("unclosed"), F.split(record, "\n")).otherwise(F.array(record))
+    return marked.select("path", F.explode(lines).alias("record"), "unclosed")
+
+
 def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
     """Join the lines of large files into records. No window spans more than one input split."""
     in_split = Window.partitionBy("path", "split").orderBy("position")

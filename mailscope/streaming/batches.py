@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailscope.scratch import cleared_afterwards
+from mailscope.scratch import cleared_afterwards, stage
+from mailscope.sources.filesystem import write_once
 
 
 def read_arrivals(
@@ -35,6 +36,26 @@ def apply_batches(
     return _start(rows.writeStream.foreachBatch(apply_and_clear), table_dir, interval)
 
 
+def append_batches(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    table_dir: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Like :func:`append_rows`, after a ``transform`` that may use anything a batch job can.
+
+    Each batch becomes one partition ``batch_no`` of the table, whole or not at all, and only once.
+    """
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        # A batch that comes again must still be read to its end, or its state is not saved.
+        stored = stage(batch, "batch")
+        folder = f"{table_dir}/batch_no={batch_no}"
+        write_once(batch.sparkSession, folder, lambda draft: transform(stored).write.parquet(draft))
+
+    return apply_batches(rows, append, table_dir, interval)
+
+
 def _start(writer: DataStreamWriter, table_dir: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, or without one, work off what is there and stop."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

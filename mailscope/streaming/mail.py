@@ -14,8 +14,7 @@ from mailscope.functions.arrays import array_sum
 from mailscope.operators.messages import parse_messages
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.operators.topics import TopicModel
-from mailscope.session import LEXICON_WORDS
-from mailscope.streaming.batches import append_rows
+from mailscope.streaming.batches import append_batches, append_rows
 
 SCORES = (
     "file_id bigint, known_tokens bigint, top_topic int, top_share double, top_terms array<string>"
@@ -55,11 +54,13 @@ def score_arriving_mail(
     words in that vocabulary, and a ``top_topic``, ``top_share`` and ``top_terms``, which are
     null for mail without any weight.
     """
-    if lexicon.in_memory is None:
-        raise ValueError(f"a stream needs its lexicon in memory; raise {LEXICON_WORDS.key}")
     model = TopicModel.load(deliveries.sparkSession, model_dir)
-    tokens = prepare_tokens(_new_messages(deliveries), lexicon, keep=["file_id"])
-    scored = model.with_top_topic(model.with_shares(model.vocabulary.weigh(tokens)))
     known_tokens = array_sum(F.unwrap_udt("counts")["values"]).cast("bigint").alias("known_tokens")
-    scores = scored.select("file_id", known_tokens, "top_topic", "top_share", "top_terms")
-    return append_rows(scores, table_dir, interval)
+
+    def score(messages: DataFrame) -> DataFrame:
+        tokens = prepare_tokens(messages, lexicon, keep=["file_id"])
+        scored = model.with_top_topic(model.with_shares(model.vocabulary.weigh(tokens)))
+        return scored.select("file_id", known_tokens, "top_topic", "top_share", "top_terms")
+
+    messages = _new_messages(deliveries).select("file_id", "message")
+    return append_batches(messages, score, table_dir, interval)

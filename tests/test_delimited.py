@@ -60,10 +60,10 @@ def quarantined(spark, output):
     return spark.read.json(f"{output}/quarantine").select("problem", "record")
 
 
-def test_import_of_message_files(spark, tmp_path):
+def test_import_of_message_files(spark, tmp_path, either_plan):
     header = "Date|From|To|Message"
     valid = f'{header}\r\nNone|a,,A|| \r\n\r\n{header}\nd||b|"x\r\ny"\n'
-    text = valid + 'few|1\n1|2|3|4|5\nd|a|b|"open\n'
+    text = valid + 'few|1\n1|2|3|4|5\nd|a|b|"open\r\nd|a|b|swallowed\n'
     files = {"a.csv": text, "empty.csv": "", "b.csv.gz": gzip.compress(b"\xef\xbb\xbfd|||\n")}
     imported = imports.import_message_files(
         spark, write_files(tmp_path / "in", files), str(tmp_path)
@@ -73,7 +73,8 @@ def test_import_of_message_files(spark, tmp_path):
         [(None, ["a", "", "A"], [], " "), ("d", [], ["b"], "x\r\ny"), ("d", [], [], None)],
     )
     assert sorted(rows_of(quarantined(spark, tmp_path))) == [
-        ("a quote is left open", 'd|a|b|"open\n'),
+        ("a quote is left open", 'd|a|b|"open'),
+        ("a quote is left open", "d|a|b|swallowed"),
         ("too few fields", "few|1"),
         ("too many fields", "1|2|3|4|5"),
     ]

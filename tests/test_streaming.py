@@ -139,7 +139,7 @@ def test_each_file_is_parsed_once(spark, tmp_path):
     assert_rows(stored, [(1, "ann@x.test", "Hello Some text"), (2, None, " ")])
 
 
-def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path):
+def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path, either_plan):
     lexicon = Lexicon.build(spark, nouns=frame(spark, "lemma string", [("farma",)]))
     archive = frame(spark, "msg_id int, message string", enumerate(themed_texts(30)))
     model_dir = str(tmp_path / "model")
@@ -152,6 +152,7 @@ def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path):
     farming = delivery(1, make_mail(body="farmas farmb farmb unknown"))
     feed.deliver([farming])
     feed.deliver([farming, delivery(2, make_mail(body="everywhere")), delivery(3, b"")])
-    first, *weightless = sorted(rows_of(spark.read.parquet(feed.output)))
+    feed.repeat_last_batch()
+    first, *weightless = sorted(rows_of(spark.read.parquet(feed.output).drop("batch_no")))
     assert first[:2] == (1, 3) and set(first[4]) == THEMES[1]
     assert weightless == [(2, 1, None, None, None), (3, 0, None, None, None)]
