@@ -1,4 +1,4 @@
-"""Reduce HTML to its text. Runs in Python, because Spark has no table of HTML5 entities."""
+"""Reduce HTML to its text. Only character references need Python, for its table of entities."""
 
 from __future__ import annotations
 
@@ -11,37 +11,40 @@ from pyspark.sql import functions as F
 
 # What follows a tag's name. A '>' inside a quoted attribute value does not end the tag.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?:/?[a-z][^\s/>]*+{_ATTRIBUTES}|[/!?][^>]*+)(?:>|(?P<unfinished>\Z))
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TAG = rf"(?>/?[a-z][^\s/>]*+{_ATTRIBUTES}|[/!?][^>]*+)"
+# Java and Python read this pattern alike; ``(?!.)`` is the end of the text in both. A tag that
+# never ends is matched too, so that the search does not start again inside it, and is put back.
+_MARKUP = (
+    rf"(?is)<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|(?!.))"
+    rf"|!--(?:-?>|.*?(?:--!?>|(?!.)))|{_TAG}>)|(<{_TAG}(?!.))"
 )
-# Eight significant digits are already beyond Unicode; ``int`` refuses numbers of thousands.
-_OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+# Stands in for markup until references are decoded, since none may reach across a tag. It is
+# markup itself, and so cannot be left over from the text.
+_GAP = "<!>"
+_REFERENCE = re.compile(r"&#(?:[xX]([0-9a-fA-F]+)|0*([0-9]+));?|&[A-Za-z0-9]*;?")
 
 
-def _decode_entities(text: str) -> str:
-    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+def _decode_reference(reference: re.Match[str]) -> str:
+    hexadecimal, decimal = reference.groups()
+    if hexadecimal is None and decimal is None:
+        return html.unescape(reference[0])
+    # Eight significant digits are already beyond Unicode; ``int`` refuses numbers of thousands.
+    number = int(hexadecimal, 16) if hexadecimal else int(decimal[:8])
+    # Python deletes references to control characters and noncharacters, which HTML5 keeps.
+    return html.unescape(f"&#x{number:x};") or chr(number)
+
+
+def _close_gaps(text: str | None) -> str | None:
+    return text and "".join(_REFERENCE.sub(_decode_reference, piece) for piece in text.split(_GAP))
 
 
 def strip_markup(source: str | None) -> str | None:
-    """The text of one HTML document; see :func:`html_to_text`."""
-    if source is None:
-        return None
-    pieces, position = [], 0
-    for markup in _MARKUP.finditer(source):
-        if markup["unfinished"] is None:
-            pieces.append(source[position : markup.start()])
-            position = markup.end()
-    pieces.append(source[position:])
-    return "".join(map(_decode_entities, pieces))
+    """The text of one HTML document that is already in Python; see :func:`html_to_text`."""
+    return source and _close_gaps(re.sub(_MARKUP, rf"{_GAP}\2", source, flags=re.ASCII))
 
 
 def html_to_text(source: Column) -> Column:
-    """Drop scripts, styles, comments and tags, and decode entities once.
+    """Drop scripts, styles, comments and tags, and decode character references once.
 
     The remaining text is joined with no separator, so ``<p>one</p><p>two</p>`` gives ``onetwo``.
     Anything shaped like a tag vanishes, ``<ann@x.test>`` included. A tag that never ends is
@@ -49,7 +52,8 @@ def html_to_text(source: Column) -> Column:
     """
 
     @F.arrow_udf("string")
-    def without_markup(documents: pa.Array) -> pa.Array:
-        return pa.array(map(strip_markup, documents.to_pylist()), pa.string())
+    def decode_references(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_close_gaps, texts.to_pylist()), pa.string())
 
-    return without_markup(source)
+    with_gaps = F.when(source.contains("&"), F.regexp_replace(source, _MARKUP, f"{_GAP}$2"))
+    return F.coalesce(decode_references(with_gaps), F.regexp_replace(source, _MARKUP, "$2"))

@@ -86,3 +86,15 @@ def test_hostile_markup_neither_fails_nor_hangs():
 
 def test_markup_column_keeps_nulls(spark):
     assert evaluate(spark, html_to_text, ["<b>é</b>", "", None]) == ["é", "", None]
+
+
+def test_references_to_control_characters_are_kept(spark):
+    sources = ["a&#11;b", "&#1;&#xFFFE;&#0;&#128;", "&am<b>p;&#3<i>8;", "&lt;!&gt;&amp;lt;"]
+    found = evaluate(spark, lambda source: text.flatten_whitespace(html_to_text(source)), sources)
+    assert found == ["a b", "\x01\ufffe\ufffd€", "&amp;\x038;", "<!>&lt;"]
+
+
+def test_spark_and_python_strip_markup_alike(spark):
+    pieces = [*"<<>>/!?-='\"& \na", "<!--", "-->", "<SCRIPT>", "</script", "amp;", "#65", "<p"]
+    sources = random_texts(pieces)
+    assert evaluate(spark, html_to_text, sources) == [strip_markup(source) for source in sources]
