@@ -64,7 +64,9 @@ class AttentionNetwork:
         *_, attention, _, chances = self._forward(instances, offsets)
         return chances, attention
 
-    def gradients(self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Parameters:
+    def gradients(
+        self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> Parameters:
         """The gradient of the mean log loss with respect to each weight."""
         weights, bag_of = self.weights, owners_of(np.diff(offsets))
         encoded, content, gate, attention, pooled, chances = self._forward(instances, offsets)

@@ -16,7 +16,7 @@ _L2_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row of each array. Node ``n`` leads to ``2n`` and ``2n + 1``."""
+    """Complete binary trees, one per row of each array. Node n leads to nodes 2n and 2n + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -63,7 +63,7 @@ class BoostedTrees:
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Upper edges halfway between distinct values, spread evenly over them; the last is infinite."""
+    """Upper edges, spread evenly over the gaps between distinct values; the last is infinite."""
     distinct = np.append(np.unique(values), np.inf)
     halfway = (distinct[:-1] + distinct[1:]) / 2
     return halfway[np.linspace(0, len(halfway) - 1, _BINS).round().astype(int)]

@@ -55,6 +55,7 @@ _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 _GRAMS_PER_SHARD = 100_000
 _GRAMS_PER_UPDATE = 1024
 _GRAMS_PER_STEP = 2048
+_CODE_LENGTH = "struct<bits: double, n_bytes: bigint>"
 
 Table = tuple[np.ndarray, np.ndarray]
 
@@ -81,7 +82,7 @@ class ContextMixingModel:
         These bytes are the text's tokens, its end included, joined by single spaces.
         """
         measure = partial(_code_lengths, self.table, self.mixer)
-        return text_function(measure, "struct<bits: double, n_bytes: long>", LARGE_CHUNK_BYTES)(text)
+        return text_function(measure, _CODE_LENGTH, LARGE_CHUNK_BYTES)(text)
 
 
 def _spell(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
@@ -121,7 +122,7 @@ def _count_grams(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _context_ids(grams: np.ndarray) -> np.ndarray:
-    """The context of each order, gram and nibble: history, order, and for the low nibble the high."""
+    """For each order, gram and nibble: the history, the order, and any nibble before it."""
     history, orders = grams & ((1 << _HISTORY_BITS) - 1), _ORDERS[:, None]
     high = (history >> (_HISTORY_BITS - 8 * orders)) * 256 + 32 * orders
     return np.stack([high, high + (16 + (grams >> (_HISTORY_BITS + 4)))], axis=-1)
@@ -140,7 +141,8 @@ def _nibbles_in_context() -> Column:
 
 def _fill_table(grams: DataFrame, slots: int) -> Table:
     """The context and the states of each slot, then a slot of empty states for other contexts."""
-    seen = [F.sum(F.when(F.col("nibble") == each, F.col("count")).otherwise(0)) for each in range(16)]
+    nibble, count = F.col("nibble"), F.col("count")
+    seen = [F.sum(F.when(nibble == value, count).otherwise(0)) for value in range(16)]
     contexts = (
         grams.select("count", _nibbles_in_context())
         .groupBy("context")

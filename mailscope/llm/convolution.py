@@ -125,4 +125,5 @@ class CharacterNetwork:
         peaks = [maps[:, zone].max(axis=1) for zone in _ZONES]
         pooled = np.hstack([*peaks, maps[:, _VALUE_ZONE].mean(axis=1)])
         hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
-        return patches, maps, pooled, hidden, hidden @ weights["classify"] + weights["classify_bias"]
+        logits = hidden @ weights["classify"] + weights["classify_bias"]
+        return patches, maps, pooled, hidden, logits

@@ -13,7 +13,9 @@ from mailscope.llm.tables import ids_and_texts
 from mailscope.llm.unigrams import UnigramModel
 
 
-def score_texts(documents: DataFrame, holdout: Holdout, table_slots: int = TABLE_SLOTS) -> DataFrame:
+def score_texts(
+    documents: DataFrame, holdout: Holdout, table_slots: int = TABLE_SLOTS
+) -> DataFrame:
     """Learn from all documents that are not held out, and score every document.
 
     Returns ``doc_id`` and ``held_out``; ``n_tokens``, ``n_known``, ``train_tokens`` and

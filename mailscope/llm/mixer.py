@@ -53,7 +53,7 @@ class Mixer:
         bits: np.ndarray,
         counts: np.ndarray,
     ) -> None:
-        """Predict some bits, each seen ``counts`` times, then move both stages against the error."""
+        """Predict some bits, each seen ``counts`` times, and move both stages against the error."""
         mixed, cells = self._mix(inputs, gates, contexts)
 
         error, curvature = _slopes(mixed + self.corrections[cells], bits, counts)

@@ -117,8 +117,8 @@ def _block_starts(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame
     earlier = F.sum("count").over(Window.partitionBy("stratum").orderBy("block")) - F.col("count")
     start = offset + (earlier.cast("decimal(13, 0)") * expected).cast("decimal(34, 15)")
     parts = blocks.groupBy("stratum", "block").count().join(targets, "stratum")
-    return parts.select(
-        "stratum", "block", "source_size", "target", expected.alias("expected"), start.alias("start")
+    return parts.withColumns({"expected": expected, "start": start}).select(
+        "stratum", "block", "source_size", "target", "expected", "start"
     )
 
 

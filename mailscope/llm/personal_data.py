@@ -95,7 +95,8 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
         masked = F.filter(terms, lambda span: span["replacement"].isNotNull())
         return F.when(F.col("masks").isNull(), identifiers).otherwise(F.concat(identifiers, masked))
 
-    return rows.select("row", computed_once(let(_identifiers(text, policy), add_terms)).alias("spans"))
+    spans = let(_identifiers(text, policy), add_terms)
+    return rows.select("row", computed_once(spans).alias("spans"))
 
 
 def _study(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,8 @@ depends on the language. The network learns from the labels of whole texts which
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 32 << 20
 
 # Bytes are counted by class; all that are not listed, most of them non-ASCII, form the last one.
-_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation, " ")
+_BYTE_CLASSES = (ascii_lowercase, ascii_uppercase, digits, *punctuation, " ")
 _CLASS_OF_BYTE = bytes(
     next((n for n, members in enumerate(_BYTE_CLASSES) if chr(byte) in members), len(_BYTE_CLASSES))
     for byte in range(256)

@@ -133,7 +133,8 @@ def _assign(lift: Callable, pivots: np.ndarray, batch: pa.RecordBatch) -> Iterat
 
 def _summarise(in_cells: DataFrame, cell_count: int) -> Cells:
     cells = Cells(np.zeros(cell_count, np.int64), np.full(cell_count, -np.inf))
-    for cell, size, radius in in_cells.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+    summaries = in_cells.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, size, radius in summaries.collect():
         cells.sizes[cell], cells.radii[cell] = size, radius
     return cells
 
@@ -159,11 +160,9 @@ def _plan_routes(
         needed = needed_from(members, between, query_cells, closest)
         senders = np.flatnonzero(needed <= candidate_cells.radii).tolist()
         load = int(candidate_cells.sizes[senders].sum())
-        tiling = {
-            "group": group,
-            "parts": math.ceil(query_cells.sizes[members].sum() / max_queries),
-            "slices": max(math.ceil(load / max_candidates), min(load // _MIN_TILE_CANDIDATES, cores)),
-        }
+        parts = math.ceil(query_cells.sizes[members].sum() / max_queries)
+        slices = max(math.ceil(load / max_candidates), min(load // _MIN_TILE_CANDIDATES, cores))
+        tiling = {"group": group, "parts": parts, "slices": slices}
         groups += [{"cell": cell, **tiling} for cell in members]
         routes += [{"cell": cell, "min_distance": needed[cell], **tiling} for cell in senders]
     return tuple(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (groups, routes))

@@ -2,8 +2,8 @@
 
 Candidates that a rule matches are labelled as secrets, and those that read like words or numbers as
 harmless; the others are what the model is for, and get no label. That alone would teach it only the
-rules, so the sample is augmented: random keys in further formats, and harmless strings that resemble
-keys, are set into the surroundings of the sampled findings.
+rules, so the sample is augmented: random keys in further formats, and harmless strings that look
+like keys, are set into the surroundings of the sampled findings.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _ALPHABETS = (
 )
 # Publicly documented prefixes of access tokens.
 _KEY_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "ASIA", "eyJ", "npm_", "hf_")
-_KEY_LEADS = ("Bearer ", "key: ", 'auth = "', "credentials: '", "private_key = ", "pwd = ", "login ")
+_KEY_LEADS = ("Bearer ", "key: ", 'auth = "', "credentials: '", "private_key = ", "pwd = ")
 _HARMLESS_LEADS = ("id: ", 'name = "', "path: '", "version = ", "see https:", "import ", "date: ")
 _PLACEHOLDERS = ("x" * 24, "0" * 16, "-" * 30, "=" * 20, "YOUR_KEY_GOES_HERE", "changeme-changeme")
 _NAME_PARTS = """
@@ -97,6 +97,7 @@ def _random_key(rng: random.Random) -> str:
 
 def _look_alike(rng: random.Random) -> str:
     words, number = rng.choices(_NAME_PARTS, k=rng.randint(2, 6)), rng.randint
+    foreign_word = "".join(rng.choices(string.ascii_lowercase + "aeiou" * 3, k=number(16, 30)))
     forms = (
         rng.choice("_-./").join(words),
         "_".join(words).upper(),
@@ -104,6 +105,7 @@ def _look_alike(rng: random.Random) -> str:
         f"//{words[0]}.example.org/{number(1990, 2030)}/{'/'.join(words[1:])}.html",
         f"{words[0]}-{number(0, 20)}.{number(0, 40)}.{number(0, 200)}-{words[1]}",
         f"{number(1990, 2030)}-{number(1, 12):02}-{number(1, 28):02}T{number(0, 235959):06}Z",
+        rng.choice((str.lower, str.upper, str.title))(foreign_word),
         str(uuid.UUID(int=rng.getrandbits(128), version=4)),
         str(rng.getrandbits(number(30, 80))),
         rng.choice(_PLACEHOLDERS),

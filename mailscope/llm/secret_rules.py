@@ -57,6 +57,7 @@ def inspect(text: str) -> tuple[list[tuple[int, int, str]], list[Candidate]]:
             end = start + len(value)
             last = bisect_right(covered, (start, len(text))) - 1
             matched = last >= 0 and covered[last][1] >= end
-            before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+            before = text[max(start - CONTEXT_CHARS, 0) : start]
+            after = text[end : end + CONTEXT_CHARS]
             candidates.append(Candidate(start, end, matched, (before, value, after)))
     return matches, candidates

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,7 +61,7 @@ class SecretScanner:
 def fit_scanner(
     findings: DataFrame, min_recall: float = 0.99, max_findings: int = MAX_FINDINGS
 ) -> SecretScanner:
-    """Train on up to ``max_findings`` distinct findings: ``before``, ``value``, ``after``, ``label``.
+    """Train on up to ``max_findings`` distinct rows: ``before``, ``value``, ``after``, ``label``.
 
     The threshold is the highest that still finds ``min_recall`` of the secrets among the findings
     that were kept from the network. Null strings count as empty, and findings without a label are
@@ -80,19 +81,21 @@ def fit_scanner(
     kept_back = np.zeros(len(rows), bool)
     for label in 0, 1:
         kept_back[np.flatnonzero(labels == label)[::_CALIBRATION_STRIDE]] = True
-    taught, unseen = ([rows[n][:3] for n in np.flatnonzero(part)] for part in (~kept_back, kept_back))
+    strings = [row[:3] for row in rows]
+    taught, unseen = list(compress(strings, ~kept_back)), list(compress(strings, kept_back))
     network = CharacterNetwork.fit(taught, labels[~kept_back])
     logits = network.logits(unseen)
     calibration = PlattCalibration.fit(logits, labels[kept_back])
     secrets = np.sort(calibration(logits[labels[kept_back] == 1]))
-    return SecretScanner(network, calibration, float(secrets[-math.ceil(min_recall * len(secrets))]))
+    threshold = float(secrets[-math.ceil(min_recall * len(secrets))])
+    return SecretScanner(network, calibration, threshold)
 
 
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Return each ``doc_id`` with its ``spans``, ordered by start and then by kind.
 
-    A span has a ``start`` and an exclusive ``end`` in code points and a ``kind``. All that the rules
-    match is reported. The network adds spans of the kind ``model``, each with its ``probability``.
+    A span has a ``start`` and an exclusive ``end`` in code points, and a ``kind``. Whatever the
+    rules match is reported. The network adds spans of the kind ``model``, with a ``probability``.
     """
     spans = text_function(scanner.spans, _SPANS)("text")
     return ids_and_texts(documents).select("doc_id", spans.alias("spans"))

@@ -76,7 +76,7 @@ def _from(span: Column, reach: Column) -> Column:
 
 
 def _rewrite(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
-    """``fill`` gets a span and how far the spans before it reach. Spans must lead with ``start``."""
+    """``fill`` gets a span and how far those before it reach. ``start`` must be the first field."""
 
     def assemble(cut: Cut, spans: Column) -> Column:
         def piece(span: Column, reach: Column) -> Column:
@@ -96,13 +96,11 @@ def _rewrite(text: Column, spans: Column, fill: Callable[[Column, Column], Colum
 def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each number, 0 combined with all the numbers before it."""
 
+    def extend(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
+
     def before_each(values: Column, first: Column) -> Column:
-        results = F.aggregate(
-            values,
-            F.array(first),
-            lambda so_far, value: F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value))),
-        )
-        return F.slice(results, 1, F.size(values))
+        return F.slice(F.aggregate(values, F.array(first), extend), 1, F.size(values))
 
     def total(block: Column) -> Column:
         return F.aggregate(block, F.lit(0), lambda so_far, value: combine(so_far, value))

@@ -161,14 +161,17 @@ class _Dealer:
         ]
         if repeated.any():
             known = _join_neighbours(places[repeated])
-            parcels.append((int(known["content"][0]) % self.buckets, compress(known.tobytes()), None))
+            any_bucket = int(known["content"][0]) % self.buckets
+            parcels.append((any_bucket, compress(known.tobytes()), None))
         return tuple(zip(*parcels)) or ([], [], [])
 
     def _cut_chunk(self, chunk: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The super-k-mers of the chunk's distinct rows, with their places and buckets."""
         chunk = chunk.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        chunk = chunk.take(run_offsets(chunk["doc_id"].to_numpy(), chunk["content"].to_numpy())[:-1])
-        lists, places, buckets = zip(*(self._cut(chunk[each]) for each in text_slices(chunk["text"])))
+        firsts = run_offsets(chunk["doc_id"].to_numpy(), chunk["content"].to_numpy())[:-1]
+        chunk = chunk.take(firsts)
+        steps = (self._cut(chunk[rows]) for rows in text_slices(chunk["text"]))
+        lists, places, buckets = zip(*steps)
         strings = [string for each in lists for string in each]
         return strings, np.concatenate(places), np.concatenate(buckets)
 

@@ -91,6 +91,7 @@ def with_running_total(
     """
     totals = blocks.groupBy("block").agg(F.sum(value).alias("_total"))
     before = F.sum("_total").over(Window.orderBy("block")) - F.col("_total")
-    so_far = Window.partitionBy("block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("block").orderBy(*order_by)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     joined = blocks.join(F.broadcast(totals.select("block", before.alias("_before"))), "block")
     return joined.withColumn(name, F.col("_before") + F.sum(value).over(so_far)).drop("_before")

@@ -129,7 +129,7 @@ def _learn_lexicons(sample: DataFrame, sizes: np.ndarray) -> list[list[Lexicon]]
         own = counts[kinds == kind][..., used].sum(axis=2)
         return _weigh(terms[kinds == kind], *own.T, *sizes[:, used].sum(axis=1))
 
-    drafts = [[lexicon(fold, kind) for kind in range(len(TERM_BYTES))] for fold in range(_FOLDS + 1)]
+    drafts = [[lexicon(n, kind) for kind in range(len(TERM_BYTES))] for n in range(_FOLDS + 1)]
     return _keep_strongest(sample.where(F.col("label") == 1), drafts)
 
 

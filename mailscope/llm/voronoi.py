@@ -86,7 +86,7 @@ def needed_from(
     """For each candidate cell, how far from its pivot a candidate must lie to matter to the group.
 
     Row ``j`` of ``closest`` holds the distances of the k candidates nearest to pivot ``j``, or
-    infinity. They bound how far any query of a cell can be from its k-th neighbour (Lu et al., 2012).
+    infinity. They bound how far any query of a cell can be from its k-th neighbour.
     """
     k, needed = closest.shape[1], np.full(len(between), np.inf)
     for cell in group:

@@ -33,13 +33,15 @@ def spam(rng, size):
 def labelled(spark, fit, label, texts_and_labels):
     rows = [(n, text) for n, (text, _) in enumerate(texts_and_labels)]
     labels = [(n, value) for n, (_, value) in enumerate(texts_and_labels)]
-    return fit(documents(spark, rows + ODD_ROWS), frame(spark, f"doc_id bigint, {label} int", labels))
+    table = frame(spark, f"doc_id bigint, {label} int", labels)
+    return fit(documents(spark, rows + ODD_ROWS), table)
 
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     rng = random.Random(11)
-    made = [((prose, insulting)[n % 6 == 0](rng, rng.randint(5, 200)), int(n % 6 == 0)) for n in range(500)]
+    labels = [int(n % 6 == 0) for n in range(500)]
+    made = [((insulting if toxic else prose)(rng, rng.randint(5, 200)), toxic) for toxic in labels]
     return labelled(spark, fit_toxicity, "toxic", [*made, (None, 0)])
 
 
@@ -85,7 +87,9 @@ def test_quality_of_unseen_texts(spark, quality_model):
     assert sum(attention) == pytest.approx(1) and attention[3] > 0.5
 
 
-@pytest.mark.parametrize(("fit", "score", "default"), [(fit_toxicity, toxicity, 0), (fit_quality, quality, 1)])
+@pytest.mark.parametrize(
+    ("fit", "score", "default"), [(fit_toxicity, toxicity, 0), (fit_quality, quality, 1)]
+)
 def test_no_labels_and_a_single_label(spark, fit, score, default):
     def scores(rows, labels):
         table = frame(spark, "doc_id bigint, y int", labels)
@@ -112,7 +116,8 @@ def test_trees_learn_an_interaction():
     labels = ((inputs[:, 0] > 0.3) ^ (inputs[:, 2] > 0.6)).astype(int)
     trees = BoostedTrees.fit(inputs[:2000], labels[:2000])
     assert np.mean((trees.margins(inputs[2000:]) > 0) == labels[2000:]) > 0.95
-    assert BoostedTrees.mean_of([trees, trees]).margins(inputs) == pytest.approx(trees.margins(inputs))
+    doubled = BoostedTrees.mean_of([trees, trees])
+    assert doubled.margins(inputs) == pytest.approx(trees.margins(inputs))
 
 
 def test_calibrations():
@@ -124,13 +129,13 @@ def test_calibrations():
     assert (platt.slope, platt.intercept) == pytest.approx((3, -1), abs=0.15)
 
 
-def assert_gradients(weights, gradients, chances, labels):
+def assert_gradients(net, inputs, chances, labels):
     def loss():
         return -np.mean(np.log(np.where(labels, chances(), 1 - chances())))
 
-    rng = np.random.default_rng(3)
+    rng, weights = np.random.default_rng(3), net.weights
     weights.update({name: values.astype(float) for name, values in weights.items()})
-    for name, gradient in gradients().items():
+    for name, gradient in net.gradients(*inputs, labels).items():
         step, before = 1e-7 * rng.standard_normal(gradient.shape), loss()
         weights[name] += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-2), name
@@ -140,11 +145,11 @@ def test_attention_gradients_match_finite_differences():
     bags = np.random.default_rng(4).random((9, 5)), np.array([0, 1, 5, 9])
     labels = np.array([1, 0, 1])
     net = AttentionNetwork.fit(*bags, labels, steps=1)
-    assert_gradients(net.weights, lambda: net.gradients(*bags, labels), lambda: net.predict(*bags)[0], labels)
+    assert_gradients(net, bags, lambda: net.predict(*bags)[0], labels)
 
 
 def test_convolution_gradients_match_finite_differences():
     strings, labels = [("key = ", "a1B2c3D4", ";"), ("the ", "word", " é")], np.array([1, 0])
     net = CharacterNetwork.fit(strings, labels, steps=1)
     views, _ = views_of(strings)
-    assert_gradients(net.weights, lambda: net.gradients(views, labels), lambda: sigmoid(net.logits(strings)), labels)
+    assert_gradients(net, [views], lambda: sigmoid(net.logits(strings)), labels)

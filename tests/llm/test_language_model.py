@@ -55,7 +55,8 @@ def test_unseen_prose_costs_less_than_its_letters_shuffled(spark, model):
     rng = random.Random(10)
     text = prose(rng, 300)
     texts = [text, "".join(rng.sample(text, len(text)))]
-    natural, shuffled = (each["bits"] / each["n_bytes"] for each in evaluate(spark, model.code_length, texts))
+    codes = evaluate(spark, model.code_length, texts)
+    natural, shuffled = (code["bits"] / code["n_bytes"] for code in codes)
     assert natural < 1.9 and shuffled > 5
 
 

@@ -5,11 +5,17 @@ import re
 import pytest
 
 from mailscope.llm.identifiers import Identifier
-from mailscope.llm.personal_data import Policy, find_personal_data, revealing_terms, sanitise
+from mailscope.llm.personal_data import (
+    REMOVED,
+    Policy,
+    find_personal_data,
+    revealing_terms,
+    sanitise,
+)
 from mailscope.llm.tables import BROADCAST_BYTES
 from mailscope.session import temporary_settings
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows
 from tests.support.frames import plan_of
 
 # All addresses, numbers and names below are made up for the test.
@@ -85,7 +91,7 @@ def corpus():
 
 def test_disclosure_is_pointwise_information_over_information_content(spark, corpus):
     partly = 1 + math.log(10 / 11) / math.log(len(corpus) / 10)
-    expected = [("dorwina", 1.0, "dor*"), ("zyxler", partly, "[REDACTED]"), ("dz", 1.0, "[REDACTED]")]
+    expected = [("dorwina", 1.0, "dor*"), ("zyxler", partly, REMOVED), ("dz", 1.0, REMOVED)]
     assert_rows(revealing_terms(documents(spark, corpus)), expected)
 
 

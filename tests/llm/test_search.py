@@ -1,4 +1,5 @@
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ def vectors(spark, rows):
 
 def brute_force(queries, rows, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, each)), n) for n, each in rows if n != query_id]
+        scores = [(-sum(map(operator.mul, query, each)), n) for n, each in rows if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -54,7 +55,8 @@ def test_a_candidate_is_copied_only_to_groups_nearby(spark):
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [0, 0]), (2, []), (3, [1]), (4, [2**31, 1, 1]), (5, [2**31 - 1, 3]), (-6, [-1, 2])]
+    usable = [(1, [0, 0]), (2, []), (3, [1]), (-6, [-1, 2])]
+    usable += [(4, [2**31, 1, 1]), (5, [2**31 - 1, 3])]
     unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (9, [2**62]), (3, [1]), (3, [5])]
     table = vectors(spark, usable + unusable)
     assert_rows(top_inner_products(table, table, 10), brute_force(usable, usable, 10))

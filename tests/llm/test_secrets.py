@@ -15,8 +15,9 @@ PIECES = [
     *"Password API_KEY apikey ſecret token = : ' \" short hunter22 é 😀 .".split(),
     *["AKIA", "MADEUP0123456789", "0123456789abcdef", "deadbeef", " ", "\n", "token: "],
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
