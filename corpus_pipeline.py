@@ -31,12 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id in each SimHash class. Texts without words are one class."""
+    """Keep the smallest id of each SimHash class, once. Texts without words are one class."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten consecutive words, or a short item, with the benchmark."""
+    """Drop each document that holds ten words in a row, or a short item, of the benchmark."""
     return decontaminate(docs, read(spark, sf_dir, "benchmark"), remove="documents")
 
 
