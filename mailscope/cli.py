@@ -55,6 +55,13 @@ def build_parser() -> argparse.ArgumentParser:
     modelling = argparse.ArgumentParser(add_help=False)
     modelling.add_argument("--topics", dest="topic_count", type=_at_least(2), default=TOPIC_COUNT)
     modelling.add_argument("--words", dest="words_dir", help="WordNet's folder, or the word tables")
+    modelling.add_argument(
+        "--stop-words", dest="stop_words_path", help="a file of words to add to the stop list"
+    )
+    unpacking = argparse.ArgumentParser(add_help=False)
+    unpacking.add_argument(
+        "--split-digests", action="store_true", help="also split digests and loosely formatted mail"
+    )
 
     parser = argparse.ArgumentParser(prog="mailscope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -71,16 +78,17 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    analyse = command("analyse", archive.analyse_archive, None, ranking, modelling)
+    analyse = command("analyse", archive.analyse_archive, None, unpacking, ranking, modelling)
     analyse.add_argument("--mailboxes", dest="mailbox_path")
     analyse.add_argument("--files", dest="eml_path")
     command("unpack", ingest.unpack_mailboxes, "mailbox_path")
-    command("parse-mailboxes", ingest.parse_mailboxes, "mailbox_path")
+    command("parse-mailboxes", ingest.parse_mailboxes, "mailbox_path", unpacking)
     command("parse-files", ingest.parse_mail_dump, "eml_path")
     graph = command("graph", graph_files.build_graph_files, "messages_path")
     graph.add_argument("--has-ids", action="store_true", help="records start with a message id")
+    command("graph-of-digests", graph_files.digests_to_graph, "mailbox_path")
     command("rank", ranks.rank_top_addresses, "edges_path", ranking)
-    command("rank-mailboxes", ranks.archive_to_ranks, "mailbox_path", ranking)
+    command("rank-mailboxes", ranks.archive_to_ranks, "mailbox_path", unpacking, ranking)
     command("topics", topics.discover_topics, "content_path", modelling)
     command("topics-of-files", topics.archive_to_topics, "eml_path", modelling)
     command("import", import_files, "path").add_argument("--layout", choices=IMPORTS, required=True)
@@ -96,8 +104,8 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     arguments = dict(vars(parsed))
     job, rows_to_show = arguments.pop("job"), arguments.pop("show")
     if "lexicon" in inspect.signature(job).parameters:
-        words_dir = arguments.pop("words_dir")
-        arguments["lexicon"] = read_lexicon(spark, words_dir) if words_dir else None
+        word_files = arguments.pop("words_dir"), arguments.pop("stop_words_path")
+        arguments["lexicon"] = read_lexicon(spark, *word_files)
     result = job(spark, **arguments)
     if rows_to_show:
         result.show(rows_to_show, truncate=60)

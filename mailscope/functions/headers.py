@@ -16,12 +16,15 @@ from mailscope.functions.text import strip_non_ascii, trim_white_space
 _BODY = r"(?sdm)^(?![!-9;-~]*+:|[ \t]|From ).*"
 
 
-def header_block(raw_bytes: Column) -> Column:
-    """The header lines of a raw message as text, with LF line ends and no byte above 127."""
+def header_block(raw_bytes: Column, keep_unicode: bool = False) -> Column:
+    """The header lines of a raw message as text, with LF line ends.
+
+    Bytes above 127 are deleted, or with ``keep_unicode`` read as UTF-8, bad ones as U+FFFD.
+    """
     head = raw_bytes.cast("string")
     for empty_line in ("\n\n", "\n\r\n"):
         head = F.substring_index(head, empty_line, 1)
-    head = strip_non_ascii(head)
+    head = F.make_valid_utf8(head) if keep_unicode else strip_non_ascii(head)
     for line_end in ("\r\n", "\r"):
         head = F.replace(head, F.lit(line_end), F.lit("\n"))
     return F.regexp_replace(head, _BODY, "")

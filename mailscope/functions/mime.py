@@ -33,6 +33,17 @@ class _PlainHeaders(email.policy.Compat32):
         return value.replace("\r", "").replace("\n", "").strip()
 
 
+class _SealedMessages(Message):
+    """Makes the parser keep an attached message as the bytes that it was sent as."""
+
+    def get_content_type(self) -> str:
+        declared = self.declared_type()
+        return "application/octet-stream" if declared.startswith("message/") else declared
+
+    def declared_type(self) -> str:
+        return super().get_content_type()
+
+
 _POLICY = _PlainHeaders()
 
 
@@ -60,10 +71,14 @@ def _decode_words(run: re.Match[str]) -> str:
     return "".join(_to_text(data, charset and charset.split("*")[0]) for data, charset in words)
 
 
+def decode_encoded_words(text: str | None) -> str | None:
+    """Header text with its encoded words (RFC 2047) decoded."""
+    return text and _ENCODED_RUN.sub(_decode_words, text)
+
+
 def subject_text(message: Message) -> str | None:
     """The subject with its encoded words decoded, or ``None`` without one."""
-    subject = message["Subject"]
-    return subject and _ENCODED_RUN.sub(_decode_words, subject)
+    return decode_encoded_words(message["Subject"])
 
 
 def own_parts(part: Message) -> Iterator[Message]:
@@ -75,15 +90,23 @@ def own_parts(part: Message) -> Iterator[Message]:
         yield part
 
 
+def _body_part(message: Message, content_type: str) -> Message | None:
+    inline = (part for part in own_parts(message) if part.get_content_disposition() != "attachment")
+    return next((part for part in inline if part.get_content_type() == content_type), None)
+
+
 def body_text(message: Message, content_type: str = "text/plain") -> str | None:
     """The decoded text of the first part of this type that is no attachment, or ``None``."""
-    for part in own_parts(message):
-        if part.get_content_type() != content_type:
-            continue
-        if part.get_content_disposition() != "attachment":
-            text = _to_text(part.get_payload(decode=True), part.get_content_charset())
-            return text.replace("\r\n", "\n")
-    return None
+    if (part := _body_part(message, content_type)) is None:
+        return None
+    text = _to_text(part.get_payload(decode=True), part.get_content_charset())
+    return text.replace("\r\n", "\n")
+
+
+def defects_of(message: Message) -> str | None:
+    """What the parser has found wrong with a message so far, or ``None``."""
+    defects = {type(defect).__name__ for part in message.walk() for defect in part.defects}
+    return ", ".join(sorted(defects)) or None
 
 
 def _read_content(raw: bytes, full_text: bool, without_markup: bool) -> dict[str, str | None]:
@@ -95,8 +118,7 @@ def _read_content(raw: bytes, full_text: bool, without_markup: bool) -> dict[str
             content.update(body=strip_markup(body) if without_markup else body, body_source="plain")
         elif full_text and (body := body_text(message, "text/html")) is not None:
             content.update(body=strip_markup(body), body_source="html")
-        defects = {type(defect).__name__ for part in message.walk() for defect in part.defects}
-        content["parse_error"] = ", ".join(sorted(defects)) or None
+        content["parse_error"] = defects_of(message)
     except Exception as error:
         # Hostile mail can raise almost anything, and one message must not stop an archive.
         content["parse_error"] = ascii(error)
@@ -127,30 +149,49 @@ def mime_content(
     return decode_mime.asNondeterministic()(raw_bytes)
 
 
-def _list_attachments(raw: bytes) -> list[tuple[str | None, str, int | None, str | None]]:
+def _has_plain_body(raw: bytes) -> bool:
+    try:
+        return _body_part(read_message(raw), "text/plain") is not None
+    except Exception:
+        # Hostile mail can raise almost anything, and then gives the message table no body either.
+        return False
+
+
+def has_plain_body(raw_bytes: Column) -> Column:
+    """Whether :func:`mime_content` would find a plain-text body. No body is decoded."""
+
+    @F.arrow_udf("boolean")
+    def find_plain_body(messages: pa.Array) -> pa.Array:
+        return pa.array([_has_plain_body(raw.as_py() or b"") for raw in messages], pa.bool_())
+
+    return find_plain_body(raw_bytes)
+
+
+def _list_attachments(raw: bytes) -> list[tuple[str | int | None, ...]]:
     found = []
     try:
-        for part in own_parts(read_message(raw, keep_unicode=True)):
-            kind, name = part.get_content_type(), part.get_filename()
+        for part in own_parts(email.message_from_bytes(raw, _SealedMessages, policy=_POLICY)):
+            kind, name = part.declared_type(), decode_encoded_words(part.get_filename())
             is_body = kind in ("text/plain", "text/html") or kind.startswith("multipart/")
             if is_body and part.get_content_disposition() != "attachment":
                 continue
+            name = name and name.encode(errors="replace").decode()
             data = part.get_payload(decode=True)
-            facts = (None, None) if data is None else (len(data), hashlib.sha256(data).hexdigest())
-            name = name and _ENCODED_RUN.sub(_decode_words, name).encode(errors="replace").decode()
-            found.append((name, kind, *facts))
-    except Exception:
-        # Such mail is named by the ``parse_error`` of ``mime_content``.
-        return found
+            found.append((name, kind, len(data), hashlib.sha256(data).hexdigest(), None))
+    except Exception as error:
+        # Hostile mail can raise almost anything, and one message must not stop an archive.
+        found.append((None, None, None, None, ascii(error)))
     return found
 
 
 def mime_attachments(raw_bytes: Column) -> Column:
-    """The attachments of raw mail as an array of ``name, content_type, size_bytes, sha256``.
+    """The attachments of raw mail as an array of ``name, content_type, size_bytes, sha256, error``.
 
-    Size and checksum are those of the decoded file. An attached message has neither.
+    Size and checksum are those of the decoded file, or of an attached message's own bytes. If the
+    listing breaks off, it ends with one entry that has only an ``error``.
     """
-    fields = {"name": "string", "content_type": "string", "size_bytes": "int64", "sha256": "string"}
+    fields = {"name": "string", "content_type": "string", "size_bytes": "int64"}
+    fields |= {"sha256": "string", "error": "string"}
     result_type = pa.list_(pa.struct(fields))
 
     @F.arrow_udf(from_arrow_type(result_type))

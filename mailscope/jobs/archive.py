@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
+from mailscope.jobs.ingest import mailbox_messages
 from mailscope.jobs.topics import model_topics, write_topics
 from mailscope.operators.edges import edge_list, node_list
 from mailscope.operators.graph.ranking import ITERATIONS, pagerank, top_ranks
@@ -16,10 +17,8 @@ from mailscope.operators.messages import has_text, parse_messages
 from mailscope.operators.tables import close_gaps, with_row_index
 from mailscope.operators.topics import TOPIC_COUNT
 from mailscope.schemas import MESSAGES
-from mailscope.session import reads_small_files
 from mailscope.sources import delimited, filesystem
 from mailscope.sources.eml import read_eml
-from mailscope.sources.mbox import read_mbox
 from mailscope.sources.words import lexicon_files, read_lexicon
 
 _LAYOUTS = {
@@ -31,14 +30,15 @@ _LAYOUTS = {
 }
 
 
-@reads_small_files
 def analyse_archive(
     spark: SparkSession,
     output_dir: str,
     *,
     mailbox_path: str | None = None,
     eml_path: str | None = None,
+    split_digests: bool = False,
     words_dir: str | None = None,
+    stop_words_path: str | None = None,
     iterations: int = ITERATIONS,
     topic_count: int = TOPIC_COUNT,
 ) -> DataFrame:
@@ -52,7 +52,9 @@ def analyse_archive(
         output_dir: a new or empty folder, or that of an earlier start.
         mailbox_path: mailboxes to read.
         eml_path: single message files to read. At least one of the two inputs is needed.
+        split_digests: whether the mail bundled in a mailbox's digests counts as mail of its own.
         words_dir: a folder for ``read_lexicon``. Without one, words are not lemmatised.
+        stop_words_path: a file of further stop words, one on each line.
         iterations: the number of PageRank iterations.
         topic_count: the number of topics.
 
@@ -61,18 +63,21 @@ def analyse_archive(
     require_count("iterations", iterations, minimum=0)
     require_count("topic_count", topic_count, minimum=2)
     _check_paths(spark, output_dir, [path for path in (mailbox_path, eml_path) if path], words_dir)
+    if stop_words_path and not filesystem.exists(spark, stop_words_path):
+        raise ValueError(f"{stop_words_path} does not exist")
+    options = {"split_digests": split_digests, "stop_words_path": stop_words_path}
     arguments = {
         "mailbox_path": mailbox_path,
         "eml_path": eml_path,
         "words_dir": words_dir,
         "iterations": iterations,
         "topic_count": topic_count,
+        **{name: value for name, value in options.items() if value},
     }
     _claim(spark, output_dir, json.dumps(arguments))
 
-    filesystem.write_once(
-        spark, f"{output_dir}/parsed", lambda folder: _parse(spark, mailbox_path, eml_path, folder)
-    )
+    parse = partial(_parse, spark, mailbox_path, eml_path, split_digests)
+    filesystem.write_once(spark, f"{output_dir}/parsed", parse)
     messages = spark.read.schema(MESSAGES).parquet(f"{output_dir}/parsed/message_table")
     edges = edge_list(messages, keep=())
 
@@ -93,7 +98,7 @@ def analyse_archive(
         delimited.write_ranks(top_ranks(pagerank(edges, iterations)), folder)
 
     def write_described_topics(folder: str) -> None:
-        lexicon = read_lexicon(spark, words_dir) if words_dir else None
+        lexicon = read_lexicon(spark, words_dir, stop_words_path)
         write_topics(model_topics(messages, "msg_id", topic_count, lexicon), folder)
 
     stages = {
@@ -141,16 +146,19 @@ def _claim(spark: SparkSession, output_dir: str, arguments: str) -> None:
 
 
 def _parse(
-    spark: SparkSession, mailbox_path: str | None, eml_path: str | None, folder: str
+    spark: SparkSession,
+    mailbox_path: str | None,
+    eml_path: str | None,
+    split_digests: bool,
+    folder: str,
 ) -> None:
     sources = []
     if mailbox_path:
-        mailboxes = read_mbox(spark, mailbox_path)
-        mailboxes.unreadable.write.json(f"{folder}/unreadable_mailboxes")
-        sources.append(mailboxes.balanced())
+        sources.append(mailbox_messages(spark, mailbox_path, folder, split_digests))
     if eml_path:
-        sources.append(read_eml(spark, eml_path).withColumn("msg_no", F.lit(0).cast("bigint")))
-    parsed = parse_messages(reduce(DataFrame.unionByName, sources))
+        files = read_eml(spark, eml_path).withColumn("msg_no", F.lit(0).cast("bigint"))
+        sources.append(parse_messages(files))
+    parsed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
     table = parsed.withColumn("msg_id", F.monotonically_increasing_id())
     table.write.parquet(f"{folder}/message_table")
 

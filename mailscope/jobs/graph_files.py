@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.functions.addresses import sender
 from mailscope.jobs.imports import import_files
-from mailscope.operators.edges import edge_list, node_list
-from mailscope.operators.messages import has_text, is_addressed, message_content
-from mailscope.operators.tables import with_row_index
+from mailscope.jobs.ingest import parse_mailboxes
+from mailscope.operators.edges import edge_targets, node_list, recipient_lists
+from mailscope.operators.messages import has_text, is_addressed
+from mailscope.operators.tables import with_numbered_children
 from mailscope.sources import delimited
 
 
@@ -31,15 +35,48 @@ def build_graph_files(
     layout = delimited.MESSAGES_WITH_IDS if has_ids else delimited.MESSAGES
     messages = import_files(spark, messages_path, layout, output_dir).drop("path")
     if has_ids:
-        content = message_content(messages)
+        edges = _write_graph(messages, ["msg_id"], output_dir, keep=["msg_id"])
     else:
         # The last sort key lets the copies of one mail fall into different ranges.
         messages = messages.withColumn("copy", F.monotonically_increasing_id())
-        messages = with_row_index(messages, [*layout.columns, "copy"], "msg_id")
-        content = messages.where(has_text()).withColumnRenamed("msg_id", "row_index")
-    edges = with_row_index(edge_list(messages), ["msg_id", "dst"], "edge_index")
+        edges = _write_graph(messages, [*layout.columns, "copy"], output_dir)
+        edges = edges.withColumnRenamed("row_index", "msg_id")
+    return edges.select("edge_index", "msg_id", "src", "dst")
+
+
+def digests_to_graph(spark: SparkSession, mailbox_path: str, output_dir: str) -> DataFrame:
+    """Split mailboxes and their digests into single mail, and write its graph files.
+
+    Writes what ``parse_mailboxes`` and :func:`build_graph_files` write. Returns each link (``src``,
+    ``dst``) with its ``messages``, and the ``inner_messages`` among them that other mail bundled.
+    """
+    messages = parse_mailboxes(spark, mailbox_path, output_dir, split_digests=True)
+    _write_graph(messages, ["path", "msg_no", "member_no"], output_dir)
+    edges = recipient_lists(messages, ["origin"]).withColumn("dst", F.explode("recipients"))
+    return edges.groupBy("src", "dst").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("origin") != "mailbox").alias("inner_messages"),
+    )
 
-    delimited.write_delimited(content, f"{output_dir}/content", delimited.CONTENT)
+
+def _write_graph(
+    messages: DataFrame, order_by: Sequence[str], output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Sort the messages once, which also puts their edges in order. Returns the edges."""
+    no_text = F.lit(None).cast("string")
+    targets = F.when(F.col("src").isNotNull(), edge_targets(F.col("to_addrs")))
+    entries = F.concat(
+        F.array(F.struct("message", no_text.alias("dst"))),
+        F.transform(
+            F.coalesce(targets, F.array()),
+            lambda dst: F.struct(no_text.alias("message"), dst.alias("dst")),
+        ),
+    )
+    ordered = messages.orderBy(*order_by).withColumn("src", sender(F.col("from_addrs")))
+    content, edges = with_numbered_children(
+        ordered.select(*keep, "src", entries.alias("entries")), "row_index", "entries", "edge_index"
+    )
+    delimited.write_delimited(content.where(has_text()), f"{output_dir}/content", delimited.CONTENT)
     delimited.write_delimited(edges, f"{output_dir}/edges", delimited.EDGES)
     delimited.write_delimited(node_list(edges), f"{output_dir}/nodes", delimited.NODES)
     messages.agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ def import_files(
     layout: delimited.Layout,
     output_dir: str,
     source: Column | str = "path",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The well-formed records of delimited files, each after the ``source`` it came from.
 
     The files are parsed once. Malformed records go to ``quarantine`` in the output folder, with
     their source and what is wrong with them. The source is the file's ``path`` or an expression
-    over it, such as an id in its name.
+    over it, such as an id in its name. ``prepare`` may change the values of all records before
+    they are stored.
     """
     scanned = delimited.scan_delimited(spark, path, layout)
-    scanned = stage(scanned.select(source, *scanned.drop("path").columns), "records")
-    delimited.malformed(scanned, layout).write.json(f"{output_dir}/quarantine")
+    scanned = scanned.select(source, *scanned.drop("path").columns)
+    scanned = stage(prepare(scanned) if prepare else scanned, "records")
+    delimited.malformed(scanned).write.json(f"{output_dir}/quarantine")
     return delimited.well_formed(scanned)
 
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.operators import digests
 from mailscope.operators.messages import parse_messages
-from mailscope.session import reads_small_files
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
 from mailscope.sources.mbox import RAW_TABLE_OPTIONS, read_mbox
 from mailscope.sources.tables import write_table
 
 
-@reads_small_files
 def unpack_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) -> DataFrame:
     """Split mailboxes into single messages and store them, bytes unchanged, for parallel work.
 
@@ -31,29 +30,40 @@ def unpack_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) ->
     )
 
 
-@reads_small_files
-def parse_mailboxes(spark: SparkSession, mailbox_path: str, output_dir: str) -> DataFrame:
+def mailbox_messages(
+    spark: SparkSession, mailbox_path: str, output_dir: str, split_digests: bool
+) -> DataFrame:
+    """The parsed mail of mailboxes. Writes only the report ``unreadable_mailboxes``."""
+    mailboxes = read_mbox(spark, mailbox_path, loose=split_digests)
+    mailboxes.unreadable.write.json(f"{output_dir}/unreadable_mailboxes")
+    parse = digests.split_digests if split_digests else parse_messages
+    return parse(mailboxes.balanced())
+
+
+def parse_mailboxes(
+    spark: SparkSession, mailbox_path: str, output_dir: str, *, split_digests: bool = False
+) -> DataFrame:
     """Parse mailboxes into the message table, keyed by ``path`` and ``msg_no``, and return it.
 
-    Writes what :func:`parse_mail_dump` writes, and the report ``unreadable_mailboxes``.
+    Writes what :func:`parse_mail_dump` writes, and the report ``unreadable_mailboxes``. With
+    ``split_digests``, loosely formatted mail and the members of digests get rows of their own, with
+    a ``member_no`` and an ``origin``.
     """
-    mailboxes = read_mbox(spark, mailbox_path)
-    mailboxes.unreadable.write.json(f"{output_dir}/unreadable_mailboxes")
-    return _write_messages(mailboxes.balanced(), output_dir)
+    messages = mailbox_messages(spark, mailbox_path, output_dir, split_digests)
+    return _write_messages(messages, output_dir)
 
 
-@reads_small_files
 def parse_mail_dump(spark: SparkSession, eml_path: str, output_dir: str) -> DataFrame:
     """Parse a folder of message files into the message table, keyed by ``path``, and return it.
 
     Writes the table as Parquet (``message_table``) and as pipe-separated files (``messages``).
     Damaged mail keeps its row and is also listed in the report ``damaged_messages``.
     """
-    return _write_messages(read_eml(spark, eml_path), output_dir)
+    return _write_messages(parse_messages(read_eml(spark, eml_path)), output_dir)
 
 
-def _write_messages(raw: DataFrame, output_dir: str) -> DataFrame:
-    table = write_table(parse_messages(raw), f"{output_dir}/message_table")
+def _write_messages(parsed: DataFrame, output_dir: str) -> DataFrame:
+    table = write_table(parsed, f"{output_dir}/message_table")
     delimited.write_delimited(table, f"{output_dir}/messages", delimited.MESSAGES)
     damaged = table.where(F.col("parse_error").isNotNull()).drop(*delimited.MESSAGES.columns)
     damaged.write.json(f"{output_dir}/damaged_messages")

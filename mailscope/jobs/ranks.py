@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.arguments import require_count
 from mailscope.jobs.imports import import_files
+from mailscope.jobs.ingest import mailbox_messages
 from mailscope.operators.edges import edge_list
 from mailscope.operators.graph.ranking import ITERATIONS, pagerank, top_ranks
-from mailscope.operators.messages import parse_messages
 from mailscope.scratch import checkpoint
-from mailscope.session import reads_small_files
 from mailscope.sources import delimited
-from mailscope.sources.mbox import read_mbox
 
 
 def rank_top_addresses(
@@ -24,18 +22,20 @@ def rank_top_addresses(
     return _write_top_ranks(edges, output_dir, iterations)
 
 
-@reads_small_files
 def archive_to_ranks(
-    spark: SparkSession, mailbox_path: str, output_dir: str, iterations: int = ITERATIONS
+    spark: SparkSession,
+    mailbox_path: str,
+    output_dir: str,
+    iterations: int = ITERATIONS,
+    *,
+    split_digests: bool = False,
 ) -> DataFrame:
     """Rank the addresses in mailboxes, and write and return the top 100 (``ranks``).
 
-    Only the headers of the mail are parsed.
+    Only the headers of the mail are parsed, unless ``split_digests`` asks for the mail in digests.
     """
     require_count("iterations", iterations, minimum=0)
-    mailboxes = read_mbox(spark, mailbox_path)
-    mailboxes.unreadable.write.json(f"{output_dir}/unreadable_mailboxes")
-    messages = parse_messages(mailboxes.balanced())
+    messages = mailbox_messages(spark, mailbox_path, output_dir, split_digests)
     return _write_top_ranks(edge_list(messages, keep=()), output_dir, iterations)
 
 

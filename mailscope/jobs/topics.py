@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.functions.arrays import computed_once
+from mailscope.functions.words import tokenize
 from mailscope.jobs.imports import import_files
-from mailscope.operators.messages import parse_messages
+from mailscope.operators.messages import has_text, parse_messages
 from mailscope.operators.tokens import Lexicon
 from mailscope.operators.topics import TOPIC_COUNT, TopicModel, fit_topics, topic_terms
-from mailscope.operators.vocabulary import build_corpus
-from mailscope.session import reads_small_files
+from mailscope.operators.vocabulary import build_corpus, corpus_of
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
 
@@ -29,12 +30,17 @@ def discover_topics(
     ten heaviest terms of each topic: ``topic``, ``place``, ``term_id``, ``term`` and ``weight``.
     """
     require_count("topic_count", topic_count, minimum=2)
-    content = import_files(spark, content_path, delimited.CONTENT, output_dir)
-    model = model_topics(content, "row_index", topic_count, lexicon)
+    lexicon = lexicon or Lexicon.build(spark)
+
+    def tokenised(records: DataFrame) -> DataFrame:
+        needed = records.where(has_text() | F.col("problem").isNotNull())
+        return lexicon.apply(needed.withColumn("words", tokenize(F.col("message"))).drop("message"))
+
+    tokens = import_files(spark, content_path, delimited.CONTENT, output_dir, prepare=tokenised)
+    model = fit_topics(corpus_of(tokens, "row_index"), topic_count)
     return write_topics(model, f"{output_dir}/topics")
 
 
-@reads_small_files
 def archive_to_topics(
     spark: SparkSession,
     eml_path: str,

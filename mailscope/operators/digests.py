@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.markup import strip_markup
-from mailscope.functions.mime import body_text, own_parts, read_message, subject_text
+from mailscope.functions.mime import body_text, defects_of, own_parts, read_message, subject_text
 from mailscope.operators.messages import message_fields
 
-_MEMBER_FIELDS = ("origin", "date_header", "from_header", "to_header", "subject", "body")
+_MEMBER_FIELDS = "origin date_header from_header to_header subject body parse_error".split()
 
 _HEADER_LINE = r"[A-Za-z][\w-]*+:.*+\n(?:[ \t]++\S.*+\n)*+"
 # A block of header lines that stands alone, after an empty line or a rule of hyphens (RFC 1153).
+# The empty line after it is not consumed, since the next block may need it.
 _HEADER_BLOCK = re.compile(
-    rf"(?:^-{{3,}}+(?:[\w ]++-{{3,}}+)?+ *+\n++|^\n|\A)((?:{_HEADER_LINE})++)(?:\n|\Z)",
-    re.ASCII | re.MULTILINE,
+    rf"(?:^-{{3,}}+ *+\n++|^\n|\A)((?:{_HEADER_LINE})++)(?=\n|\Z)", re.ASCII | re.MULTILINE
 )
 
 
 def _member(origin: str, headers: Message, body: str | None) -> tuple[str | None, ...]:
     fields = headers["Date"], headers["From"], headers["To"], subject_text(headers)
-    return origin, *fields, strip_markup(body)
+    return origin, *fields, strip_markup(body), defects_of(headers)
 
 
 def _members(message: Message, origin: str) -> Iterator[tuple[str | None, ...]]:
@@ -47,9 +47,9 @@ def _members(message: Message, origin: str) -> Iterator[tuple[str | None, ...]]:
 def _members_or_placeholder(raw: bytes) -> list[tuple[str | None, ...]]:
     try:
         return list(_members(read_message(raw), "mailbox"))
-    except Exception:
+    except Exception as error:
         # Hostile mail can raise almost anything, and one message must not stop an archive.
-        return [("unreadable", None, None, None, None, None)]
+        return [("mailbox", None, None, None, None, None, ascii(error))]
 
 
 def split_digests(raw: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def split_digests(raw: DataFrame) -> DataFrame:
 
     ``member_no`` 0 is the mail itself, less the text of its members. ``origin`` says where a row
     was found: in the ``mailbox``, under its own headers in the text of a ``digest``, or as an
-    ``attachment``. Mail that cannot be parsed keeps one ``unreadable`` row.
+    ``attachment``. Damaged mail has a ``parse_error``, and keeps at least its own row.
     """
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in _MEMBER_FIELDS)}>>")
@@ -71,5 +71,5 @@ def split_digests(raw: DataFrame) -> DataFrame:
         *others, F.posexplode(bundled_mail("raw_bytes")).alias("member_no", "member")
     )
     return members.select(*others, "member_no", "member.*").select(
-        *others, "member_no", "origin", *message_fields()
+        *others, "member_no", "origin", *message_fields(), "parse_error"
     )

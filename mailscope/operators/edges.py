@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
@@ -39,6 +39,12 @@ def edge_list(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFra
     )
 
 
+def edge_targets(to_addrs: Column) -> Column:
+    """The ``dst`` of each edge that :func:`edge_list` makes from a To list, sorted."""
+    pieces = F.filter(F.array_distinct(F.split(to_addrs, ",")), lambda piece: ~is_blank(piece))
+    return F.sort_array(F.transform(pieces, lambda piece: F.lower(piece)))
+
+
 def recipient_lists(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
     """The edges of each message in one row: ``src`` and its distinct, lowercased ``recipients``.
 

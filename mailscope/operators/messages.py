@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.addresses import extract_addresses, join_addresses
 from mailscope.functions.dates import parse_date_header, utc_month
 from mailscope.functions.headers import has_non_ascii, header_block, header_value
-from mailscope.functions.mime import mime_attachments, mime_content
+from mailscope.functions.mime import has_plain_body, mime_attachments, mime_content
 from mailscope.functions.text import compose_message, flatten_whitespace, is_filled
 from mailscope.operators.tables import with_row_index
 
@@ -101,13 +101,16 @@ def header_addresses(headers: DataFrame, key: str) -> DataFrame:
 
 def parse_losses(raw: DataFrame) -> DataFrame:
     """Flag, for each raw message, which of ``LOSSES`` it suffers in the message table."""
-    flagged = raw.withColumn("non_ascii", has_non_ascii(F.col("raw_bytes")))
+    data = F.col("raw_bytes")
+    flagged = raw.withColumns(
+        {"no_plain_body": ~has_plain_body(data), "non_ascii": has_non_ascii(data)}
+    )
     return decode_messages(flagged).select(
         *_other_columns(raw),
         (~is_filled(F.col("date_header"))).alias("no_date"),
         (F.size(extract_addresses(F.col("from_header"))) == 0).alias("no_sender"),
         (F.size(extract_addresses(F.col("to_header"))) == 0).alias("no_recipient"),
-        F.col("body").isNull().alias("no_plain_body"),
+        "no_plain_body",
         "non_ascii",
     )
 

@@ -29,14 +29,39 @@ def with_row_index(rows: DataFrame, order_by: Sequence[str], name: str) -> DataF
     return close_gaps(stage(positioned, "numbered"), name)
 
 
-def close_gaps(stored: DataFrame, column: str) -> DataFrame:
+def with_numbered_children(
+    ordered: DataFrame, name: str, entries: str, child_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Number rows as they are sorted, and their children through all of them, without a shuffle.
+
+    The array ``entries`` holds one struct for the row itself and then one for each child. Returns
+    the rows with their number ``name``, and the children with that and their own ``child_name``.
+    """
+    position = F.monotonically_increasing_id()
+    others = ordered.drop(entries).columns
+    flat = ordered.withColumn(name, position).select(
+        name, *others, F.posexplode(entries).alias("_entry_no", "_entry")
+    )
+    partition_start = F.shiftleft(F.shiftright(name, _POSITION_BITS), _POSITION_BITS)
+    child_no = (position - F.col(name) - 1 + partition_start).alias(child_name)
+    stored = stage(flat.select(child_no, name, *others, "_entry_no", "_entry.*"), "numbered")
+
+    is_child = F.col("_entry_no") > 0
+    rows = close_gaps(stored, name, numbered=~is_child)
+    children = close_gaps(rows.where(is_child), child_name)
+    return rows.where(~is_child).drop("_entry_no", child_name), children.drop("_entry_no")
+
+
+def close_gaps(stored: DataFrame, column: str, numbered: Column | None = None) -> DataFrame:
     """Turn a stored column of ``monotonically_increasing_id`` into consecutive numbers from 0.
 
     A row's number is its position in its partition plus the size of all earlier partitions.
-    Only those sizes, one row per partition, are brought together and broadcast.
+    Only those sizes, one row per partition, are brought together and broadcast. If only some rows
+    are ``numbered``, the others are shifted along with them.
     """
     rows = stored.withColumn("_partition", F.shiftright(column, _POSITION_BITS))
-    sizes = rows.groupBy("_partition").count().toArrow().sort_by("_partition")
+    size = F.count("*") if numbered is None else F.count_if(numbered)
+    sizes = rows.groupBy("_partition").agg(size).toArrow().sort_by("_partition")
     partitions, counts = (values.to_numpy() for values in sizes.columns)
     shifts = counts.cumsum() - counts - (partitions << _POSITION_BITS)
     table = stored.sparkSession.createDataFrame(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -113,7 +114,22 @@ def fit_topics(
     require_count("topic_count", topic_count, minimum=2)
     require_choice("features", features, ("weights", "counts"))
     require_choice("optimizer", optimizer, ("em", "online"))
-    return _fit(_training_vectors(corpus, features), corpus.vocabulary, topic_count, optimizer)
+    vectors = _training_vectors(corpus, features)
+    with _graphs_released(vectors.sparkSession):
+        return _fit(vectors, corpus.vocabulary, topic_count, optimizer)
+
+
+@contextmanager
+def _graphs_released(spark: SparkSession) -> Iterator[None]:
+    """Uncache the graphs that EM fits leave behind, for which Spark ML has no method."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    try:
+        yield
+    finally:
+        for rdd_id, rdd in cached().items():
+            if rdd_id not in before and (rdd.name() or "").startswith(("VertexRDD", "EdgeRDD")):
+                rdd.unpersist(False)
 
 
 def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
@@ -178,7 +194,7 @@ def compare_topic_counts(
         model = _fit(vectors, corpus.vocabulary, topic_count)
         return model.describe().withColumn("topic_count", F.lit(topic_count))
 
-    with ThreadPoolExecutor(len(candidates)) as pool:
+    with _graphs_released(vectors.sparkSession), ThreadPoolExecutor(len(candidates)) as pool:
         topics = reduce(DataFrame.union, pool.map(described, candidates))
 
     places = constant_array(list(itertools.combinations(range(TERMS_PER_TOPIC), 2)), "array<int>")

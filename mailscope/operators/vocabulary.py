@@ -148,7 +148,31 @@ def build_corpus(
 
     The key and the columns in ``keep`` stay with each message, so they need no join later.
     """
-    tokens = stage(prepare_tokens(messages, lexicon, [key, *keep]), "tokens")
+    return corpus_of(stage(prepare_tokens(messages, lexicon, [key, *keep]), "tokens"), key, size)
+
+
+def corpus_of(tokens: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> Corpus:
+    """The corpus of messages whose ``words`` are already stored."""
     chosen = build_vocabulary(term_statistics(tokens), size).collect()
     vocabulary = Vocabulary.from_rows(chosen)
     return Corpus(vocabulary, vocabulary.weigh(tokens), key, sum(row["doc_freq"] for row in chosen))
+
+
+def stop_word_effects(
+    messages: DataFrame, lexicon: Lexicon, added: DataFrame, size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """How the vocabulary under a lexicon without lemmas changes if more words are stopped.
+
+    Returns each ``term`` of either vocabulary with its ``term_count``, its ``default_id`` and
+    ``extended_id``, and the ``effect``: ``stopped``, ``entered`` or ``kept``. Stopping a ``word``
+    of ``added`` changes no other count, so the messages are read only once.
+    """
+    counts = stage(term_statistics(prepare_tokens(messages, lexicon, keep=())), "counts")
+    remaining = counts.join(added.select(F.lower("word").alias("term")), "term", "left_anti")
+    default, extended = (
+        build_vocabulary(terms, size).select("term", "term_count", F.col("term_id").alias(name))
+        for terms, name in ((counts, "default_id"), (remaining, "extended_id"))
+    )
+    effect = F.when(F.isnull("extended_id"), "stopped").when(F.isnull("default_id"), "entered")
+    both = default.join(extended, ["term", "term_count"], "full")
+    return both.withColumn("effect", effect.otherwise("kept"))

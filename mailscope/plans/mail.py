@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions import markup
 from mailscope.functions.text import clean_body, flatten_whitespace
+from mailscope.operators import address_book as names
 from mailscope.operators import digests, edges, messages, threads
 from mailscope.sources.mbox import unpack_column
 from mailscope.sources.tables import read_for_text_work, read_table
@@ -62,14 +63,28 @@ def attachment_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.attachments(_raw_mail(spark, tables_dir)).distinct()
 
 
+def address_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual name of each address, and the main address of the person with that name."""
+    return names.address_book(_raw_mail(spark, tables_dir), "file_id")
+
+
+def _split_mailboxes(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    mailboxes = read_table(spark, tables_dir, table)
+    unpacked = unpack_column(mailboxes, "mailbox_id", "gzip_bytes", loose=True)
+    return digests.split_digests(unpacked.balanced()).drop("parse_error")
+
+
+def split_list_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like :func:`split_digests`, for the mailboxes of mailing lists."""
+    return _split_mailboxes(spark, tables_dir, "list_mailboxes")
+
+
 def split_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table of the mailboxes, with digests and attached mail split into members.
 
     An envelope line also starts a message where the empty line before it is missing.
     """
-    mailboxes = read_table(spark, tables_dir, "mailboxes")
-    unpacked = unpack_column(mailboxes, "mailbox_id", "gzip_bytes", loose=True)
-    return digests.split_digests(unpacked.balanced())
+    return _split_mailboxes(spark, tables_dir, "mailboxes")
 
 
 def html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,13 +50,12 @@ def dated_message_table(
 ) -> DataFrame:
     """Store all messages by month with real timestamps, and return each id, time and month.
 
-    A later run into the same folder replaces the rows. By default the table goes to the shared
-    scratch folder.
+    A later run into the same folder replaces the rows, or writes nothing if they are the same. By
+    default the table goes to the shared scratch folder.
     """
     dated = views.with_sent_time(read_table(spark, tables_dir, "mail_messages"))
     table = dated_messages(output_dir or new_folder(spark, "dated-messages"))
-    # Rebalancing gives a small month one file and splits a huge month over many tasks.
-    table.replace(dated.hint("rebalance", "sent_month"))
+    table.refresh(dated)
     return table.read(spark).select("msg_id", "sent_at", "sent_month")
 
 

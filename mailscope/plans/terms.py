@@ -9,8 +9,10 @@ from mailscope.functions.addresses import sender
 from mailscope.operators import terms, vocabulary
 from mailscope.operators.graph.ranking import top_ranks
 from mailscope.operators.messages import with_sent_time
+from mailscope.operators.search import SearchIndex
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.plans.ranks import correspondent_ranks
+from mailscope.scratch import new_folder
 from mailscope.sources.tables import read_for_text_work, read_table
 from mailscope.sources.words import read_lexicon
 
@@ -97,3 +99,16 @@ def central_sender_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that make up a thousandth of all tokens: candidates for the stop list."""
     return terms.frequent_tokens(message_tokens(spark, tables_dir))
+
+
+def search_archive(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Index all messages, and find the ten best for each compound noun of the dictionary.
+
+    By default the index goes to the shared scratch folder.
+    """
+    index = SearchIndex(output_dir or new_folder(spark, "index"), read_lexicon(spark, tables_dir))
+    index.write(read_for_text_work(spark, tables_dir, "mail_messages"))
+    compounds = read_table(spark, tables_dir, "noun_lemmas").where(F.col("lemma").rlike("[_-]"))
+    return index.search(compounds.toDF("search_text"))

@@ -118,3 +118,29 @@ SELECT email, pagerank,
     term, weight
 FROM sums WHERE weight > 0 QUALIFY place <= 10
 """
+
+_SEARCHES = """
+SELECT lemma AS msg_id, translate(lemma, '_-', '  ') AS message
+FROM noun_lemmas WHERE regexp_matches(lemma, '[_-]')
+"""
+
+BEST_MATCHES = f"""{_STEPS},
+asked AS (
+    WITH mail_messages AS ({_SEARCHES})
+    FROM ({_STEPS} SELECT DISTINCT msg_id AS search_text, term FROM lemmas)),
+postings AS (
+    SELECT term, msg_id, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        (SELECT count(*) FROM texts) AS n,
+        sum(count(*)) OVER (PARTITION BY msg_id) / (SELECT count(*) FROM lemmas) AS share
+    FROM lemmas GROUP BY term, msg_id),
+matches AS (
+    SELECT search_text, msg_id, count(*)::INT AS matched_terms,
+        sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * n * share)))
+            AS score
+    FROM asked JOIN postings USING (term) GROUP BY ALL)
+SELECT search_text,
+    (row_number() OVER (PARTITION BY search_text ORDER BY round(score, 6) DESC, msg_id))::INT
+        AS place,
+    msg_id, matched_terms, score
+FROM matches QUALIFY place <= 10
+"""

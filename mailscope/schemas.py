@@ -14,6 +14,7 @@ EDGES = "edge_id bigint, src string, dst string"
 
 TABLES = {
     "mailboxes": MAILBOXES,
+    "list_mailboxes": MAILBOXES,
     "eml_files": DELIVERIES,
     "mail_messages": MESSAGES,
     "mail_edges": EDGES,

@@ -151,9 +151,10 @@ def well_formed(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("problem").isNull()).drop("problem", "record")
 
 
-def malformed(scanned: DataFrame, layout: Layout) -> DataFrame:
-    """The ``path``, ``problem`` and ``record`` of the other records."""
-    return scanned.where(F.col("problem").isNotNull()).drop(*layout.columns)
+def malformed(scanned: DataFrame) -> DataFrame:
+    """The first column, the ``problem`` and the ``record`` of the other records."""
+    source = scanned.columns[0]
+    return scanned.where(F.col("problem").isNotNull()).select(source, "problem", "record")
 
 
 def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mailscope.sources.filesystem import listed_paths
+from mailscope.sources.listing import Storage, list_files
+
+_BATCH_BYTES = 8 << 20
 
 
 def read_eml(spark: SparkSession, path: str) -> DataFrame:
-    """One row (``path``, ``raw_bytes``) for each file at or below ``path``.
+    """One row (``path``, ``raw_bytes``) for each file at or below ``path``, empty ones included.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
+    Only known markers such as ``_SUCCESS`` and checksum files are skipped.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Spark lists empty files but does not scan them. This join compares names and opens no file.
-    empty = listed_paths(files).join(files.select("path"), "path", "left_anti")
-    filled = files.select("path", F.col("content").alias("raw_bytes"))
-    return filled.union(empty.withColumn("raw_bytes", F.lit(b"")))
+    return list_files(spark, path).mapInArrow(_read_files, "path string, raw_bytes binary")
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, files, size = Storage(), [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with storage.open(path) as stream:
+            files.append({"path": path, "raw_bytes": stream.read()})
+        size += len(path) + len(files[-1]["raw_bytes"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

@@ -8,8 +8,7 @@ from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -43,19 +42,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark has listed for a scan, empty files included.
-
-    This is ``inputFiles`` as a table, without a copy of the listing in Python.
-    """
-    spark = scan.sparkSession
-    uris = spark._jsparkSession.createDataset(
-        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    unescaped = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
-    return DataFrame(uris.toDF(), spark).select(path.alias("path"))
+def matching_paths(spark: SparkSession, pattern: str) -> list[dict[str, Any]]:
+    """The ``path``, ``size`` and ``is_folder`` of what a path or a glob pattern names."""
+    file_system, location = _locate(spark, pattern)
+    if not (found := file_system.globStatus(location)):
+        raise FileNotFoundError(f"{pattern} does not exist")
+    return [
+        {"path": each.getPath().toString(), "size": each.getLen(), "is_folder": each.isDirectory()}
+        for each in found
+    ]
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.scratch import stage
 from mailscope.session import WHOLE_FILE_BYTES
+from mailscope.sources.listing import Storage, list_files
 
 # One task writes a whole mailbox. Many files let many tasks read it, however well it compresses.
 RAW_TABLE_OPTIONS = {"maxRecordsPerFile": "50000", "parquet.enable.dictionary#raw_bytes": "false"}
 
+_READ_BYTES = 1 << 20
 _CHUNK_BYTES = 8 << 20
 _MIN_BYTES_PER_TASK = 256 << 10
 _SPLIT_BYTES = 128 << 20
@@ -63,16 +64,13 @@ class Unpacked:
 def read_mbox(spark: SparkSession, path: str, *, loose: bool = False) -> Unpacked:
     """Unpack the mailboxes at or below ``path``, keyed by their ``path``.
 
-    Files named ``*.mbox`` are plain and all others gzip. A large file is streamed by its task,
+    Files named ``*.mbox`` are plain and all others gzip. Each file is streamed by its task,
     through Arrow's file systems, so a mailbox need not fit in memory. With ``loose``, an
     envelope line also starts a message where the empty line before it is missing.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    is_small = F.col("length") <= WHOLE_FILE_BYTES.get(spark)
-    plain = F.col("path").endswith(".mbox").alias("plain")
-    small = files.where(is_small).select("path", plain, "content")
-    large = files.where(~is_small).select("path", plain, F.col("_metadata.file_path").alias("uri"))
-    return _unpack(small, large, "path", loose)
+    files = list_files(spark, path)
+    is_small = F.col("size") <= WHOLE_FILE_BYTES.get(spark)
+    return _unpack(files.where(is_small), files.where(~is_small), "path", loose)
 
 
 def unpack_column(table: DataFrame, key: str, gzip_column: str, *, loose: bool = False) -> Unpacked:
@@ -115,27 +113,28 @@ def _unpack(small: DataFrame, large: DataFrame, key: str, loose: bool) -> Unpack
     return Unpacked(messages, unreadable, size_bytes)
 
 
-def _chunks(batch: pa.RecordBatch, row: int) -> Iterator[bytes]:
+def _chunks(storage: Storage, batch: pa.RecordBatch, row: int) -> Iterator[bytes]:
     """The uncompressed bytes of one mailbox, a few megabytes at a time."""
     (mailbox,) = batch.slice(row, 1).to_pylist()
-    if mailbox.get("uri") is None:
-        stored = io.BytesIO(mailbox["content"])
+    if "content" in mailbox:
+        stored, plain = io.BytesIO(mailbox["content"]), False
     else:
-        file_system, location = pyarrow.fs.FileSystem.from_uri(mailbox["uri"])
-        stored = file_system.open_input_stream(location, None, buffer_size=_CHUNK_BYTES)
+        path = mailbox["path"]
+        stored, plain = storage.open(path, _READ_BYTES), path.endswith(".mbox")
     with stored:
-        stream = stored if mailbox.get("plain") else gzip.GzipFile(fileobj=stored, mode="rb")
+        stream = stored if plain else gzip.GzipFile(fileobj=stored, mode="rb")
         while chunk := stream.read(_CHUNK_BYTES):
             yield chunk
 
 
 def _check(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     outcome = pa.struct([("size", pa.int64()), ("error", pa.string())])
+    storage = Storage()
     for batch in batches:
         outcomes = []
         for row in range(batch.num_rows):
             try:
-                outcomes.append({"size": sum(map(len, _chunks(batch, row)))})
+                outcomes.append({"size": sum(map(len, _chunks(storage, batch, row)))})
             except _DAMAGE as error:
                 outcomes.append({"error": str(error)})
         columns = [batch[key], *pa.array(outcomes, outcome).flatten()]
@@ -143,11 +142,13 @@ def _check(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _split(key: str, loose: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
     for batch in batches:
         found, size = [], 0
         for row in range(batch.num_rows):
             try:
-                for msg_no, message in enumerate(split_messages(_chunks(batch, row), loose)):
+                messages = split_messages(_chunks(storage, batch, row), loose)
+                for msg_no, message in enumerate(messages):
                     if size >= _CHUNK_BYTES:
                         yield _message_rows(key, batch[key], found)
                         found, size = [], 0

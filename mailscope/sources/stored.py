@@ -6,7 +6,8 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from mailscope.sources import filesystem
 
@@ -20,6 +21,14 @@ class _Version(NamedTuple):
     path: str
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes, neither of which depends on their order."""
+    names = sorted(rows.columns)
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
+    hashes = rows.select(row_hash.cast("decimal(38)").alias("hash"))
+    return hashes.agg(F.count("*"), F.sum("hash")).first()
+
+
 class StoredTable:
     """A table kept as one full Parquet folder and the folders of changes written since.
 
@@ -70,6 +79,12 @@ class StoredTable:
         """Make ``rows`` the whole table, unless ``version`` has been written already."""
         self._write(rows, "full", version)
 
+    def refresh(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, but write nothing if the table already holds just these rows."""
+        spark = rows.sparkSession
+        if self.version(spark) < 0 or _checksum(rows) != _checksum(self.read(spark)):
+            self.replace(rows)
+
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Combine ``rows`` into the table, unless ``version`` has been written already."""
         if self._combine is None or self._partition_by:
@@ -105,6 +120,9 @@ class StoredTable:
         if number <= latest:
             return
         folder = filesystem.OwnFolder(spark, self.path, f"{number:010d}-{kind}")
+        if self._partition_by:
+            # This gives a small subfolder one file, and splits a huge one over many tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
         try:
             rows.write.parquet(folder.path, partitionBy=self._partition_by)
         except BaseException:

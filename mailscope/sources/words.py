@@ -13,18 +13,30 @@ WORD_TABLES = ("stop_words", "noun_lemmas", "noun_exceptions")
 WORDNET_FILES = ("index.noun", "noun.exc")
 
 
-def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    """The lexicon in a folder.
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a stop-word file as a ``word``."""
+    return spark.read.text(path).toDF("word")
+
+
+def read_lexicon(
+    spark: SparkSession, folder: str | None = None, stop_words_path: str | None = None
+) -> Lexicon:
+    """The lexicon in a folder, with the words of a stop-word file added to its stop list.
 
     The folder holds either the three ``WORD_TABLES``, or WordNet's database files. With those,
     the default English stop list applies, extended by the lines of an optional ``stop_words.txt``.
+    Without a folder that list applies too, and words are not lemmatised.
     """
-    if _holds_wordnet(spark, folder):
-        stop_words, custom = default_stop_words(spark), f"{folder}/stop_words.txt"
+    stop_words, dictionary = default_stop_words(spark), ()
+    if folder and _holds_wordnet(spark, folder):
+        dictionary, custom = read_wordnet(spark, folder), f"{folder}/stop_words.txt"
         if exists(spark, custom):
-            stop_words = stop_words.union(spark.read.text(custom))
-        return Lexicon.build(spark, stop_words, *read_wordnet(spark, folder))
-    return Lexicon.build(spark, *(read_table(spark, folder, name) for name in WORD_TABLES))
+            stop_words = stop_words.union(read_stop_words(spark, custom))
+    elif folder:
+        stop_words, *dictionary = (read_table(spark, folder, name) for name in WORD_TABLES)
+    if stop_words_path:
+        stop_words = stop_words.select("word").union(read_stop_words(spark, stop_words_path))
+    return Lexicon.build(spark, stop_words, *dictionary)
 
 
 def lexicon_files(spark: SparkSession, folder: str) -> list[str]:

@@ -31,6 +31,12 @@ def tables_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def themed_dir():
+    """Tables with enough mail for its themes to show."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture
 def tiny_limits(spark):
     with temporary_settings(spark, TINY_LIMITS):

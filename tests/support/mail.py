@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import email
 import email.header
+import email.utils
 import gzip
 import io
 import re
 import string
 import zlib
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 ADDRESS = re.compile(r"[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+")
@@ -32,23 +34,23 @@ def make_mailbox(messages) -> bytes:
     return b"".join(b"From a@x.test Mon Jan  3 10:00:00 2022\n" + raw + b"\n" for raw in messages)
 
 
-def split_mailbox(data: bytes) -> list[bytes]:
+def split_mailbox(data: bytes, loose: bool = False) -> list[bytes]:
     lines = io.BytesIO(data).readlines()
     empty = (b"\n", b"\r\n")
     starts = [
         n
         for n, line in enumerate(lines[:-1])
         if line.startswith(b"From ")
-        and (n == 0 or lines[n - 1] in empty)
+        and (n == 0 or lines[n - 1] in empty or loose and re.search(rb" \d\d:\d\d", line))
         and re.match(rb"[A-Za-z0-9-]+:", lines[n + 1])
     ]
     messages = [lines[start + 1 : end] for start, end in zip(starts, [*starts[1:], len(lines)])]
     return [b"".join(part[:-1] if part[-1] in empty else part) for part in messages]
 
 
-def unpack(compressed: bytes) -> list[bytes]:
+def unpack(compressed: bytes, loose: bool = False) -> list[bytes]:
     try:
-        return split_mailbox(gzip.decompress(compressed))
+        return split_mailbox(gzip.decompress(compressed), loose)
     except (OSError, EOFError, zlib.error):
         return []
 
@@ -71,13 +73,7 @@ class Mail:
         return ADDRESS.findall(self.header(name) or "")
 
     def subject(self) -> str | None:
-        def decode(word):
-            ((data, charset),) = email.header.decode_header(word[0])
-            return _decode(data, charset)
-
-        written = self.header("subject")
-        joined = written and re.sub(r"(?<=\?=)\s+(?==\?)", "", written)
-        return joined and re.sub(r"=\?[^?]+\?[bBqQ]\?[^?]*\?=", decode, joined)
+        return _decode_words(self.header("subject"))
 
     def body(self, content_type: str = "text/plain") -> str | None:
         parts = list(self.tree.walk())
@@ -97,6 +93,59 @@ class Mail:
         return self.header("date"), senders, recipients, text
 
 
+def bundled_mail(raw: bytes) -> list[Mail]:
+    """A mail, the headers of the posts in its text, and all that its attached messages bundle."""
+    found = [Mail(raw)]
+    for paragraph in re.split(r"\n\n+", found[0].body() or ""):
+        post = Mail(paragraph.encode())
+        if post.headers("from") and post.headers("date") + post.headers("subject"):
+            found += [] if post.tree.get_payload() else [post]
+    parts = [found[0].tree]
+    for part in parts:
+        if part.get_content_type() == "message/rfc822":
+            found += bundled_mail(part.get_payload(0).as_bytes())
+        elif part.is_multipart():
+            parts += part.get_payload()
+    return found
+
+
+def address_book(raws) -> list[tuple]:
+    files, names = Counter(), defaultdict(Counter)
+    for raw in raws:
+        message, entries = Mail(raw, keep_unicode=True), set()
+        values = [value for name in ("from", "to", "cc", "bcc") for value in message.headers(name)]
+        for name, address in email.utils.getaddresses(values, strict=False):
+            pieces = _decode_words(name).split(",")
+            turned = " ".join(pieces[::-1]) if len(pieces) == 2 else ",".join(pieces)
+            name = " ".join(turned.split())
+            if "@" in address:
+                entries.add((address.lower().rstrip("."), "" if "@" in name else name))
+        files.update({address for address, _ in entries})
+        for address, name in entries:
+            names[address].update([name] if name else [])
+
+    def most(counts):
+        return min(counts, key=lambda each: (-counts[each], each), default=None)
+
+    people = defaultdict(dict)
+    for address, count in files.items():
+        people[most(names[address])][address] = count
+    return [
+        (address, count, name, most(addresses) if name else address)
+        for name, addresses in people.items()
+        for address, count in addresses.items()
+    ]
+
+
+def _decode_words(written: str | None) -> str | None:
+    def decode(word):
+        ((data, charset),) = email.header.decode_header(word[0])
+        return _decode(data, charset)
+
+    joined = written and re.sub(r"(?<=\?=)\s+(?==\?)", "", written)
+    return joined and re.sub(r"=\?[^?]+\?[bBqQ]\?[^?]*\?=", decode, joined)
+
+
 def _decode(data: bytes, charset: str) -> str:
     try:
         return data.decode(charset, "replace")

@@ -9,13 +9,16 @@ import pytest
 
 from mailscope import cli
 from mailscope.jobs import archive, deliveries, graph_files, ingest, ranks
+from mailscope.jobs.topics import archive_to_topics
 from mailscope.schemas import DELIVERIES
 from mailscope.sources import delimited
+from mailscope.sources.words import read_lexicon
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame, part_texts, write_files
 from tests.support.graphs import PlainGraph
 from tests.support.mail import Mail, make_mail, make_mailbox
 from tests.support.themes import THEMES, themed_texts
+from tests.support.topic_quality import TopicQuality
 
 PAIRS = [(f"p{n % 7}@x.test", f"p{n * n % 5}@x.test") for n in range(30)]
 MAILS = [
@@ -93,6 +96,44 @@ def test_the_steps_one_by_one_from_the_command_line(spark, eml_dir, tmp_path, ca
     assert "pagerank" in capsys.readouterr().out
 
 
+def test_mail_in_digests_reaches_the_graph_only_on_request(spark, tmp_path):
+    post = "Date: today\nFrom: One@x.test\nTo: two@x.test, TWO@x.test, one@x.test\n\ntext\n"
+    digest = make_mail(body=f"Topics\n\n{'-' * 30}\n\n{post}")
+    crowded = make_mailbox([digest])[:-1] + make_mailbox([make_mail("one@x.test", "two@x.test")])
+    boxes = write_files(tmp_path / "in", {"list.gz": gzip.compress(crowded), "broken.gz": b"no"})
+
+    links = graph_files.digests_to_graph(spark, boxes, f"{tmp_path}/graph")
+    pairs = [("ann@x.test", "bob@x.test"), *(("one@x.test", f"{n}@x.test") for n in ("one", "two"))]
+    assert_rows(links, [(*pairs[0], 1, 0), (*pairs[1], 1, 1), (*pairs[2], 2, 1)])
+    edges = delimited.read_delimited(spark, f"{tmp_path}/graph/edges", delimited.EDGES)
+    assert_rows(edges, [(n, *pair) for n, pair in enumerate(pairs + pairs[2:] * 2)])
+    content = delimited.read_delimited(spark, f"{tmp_path}/graph/content", delimited.CONTENT)
+    assert content.count() == 3
+    assert len(json_records(tmp_path / "graph/unreadable_mailboxes")) == 1
+
+    assert ingest.parse_mailboxes(spark, boxes, f"{tmp_path}/whole").count() == 1
+    run_command(spark, "rank-mailboxes", boxes, f"{tmp_path}/ranked", "--split-digests")
+    assert "two@x.test" in part_texts(tmp_path / "ranked/ranks")[0]
+
+
+def test_a_stop_word_file_adds_to_the_default_list(spark, tmp_path):
+    mails = (make_mail(body=text + " the" * n) for n, text in enumerate(themed_texts(30)))
+    folder = write_files(tmp_path / "in", {f"{n}.eml": raw for n, raw in enumerate(mails)})
+    own_words = write_files(tmp_path, {"own.txt": "BANKA\n"}) + "/own.txt"
+    options = "--topics", "3", "--stop-words", own_words
+    run_command(spark, "topics-of-files", folder, f"{tmp_path}/model", *options)
+    records = json_records(tmp_path / "model/topics")
+    topics = sorted((set(topic["terms"][:9]) for topic in records), key=min)
+    assert topics[0] == THEMES[0] - {"banka"} and topics[1] < THEMES[1] and topics[2] < THEMES[2]
+
+
+def test_topics_of_stored_message_files_are_good(spark, themed_dir, tmp_path):
+    quality = TopicQuality(themed_dir)
+    folder = write_files(tmp_path / "in", {f"{row[0]}.eml": row[4] for row in quality.files})
+    found = archive_to_topics(spark, folder, str(tmp_path), lexicon=read_lexicon(spark, themed_dir))
+    quality.archive_to_topics(rows_of(found))
+
+
 def test_reports_and_imports_from_the_command_line(spark, tables_dir, tmp_path):
     run_command(spark, "report", tables_dir, str(tmp_path), "--name", "profile_messages")
     assert spark.read.parquet(f"{tmp_path}/profile_messages").count() == 15

@@ -86,6 +86,20 @@ def test_every_message_file_is_read_even_if_empty(spark, tmp_path):
     assert sorted(found) == [(f"file:{tmp_path}/{name}", raw) for name, raw in files.items()]
 
 
+def test_only_known_markers_are_skipped(spark, tmp_path):
+    mails = {".Sent/cur/x": make_mail(), "_sent_mail/1.": make_mail(), "_c.eml": b""}
+    markers = dict.fromkeys(["_SUCCESS", "_sent_mail/_FOLDER", ".Sent/cur/.x.crc"], b"")
+    files = read_eml(spark, write_files(tmp_path / "eml", mails | markers))
+    expected = {f"file:{tmp_path}/eml/{name}": raw for name, raw in mails.items()}
+    assert dict(rows_of(files)) == expected
+    assert "LocalTableScan" not in plan_of(files) and "Join" not in plan_of(files)
+    assert read_eml(spark, f"{tmp_path}/eml/_[cs]*").count() == 2
+
+    hidden_box = {".Sent/_a.mbox": make_mailbox([make_mail()])}
+    boxes = write_files(tmp_path / "boxes", hidden_box | markers)
+    assert read_mbox(spark, boxes).messages.count() == 1
+
+
 def test_empty_folders_hold_no_mail(spark, tmp_path):
     assert read_eml(spark, str(tmp_path)).count() == 0
     assert read_mbox(spark, str(tmp_path)).balanced().count() == 0

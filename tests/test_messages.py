@@ -5,10 +5,12 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from mailscope.operators import messages
+from mailscope.operators.address_book import address_book
 from mailscope.operators.digests import split_digests
 from mailscope.operators.edges import links_with_copies
 from mailscope.operators.threads import find_threads, reply_times
 from mailscope.plans import mail as reports
+from tests.support import mail
 from tests.support.compare import assert_rows, rows_of, stored_rows
 from tests.support.frames import frame, plan_of, raw_frame
 from tests.support.mail import Mail, flatten, make_mail, page_text
@@ -189,13 +191,45 @@ def test_reply_times(spark, tiny_limits):
 def test_attachments_are_listed(spark):
     image = 'Content-Type: image/png; name="=?utf-8?q?=C3=A9?="\nContent-Transfer-Encoding: base64'
     raws = [multipart(ATTACHED_TEXT, PLAIN, f"{image}\n\n/wA=", ATTACHED_MAIL), make_mail(), b""]
+    inner = ATTACHED_MAIL.partition("\n\n")[2].encode()
     assert sorted(rows_of(messages.attachments(raw_frame(spark, raws)))) == [
-        (0, 0, "a", "text/plain", 4, sha256(b"file").hexdigest()),
-        (0, 1, "é", "image/png", 2, sha256(b"\xff\x00").hexdigest()),
-        (0, 2, None, "message/rfc822", None, None),
+        (0, 0, "a", "text/plain", 4, sha256(b"file").hexdigest(), None),
+        (0, 1, "é", "image/png", 2, sha256(b"\xff\x00").hexdigest(), None),
+        (0, 2, None, "message/rfc822", len(inner), sha256(inner).hexdigest(), None),
     ]
 
 
+def test_a_listing_of_attachments_that_breaks_off_is_marked(spark):
+    nesting = "Content-Type: multipart/mixed; boundary={0}\n\n--{0}\n"
+    endless = "".join(map(nesting.format, range(2000)))
+    ((*_, checksum, error),) = rows_of(messages.attachments(raw_frame(spark, [endless.encode()])))
+    assert checksum is None and "RecursionError" in error
+
+
+def test_address_book(spark, tiny_limits):
+    encoded = "=?utf-8?q?Ann_?= =?utf-8?q?Lee?="
+    raws = [
+        make_mail('"Lee,\n  Ann" <Ann+x@x.test.>', "Team: o'é@x.test (at (a, b) work);, Robot <>"),
+        make_mail("Ann Lee <ann+x@x.test>", '"z@x.test <q>" <bob@x.test>', Cc="A <ann+x@x.test>"),
+        make_mail(None, f"{encoded} <al@x.test>", Bcc='"B \\"é\\"" <bob@x.test>'),
+        b"To: Z\xff <z@x.test>\nto: Y <z@x.test>, nobody\n\nCc: body@x.test",
+        b"",
+    ]
+    files = raw_frame(spark, raws)
+    assert sorted(rows_of(address_book(files.union(files), "file_id"))) == [
+        ("al@x.test", 1, "Ann Lee", "ann+x@x.test"),
+        ("ann+x@x.test", 2, "Ann Lee", "ann+x@x.test"),
+        ("bob@x.test", 2, 'B "é"', "bob@x.test"),
+        ("o'é@x.test", 1, None, "o'é@x.test"),
+        ("z@x.test", 1, "Y", "z@x.test"),
+    ]
+
+
+def test_the_stored_address_book_agrees_with_the_standard_library(spark, tables_dir):
+    files = {row[0]: row[4] for row in stored_rows(tables_dir, "eml_files")}
+    assert_rows(reports.address_book(spark, tables_dir), mail.address_book(files.values()))
+
+
 def test_digests_are_split_into_members(spark):
     rule = "\n\n" + "-" * 30 + "\n\n"
     members = [
@@ -207,7 +241,7 @@ def test_digests_are_split_into_members(spark):
         multipart(PLAIN, ATTACHED_MAIL),
         multipart("\nFrom: three@x\nSubject: Third\n\ngamma", subtype="digest"),
     ]
-    split = split_digests(raw_frame(spark, raws)).drop("date_header", "to_addrs")
+    split = split_digests(raw_frame(spark, raws)).drop("date_header", "to_addrs", "parse_error")
     assert sorted(rows_of(split)) == [
         (0, 0, "mailbox", "ann@x.test", "Digest intro From me still intro"),
         (0, 1, "digest", "one@x", "First alpha"),
@@ -219,6 +253,13 @@ def test_digests_are_split_into_members(spark):
     ]
 
 
+def test_lines_that_only_resemble_headers_neither_make_nor_hide_a_member(spark):
+    quote = "-----Original Message-----\nFrom: quoted@x\nSubject: Old\n\ntext"
+    body = f"{quote}\n\nPlace: here\nAgenda: none\n\nFrom: one@x\nDate: now\n\nalpha"
+    split = split_digests(raw_frame(spark, [make_mail(body=body)]))
+    assert_rows(split.select("member_no", "from_addrs"), [(0, "ann@x.test"), (1, "one@x")])
+
+
 def test_stored_mail_and_pages_agree_with_the_standard_library(spark, tables_dir):
     files = {row[0]: Mail(row[4]) for row in stored_rows(tables_dir, "eml_files")}
     assert_rows(

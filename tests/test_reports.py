@@ -28,6 +28,7 @@ from mailscope.sources import delimited
 from mailscope.sources.tables import read_table, table_path
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.frames import frame, plan_of
+from tests.support.topic_quality import TopicQuality
 
 STATED_REPORTS = {
     mail.clean_body_text: mail_sql.CLEANED_DOCUMENTS,
@@ -66,6 +67,7 @@ STATED_REPORTS = {
     terms.term_cooccurrence: terms_sql.TERM_COOCCURRENCE,
     terms.monthly_distinctive_terms: terms_sql.MONTHLY_DISTINCTIVE_TERMS,
     terms.central_sender_terms: terms_sql.CENTRAL_SENDER_TERMS,
+    terms.search_archive: terms_sql.BEST_MATCHES,
 }
 
 ADDRESSES = [
@@ -206,6 +208,21 @@ def test_sender_topics_cover_every_sender_of_weighted_mail(spark, awkward_dir):
     assert all(0.05 <= share <= 1 and len(top_terms) == 10 for *_, share, top_terms in rows)
 
 
+@pytest.mark.parametrize(
+    "name", ["topic_words", "topics_from_counts", "message_topic_mix", "choose_topic_count"]
+)
+def test_topics_of_themed_mail_are_good_and_leave_nothing_cached(spark, themed_dir, name):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    getattr(TopicQuality(themed_dir), name)(rows_of(REPORTS[name](spark, themed_dir)))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_second_run_leaves_each_dated_message_on_disk_once(spark, tables_dir, tmp_path):
+    for _ in range(2):
+        returned = messages.dated_message_table(spark, tables_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/*").select(*returned.columns), rows_of(returned))
+
+
 def test_the_readme_lists_every_report():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     section = readme.partition("### Reports")[2].partition("### Streams")[0]

@@ -61,3 +61,15 @@ def test_hot_keys_beyond_the_broadcast_bound_lose_no_rows(spark, tiny_limits, mo
     members = [(n % 5, n) for n in range(100)]
     summarised = skew.with_group_summary(frame(spark, "team int, n int", members), "team", "n")
     assert_rows(summarised, [(team, n, team, 20) for team, n in members])
+
+
+def test_children_are_numbered_through_all_partitions(spark, separate_partitions):
+    families = spark.range(0, 600, 2).selectExpr(
+        "id", "transform(sequence(-1, id % 5 - 1), n -> named_struct('child', n)) AS entries"
+    )
+    rows, children = tables.with_numbered_children(
+        families.repartition(3).orderBy("id"), "row_no", "entries", "child_no"
+    )
+    assert_rows(rows.select("row_no", "id"), enumerate(range(0, 600, 2)))
+    in_order = [(n // 2, n, child) for n in range(0, 600, 2) for child in range(n % 5)]
+    assert_rows(children, [(number, *child) for number, child in enumerate(in_order)])

@@ -7,7 +7,12 @@ import pytest
 
 from mailscope.operators import terms
 from mailscope.operators.tokens import Lexicon, prepare_tokens
-from mailscope.operators.vocabulary import build_corpus, build_vocabulary, term_statistics
+from mailscope.operators.vocabulary import (
+    build_corpus,
+    build_vocabulary,
+    stop_word_effects,
+    term_statistics,
+)
 from mailscope.session import temporary_settings
 from mailscope.sources.words import read_lexicon
 from tests.support.compare import assert_rows, rows_of
@@ -104,3 +109,12 @@ def test_frequent_tokens_among_more_words_than_counters(spark):
     assert {word for word, count in counts.items() if count >= 0.001 * total} <= found.keys()
     assert all(counts[word] >= 0.0005 * total >= abs(n - counts[word]) for word, n in found.items())
     assert terms.frequent_tokens(tokens.where("size(words) = 0")).count() == 0
+
+
+def test_added_stop_words_make_room_for_other_terms(spark):
+    texts = frame(spark, "message string", [("the ant ant ant bee bee cat dog",), (None,)])
+    added = frame(spark, "word string", [("ANT",), ("ant",), (" bee",), (None,)])
+    assert_rows(
+        stop_word_effects(texts, Lexicon.build(spark), added, size=2),
+        [("ant", 3, 0, None, "stopped"), ("bee", 2, 1, 0, "kept"), ("cat", 1, None, 1, "entered")],
+    )
