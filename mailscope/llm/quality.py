@@ -1,7 +1,7 @@
 """Score the quality of texts as bags of passages, with an ``AttentionNetwork``.
 
-Every passage of a text is described by what it is made of and by how much of it repeats. Neither
-depends on the language. The network learns from the labels of whole texts which passages matter.
+Every passage of a text is described by its kinds of characters, its hashed words and their
+lengths, and how much of it repeats. The labels of whole texts show which passages matter.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _CLASS_OF_BYTE = bytes(
 _LENGTH_CLASSES = (2, 3, 4, 6, 9, 14, 25)
 # Words and phrases of these lengths are checked for repeats.
 _PHRASE_WORDS = (1, 2, 5)
-_FEATURES = len(_BYTE_CLASSES) + len(_LENGTH_CLASSES) + len(_PHRASE_WORDS) + 3
+_WORD_BUCKETS = 64
+_FEATURES = len(_BYTE_CLASSES) + len(_LENGTH_CLASSES) + _WORD_BUCKETS + len(_PHRASE_WORDS) + 3
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,11 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text_of = owners_of(per_text)
     skipped = joined_ranges(0, per_text) * words.counts[text_of] // per_text[text_of]
     bounds = np.append(words.offsets[text_of] + skipped, words.offsets[-1])
-    sizes = np.diff(bounds)
+    sizes, hashes = np.diff(bounds), words.hashes()
 
     byte_classes = np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8)
     length_classes = np.searchsorted(_LENGTH_CLASSES, words.lengths, side="right")
-    repeats = [reduce_segments(np.add, each, bounds) for each in _repeats(words, sizes)]
+    repeats = [reduce_segments(np.add, each, bounds) for each in _repeats(words, hashes, sizes)]
     shares = np.column_stack(
         [
             _shares(byte_classes, np.diff(words.bounds[bounds]), len(_BYTE_CLASSES) + 1),
@@ -105,7 +106,8 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             sizes / PASSAGE_WORDS,
         ]
     )
-    return np.sqrt(shares), offsets_of(per_text)
+    vocabulary = _shares(hashes.view(np.int64) & (_WORD_BUCKETS - 1), sizes, _WORD_BUCKETS)
+    return np.hstack([np.sqrt(shares), vocabulary]), offsets_of(per_text)
 
 
 def _bags(texts: list[bytes]) -> list[np.ndarray]:
@@ -120,9 +122,9 @@ def _shares(classes: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     return counts / np.maximum(sizes, 1)[:, None]
 
 
-def _repeats(words: Words, passage_sizes: np.ndarray) -> list[np.ndarray]:
+def _repeats(words: Words, hashes: np.ndarray, passage_sizes: np.ndarray) -> list[np.ndarray]:
     """For each word, whether it recurs in its passage, and its phrases anywhere in its text."""
-    hashes, flags = words.hashes(), []
+    flags = []
     for size in _PHRASE_WORDS:
         scopes = passage_sizes if size == 1 else words.counts
         starts = words.window_starts(size)

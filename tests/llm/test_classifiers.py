@@ -87,6 +87,16 @@ def test_quality_of_unseen_texts(spark, quality_model):
     assert sum(attention) == pytest.approx(1) and attention[3] > 0.5
 
 
+def test_quality_can_depend_on_the_words_alone(spark):
+    rng = random.Random(18)
+
+    def text(good):
+        return " ".join(rng.choices(["kalo", "mira", "suvo", "dort" if good else "trod"], k=150))
+
+    model = labelled(spark, fit_quality, "quality", [(text(n % 2), n % 2) for n in range(60)])
+    assert (model.chances([text(good).encode() for good in (0, 1)]) > 0.7).tolist() == [False, True]
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "default"), [(fit_toxicity, toxicity, 0), (fit_quality, quality, 1)]
 )
