@@ -33,14 +33,13 @@ from mailscope.llm.voronoi import (
 from mailscope.operators.tables import top_rows
 from mailscope.session import Limit
 
-# One task compares about this many queries with about this many candidates.
+# One task compares at most about this many queries with this many candidates.
 TILE_QUERIES = Limit("spark.mailscope.tileQueries", 8192)
 TILE_CANDIDATES = Limit("spark.mailscope.tileCandidates", 16384)
 # Bounds the sample, the summaries and the table of routes, which has a row per pair of pivots.
 MAX_PIVOTS = 512
 
 _SAMPLE_PER_PIVOT = 16
-_MIN_TILE_CANDIDATES = 256
 _SCORES_PER_STEP = 1 << 20
 # Inner products of shorter vectors fit in 64 bits; those below the second limit also in a double.
 _MAX_LENGTH = 3e9
@@ -155,14 +154,13 @@ def _plan_routes(
 
     between, groups, routes = distances(pivots, pivots), [], []
     max_queries, max_candidates = TILE_QUERIES.get(spark), TILE_CANDIDATES.get(spark)
-    cores = spark.sparkContext.defaultParallelism
-    for group, members in enumerate(group_cells(between, query_cells, max_queries)):
+    per_core = math.ceil(query_cells.sizes.sum() / spark.sparkContext.defaultParallelism)
+    for group, members in enumerate(group_cells(between, query_cells, min(per_core, max_queries))):
         needed = needed_from(members, between, query_cells, closest)
         senders = np.flatnonzero(needed <= candidate_cells.radii).tolist()
         load = int(candidate_cells.sizes[senders].sum())
         parts = math.ceil(query_cells.sizes[members].sum() / max_queries)
-        slices = max(math.ceil(load / max_candidates), min(load // _MIN_TILE_CANDIDATES, cores))
-        tiling = {"group": group, "parts": parts, "slices": slices}
+        tiling = {"group": group, "parts": parts, "slices": math.ceil(load / max_candidates)}
         groups += [{"cell": cell, **tiling} for cell in members]
         routes += [{"cell": cell, "min_distance": needed[cell], **tiling} for cell in senders]
     return tuple(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (groups, routes))
