@@ -44,7 +44,8 @@ def text_function(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts, *others):
+    @F.arrow_udf(spark_type)
+    def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
         chunks = (
             compute(utf8(texts[rows]), *(column[rows] for column in others))
             for rows in text_slices(texts, chunk_bytes)
@@ -52,7 +53,7 @@ def text_function(
         results = [pa.array(values, arrow_type) for values in chunks]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)
+    return lambda text, *others: apply(F.coalesce(text, F.lit("")), *others)
 
 
 def map_batches(

@@ -44,7 +44,7 @@ from mailscope.session import Limit
 WINDOW_WORDS = 10
 # Benchmark text up to this size is broadcast at once, as an index about fifty times as large.
 # A larger benchmark is cut into parts of this size, with one pass over the corpus for each.
-BENCHMARK_BYTES = Limit("spark.mailscope.benchmarkBytes", 4 << 20)
+BENCHMARK_BYTES = Limit("spark.mailscope.benchmarkBytes", 2 << 20)
 
 _FINDINGS = "struct<n_words: bigint, ranges: array<array<int>>, items: array<string>>"
 

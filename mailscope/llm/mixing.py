@@ -26,8 +26,8 @@ from mailscope.llm.tables import (
     whole_text,
     with_running_total,
 )
-from mailscope.llm.words import WORD_PATTERN
 
+_WORD = r"[^\x20\x09-\x0D]+"
 # Decimal sums are exact, so the result does not depend on where the blocks are cut.
 _COPIES = "decimal(24, 15)"
 
@@ -65,14 +65,11 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     without words has the target 0 and gives nothing. Rows that agree in id, source and text are
     drawn as one, and each gets the same number of copies.
     """
-    return _draw(documents, recipe).select(
-        "key.doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.col("copies")).alias("taken"),
-        "source",
-        F.explode(F.array_repeat("copies", F.col("rows").cast("int"))).alias("copies"),
+    sized = _sized(documents)
+    drawn = store(_draw(sized, recipe).select("key", "source_size", "target", "copies"), "mix")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return sized.join(drawn, "key").select(
+        "key.doc_id", "size", "source_size", "target", taken, "source", "copies"
     )
 
 
@@ -81,21 +78,24 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     An input column of that name is replaced.
     """
-    taken = _draw(documents, recipe).where(F.col("copies") > 0).select("key", "copies")
+    taken = _draw(_sized(documents), recipe).where(F.col("copies") > 0).select("key", "copies")
     rows = keyed_rows(documents, "source").join(broadcast_if_small(store(taken, "mix")), "key")
     copies = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select(
-        "row.*"
-    )
+    row = F.col("row").withField("copy_no", F.col("copy_no"))
+    return copies.select(row.alias("row")).select("row.*")
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
+    return store(documents.select(row_key("source"), "source", size), "sizes")
 
 
-def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
+def _draw(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``copies`` of each distinct row."""
     # Unlike the source itself, this key is never null, and it sorts the null source last.
-    stratum = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("stratum")
-    size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size")
-    sized = documents.select(row_key("source"), "source", stratum, size)
-    units = store(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "sizes")
+    stratum = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+    distinct = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
+    units = store(distinct.withColumn("stratum", stratum), "units")
 
     words = F.col("size") * F.col("rows")
     order = [words, F.xxhash64(F.lit(recipe.seed), "key"), "key"]

@@ -65,10 +65,21 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "spans")
 
 
-def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """All documents, with every span replaced. Texts without one, null ones too, do not change."""
-    row = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans")))
-    return _with_spans(documents, policy).select(F.inline(F.array(row)))
+def sanitise(
+    documents: DataFrame, policy: Policy = Policy(), length_column: str | None = None
+) -> DataFrame:
+    """All documents, with every span replaced. Rows without one, null texts too, do not change.
+
+    If the documents have the ``length_column``, it gets the new length of each text that changes.
+    """
+    text = computed_once(replace_spans(F.col("row.text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column in documents.columns:
+        length = F.length("text").cast(documents.schema[length_column].dataType)
+        changed = F.size("spans") > 0
+        row = row.withField(length_column, F.when(changed, length).otherwise(row[length_column]))
+    masked = _with_spans(documents, policy).withColumn("text", text)
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:

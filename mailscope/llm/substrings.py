@@ -100,11 +100,10 @@ def _with_outcome(documents: DataFrame, window_words: int) -> DataFrame:
     places = parcels.groupBy("bucket").applyInArrow(
         lambda bucket: _repeats_in_bucket(window_words, bucket), _PLACES
     )
-    ranges = (
-        store(places, "repeats")
-        .groupBy(F.struct("doc_id", "content").alias("key"))
-        .agg(F.collect_set(F.array("start", F.col("start") + F.col("words"))).alias("ranges"))
-    )
+    # Storing the places first frees the parcels before anything else is shuffled.
+    by_row = store(places, "repeats").groupBy(F.struct("doc_id", "content").alias("key"))
+    bounds = F.array("start", F.col("start") + F.col("words"))
+    ranges = store(by_row.agg(F.collect_set(bounds).alias("ranges")), "ranges")
     outcome = text_function(_outcomes, _OUTCOME)("row.text", "ranges")
     return keyed_rows(documents).join(ranges, "key", "left").select("row", outcome.alias("outcome"))
 

@@ -10,8 +10,6 @@ import numpy as np
 from mailscope.llm.segments import joined_ranges, offsets_of
 
 WHITESPACE = b" \t\n\v\f\r"
-# A word between such white space, for Spark's own string functions.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
