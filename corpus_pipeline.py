@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailscope.llm.decontamination import decontaminate
 from mailscope.llm.mixing import mix_sources
@@ -42,11 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that disclose them. No row goes; ``n_chars`` is kept true."""
-    masked = sanitise(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    n_chars = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return masked.withColumn("n_chars", n_chars)
+    return sanitise(docs, length_column="n_chars")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
