@@ -44,6 +44,11 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.open_input_stream(location, None, buffer_size)
 
+    def open_seekable(self, path: str) -> pa.NativeFile:
+        """A file that can be read from any position."""
+        file_system, location = self._locate(path)
+        return file_system.open_input_file(location)
+
     def entries(self, folder: str) -> Iterator[dict]:
         """The files and folders directly inside a folder, less the known markers."""
         file_system, location = self._locate(folder)

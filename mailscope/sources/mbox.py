@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.scratch import stage
@@ -22,6 +22,7 @@ from mailscope.sources.listing import Storage, list_files
 RAW_TABLE_OPTIONS = {"maxRecordsPerFile": "50000", "parquet.enable.dictionary#raw_bytes": "false"}
 
 _READ_BYTES = 1 << 20
+_MIN_PIECE_BYTES = 64
 _CHUNK_BYTES = 8 << 20
 _MIN_BYTES_PER_TASK = 256 << 10
 _SPLIT_BYTES = 128 << 20
@@ -64,13 +65,58 @@ class Unpacked:
 def read_mbox(spark: SparkSession, path: str, *, loose: bool = False) -> Unpacked:
     """Unpack the mailboxes at or below ``path``, keyed by their ``path``.
 
-    Files named ``*.mbox`` are plain and all others gzip. Each file is streamed by its task,
-    through Arrow's file systems, so a mailbox need not fit in memory. With ``loose``, an
-    envelope line also starts a message where the empty line before it is missing.
+    Files named ``*.mbox`` are plain and all others gzip. Each file is streamed through Arrow's file
+    systems, so a mailbox need not fit in memory, and a large plain one is shared by many tasks.
+    With ``loose``, an envelope line also starts a message without an empty line before it.
     """
-    files = list_files(spark, path)
-    is_small = F.col("size") <= WHOLE_FILE_BYTES.get(spark)
-    return _unpack(files.where(is_small), files.where(~is_small), "path", loose)
+    files, limit = list_files(spark, path), WHOLE_FILE_BYTES.get(spark)
+    small, large = files.where(F.col("size") <= limit), files.where(F.col("size") > limit)
+    if large.isEmpty():
+        return _unpack(small, large.limit(0), "path", loose)
+    is_plain = F.col("path").endswith(".mbox")
+    pieces = _pieces(large.where(is_plain), max(limit, _MIN_PIECE_BYTES), loose)
+    small = small.unionByName(pieces, allowMissingColumns=True)
+    return _unpack(small, large.where(~is_plain), "path", loose)
+
+
+def _pieces(files: DataFrame, piece_bytes: int, loose: bool) -> DataFrame:
+    """Cut plain mailboxes at envelopes, into ``path``, ``start``, ``stop`` and ``first_no``."""
+
+    def one_per_task(rows: DataFrame) -> DataFrame:
+        return rows.repartition(max(rows.count(), 1))
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))).alias("start")
+    measured = one_per_task(files.select("path", starts)).mapInArrow(
+        partial(_measure, piece_bytes, loose), "path string, start long, stop long, messages long"
+    )
+    in_file = Window.partitionBy("path").orderBy("start")
+    earlier = F.sum("messages").over(in_file) - F.col("messages")
+    filled = stage(measured, "pieces").where(F.col("messages") > 0)
+    return one_per_task(filled.select("path", "start", "stop", earlier.alias("first_no")))
+
+
+def _measure(
+    piece_bytes: int, loose: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        with storage.open_seekable(piece["path"]) as file:
+            piece["stop"] = _next_envelope(file, piece["start"] + piece_bytes, loose)
+            piece["start"] = piece["start"] and _next_envelope(file, piece["start"], loose)
+        piece["messages"] = sum(1 for _ in split_messages(_chunks(storage, piece), loose))
+        yield pa.RecordBatch.from_pylist([piece])
+
+
+def _next_envelope(file: pa.NativeFile, position: int, loose: bool) -> int:
+    """Where the first envelope line from ``position`` on starts, or else where the file ends."""
+    envelopes = _LOOSE_ENVELOPE if loose else _STRICT_ENVELOPE
+    # An envelope is known by the line end, and the empty line, in the three bytes before it.
+    first, data = position - 3, b""
+    while first + len(data) < file.size():
+        data += file.read_at(max(len(data), _READ_BYTES), first + len(data))
+        if found := envelopes.search(data, 2):
+            return first + found.start() + 1
+    return file.size()
 
 
 def unpack_column(table: DataFrame, key: str, gzip_column: str, *, loose: bool = False) -> Unpacked:
@@ -113,11 +159,13 @@ def _unpack(small: DataFrame, large: DataFrame, key: str, loose: bool) -> Unpack
     return Unpacked(messages, unreadable, size_bytes)
 
 
-def _chunks(storage: Storage, batch: pa.RecordBatch, row: int) -> Iterator[bytes]:
-    """The uncompressed bytes of one mailbox, a few megabytes at a time."""
-    (mailbox,) = batch.slice(row, 1).to_pylist()
+def _chunks(storage: Storage, mailbox: dict) -> Iterator[bytes]:
+    """The uncompressed bytes of one mailbox, or of a piece of one, a few megabytes at a time."""
     if "content" in mailbox:
         stored, plain = io.BytesIO(mailbox["content"]), False
+    elif (stop := mailbox.get("stop")) is not None:
+        start = mailbox["start"]
+        stored, plain = storage.open_seekable(mailbox["path"]).get_stream(start, stop - start), True
     else:
         path = mailbox["path"]
         stored, plain = storage.open(path, _READ_BYTES), path.endswith(".mbox")
@@ -127,14 +175,19 @@ def _chunks(storage: Storage, batch: pa.RecordBatch, row: int) -> Iterator[bytes
             yield chunk
 
 
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    return (mailbox.as_py() for mailbox in batch.to_struct_array())
+
+
 def _check(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     outcome = pa.struct([("size", pa.int64()), ("error", pa.string())])
     storage = Storage()
     for batch in batches:
         outcomes = []
-        for row in range(batch.num_rows):
+        for mailbox in _one_by_one(batch):
             try:
-                outcomes.append({"size": sum(map(len, _chunks(storage, batch, row)))})
+                known_size = mailbox.get("stop") and mailbox["stop"] - mailbox["start"]
+                outcomes.append({"size": known_size or sum(map(len, _chunks(storage, mailbox)))})
             except _DAMAGE as error:
                 outcomes.append({"error": str(error)})
         columns = [batch[key], *pa.array(outcomes, outcome).flatten()]
@@ -145,10 +198,10 @@ def _split(key: str, loose: bool, batches: Iterator[pa.RecordBatch]) -> Iterator
     storage = Storage()
     for batch in batches:
         found, size = [], 0
-        for row in range(batch.num_rows):
+        for row, mailbox in enumerate(_one_by_one(batch)):
             try:
-                messages = split_messages(_chunks(storage, batch, row), loose)
-                for msg_no, message in enumerate(messages):
+                messages = split_messages(_chunks(storage, mailbox), loose)
+                for msg_no, message in enumerate(messages, mailbox.get("first_no") or 0):
                     if size >= _CHUNK_BYTES:
                         yield _message_rows(key, batch[key], found)
                         found, size = [], 0

@@ -1,6 +1,7 @@
 """All mailboxes in this file, the damaged included, are made up for the tests."""
 
 import gzip
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -64,6 +65,13 @@ def test_mailbox_files(spark, tmp_path, either_plan):
     assert reported == ["checksum.gz", "cut.gz", "uncompressed.gz"]
 
 
+def test_a_large_plain_mailbox_is_shared_by_many_tasks(spark, tmp_path, tiny_limits):
+    data = b"".join(random.Random(3).choices([*PIECES, b"\nFrom d\nTo: y\n"], k=300))
+    messages = read_mbox(spark, write_files(tmp_path, {"a.mbox": data})).messages
+    assert sorted(rows_of(messages.drop("path"))) == list(enumerate(split_mailbox(data)))
+    assert messages.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_one_large_mailbox_is_spread_over_all_cores(spark):
     box = gzip.compress(make_mailbox([make_mail(body="x" * 2000 + "\n")] * 10_000), 1)
     unpacked = unpack_column(frame(spark, "box int, data binary", [(1, box)]), "box", "data")
