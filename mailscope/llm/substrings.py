@@ -10,15 +10,17 @@ al., 2013), which moves about three words per word instead of thirteen. Each buc
 windows by their own words, so no hash collision can remove anything.
 
 Two measures keep buckets even. Phrases that are common in the corpus rank last, so they hardly ever
-become minimisers. And of equal super-k-mers in one chunk only the earliest document's travel.
+become minimisers. And of equal super-k-mers in one chunk only the earliest document's travel. A
+bucket that is crowded all the same is not held in memory: its windows are dealt out again, singly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,8 @@ WINDOW_WORDS = 13
 BUCKET_BYTES = Limit("spark.mailscope.bucketBytes", 6 << 20)
 
 _MINIMISER_WORDS = 3
+# Parcels take about 1.5 times the bytes of their text. A bucket is crowded above this many times.
+_CROWDED = 2.5
 # Text that is counted, or combined and compressed into parcels, in one go.
 _PARCEL_CHUNK_BYTES = 8 << 20
 # A phrase counts as common wherever it occurs this often in a chunk; the commonest are ranked last.
@@ -62,7 +66,8 @@ _MAX_COMMON_PHRASES = 1 << 16
 
 # Where a run of words lies: in which row, from which word on, and over how many.
 _PLACE = np.dtype([("doc_id", "<i8"), ("content", "<i8"), ("start", "<i4"), ("words", "<i4")])
-_PLACES = "doc_id bigint, content bigint, start int, words int"
+# Places that repeat, and places with their ``text`` that a crowded bucket hands on.
+_PLACES = "doc_id bigint, content bigint, start int, words int, text string"
 # A parcel without super-k-mers holds places that are already known to repeat.
 _PARCELS = "bucket bigint, places binary, super_kmers binary"
 _OUTCOME = "struct<n_words: bigint, n_removed: bigint, ranges: array<array<int>>, text: string>"
@@ -94,20 +99,33 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
 def _with_outcome(documents: DataFrame, window_words: int) -> DataFrame:
     require_count("window_words", window_words, minimum=1)
     named = ids_and_texts(documents).where(F.col("doc_id").isNotNull())
-    texts = named.select(row_key(), "text").select("key.*", "text")
-    dealer = _Dealer(window_words, *_census(texts, min(window_words, _MINIMISER_WORDS)))
-    parcels = map_texts(texts, dealer.parcels, _PARCELS, _PARCEL_CHUNK_BYTES)
-    places = parcels.groupBy("bucket").applyInArrow(
-        lambda bucket: _repeats_in_bucket(window_words, bucket), _PLACES
-    )
-    # Storing the places first frees the parcels before anything else is shuffled.
-    by_row = store(places, "repeats").groupBy(F.struct("doc_id", "content").alias("key"))
+    texts = named.select(row_key(), "text").select("key.*", F.lit(0).alias("start"), "text")
+    places = _repeated_places(texts, window_words, min(window_words, _MINIMISER_WORDS))
+    by_row = places.groupBy(F.struct("doc_id", "content").alias("key"))
     bounds = F.array("start", F.col("start") + F.col("words"))
     ranges = store(by_row.agg(F.collect_set(bounds).alias("ranges")), "ranges")
     outcome = text_function(_outcomes, _OUTCOME)("row.text", "ranges")
     return keyed_rows(documents).join(ranges, "key", "left").select("row", outcome.alias("outcome"))
 
 
+def _repeated_places(texts: DataFrame, window_words: int, phrase_words: int) -> DataFrame:
+    """Where windows repeat, among texts that each begin at the word ``start`` of some row."""
+    dealer = _Dealer(window_words, phrase_words, *_census(texts, phrase_words))
+    can_split = phrase_words < window_words
+    max_bytes = _CROWDED * BUCKET_BYTES.get(texts.sparkSession) if can_split else math.inf
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _settle_bucket(window_words, max_bytes, batches)
+
+    parcels = map_texts(texts, dealer.parcels, _PARCELS, _PARCEL_CHUNK_BYTES)
+    places = store(parcels.groupBy("bucket").applyInArrow(settle, _PLACES), "places")
+    handed_on = places.where(F.col("text").isNotNull())
+    if handed_on.count() == 0:
+        return places
+    later = _repeated_places(handed_on, window_words, window_words)
+    return places.where(F.col("text").isNull()).union(later)
+
+
 def _census(texts: DataFrame, phrase_words: int) -> tuple[int, np.ndarray]:
     """The number of buckets that the corpus needs, and a hash filter of its commonest phrases."""
     count = partial(_count_phrases, phrase_words)
@@ -138,6 +156,7 @@ class _Dealer:
     """Cuts texts into super-k-mers and packs those of each bucket into one parcel."""
 
     window_words: int
+    phrase_words: int
     buckets: int
     common: np.ndarray
 
@@ -166,9 +185,9 @@ class _Dealer:
 
     def _cut_chunk(self, chunk: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The super-k-mers of the chunk's distinct rows, with their places and buckets."""
-        chunk = chunk.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        firsts = run_offsets(chunk["doc_id"].to_numpy(), chunk["content"].to_numpy())[:-1]
-        chunk = chunk.take(firsts)
+        key = "doc_id", "content", "start"
+        chunk = chunk.sort_by([(name, "ascending") for name in key])
+        chunk = chunk.take(run_offsets(*(chunk[name].to_numpy() for name in key))[:-1])
         steps = (self._cut(chunk[rows]) for rows in text_slices(chunk["text"]))
         lists, places, buckets = zip(*steps)
         strings = [string for each in lists for string in each]
@@ -187,38 +206,47 @@ class _Dealer:
         places = np.empty(len(firsts), _PLACE)
         places["doc_id"] = chunk["doc_id"].to_numpy()[rows]
         places["content"] = chunk["content"].to_numpy()[rows]
-        places["start"] = starts - words.offsets[rows]
+        places["start"] = chunk["start"].to_numpy()[rows] + starts - words.offsets[rows]
         places["words"] = np.diff(firsts, append=len(windows)) + self.window_words - 1
         buckets = scramble(minimisers[firsts]) % np.uint64(self.buckets)
         return words.phrases(starts, starts + places["words"]), places, buckets
 
     def _minimisers(self, hashes: np.ndarray) -> np.ndarray:
         """The lowest rank of a phrase in the window from each word on."""
-        phrase_words = min(self.window_words, _MINIMISER_WORDS)
-        phrases = window_hashes(hashes, phrase_words)
+        phrases = window_hashes(hashes, self.phrase_words)
         ranks = phrases >> np.uint64(1)
         ranks[may_contain(self.common, phrases)] |= np.uint64(1 << 63)
         lowest = ranks[: max(len(hashes) - self.window_words + 1, 0)].copy()
-        for step in range(1, self.window_words - phrase_words + 1):
+        for step in range(1, self.window_words - self.phrase_words + 1):
             np.minimum(lowest, ranks[step : step + len(lowest)], out=lowest)
         return lowest
 
 
-def _repeats_in_bucket(window_words: int, parcels: pa.Table) -> pa.Table:
-    """The places of a bucket's windows that also occur in an earlier document."""
+def _settle_bucket(
+    window_words: int, max_bytes: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The places of a bucket's windows that also occur in an earlier document, or, once its parcels
+    pass ``max_bytes``, all of its super-k-mers."""
     decompress = zstandard.ZstdDecompressor().decompress
-    found, places, strings = [], [], []
-    for packed_places, packed_strings in zip(parcels["places"], parcels["super_kmers"]):
-        unpacked = np.frombuffer(decompress(packed_places.as_py()), _PLACE)
-        if packed_strings.is_valid:
-            places.append(unpacked)
-            strings.append(decompress(packed_strings.as_py()))
-        else:
-            found.append(unpacked)
-    if places:
-        found.append(_later_windows(window_words, places, strings))
-    found = np.concatenate(found)
-    return pa.table({name: np.ascontiguousarray(found[name]) for name in _PLACE.names})
+    held, size = [], 0
+    for parcel in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        _, packed_places, packed_strings = parcel.as_py().values()
+        places = np.frombuffer(decompress(packed_places), _PLACE)
+        if packed_strings is None:
+            yield _place_rows(places)
+            continue
+        held.append((places, decompress(packed_strings)))
+        size += len(packed_places) + len(packed_strings)
+        while held and size > max_bytes:
+            yield _place_rows(*held.pop())
+    if held:
+        yield _place_rows(_later_windows(window_words, *zip(*held)))
+
+
+def _place_rows(places: np.ndarray, strings: bytes | None = None) -> pa.RecordBatch:
+    columns = {name: np.ascontiguousarray(places[name]) for name in _PLACE.names}
+    texts = pa.nulls(len(places)) if strings is None else pa.array(strings.split(b"\n"))
+    return pa.record_batch({**columns, "text": texts.cast(pa.string(), safe=False)})
 
 
 def _later_windows(size: int, places: Sequence[np.ndarray], strings: Sequence[bytes]) -> np.ndarray:

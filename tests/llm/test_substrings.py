@@ -48,6 +48,22 @@ def test_removed_words_match_brute_force(spark, size, bucket_bytes):
         assert_matches_brute_force(spark, corpus(random.Random(bucket_bytes)), size)
 
 
+def test_a_crowded_bucket_is_dealt_out_again(spark, monkeypatch):
+    rng, phrase_lengths, census = random.Random(6), [], substrings._census
+    rows = [(n, f"{prose(rng, 12)} {'the same old line ' * 3}{prose(rng, 12)}") for n in range(300)]
+    rows += [(1000 + n, f"new {text}") for n, text in rows[::7]]
+
+    def blind_census(texts, phrase_words):
+        phrase_lengths.append(phrase_words)
+        buckets, common = census(texts, phrase_words)
+        return buckets, 0 * common
+
+    monkeypatch.setattr(substrings, "_census", blind_census)
+    with temporary_settings(spark, {BUCKET_BYTES.key: "2000"}):
+        assert_matches_brute_force(spark, rows, 13)
+    assert phrase_lengths == [3, 13]
+
+
 def test_very_long_texts(spark):
     rng = random.Random(4)
     text = prose(rng, 100_000)
