@@ -128,13 +128,12 @@ def _study(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
 
     per_entity = mentions.groupBy("entity").agg(F.count_distinct("content").alias("with_entity"))
     per_term = postings.groupBy("term").agg(F.count("*").alias("with_term"))
-    pairs = balanced_join(
-        pairs, store(per_entity, "entities"), ["entity"], load="with_entity", spread_by="term"
-    )
-    pairs = balanced_join(
-        pairs, store(per_term, "terms"), ["term"], load="with_term", spread_by="entity"
-    )
-    above = store(_above_threshold(pairs, documents.count(), policy), "disclosures")
+    counted = pairs
+    for counts, key, other in (per_entity, "entity", "term"), (per_term, "term", "entity"):
+        per_key = store(counts.join(pairs.groupBy(key).count(), key), "counts")
+        joined = balanced_join(counted, per_key, [key], load="count", spread_by=other)
+        counted = joined.drop("count")
+    above = store(_above_threshold(counted, documents.count(), policy), "disclosures")
     return store(_with_replacements(above, policy), "revealing"), postings
 
 
