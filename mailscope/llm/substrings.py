@@ -56,8 +56,8 @@ WINDOW_WORDS = 13
 BUCKET_BYTES = Limit("spark.mailscope.bucketBytes", 6 << 20)
 
 _MINIMISER_WORDS = 3
-# Parcels take about 1.5 times the bytes of their text. A bucket is crowded above this many times.
-_CROWDED = 2.5
+# Super-k-mers take about 3 times the bytes of their text; a crowded bucket, over this many times.
+_CROWDED = 5
 # Text that is counted, or combined and compressed into parcels, in one go.
 _PARCEL_CHUNK_BYTES = 8 << 20
 # A phrase counts as common wherever it occurs this often in a chunk; the commonest are ranked last.
@@ -225,8 +225,8 @@ class _Dealer:
 def _settle_bucket(
     window_words: int, max_bytes: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The places of a bucket's windows that also occur in an earlier document, or, once its parcels
-    pass ``max_bytes``, all of its super-k-mers."""
+    """The places of a bucket's windows that also occur in an earlier document, or all of its
+    super-k-mers if they pass ``max_bytes``."""
     decompress = zstandard.ZstdDecompressor().decompress
     held, size = [], 0
     for parcel in chain.from_iterable(batch.to_struct_array() for batch in batches):
@@ -235,8 +235,9 @@ def _settle_bucket(
         if packed_strings is None:
             yield _place_rows(places)
             continue
-        held.append((places, decompress(packed_strings)))
-        size += len(packed_places) + len(packed_strings)
+        strings = decompress(packed_strings)
+        held.append((places, strings))
+        size += len(strings)
         while held and size > max_bytes:
             yield _place_rows(*held.pop())
     if held:
