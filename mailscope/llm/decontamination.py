@@ -57,6 +57,9 @@ def find_contamination(
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``hit_ranges`` (pairs of word positions from 0, end
     exclusive) and ``items``, the distinct ids of the items found, sorted as strings. An item
     without an id hits words like any other but is not listed.
+
+    A null text has no words. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     found = _with_findings(ids_and_texts(documents), benchmark, window_words)
     n_hit = F.aggregate("found.ranges", F.lit(0).cast("long"), lambda n, hit: n + hit[1] - hit[0])

@@ -64,6 +64,9 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     ``taken`` with repeats, ``source`` and ``copies``. Null is a source like any other. A source
     without words has the target 0 and gives nothing. Rows that agree in id, source and text are
     drawn as one, and each gets the same number of copies.
+
+    A null text has the size 0. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     sized = _sized(documents)
     drawn = store(_draw(sized, recipe).select("key", "source_size", "target", "copies"), "mix")

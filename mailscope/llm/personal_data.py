@@ -60,6 +60,9 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     A span has a ``start``, an ``end``, a ``kind``, the ``entity`` or term, and its ``replacement``.
     Spans are ordered by the policy's kinds, then terms, and within a kind by start. Identifiers of
     different kinds may overlap; a term overlaps nothing.
+
+    A null text has no spans. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     found = _with_spans(documents.select("doc_id", "text"), policy)
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "spans")

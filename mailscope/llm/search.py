@@ -67,6 +67,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     A row takes no part if its id, its vector or a component is null, or if the vector's length
     passes 3e9, where scores could overflow. Missing components count as 0. An id that occurs twice
     stands for the least of its vectors.
+
+    If either table is empty, so is the result. Other columns are ignored, whatever their names.
     """
     require_count("k", k, minimum=1)
     queries, candidates = _usable(queries), _usable(candidates)

@@ -96,6 +96,9 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
 
     A span has a ``start`` and an exclusive ``end`` in code points, and a ``kind``. Whatever the
     rules match is reported. The network adds spans of the kind ``model``, with a ``probability``.
+
+    A null text has no spans. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     spans = text_function(scanner.spans, _SPANS)("text")
     return ids_and_texts(documents).select("doc_id", spans.alias("spans"))

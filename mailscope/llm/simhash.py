@@ -45,6 +45,9 @@ def near_duplicate_classes(
     """Return ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id in the row's class.
 
     Rows without an id link others as usual. A class that has only such rows has a null id.
+
+    A null text has no words. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     prints = _fingerprinted(documents, shingle_words)
     classes = store(_classes(prints, max_distance), "classes")

@@ -80,6 +80,9 @@ def find_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     0, end exclusive) and ``kept_text``, in which the white space around the cuts is unchanged.
     Repeats within a document stay, as do those between rows of the same id. A row without an id is
     neither earlier nor later than any other, so it neither loses words nor makes others lose them.
+
+    A null text has no words. Every row gives one row, repeated or not, and an empty table none.
+    Other columns are ignored, whatever their names.
     """
     return _with_outcome(ids_and_texts(documents), window_words).select(
         "row.doc_id",

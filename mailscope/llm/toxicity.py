@@ -91,7 +91,11 @@ def fit_toxicity(
 
 
 def toxicity(model: ToxicityModel | None, text: Column | str) -> Column:
-    """The chance, from 0 to 1, that a text is toxic. Without a model it is 0."""
+    """The chance, from 0 to 1, that a text is toxic. Without a model it is 0.
+
+    The score depends on the whole text and on nothing else, so equal texts tie. A null text is
+    scored as an empty one, all of whose features are 0.
+    """
     return F.lit(0.0) if model is None else text_function(model.chances, "double")(text)
 
 
