@@ -1,7 +1,9 @@
 """Turn raw documents into a training mix: filter, deduplicate, decontaminate, sanitise and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. A null text counts
+as an empty one but stays null, repeated rows pass until the second stage keeps one of them, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
