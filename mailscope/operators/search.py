@@ -18,6 +18,8 @@ from mailscope.sources.tables import write_table
 # BM25's usual constants: how fast repeats of a term stop counting, and how much length counts.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# Up to this many terms go into the scan as a filter, which skips the row groups of other terms.
+_MAX_LITERAL_TERMS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,9 @@ class SearchIndex:
         wanted = asked.select("search_text", F.explode(F.array_distinct("words")).alias("term"))
         wanted = stage(wanted.join(terms, "term"), "searches")
 
+        few = wanted.select("term").distinct().take(_MAX_LITERAL_TERMS + 1)
+        if len(few) <= _MAX_LITERAL_TERMS:
+            postings = postings.where(F.col("term").isin([term for (term,) in few]))
         if wanted.count() <= LEXICON_WORDS.get(spark):
             hits = postings.join(F.broadcast(wanted), "term")
         else:

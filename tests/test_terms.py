@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from mailscope.operators import terms
+from mailscope.operators.search import SearchIndex
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.operators.vocabulary import (
     build_corpus,
@@ -118,3 +119,12 @@ def test_added_stop_words_make_room_for_other_terms(spark):
         stop_word_effects(texts, Lexicon.build(spark), added, size=2),
         [("ant", 3, 0, None, "stopped"), ("bee", 2, 1, 0, "kept"), ("cat", 1, None, 1, "entered")],
     )
+
+
+def test_a_search_reads_only_the_postings_of_its_terms(spark, tmp_path, either_plan):
+    index = SearchIndex(str(tmp_path), Lexicon.build(spark))
+    texts = ["ant bee", "bee cat", "the", "bee cat", None]
+    index.write(frame(spark, "msg_id bigint, message string", enumerate(texts)))
+    found = index.search(frame(spark, "search_text string", zip(["Ant-bee", "the", None] * 2)), n=2)
+    assert_rows(found.drop("score"), [("Ant-bee", 1, 0, 2), ("Ant-bee", 2, 1, 1)])
+    assert "PushedFilters: [In(term" in plan_of(found)
