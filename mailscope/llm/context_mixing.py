@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from mailscope.arguments import require_count
 from mailscope.llm.batches import map_batches, text_function, text_slices, utf8
 from mailscope.llm.mixer import Mixer
-from mailscope.llm.segments import offsets_of, owners_of, run_offsets
+from mailscope.llm.segments import offsets_of, run_offsets
 from mailscope.llm.tables import store
 from mailscope.llm.unigrams import LARGE_CHUNK_BYTES, tokens_of
 
@@ -52,6 +52,8 @@ _GATED_ORDERS = 3
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.uint16)
 _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 
+# A little more than a chunk, so that only a very long text is sorted in several stretches.
+_STRETCH_BYTES = LARGE_CHUNK_BYTES * 5 // 4
 _GRAMS_PER_SHARD = 100_000
 _GRAMS_PER_UPDATE = 1024
 _GRAMS_PER_STEP = 2048
@@ -93,27 +95,36 @@ def _spell(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
     return stream, offsets_of([len(text) + _MAX_ORDER for text in spelled])
 
 
-def _sorted_grams(stream: bytes, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each stretch of the stream: its distinct grams, their counts, and in that order the text
-    of every occurrence. Grams that end in a blank history are among them."""
+def _stretches(stream: bytes, offsets: np.ndarray) -> Iterator[tuple]:
+    """Cut the stream into stretches whose texts can be numbered in 16 bits. Yields the number of
+    each stretch's first text, followed by its ``_sorted_grams``."""
     lanes = np.ndarray(offsets[-1], "<u8", stream, strides=(1,))
-    cuts = {*range(0, len(lanes), LARGE_CHUNK_BYTES), *offsets[:: 1 << _ROW_BITS], len(lanes)}
+    cuts = {*range(0, len(lanes), _STRETCH_BYTES), *offsets[:: 1 << _ROW_BITS], len(lanes)}
     for start, stop in pairwise(sorted(cuts)):
         first_row = np.searchsorted(offsets, start, side="right") - 1
-        keys = lanes[start:stop] << np.uint64(_ROW_BITS)
-        keys |= owners_of(np.diff(offsets[first_row:].clip(start, stop))).view(np.uint64)
-        keys.sort()
-        rows = keys.astype(np.uint16) + np.int32(first_row)
-        keys >>= np.uint64(_ROW_BITS)
-        runs = run_offsets(keys)
-        yield keys[runs[:-1]].view(np.int64), np.diff(runs), rows
+        sizes = np.diff(offsets[first_row:].clip(start, stop))[: 1 << _ROW_BITS]
+        yield first_row, *_sorted_grams(lanes[start:stop], sizes)
+
+
+def _sorted_grams(lanes: np.ndarray, text_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct grams, the offsets of their occurrences, and the text of each occurrence.
+
+    Grams that end in a blank history are among them.
+    """
+    keys = lanes << np.uint64(_ROW_BITS)
+    keys |= np.repeat(np.arange(len(text_sizes), dtype=np.uint16), text_sizes)
+    keys.sort()
+    rows = keys.astype(np.uint16)
+    keys >>= np.uint64(_ROW_BITS)
+    runs = run_offsets(keys)
+    return keys[runs[:-1]].view(np.int64), runs, rows
 
 
 def _count_grams(batch: pa.RecordBatch) -> Iterator[tuple]:
     grams, counts = np.empty((2, 0), np.int64)
     for chunk in text_slices(batch["text"], LARGE_CHUNK_BYTES):
-        for more_grams, more_counts, _ in _sorted_grams(*_spell(utf8(batch["text"][chunk]))):
-            grams, counts = np.append(grams, more_grams), np.append(counts, more_counts)
+        for _, more, offsets, _ in _stretches(*_spell(utf8(batch["text"][chunk]))):
+            grams, counts = np.append(grams, more), np.append(counts, np.diff(offsets))
             order = np.argsort(grams, kind="stable")
             runs = run_offsets(grams[order])[:-1]
             grams, counts = grams[order[runs]], np.add.reduceat(counts[order], runs)
@@ -234,9 +245,10 @@ def _gram_bits(table: Table, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
 def _code_lengths(table: Broadcast, mixer: Mixer, texts: list[bytes]) -> list[tuple]:
     stream, offsets = _spell(texts)
     bits = np.zeros(len(texts))
-    for grams, counts, rows in _sorted_grams(stream, offsets):
-        steps = np.split(grams, range(_GRAMS_PER_STEP, len(grams), _GRAMS_PER_STEP))
-        costs = np.concatenate([_gram_bits(table.value, mixer, step) for step in steps])
-        costs[grams >> _HISTORY_BITS == _START] = 0
-        bits += np.bincount(rows, np.repeat(costs, counts), len(texts))
+    for first_row, grams, runs, rows in _stretches(stream, offsets):
+        for at in range(0, len(grams), _GRAMS_PER_STEP):
+            step, bounds = grams[at : at + _GRAMS_PER_STEP], runs[at : at + _GRAMS_PER_STEP + 1]
+            costs = _gram_bits(table.value, mixer, step) * (step >> _HISTORY_BITS != _START)
+            sums = np.bincount(rows[bounds[0] : bounds[-1]], np.repeat(costs, np.diff(bounds)))
+            bits[first_row : first_row + len(sums)] += sums
     return list(zip(bits.tolist(), (np.diff(offsets) - _MAX_ORDER).tolist()))

@@ -11,6 +11,10 @@ from mailscope.llm.context_mixing import TABLE_SLOTS, ContextMixingModel
 from mailscope.llm.folds import Holdout
 from mailscope.llm.tables import ids_and_texts
 from mailscope.llm.unigrams import UnigramModel
+from mailscope.session import temporary_settings
+
+# Workers hold both models beside the texts, so they are sent fewer texts at a time than usual.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 def score_texts(
@@ -25,8 +29,9 @@ def score_texts(
     """
     texts = ids_and_texts(documents)
     training = texts.where(~holdout.contains()).select("text")
-    code = ContextMixingModel.fit(training, table_slots).code_length("text").alias("code")
-    scored = UnigramModel.fit(training).score(texts.select("*", holdout.contains(), code))
+    with temporary_settings(documents.sparkSession, _SMALL_BATCHES):
+        code = ContextMixingModel.fit(training, table_slots).code_length("text").alias("code")
+        scored = UnigramModel.fit(training).score(texts.select("*", holdout.contains(), code))
     bits = F.col("code.bits")
     return scored.withColumns(
         {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("code.n_bytes")}

@@ -68,7 +68,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
 
 
 def test_a_text_longer_than_a_chunk_is_scored_whole(spark, model):
-    repeats = LARGE_CHUNK_BYTES // 4
+    repeats = LARGE_CHUNK_BYTES // 3
     texts = ["kalo " * count for count in (10, 11, repeats)]
     short, longer, longest = (each["bits"] for each in evaluate(spark, model.code_length, texts))
     assert longest == pytest.approx(short + (repeats - 10) * (longer - short))
