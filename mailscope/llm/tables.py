@@ -38,10 +38,9 @@ def whole_text() -> Column:
 
 def row_key(*others: str) -> Column:
     """``key``: a join key that is never null, and tells apart different texts with the same id."""
-    content = F.xxhash64(whole_text(), *others)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias(
-        "key"
-    )
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *others))
+    # With just the type that it has once stored, a join can reuse a partitioning by this key.
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
 def keyed_rows(documents: DataFrame, *others: str) -> DataFrame:

@@ -8,7 +8,7 @@ from mailscope.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from mailscope.session import temporary_settings
 from tests.llm.support import ODD_ROWS, documents, lower_ascii, prose, spaced_words
 from tests.support.compare import assert_rows, rows_of
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 
 def signed(bits):
@@ -67,6 +67,8 @@ def test_one_row_of_each_class_stays(spark, rows, expected):
     texts = documents(spark, rows)
     kept = drop_near_duplicates(texts)
     assert kept.columns == texts.columns
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(kept).count("Exchange hashpartitioning") == 2
     assert_rows(kept.select("doc_id"), [(first,) for first, _ in {row[2:] for row in expected}])
 
 
