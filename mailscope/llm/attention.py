@@ -48,12 +48,12 @@ class AttentionNetwork:
             "classify": random_layer(rng, _ENCODING_UNITS),
             "classify_bias": np.zeros(1, np.float32),
         }
-        network, sizes = cls(instances.mean(axis=0), weights), np.diff(offsets)
+        network, sizes = cls(instances.mean(axis=0, dtype=np.float32), weights), np.diff(offsets)
 
         def gradients() -> Parameters:
             bags = rng.integers(len(labels), size=_BAGS_PER_STEP)
             batch = instances[joined_ranges(offsets[bags], sizes[bags])]
-            batch += _INPUT_NOISE * (2 * rng.random(batch.shape, np.float32) - 1)
+            batch = batch + _INPUT_NOISE * (2 * rng.random(batch.shape, np.float32) - 1)
             return network.gradients(batch, offsets_of(sizes[bags]), labels[bags])
 
         descend(weights, gradients, steps, rate=0.02, weight_decay=0.1)

@@ -35,6 +35,7 @@ _LENGTH_CLASSES = (2, 3, 4, 6, 9, 14, 25)
 _PHRASE_WORDS = (1, 2, 5)
 _WORD_BUCKETS = 64
 _FEATURES = len(_BYTE_CLASSES) + len(_LENGTH_CLASSES) + _WORD_BUCKETS + len(_PHRASE_WORDS) + 3
+_PACKED_PASSAGE = np.dtype(("<f2", _FEATURES))
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,13 @@ def fit_quality(
 ) -> QualityModel | None:
     """Learn from a ``labelled_sample`` of the given bounds. Without any label there is no model."""
     sample = labelled_sample(documents, labels, label, max_rows, max_bytes)
-    bags = sample.select("rank", "label", text_function(_bags, "array<float>")("text").alias("bag"))
-    bags = bags.toArrow().sort_by("rank")
-    if len(bags) == 0:
+    bags = sorted(sample.select("rank", "label", text_function(_bags, "binary")("text")).collect())
+    if not bags:
         return None
-    values = bags["bag"].combine_chunks()
-    passages = values.flatten().to_numpy().reshape(-1, _FEATURES)
-    offsets = offsets_of(values.value_lengths().to_numpy() // _FEATURES)
-    return QualityModel(AttentionNetwork.fit(passages, offsets, bags["label"].to_numpy()))
+    _, truth, packed = zip(*bags)
+    passages = np.frombuffer(b"".join(packed), _PACKED_PASSAGE)
+    offsets = offsets_of([len(bag) // _PACKED_PASSAGE.itemsize for bag in packed])
+    return QualityModel(AttentionNetwork.fit(passages, offsets, np.array(truth)))
 
 
 def quality(model: QualityModel | None, text: Column | str) -> Column:
@@ -110,9 +110,9 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([np.sqrt(shares), vocabulary]), offsets_of(per_text)
 
 
-def _bags(texts: list[bytes]) -> list[np.ndarray]:
+def _bags(texts: list[bytes]) -> list[bytes]:
     features, offsets = passage_features(texts)
-    return np.split(features.astype(np.float32).ravel(), offsets[1:-1] * _FEATURES)
+    return [bag.tobytes() for bag in np.split(features.astype(_PACKED_PASSAGE.base), offsets[1:-1])]
 
 
 def _shares(classes: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
