@@ -26,6 +26,9 @@ def score_texts(
     ``base_score`` from a ``UnigramModel``; and from a ``ContextMixingModel`` the text's log10
     probability as ``score``, and its ``bits_per_byte``. An empty text is just its end. A repeated
     row is learned from as often as it occurs.
+
+    A null text counts as an empty one. Every row gives one row, repeated or not, and an empty table
+    none. Other columns are ignored, whatever their names.
     """
     texts = ids_and_texts(documents)
     training = texts.where(~holdout.contains()).select("text")

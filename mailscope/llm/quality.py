@@ -73,7 +73,11 @@ def fit_quality(
 
 
 def quality(model: QualityModel | None, text: Column | str) -> Column:
-    """The chance, from 0 to 1, that a text is good. Without a model it is 1."""
+    """The chance, from 0 to 1, that a text is good. Without a model it is 1.
+
+    The score depends on the whole text and on nothing else, so equal texts tie. A null text is
+    scored as an empty one, which is a bag of one empty passage.
+    """
     return F.lit(1.0) if model is None else text_function(model.chances, "double")(text)
 
 
