@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,3 +64,8 @@ def score_arriving_mail(
 
     messages = _new_messages(deliveries).select("file_id", "message")
     return append_batches(messages, score, table_dir, interval)
+
+
+def topic_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All that :func:`score_arriving_mail` has written, with just the columns of ``SCORES``."""
+    return spark.read.schema(SCORES).parquet(table_dir).drop("batch_no")

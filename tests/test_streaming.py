@@ -153,6 +153,6 @@ def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path, either_pl
     feed.deliver([farming])
     feed.deliver([farming, delivery(2, make_mail(body="everywhere")), delivery(3, b"")])
     feed.repeat_last_batch()
-    first, *weightless = sorted(rows_of(spark.read.parquet(feed.output).drop("batch_no")))
+    first, *weightless = sorted(rows_of(mail.topic_scores(spark, feed.output)))
     assert first[:2] == (1, 3) and set(first[4]) == THEMES[1]
     assert weightless == [(2, 1, None, None, None), (3, 0, None, None, None)]
