@@ -4,47 +4,43 @@ Texts are compared as words: runs of digits, letters and non-ASCII characters, w
 A window is ``window_words`` consecutive words of a benchmark item; a shorter item is one window,
 and an item without words is none. A document's word is hit if it lies in an occurrence of a window.
 
-The corpus is never shuffled. Each task hashes the windows of its documents, tests the hashes
-against a bit table, and verifies what passes against the windows' own words.
+Each task hashes the windows of its documents, looks them up in a ``WindowIndex``, and verifies the
+hits against the windows' own words. That takes one pass and no shuffle. A benchmark too large for
+one broadcast is cut into parts, with a pass for each; between passes only the hits are stored.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_choice, require_count
 from mailscope.llm.batches import text_function, utf8
 from mailscope.llm.segments import merge_ranges
 from mailscope.llm.tables import (
+    broadcast_if_small,
     ids_and_texts,
     in_sorted_blocks,
+    keyed_rows,
     store,
     whole_text,
     with_running_total,
 )
-from mailscope.llm.words import (
-    ALPHANUMERIC,
-    cut_words,
-    hash_filter,
-    may_contain,
-    split_words,
-    window_hashes,
-)
+from mailscope.llm.window_index import WindowIndex
+from mailscope.llm.words import ALPHANUMERIC, cut_words, split_words
 from mailscope.session import Limit
 
 WINDOW_WORDS = 10
-# Benchmark text up to this size is broadcast at once, as an index about fifty times as large.
-# A larger benchmark is cut into parts of this size, with one pass over the corpus for each.
-BENCHMARK_BYTES = Limit("spark.mailscope.benchmarkBytes", 2 << 20)
+# Benchmark text up to this size is broadcast at once, as an index about five times as large.
+BENCHMARK_BYTES = Limit("spark.mailscope.benchmarkBytes", 16 << 20)
 
 _FINDINGS = "struct<n_words: bigint, ranges: array<array<int>>, items: array<string>>"
 
@@ -95,22 +91,32 @@ def decontaminate(
 def _with_findings(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each ``row``, and what was ``found`` in it over all parts of the benchmark."""
     require_count("window_words", window_words, minimum=1)
-    context = documents.sparkSession.sparkContext
-    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for part_no, items in enumerate(_benchmark_parts(benchmark)):
-        if part_no:
-            rows = store(rows, "scanned")
-        index = context.broadcast(_index_windows(items.toArrow(), window_words))
-        scan = text_function(partial(_scan, index), _FINDINGS)
-        rows = rows.withColumn("found", scan("row.text", "found"))
-    return rows
+    *earlier_parts, last_part = _benchmark_parts(benchmark)
+    rows = keyed_rows(documents).withColumn("earlier", F.lit(None).cast(_FINDINGS))
+    if earlier_parts:
+        rows = rows.drop("earlier").join(_hits(rows, earlier_parts, window_words), "key", "left")
+    return rows.select("row", _findings(_broadcast_index(last_part, window_words)))
+
+
+def _hits(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """What these parts find, as ``earlier``, for each ``key`` in which they find anything."""
+    per_part = []
+    for part in parts:
+        index = _broadcast_index(part, window_words)
+        found = rows.select("key", _findings(index)).where(F.size("found.ranges") > 0)
+        per_part.append(store(found.distinct(), "hits"))
+        index.destroy()
+    lists = (F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("ranges", "items"))
+    earlier = F.struct(F.max("found.n_words").alias("n_words"), *lists).alias("earlier")
+    merged = store(reduce(DataFrame.union, per_part).groupBy("key").agg(earlier), "hits")
+    return broadcast_if_small(merged, 8 * F.octet_length(F.to_json("earlier")))
 
 
 def _benchmark_parts(benchmark: DataFrame) -> Iterator[DataFrame]:
     """The items in one or more parts, none of which passes the limit by more than one item."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text())
     limit = max(BENCHMARK_BYTES.get(benchmark.sparkSession), 1)
-    item_bytes = F.octet_length("text") + 1
+    item_bytes = F.octet_length(F.concat_ws(" ", *items.columns)) + 1
     size = items.agg(F.zeroifnull(F.sum(item_bytes))).first()[0]
     if size <= limit:
         yield items
@@ -123,42 +129,28 @@ def _benchmark_parts(benchmark: DataFrame) -> Iterator[DataFrame]:
             yield part
 
 
-def _index_windows(
-    items: pa.Table, window_words: int
-) -> tuple[dict[int, np.ndarray], dict[bytes, list[str | None]]]:
-    """A hash filter for each length of window, and the ids of the items that hold each window."""
+def _broadcast_index(part: DataFrame, window_words: int) -> Broadcast:
+    items = part.toArrow()
     words = split_words(utf8(items["text"].combine_chunks()), ALPHANUMERIC)
-    hashes, item_ids = words.hashes(), items["item_id"].to_pylist()
-    sizes = np.minimum(words.counts, window_words)
-    filters, holders = {}, defaultdict(list)
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        starts = words.window_starts(size)
-        starts = starts[sizes[words.text_of(starts)] == size]
-        filters[size] = hash_filter(window_hashes(hashes, size)[starts])
-        for window, item in zip(words.phrases(starts, starts + size), words.text_of(starts)):
-            holders[window].append(item_ids[item])
-    return filters, dict(holders)
+    index = WindowIndex.build(words, items["item_id"].to_pylist(), window_words)
+    return part.sparkSession.sparkContext.broadcast(index)
+
+
+def _findings(index: Broadcast) -> Column:
+    return text_function(partial(_scan, index), _FINDINGS)("row.text", "earlier").alias("found")
 
 
 def _scan(index: Broadcast, texts: list[bytes], earlier: pa.Array) -> list[tuple]:
-    filters, holders = index.value
     words = split_words(texts, ALPHANUMERIC)
-    hashes = words.hashes()
-    ranges, windows = defaultdict(list), defaultdict(set)
-    for size, table in filters.items():
-        starts = np.flatnonzero(may_contain(table, window_hashes(hashes, size)))
-        starts = starts[starts + size <= words.offsets[words.text_of(starts) + 1]]
-        rows = words.text_of(starts)
-        places = zip(rows.tolist(), (starts - words.offsets[rows]).tolist())
-        for window, (row, start) in zip(words.phrases(starts, starts + size), places):
-            if window in holders:
-                ranges[row].append((start, start + size))
-                windows[row].add(window)
+    ranges, holders = defaultdict(list), defaultdict(set)
+    for row, start, end, items in index.value.occurrences(words):
+        ranges[row].append((start, end))
+        holders[row].add(items)
 
     findings = []
     for row, (n_words, known) in enumerate(zip(words.counts.tolist(), earlier.to_pylist())):
         known = known or {"ranges": [], "items": []}
-        items = set(known["items"]).union(*map(holders.get, windows[row])) - {None}
+        items = set(known["items"]).union(*holders[row]) - {None}
         findings.append((n_words, merge_ranges(known["ranges"] + ranges[row]), sorted(items)))
     return findings
 

@@ -1,10 +1,14 @@
+import pickle
 import random
 import re
 from contextlib import nullcontext
 
+import numpy as np
 import pytest
 
+from mailscope.llm import decontamination, window_index
 from mailscope.llm.decontamination import BENCHMARK_BYTES, decontaminate, find_contamination
+from mailscope.llm.words import ALPHANUMERIC, split_words
 from mailscope.session import temporary_settings
 from tests.llm.support import ODD_ROWS, documents, lower_ascii, prose
 from tests.support.compare import assert_rows
@@ -71,6 +75,42 @@ def test_documents_or_spans_are_removed(spark):
     )
 
 
+def index_of(items):
+    words = split_words([text.encode() for text in items.values()], ALPHANUMERIC)
+    return window_index.WindowIndex.build(words, list(items), window_words=10)
+
+
+def test_equal_hashes_alone_are_no_hit(monkeypatch):
+    def always_equal(hashes, size):
+        return np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+
+    monkeypatch.setattr(window_index, "window_hashes", always_equal)
+    index = index_of({"a": "one two", "b": "", "c": "one twofold", "d": "One, two!"})
+    found = index.occurrences(split_words([b"two one", b"x one two"], ALPHANUMERIC))
+    assert list(found) == [(1, 1, 3, {"a", "d"})]
+
+
+def test_the_index_stays_within_a_few_times_its_text():
+    rng = random.Random(2)
+    items = {str(n): prose(rng, 200) for n in range(100)}
+    assert len(pickle.dumps(index_of(items))) < 6 * sum(map(len, items.values()))
+
+
+def test_passes_over_a_large_benchmark_store_no_document(spark, monkeypatch):
+    stored, store = [], decontamination.store
+
+    def recording(rows, label):
+        stored.append(store(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    texts = documents(spark, [(1, "first item, unshared"), (2, "last item"), (3, "unshared")])
+    with temporary_settings(spark, {BENCHMARK_BYTES.key: "15"}):
+        kept = decontaminate(texts, benchmark(spark, [(1, "first item"), (2, "last item")]))
+    assert_rows(kept.select("doc_id"), [(3,)])
+    assert len(stored) > 1 and "unshared" not in str([table.collect() for table in stored])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert decontaminate(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
