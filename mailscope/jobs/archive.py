@@ -17,6 +17,7 @@ from mailscope.operators.messages import has_text, parse_messages
 from mailscope.operators.tables import close_gaps, with_row_index
 from mailscope.operators.topics import TOPIC_COUNT
 from mailscope.schemas import MESSAGES
+from mailscope.scratch import publish_once
 from mailscope.sources import delimited, filesystem
 from mailscope.sources.eml import read_eml
 from mailscope.sources.words import lexicon_files, read_lexicon
@@ -77,7 +78,7 @@ def analyse_archive(
     _claim(spark, output_dir, json.dumps(arguments))
 
     parse = partial(_parse, spark, mailbox_path, eml_path, split_digests)
-    filesystem.write_once(spark, f"{output_dir}/parsed", parse)
+    publish_once(spark, f"{output_dir}/parsed", parse)
     messages = spark.read.schema(MESSAGES).parquet(f"{output_dir}/parsed/message_table")
     edges = edge_list(messages, keep=())
 
@@ -110,7 +111,7 @@ def analyse_archive(
         "topics": write_described_topics,
     }
     for name, write in stages.items():
-        filesystem.write_once(spark, f"{output_dir}/{name}", write)
+        publish_once(spark, f"{output_dir}/{name}", write)
     return reduce(DataFrame.union, (_count_records(spark, output_dir, name) for name in stages))
 
 
@@ -139,7 +140,7 @@ def _claim(spark: SparkSession, output_dir: str, arguments: str) -> None:
     def write_record(folder: str) -> None:
         filesystem.write_note(spark, f"{folder}/run.json", arguments)
 
-    filesystem.write_once(spark, record, write_record)
+    publish_once(spark, record, write_record)
     recorded = filesystem.read_note(spark, f"{record}/run.json")
     if recorded != arguments:
         raise ValueError(f"{output_dir} was started with other arguments: {recorded}")

@@ -6,13 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailscope.sources.filesystem import OwnFolder
+from mailscope.sources.filesystem import OwnFolder, write_once
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,10 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _own_part(spark: SparkSession) -> str:
+    return _scope.get() or f"{shared_folder(spark)}/mailscope-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    parent = _scope.get() or f"{shared_folder(spark)}/mailscope-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_part(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> bool:
+    """``write`` fills a draft in the shared folder, which becomes ``folder`` if that is new."""
+    return write_once(spark, folder, write, drafts_dir=_own_part(spark))
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -74,26 +75,52 @@ class OwnFolder:
         self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
 
+    def create(self) -> None:
+        """Make the folder, and any parents that it lacks."""
+        self._file_system.mkdirs(self._location)
+
+    def move_to(self, other: OwnFolder) -> bool:
+        """Give the folder the unused name of another. False if the storage does not allow that."""
+        if not self._file_system.getUri().equals(other._file_system.getUri()):
+            return False
+        self._file_system.mkdirs(other._location.getParent())
+        try:
+            return self._file_system.rename(self._location, other._location)
+        except Py4JJavaError:
+            # As between the mounts or the encryption zones of one file system.
+            return False
+
     def remove(self) -> None:
         """Delete the folder, if it is still there."""
         self._file_system.delete(self._location, True)
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> bool:
+def write_once(
+    spark: SparkSession, folder: str, write: Callable[[str], object], drafts_dir: str
+) -> bool:
     """Create ``folder`` whole or not at all. Returns false, and does nothing, if it exists.
 
-    ``write`` fills a hidden folder beside the target, which takes the target's name in one
-    rename. If the write fails, the hidden folder is removed again.
+    ``write`` fills a draft in ``drafts_dir``, so that even a killed process leaves nothing partial
+    among the outputs. Where folders cannot be moved from there, the draft is a hidden folder beside
+    the target instead. If the write fails, the draft is removed again.
     """
     file_system, target = _locate(spark, folder)
     if file_system.exists(target):
         return False
-    draft = OwnFolder(spark, target.getParent().toString(), "_draft")
+    beside = OwnFolder(spark, target.getParent().toString(), "_draft")
+    apart = OwnFolder(spark, drafts_dir, "draft")
     try:
-        write(draft.path)
-        _, source = _locate(spark, draft.path)
+        apart.create()
+        can_move = apart.move_to(beside)
+        beside.remove()
+        write(apart.path if can_move else beside.path)
+        # A move between local disks is a copy, so it must not go straight to the final name.
+        if can_move and not apart.move_to(beside):
+            raise OSError(f"could not move {apart.path} to {beside.path}")
+        _, source = _locate(spark, beside.path)
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"could not create {folder}; is another job writing it?")
     finally:
-        draft.remove()
+        apart.remove()
+        beside.remove()
     return True

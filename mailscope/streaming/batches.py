@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailscope.scratch import cleared_afterwards, stage
-from mailscope.sources.filesystem import write_once
+from mailscope.scratch import cleared_afterwards, publish_once, stage
 
 
 def read_arrivals(
@@ -49,9 +48,9 @@ def append_batches(
 
     def append(batch: DataFrame, batch_no: int) -> None:
         # A batch that comes again must still be read to its end, or its state is not saved.
-        stored = stage(batch, "batch")
+        spark, stored = batch.sparkSession, stage(batch, "batch")
         folder = f"{table_dir}/batch_no={batch_no}"
-        write_once(batch.sparkSession, folder, lambda draft: transform(stored).write.parquet(draft))
+        publish_once(spark, folder, lambda draft: transform(stored).write.parquet(draft))
 
     return apply_batches(rows, append, table_dir, interval)
 

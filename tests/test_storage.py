@@ -73,10 +73,10 @@ def test_a_folder_is_written_whole_or_not_at_all(spark, tmp_path):
 
     target = str(tmp_path / "result")
     with pytest.raises(InterruptedError):
-        filesystem.write_once(spark, target, stop)
+        scratch.publish_once(spark, target, stop)
     assert list(tmp_path.iterdir()) == []
-    assert filesystem.write_once(spark, target, write)
-    assert not filesystem.write_once(spark, target, stop)
+    assert scratch.publish_once(spark, target, write)
+    assert not scratch.publish_once(spark, target, stop)
     assert filesystem.read_note(spark, f"{target}/note") == "é"
 
 
@@ -100,3 +100,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_kill_during_a_write_would_leave_nothing_among_the_outputs(spark, tmp_path):
+    def write(draft):
+        filesystem.write_note(spark, f"{draft}/first-half")
+        assert list((tmp_path / "out").iterdir()) == []
+        filesystem.write_note(spark, f"{draft}/second-half")
+
+    assert scratch.publish_once(spark, f"{tmp_path}/out/ranks", write)
+    written = sorted(path.name for path in (tmp_path / "out").rglob("[!.]*"))
+    assert written == ["first-half", "ranks", "second-half"]
+
+
+def test_a_draft_that_could_not_be_moved_is_written_beside_its_target(spark, tmp_path, monkeypatch):
+    def write(draft):
+        assert draft.startswith(f"{tmp_path}/_draft-")
+        filesystem.write_note(spark, f"{draft}/note")
+
+    monkeypatch.setattr(filesystem.OwnFolder, "move_to", lambda self, other: False)
+    assert scratch.publish_once(spark, f"{tmp_path}/ranks", write)
+    assert sorted(path.name for path in tmp_path.rglob("[!.]*")) == ["note", "ranks"]
