@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailscope.arguments import require_count
 from mailscope.llm.batches import map_texts, utf8
 from mailscope.llm.secret_rules import inspect
 from mailscope.llm.tables import store
 
 FINDINGS = "before string, value string, after string, label int"
+# Longer findings are not learned from, which bounds the bytes of a sample. All are still scanned.
+MAX_FINDING_CHARS = 1024
 
 # A random key breaks into short pieces under this pattern, and a name or a number into long ones.
 _PIECES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -49,13 +52,19 @@ _NAME_PARTS = """
 
 
 def bootstrap_findings(
-    documents: DataFrame, per_label: int = 4000, augmented: int = 10_000, seed: int = 0
+    documents: DataFrame,
+    per_label: int = 4000,
+    augmented: int = 10_000,
+    seed: int = 0,
+    max_chars: int = MAX_FINDING_CHARS,
 ) -> DataFrame:
     """Up to ``per_label`` distinct findings of either label, and ``augmented`` variations on them.
 
-    Returns ``before``, ``value``, ``after`` and ``label``, which is 1 for a secret.
+    Returns ``before``, ``value``, ``after`` and ``label``, which is 1 for a secret. Only findings
+    whose three strings have at most ``max_chars`` together are drawn.
     """
-    found = store(map_texts(documents.select("text"), _label_by_rule, FINDINGS).distinct(), "found")
+    labelled = map_texts(documents.select("text"), _label_by_rule, FINDINGS)
+    found = store(short_findings(labelled, max_chars).distinct(), "found")
     shuffled = found.orderBy(F.xxhash64(F.lit(seed), *found.columns), *found.columns)
     by_label = (shuffled.where(F.col("label") == label).limit(per_label) for label in (0, 1))
     sample = [finding for findings in by_label for finding in findings.collect()]
@@ -67,6 +76,12 @@ def bootstrap_findings(
     return documents.sparkSession.createDataFrame(pa.table(columns), FINDINGS)
 
 
+def short_findings(findings: DataFrame, max_chars: int) -> DataFrame:
+    """The findings that have at most ``max_chars``, surroundings included."""
+    require_count("max_chars", max_chars, minimum=1)
+    return findings.where(F.length(F.concat("before", "value", "after")) <= max_chars)
+
+
 def _label_by_rule(chunk: pa.RecordBatch) -> tuple:
     findings = [
         (*candidate.in_context, int(candidate.matched))

@@ -14,6 +14,7 @@ from mailscope.arguments import require_count, require_fraction
 from mailscope.llm.batches import text_function
 from mailscope.llm.convolution import CharacterNetwork
 from mailscope.llm.learning import PlattCalibration
+from mailscope.llm.secret_findings import MAX_FINDING_CHARS, short_findings
 from mailscope.llm.secret_rules import RULE_KINDS, inspect
 from mailscope.llm.segments import merge_ranges
 from mailscope.llm.tables import ids_and_texts
@@ -59,21 +60,25 @@ class SecretScanner:
 
 
 def fit_scanner(
-    findings: DataFrame, min_recall: float = 0.99, max_findings: int = MAX_FINDINGS
+    findings: DataFrame,
+    min_recall: float = 0.99,
+    max_findings: int = MAX_FINDINGS,
+    max_chars: int = MAX_FINDING_CHARS,
 ) -> SecretScanner:
     """Train on up to ``max_findings`` distinct rows: ``before``, ``value``, ``after``, ``label``.
 
     The threshold is the highest that still finds ``min_recall`` of the secrets among the findings
-    that were kept from the network. Null strings count as empty, and findings without a label are
-    ignored. Raises ``ValueError`` unless there are two findings of either label;
-    ``bootstrap_findings`` always gives enough.
+    that were kept from the network. Null strings count as empty, and findings without a label or of
+    more than ``max_chars`` are ignored. Raises ``ValueError`` unless there are two findings of
+    either label; ``bootstrap_findings`` always gives enough.
     """
     require_fraction("min_recall", min_recall)
     require_count("max_findings", max_findings, minimum=4)
     parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("before", "value", "after")]
     usable = findings.select(*parts, F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     order = F.xxhash64(*usable.columns), *usable.columns
-    rows = usable.distinct().orderBy(*order).limit(max_findings).collect()
+    short = short_findings(usable, max_chars)
+    rows = short.distinct().orderBy(*order).limit(max_findings).collect()
     labels = np.array([row.label for row in rows], np.int64)
     if np.bincount(labels, minlength=2).min() < 2:
         raise ValueError("a scanner needs at least two secret and two harmless findings")

@@ -66,6 +66,13 @@ def test_a_key_at_the_end_of_a_long_candidate_is_seen(scanner):
     assert [span[:3] for span in scanner.spans([text.encode()])[0]] == [(0, len(text), "model")]
 
 
+def test_a_huge_finding_is_reported_but_never_sampled(spark, scanner):
+    dump = "0123456789abcdef" * 20_000
+    texts = documents(spark, [(1, dump), (2, dump[:32])])
+    assert_rows(bootstrap_findings(texts, augmented=0), [("", dump[:32], "", 1)])
+    assert scanner.spans([dump.encode()]) == [[(0, len(dump), "hex", None)]]
+
+
 def test_redaction(spark, scanner):
     rows = [(1, f"é token = {'0f' * 15}, and q7ZxV2mK9pLr4TbW8nYc3HdG."), *ODD_ROWS]
     texts = documents(spark, rows)
