@@ -13,6 +13,7 @@ from mailscope.jobs.ingest import parse_mailboxes
 from mailscope.operators.edges import edge_targets, node_list, recipient_lists
 from mailscope.operators.messages import has_text, is_addressed
 from mailscope.operators.tables import with_numbered_children
+from mailscope.session import side_by_side
 from mailscope.sources import delimited
 
 
@@ -76,12 +77,17 @@ def _write_graph(
     content, edges = with_numbered_children(
         ordered.select(*keep, "src", entries.alias("entries")), "row_index", "entries", "edge_index"
     )
-    delimited.write_delimited(content.where(has_text()), f"{output_dir}/content", delimited.CONTENT)
-    delimited.write_delimited(edges, f"{output_dir}/edges", delimited.EDGES)
-    delimited.write_delimited(node_list(edges), f"{output_dir}/nodes", delimited.NODES)
-    messages.agg(
+    summary = messages.agg(
         F.count("*").alias("messages"),
         F.count_if(has_text()).alias("with_text"),
         F.count_if(is_addressed()).alias("addressed"),
-    ).write.json(f"{output_dir}/summary")
+    )
+    write = delimited.write_delimited
+    side_by_side(
+        messages.sparkSession,
+        lambda: write(node_list(edges), f"{output_dir}/nodes", delimited.NODES),
+        lambda: write(content.where(has_text()), f"{output_dir}/content", delimited.CONTENT),
+        lambda: write(edges, f"{output_dir}/edges", delimited.EDGES),
+        lambda: summary.write.json(f"{output_dir}/summary"),
+    )
     return edges

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import wraps
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's default of 4 MB for opening a file would give a task only 32 small files.
@@ -89,6 +92,18 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions at once, so that each can use the cores that others leave idle.
+
+    Returns their results when all have ended, or raises the first one's error. The actions share
+    the session, so they must not change its settings.
+    """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [each.result() for each in running]
+
+
 def reads_small_files(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job pack thousands of files into a task, unless its session has a setting for that."""
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mailscope import scratch
-from mailscope.session import temporary_settings
+from mailscope.session import side_by_side, temporary_settings
 from mailscope.sources import filesystem
 from mailscope.sources.stored import StoredTable
 from tests.support.compare import assert_rows
@@ -121,3 +121,12 @@ def test_a_draft_that_could_not_be_moved_is_written_beside_its_target(spark, tmp
     monkeypatch.setattr(filesystem.OwnFolder, "move_to", lambda self, other: False)
     assert scratch.publish_once(spark, f"{tmp_path}/ranks", write)
     assert sorted(path.name for path in tmp_path.rglob("[!.]*")) == ["note", "ranks"]
+
+
+def test_actions_side_by_side_share_the_scratch_folder_and_report_errors(spark):
+    with scratch.cleared_afterwards(spark):
+        parent = scratch.new_folder(spark, "own").rpartition("/")[0]
+        folder, number = side_by_side(spark, lambda: scratch.new_folder(spark, "other"), lambda: 2)
+    assert (folder.rpartition("/")[0], number) == (parent, 2)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
