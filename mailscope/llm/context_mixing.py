@@ -1,38 +1,40 @@
 """A byte-level language model by logistic context mixing, as in the PAQ family of compressors.
 
 Each bit of a text is predicted from six contexts: the last 0 to 5 bytes, together with the bits of
-its own byte so far. Contexts are hashed into one table of bounded counts, where the more frequent
-context wins a contested slot. A ``Mixer`` combines the predictions; its gate is the bit's position
-and how often the three longest contexts have been seen.
+its own byte so far. Every context that was seen keeps its own counts. A ``Mixer`` combines the
+predictions; its gate is the bit's position and how often the three longest contexts have been seen.
 
 All that the model needs to know of a byte is the six-byte gram that ends in it. The corpus is
 therefore reduced to counts of grams first. The mixer then learns online from shards of them in
 parallel, with each bit left out of its own counts. For scoring the model stands still, so that a
 text's score does not depend on the texts that share its task.
+
+The costs of the commonest grams are looked up where the texts lie. Every other distinct gram is
+shuffled to the counts of its contexts, so the size of the broadcast changes no score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.llm.batches import map_batches, text_function, text_slices, utf8
 from mailscope.llm.mixer import Mixer
-from mailscope.llm.segments import offsets_of, run_offsets
+from mailscope.llm.segments import joined_ranges, offsets_of, run_offsets
 from mailscope.llm.tables import store
 from mailscope.llm.unigrams import LARGE_CHUNK_BYTES, tokens_of
 
-# A prime, since a context's slot is its remainder. Each slot takes 40 bytes of the broadcast.
+# The costs of at most this many grams are broadcast, in 16 bytes each.
 TABLE_SLOTS = 1_048_573
 
 _MAX_ORDER = 5
@@ -42,8 +44,11 @@ _HISTORY_BITS = 8 * _MAX_ORDER
 _ROW_BITS = 64 - _HISTORY_BITS - 8
 # The history of a text's first byte. No UTF-8 text holds this byte.
 _START = 0xFE
+# Contexts of at least this many bytes are grouped by their latest bytes, their stem. Whatever the
+# corpus, at most 17 * (1 + 256 + 256**2) contexts share a stem, and at most as many are shorter.
+_STEM_BYTES = 3
 
-# A slot holds the 15 binary decisions that spell a nibble. A state is a count of 0s and one of 1s.
+# A context has the 15 binary decisions that spell a nibble. A state is a count of 0s and one of 1s.
 _NODES = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
 _ONES, _ZEROS = np.divmod(np.arange(1 << 16), 256)
 _LOGITS = np.log((_ONES + 0.4) / (_ZEROS + 0.4)).astype(np.float32)
@@ -57,17 +62,70 @@ _STRETCH_BYTES = LARGE_CHUNK_BYTES * 5 // 4
 _GRAMS_PER_SHARD = 100_000
 _GRAMS_PER_UPDATE = 1024
 _GRAMS_PER_STEP = 2048
-_CODE_LENGTH = "struct<bits: double, n_bytes: bigint>"
+_ROWS_PER_BUCKET = 200_000
+_LOOKUP = "struct<bits: double, n_bytes: bigint, rare: array<struct<gram: bigint, count: bigint>>>"
 
+# Sorted keys and their values. The last key is above all others, and its value is zero.
 Table = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Contexts:
+    """The states of all contexts: ``short`` ones broadcast, ``long`` ones stored with a stem."""
+
+    short: Broadcast
+    long: DataFrame
+    long_count: int
+
+    @classmethod
+    def of(cls, grams: DataFrame) -> Contexts:
+        """Add up the ``count`` of each ``gram`` in all of its contexts."""
+        nibble, count = F.col("nibble"), F.col("count")
+        seen = [F.sum(F.when(nibble == value, count).otherwise(0)) for value in range(16)]
+        counts = (
+            grams.select("count", _nibbles_in_context())
+            .groupBy("context")
+            .agg(F.array(*seen).alias("counts"))
+        )
+        states = store(map_batches(counts, _bit_states, "context bigint, states binary"), "states")
+
+        order = F.shiftright(F.col("context") % 256, 5).cast("int")
+        stem = F.call_function("shiftright", F.col("context"), 8 * (order - _STEM_BYTES + 1))
+        short = _state_table(states.where(order < _STEM_BYTES).toArrow())
+        long = states.where(order >= _STEM_BYTES).withColumn("stem", stem)
+        return cls(grams.sparkSession.sparkContext.broadcast(short), long, long.count())
+
+    def apply(self, grams: DataFrame, compute: Callable, schema: str) -> DataFrame:
+        """Bring each ``gram`` of a stored table to its contexts, one bucket of stems at a time.
+
+        ``compute`` turns a function from grams to states, and a bucket's rows, into ``schema``.
+        """
+        short, buckets = self.short, (self.long_count + grams.count()) // _ROWS_PER_BUCKET + 1
+
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            bucket = F.pmod(F.xxhash64("stem"), F.lit(buckets))
+            return rows.withColumn("bucket", bucket).drop("stem").groupBy("bucket")
+
+        def solve(rows: pa.Table, long: pa.Table) -> pa.Table:
+            look_up = partial(_look_up, short.value, _state_table(long))
+            return compute(look_up, rows.drop_columns("bucket"))
+
+        stem = F.shiftright(F.col("gram") % (1 << _HISTORY_BITS), _HISTORY_BITS - 8 * _STEM_BYTES)
+        both = by_bucket(grams.withColumn("stem", stem)).cogroup(by_bucket(self.long))
+        return both.applyInArrow(lambda rows, long: solve(rows, long), schema)
+
+    def costs(self, grams: DataFrame, mixer: Mixer) -> DataFrame:
+        """Each ``gram`` of a stored table with the ``bits`` that its last byte costs."""
+        return self.apply(grams, partial(_gram_costs, mixer), "gram bigint, bits double")
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The broadcast ``table`` of each slot's context and states, and the ``mixer``."""
+    """The ``contexts``, the ``mixer``, and a broadcast ``table`` of the commonest grams' costs."""
 
-    table: Broadcast
+    contexts: Contexts
     mixer: Mixer
+    table: Broadcast
 
     @classmethod
     def fit(cls, texts: DataFrame, table_slots: int = TABLE_SLOTS) -> ContextMixingModel:
@@ -75,16 +133,34 @@ class ContextMixingModel:
         require_count("table_slots", table_slots, minimum=1)
         counts = map_batches(texts, _count_grams, "gram bigint, count bigint")
         grams = store(counts.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-        table = texts.sparkSession.sparkContext.broadcast(_fill_table(grams, table_slots))
-        return cls(table, _train_mixer(grams, table))
+        contexts = Contexts.of(grams)
+        mixer = _train_mixer(grams, contexts)
+        common = contexts.costs(_commonest(grams, table_slots), mixer).toArrow()
+        table = _table(common["gram"].to_numpy(), common["bits"].to_numpy())
+        return cls(contexts, mixer, texts.sparkSession.sparkContext.broadcast(table))
 
-    def code_length(self, text: Column | str) -> Column:
-        """The ``bits`` that the model needs for a text, and the ``n_bytes`` that they spell.
+    def look_up(self, text: Column | str) -> Column:
+        """``code``: all that ``code_lengths`` needs to know of a text."""
+        measure = text_function(partial(_common_costs, self.table), _LOOKUP, LARGE_CHUNK_BYTES)
+        return measure(text).alias("code")
+
+    def code_lengths(self, rows: DataFrame) -> DataFrame:
+        """Replace ``code`` by the ``bits`` that the text needs and the ``n_bytes`` that they spell.
 
         These bytes are the text's tokens, its end included, joined by single spaces.
         """
-        measure = partial(_code_lengths, self.table, self.mixer)
-        return text_function(measure, _CODE_LENGTH, LARGE_CHUNK_BYTES)(text)
+        others = F.struct(*(name for name in rows.columns if name != "code")).alias("row")
+        numbered = rows.select(others, "code.*", F.monotonically_increasing_id().alias("row_no"))
+        numbered = store(numbered, "codes")
+        rare = numbered.select("row_no", F.inline("rare"))
+        costs = self.contexts.costs(store(rare.select("gram").distinct(), "grams"), self.mixer)
+        sums = (
+            rare.join(store(costs, "costs").hint("shuffle_hash"), "gram")
+            .groupBy("row_no")
+            .agg(F.sum(F.col("count") * F.col("bits")).alias("rare_bits"))
+        )
+        bits = (F.col("bits") + F.zeroifnull("rare_bits")).alias("bits")
+        return numbered.join(sums, "row_no", "left").select("row.*", bits, "n_bytes")
 
 
 def _spell(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
@@ -150,25 +226,38 @@ def _nibbles_in_context() -> Column:
     return F.inline(F.array(*entries))
 
 
-def _fill_table(grams: DataFrame, slots: int) -> Table:
-    """The context and the states of each slot, then a slot of empty states for other contexts."""
-    nibble, count = F.col("nibble"), F.col("count")
-    seen = [F.sum(F.when(nibble == value, count).otherwise(0)) for value in range(16)]
-    contexts = (
-        grams.select("count", _nibbles_in_context())
-        .groupBy("context")
-        .agg(F.sum("count").alias("total"), F.array(*seen).alias("counts"))
-    )
-    best = F.max(F.struct("total", "context", "counts")).alias("best")
-    winners = contexts.groupBy(F.col("context") % slots).agg(best).select("best.*")
-    filled = map_batches(winners, _bit_states, "context bigint, states array<smallint>").toArrow()
+def _commonest(grams: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` grams, taken in whole bands of about equal count from the top."""
+    band = F.floor(8 * F.log2("count"))
+    sizes = sorted(grams.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    bands = [number for (number, _), total in zip(sizes, totals) if total <= limit]
+    return grams.where(band.isin(bands)).select("gram")
 
-    owners, states = np.full(slots, -1), np.zeros((slots + 1, 16), np.uint16)
-    for batch in filled.to_batches():
-        ids = batch["context"].to_numpy()
-        owners[ids % slots] = ids
-        states[ids % slots] = batch["states"].flatten().to_numpy().view(np.uint16).reshape(-1, 16)
-    return owners, states
+
+def _table(keys: np.ndarray, values: np.ndarray) -> Table:
+    order, zero = np.argsort(keys), np.zeros((1, *values.shape[1:]), values.dtype)
+    return np.append(keys[order], np.iinfo(np.int64).max), np.concatenate([values[order], zero])
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key lies among those of a table; the last place if it is absent."""
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places) == wanted, places, len(keys) - 1)
+
+
+def _pack(states: np.ndarray) -> pa.Array:
+    """Each row of states as one binary value."""
+    buffers = [None, pa.py_buffer(states.tobytes())]
+    return pa.Array.from_buffers(pa.binary(states[0].nbytes), len(states), buffers).cast("binary")
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray, *shape: int) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), "<u2").reshape(-1, *shape)
+
+
+def _state_table(contexts: pa.Table) -> Table:
+    return _table(contexts["context"].to_numpy(), _unpack(contexts["states"], 16))
 
 
 def _bit_states(contexts: pa.RecordBatch) -> Iterator[tuple]:
@@ -179,19 +268,26 @@ def _bit_states(contexts: pa.RecordBatch) -> Iterator[tuple]:
         tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
     pairs = tree.reshape(-1, 2)
     scale = 255 / np.maximum(pairs[:, :1], pairs[:, 1:]).clip(min=255)
-    states = np.rint(pairs * scale).astype(np.uint8).view("<i2").ravel()
-    yield contexts["context"], pa.ListArray.from_arrays(np.arange(len(contexts) + 1) * 16, states)
+    yield contexts["context"], _pack(np.rint(pairs * scale).astype(np.uint8).reshape(-1, 32))
 
 
-def _look_up(table: Table, grams: np.ndarray) -> np.ndarray:
+def _look_up(short: Table, long: Table, grams: np.ndarray) -> np.ndarray:
     """The state of each order, gram and bit."""
-    owners, states = table
-    ids, byte = _context_ids(grams), grams >> _HISTORY_BITS
-    slots = ids - ids // len(owners) * len(owners)
-    slots = np.where(owners.take(slots) == ids, slots, len(owners))
+    byte, found = grams >> _HISTORY_BITS, []
     nodes = _NODES.take(np.stack([byte >> 4, byte & 15], axis=-1), axis=0)
-    places = np.repeat(16 * slots, 4).reshape(len(_ORDERS), -1) + nodes.ravel()
-    return states.take(places).reshape(len(_ORDERS), -1, 8)
+    for (keys, states), ids in zip((short, long), np.split(_context_ids(grams), [_STEM_BYTES])):
+        found.append(states.take(16 * _places(keys, ids)[..., None] + nodes))
+    return np.concatenate(found).reshape(len(_ORDERS), -1, 8)
+
+
+def _steps(rows: pa.Table) -> Iterator[np.ndarray]:
+    grams = rows["gram"].to_numpy()
+    return (grams[at : at + _GRAMS_PER_STEP] for at in range(0, len(grams), _GRAMS_PER_STEP))
+
+
+def _with_states(look_up: Callable, rows: pa.Table) -> pa.Table:
+    states = [_pack(look_up(grams).swapaxes(0, 1)) for grams in _steps(rows)]
+    return rows.append_column("states", pa.chunked_array(states, pa.binary()))
 
 
 def _mixer_inputs(states: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -207,26 +303,28 @@ def _new_mixer() -> Mixer:
     return Mixer.untrained(len(_ORDERS), gates=8 * 4**_GATED_ORDERS, contexts=256)
 
 
-def _train_mixer(grams: DataFrame, table: Broadcast) -> Mixer:
+def _train_mixer(grams: DataFrame, contexts: Contexts) -> Mixer:
     shards = math.ceil(grams.count() / _GRAMS_PER_SHARD)
     if shards == 0:
         return _new_mixer()
-    shuffled = grams.withColumn("turn", F.xxhash64("gram"))
+    described = contexts.apply(grams, _with_states, "gram bigint, count bigint, states binary")
+    shuffled = described.withColumn("turn", F.xxhash64("gram"))
     learned = (
         shuffled.withColumn("shard", F.pmod("turn", F.lit(shards)))
         .repartitionById(shards, F.col("shard").cast("int"))
         .groupBy(F.col("shard").cast("int"))
-        .applyInArrow(lambda shard: _learn_shard(table.value, shard), "place long, value double")
+        .applyInArrow(lambda shard: _learn_shard(shard), "place long, value double")
     )
     evidence = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     return _new_mixer().with_evidence(evidence.sort_by("place")["value"].to_numpy())
 
 
-def _learn_shard(table: Table, shard: pa.Table) -> pa.Table:
+def _learn_shard(shard: pa.Table) -> pa.Table:
     mixer = _new_mixer()
     for batch in shard.sort_by("turn").combine_chunks().to_batches(_GRAMS_PER_UPDATE):
         grams, counts = batch["gram"].to_numpy(), batch["count"].to_numpy()
-        states, bits = _look_up(table, grams), _BITS[grams >> _HISTORY_BITS]
+        states = _unpack(batch["states"], len(_ORDERS), 8).swapaxes(0, 1).copy()
+        bits = _BITS[grams >> _HISTORY_BITS]
         own_count = (states >> 8 * bits) & 255
         states -= np.minimum(own_count, 1) << 8 * bits
         mixer.learn(*_mixer_inputs(states, grams), bits.ravel(), np.repeat(counts, 8))
@@ -234,21 +332,40 @@ def _learn_shard(table: Table, shard: pa.Table) -> pa.Table:
     return pa.table({"place": np.arange(len(evidence)), "value": evidence})
 
 
-def _gram_bits(table: Table, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
+def _gram_bits(states: np.ndarray, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
     """What the last byte of each gram costs."""
     byte = grams >> _HISTORY_BITS
-    logits = mixer.predict(*_mixer_inputs(_look_up(table, grams), grams)).reshape(-1, 8)
+    logits = mixer.predict(*_mixer_inputs(states, grams)).reshape(-1, 8)
     against = (logits * (1 - 2 * _BITS.take(byte, axis=0).astype(np.float32))).clip(max=30)
     return np.log1p(np.exp(against)).sum(axis=1, dtype=float) / math.log(2)
 
 
-def _code_lengths(table: Broadcast, mixer: Mixer, texts: list[bytes]) -> list[tuple]:
-    stream, offsets = _spell(texts)
-    bits = np.zeros(len(texts))
+def _gram_costs(mixer: Mixer, look_up: Callable, rows: pa.Table) -> pa.Table:
+    bits = [_gram_bits(look_up(grams), mixer, grams) for grams in _steps(rows)]
+    return pa.table({"gram": rows["gram"], "bits": pa.chunked_array(bits, pa.float64())})
+
+
+def _common_costs(table: Broadcast, texts: list[bytes]) -> pa.Array:
+    """What each text's common grams cost, its bytes, and how often it holds each other gram."""
+    (stream, offsets), (keys, costs) = _spell(texts), table.value
+    bits, rare = np.zeros(len(texts)), []
     for first_row, grams, runs, rows in _stretches(stream, offsets):
+        places, sizes = _places(keys, grams), np.diff(runs)
         for at in range(0, len(grams), _GRAMS_PER_STEP):
-            step, bounds = grams[at : at + _GRAMS_PER_STEP], runs[at : at + _GRAMS_PER_STEP + 1]
-            costs = _gram_bits(table.value, mixer, step) * (step >> _HISTORY_BITS != _START)
-            sums = np.bincount(rows[bounds[0] : bounds[-1]], np.repeat(costs, np.diff(bounds)))
+            step, bounds = slice(at, at + _GRAMS_PER_STEP), runs[at : at + _GRAMS_PER_STEP + 1]
+            each = np.repeat(costs[places[step]], sizes[step])
+            sums = np.bincount(rows[bounds[0] : bounds[-1]], each)
             bits[first_row : first_row + len(sums)] += sums
-    return list(zip(bits.tolist(), (np.diff(offsets) - _MAX_ORDER).tolist()))
+
+        missed = np.flatnonzero((keys[places] != grams) & (grams >> _HISTORY_BITS != _START))
+        owners = rows[joined_ranges(runs[missed], sizes[missed])].astype(np.int64) + first_row
+        missed_grams = np.repeat(grams[missed], sizes[missed])
+        repeats = run_offsets(missed_grams, owners)
+        rare.append(np.stack([owners[repeats[:-1]], missed_grams[repeats[:-1]], np.diff(repeats)]))
+
+    owners, grams, counts = np.hstack(rare)
+    order = np.argsort(owners, kind="stable")
+    entries = pa.StructArray.from_arrays([grams[order], counts[order]], ["gram", "count"])
+    lists = pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), entries)
+    columns = bits, np.diff(offsets) - _MAX_ORDER, lists
+    return pa.StructArray.from_arrays(columns, ["bits", "n_bytes", "rare"])

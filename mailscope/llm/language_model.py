@@ -25,7 +25,7 @@ def score_texts(
     Returns ``doc_id`` and ``held_out``; ``n_tokens``, ``n_known``, ``train_tokens`` and
     ``base_score`` from a ``UnigramModel``; and from a ``ContextMixingModel`` the text's log10
     probability as ``score``, and its ``bits_per_byte``. An empty text is just its end. A repeated
-    row is learned from as often as it occurs.
+    row is learned from as often as it occurs. ``table_slots`` bounds a broadcast and changes no score.
 
     A null text counts as an empty one. Every row gives one row, repeated or not, and an empty table
     none. Other columns are ignored, whatever their names.
@@ -33,9 +33,10 @@ def score_texts(
     texts = ids_and_texts(documents)
     training = texts.where(~holdout.contains()).select("text")
     with temporary_settings(documents.sparkSession, _SMALL_BATCHES):
-        code = ContextMixingModel.fit(training, table_slots).code_length("text").alias("code")
-        scored = UnigramModel.fit(training).score(texts.select("*", holdout.contains(), code))
-    bits = F.col("code.bits")
+        model = ContextMixingModel.fit(training, table_slots)
+        looked_up = texts.select("*", holdout.contains(), model.look_up("text"))
+        scored = model.code_lengths(UnigramModel.fit(training).score(looked_up))
+    bits = F.col("bits")
     return scored.withColumns(
-        {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("code.n_bytes")}
-    ).drop("code")
+        {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")}
+    ).drop("bits", "n_bytes")

@@ -2,11 +2,12 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from mailscope.llm.context_mixing import ContextMixingModel, _gram_bits
+from mailscope.llm.context_mixing import TABLE_SLOTS, ContextMixingModel, _gram_bits
 from mailscope.llm.folds import Holdout
 from mailscope.llm.language_model import score_texts
 from mailscope.llm.mixer import Mixer
@@ -14,7 +15,7 @@ from mailscope.llm.unigrams import COMMON_TOKENS, LARGE_CHUNK_BYTES
 from mailscope.session import temporary_settings
 from tests.llm.support import ODD_ROWS, documents, lower_ascii, prose, spaced_words
 from tests.support.compare import assert_rows
-from tests.support.frames import evaluate, frame
+from tests.support.frames import frame
 
 HOLDOUT = Holdout(5, 1)
 
@@ -34,6 +35,34 @@ def brute_force(rows):
         yield doc_id, held_out(doc_id), len(seen), sum(map(bool, seen)), counts.total(), score
 
 
+def code_lengths(spark, model, texts):
+    rows = frame(spark, "position int, text string", enumerate(texts))
+    return sorted(model.code_lengths(rows.select("position", model.look_up("text"))).collect())
+
+
+def brute_force_bits(training, texts, mixer):
+    def grams(text):
+        words = [word.encode() for word in spaced_words(lower_ascii(text))]
+        spelled = b"\xfe" * 5 + b" ".join([*words, b"\xff"])
+        return [spelled[at : at + 6] for at in range(len(spelled) - 5)]
+
+    def decisions(text):
+        for order, gram, place in product(range(6), grams(text), range(8)):
+            bits = f"{gram[5]:08b}"
+            yield (gram[5 - order : 5], bits[:place]), bits[place]
+
+    def state(context):
+        zeros, ones = seen[context, "0"], seen[context, "1"]
+        scale = 255 / max(zeros, ones, 255)
+        return round(zeros * scale) + 256 * round(ones * scale)
+
+    seen = Counter(each for text in training for each in decisions(text))
+    for text in texts:
+        states = np.reshape([state(context) for context, _ in decisions(text)], (6, -1, 8))
+        numbers = np.array([int.from_bytes(gram, "little") for gram in grams(text)])
+        yield _gram_bits(states, mixer, numbers).sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(8)
@@ -51,26 +80,45 @@ def test_base_scores_match_brute_force(spark, common_tokens):
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in scored)
 
 
+def test_every_context_counts_whatever_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("mailscope.llm.context_mixing._ROWS_PER_BUCKET", 500)
+    rng = random.Random(11)
+    training = [prose(rng, 40) for _ in range(20)]
+    texts = [*training[:3], prose(rng, 40), "zz " * 9, *(text for _, text in ODD_ROWS)]
+    table = frame(spark, "text string", [(text,) for text in training])
+    models = [ContextMixingModel.fit(table, slots) for slots in (TABLE_SLOTS, 500, 1)]
+    expected = list(brute_force_bits(training, texts, models[0].mixer))
+    for each in models:
+        assert [code.bits for code in code_lengths(spark, each, texts)] == pytest.approx(expected)
+
+
+def test_the_size_of_the_broadcast_changes_no_score(spark):
+    rng = random.Random(12)
+    rows = documents(spark, [(n, prose(rng, 40)) for n in range(20)])
+    assert_rows(score_texts(rows, HOLDOUT, table_slots=7), score_texts(rows, HOLDOUT).collect())
+
+
 def test_unseen_prose_costs_less_than_its_letters_shuffled(spark, model):
     rng = random.Random(10)
     text = prose(rng, 300)
     texts = [text, "".join(rng.sample(text, len(text)))]
-    codes = evaluate(spark, model.code_length, texts)
+    codes = code_lengths(spark, model, texts)
     natural, shuffled = (code["bits"] / code["n_bytes"] for code in codes)
     assert natural < 1.9 and shuffled > 5
 
 
-def test_the_chances_of_all_next_bytes_add_up_to_one(model):
+def test_the_chances_of_all_next_bytes_add_up_to_one(spark, model):
     for history in b"kalom", b"zzzzz":
-        grams = np.array([int.from_bytes(history + bytes([byte]), "little") for byte in range(256)])
-        chances = 2 ** -_gram_bits(model.table.value, model.mixer, grams)
+        grams = [(int.from_bytes(history + bytes([byte]), "little"),) for byte in range(256)]
+        costs = model.contexts.costs(frame(spark, "gram bigint", grams), model.mixer)
+        chances = 2 ** -costs.toArrow()["bits"].to_numpy()
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_text_longer_than_a_chunk_is_scored_whole(spark, model):
     repeats = LARGE_CHUNK_BYTES // 3
     texts = ["kalo " * count for count in (10, 11, repeats)]
-    short, longer, longest = (each["bits"] for each in evaluate(spark, model.code_length, texts))
+    short, longer, longest = (each["bits"] for each in code_lengths(spark, model, texts))
     assert longest == pytest.approx(short + (repeats - 10) * (longer - short))
 
 
