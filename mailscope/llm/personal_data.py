@@ -9,6 +9,9 @@ which is 0 for an unrelated term and 1 for one that only occurs with the entity.
 are shares of the corpus's documents. A term above the threshold is masked wherever it occurs. It is
 generalised to its first letters if those stay below the threshold themselves, and else removed.
 
+A term occurs with an entity if a text holds both, however far apart. Pairs whose frequencies alone
+rule out the threshold are not counted, and a text with many other pairs is spread over many tasks.
+
 Terms are runs of letters and digits, compared in lower case. Everything here is a Spark expression.
 """
 
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.arrays import computed_once
 from mailscope.llm.identifiers import IDENTIFIERS, Identifier, labelled_span
-from mailscope.llm.spans import Cut, blank_spans, cutting, find_all, let, replace_spans
+from mailscope.llm.spans import blank_spans, find_all, let, replace_spans
 from mailscope.llm.tables import broadcast_if_small, sift, store, whole_text
 from mailscope.operators.skew import balanced_join
 
@@ -42,15 +45,12 @@ class Policy:
         identifiers: the kinds of protected entities.
         max_disclosure: a term is masked if it discloses at least this much of some entity.
         min_support: and if it occurs with that entity in at least this many different texts.
-        context_chars: a term occurs with an entity if it lies within this distance of it. This
-            also keeps the work linear for a text that lists thousands of entities.
         kept_chars: the letters that a generalised term keeps.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.95
     min_support: int = 3
-    context_chars: int = 80
     kept_chars: int = 3
 
 
@@ -87,11 +87,17 @@ def sanitise(
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each masked ``term``, its highest ``disclosure`` and its ``replacement``."""
-    return _study(documents, policy)[0]
+    texts, corpus_size = documents.select(_content(), whole_text()), documents.count()
+    holders = _holders(texts, policy)
+    postings = _likely_postings(texts, holders, corpus_size, policy)
+    pairs = _count_pairs(postings, holders, corpus_size, policy)
+    above = store(_above_threshold(pairs, corpus_size, policy), "disclosures")
+    return store(_with_replacements(above, policy), "revealing")
 
 
 def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
-    revealing, postings = _study(documents, policy)
+    revealing = revealing_terms(documents, policy)
+    postings = _postings(documents.select(_content(), whole_text()), policy)
     hits = sift(postings, revealing, "term").join(revealing, "term")
     per_text = hits.groupBy("content").agg(
         F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("masks")
@@ -113,56 +119,86 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     return rows.select("row", computed_once(spans).alias("spans"))
 
 
-def _study(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The revealing terms, and the ``content`` hash of the texts that hold each likely ``term``."""
-    mentions = store(_mentions(documents, policy), "mentions")
-    pairs = (
-        mentions.withColumn("term", F.explode(_forms(F.col("context"), policy)))
-        .groupBy("entity", "term", "content")
-        .agg(F.max("rows").alias("rows"))
-        .groupBy("entity", "term")
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that has ``entities`` of enough support, with those and its ``rows``."""
+    names = F.transform(
+        _identifiers(F.col("text"), policy),
+        lambda span: F.concat_ws(":", span["kind"], span["entity"]),
+    )
+    found = texts.select("content", F.explode(F.array_distinct(names)).alias("entity"))
+    mentions = store(found.groupBy("content", "entity").agg(F.count("*").alias("rows")), "mentions")
+    per_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    supported = store(per_entity.where(F.col("with_entity") >= policy.min_support), "entities")
+    kept = balanced_join(mentions, supported, ["entity"], load="with_entity", spread_by="content")
+    entities = F.collect_list(F.struct("entity", "with_entity")).alias("entities")
+    return store(kept.groupBy("content", "rows").agg(entities), "holders")
+
+
+def _postings(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Replace ``text`` by a row for each distinct ``term`` and generalisation."""
+    forms = texts.withColumn("forms", _forms(F.col("text"), policy))
+    return forms.withColumn("term", F.explode_outer("forms")).drop("text", "forms")
+
+
+def _likely_postings(
+    texts: DataFrame, holders: DataFrame, corpus_size: int, policy: Policy
+) -> DataFrame:
+    """The holders' postings of every term that could disclose an entity of the least support.
+
+    ``with_term`` counts all rows that hold the term, and ``with_any`` the distinct holders.
+    ``fewest`` is what remains of ``with_term`` if the copies of every holder count once.
+    """
+    distinct = sift(texts, holders, "content").dropDuplicates(["content"])
+    held = distinct.join(holders.select("content", "rows"), "content")
+    postings = store(_postings(held, policy), "postings")
+    in_holders = postings.groupBy("term").agg(
+        F.count("*").alias("with_any"), F.sum(F.col("rows") - 1).alias("copies")
+    )
+    supported = store(in_holders.where(F.col("with_any") >= policy.min_support), "terms")
+    likely = (
+        sift(_postings(texts, policy), supported, "term")
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .join(supported, "term")
+        .withColumn("fewest", F.col("with_term") - F.col("copies"))
+        .where(_within_reach(F.col("with_any"), F.lit(policy.min_support), corpus_size, policy))
+    )
+    likely = store(likely.drop("copies"), "terms")
+    sifted = sift(postings, likely, "term")
+    kept = balanced_join(sifted, likely, ["term"], load="with_any", spread_by="content")
+    return store(kept, "postings")
+
+
+def _count_pairs(
+    postings: DataFrame, holders: DataFrame, corpus_size: int, policy: Policy
+) -> DataFrame:
+    """The distinct texts that hold an entity and a term ``together``, and their ``copies``."""
+    sized = holders.join(postings.groupBy("content").count(), "content")
+    load = (F.col("count") * F.size("entities")).alias("pairs")
+    per_text = store(sized.select("content", "entities", load), "holders")
+    most = F.least("with_entity", "with_any")
+    return (
+        balanced_join(postings, per_text, ["content"], load="pairs", spread_by="term")
+        .select("*", F.inline("entities"))
+        .where(_within_reach(most, F.col("with_entity"), corpus_size, policy))
+        .groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.count("*").alias("together"), F.sum(F.col("rows") - 1).alias("copies"))
         .where(F.col("together") >= policy.min_support)
     )
-    pairs = store(pairs, "pairs")
-    forms = documents.select(_content(), _forms(whole_text(), policy).alias("forms"))
-    terms = forms.select("content", F.explode_outer("forms").alias("term"))
-    postings = store(sift(terms, pairs, "term"), "postings")
-
-    per_entity = mentions.groupBy("entity").agg(F.count_distinct("content").alias("with_entity"))
-    per_term = postings.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = pairs
-    for counts, key, other in (per_entity, "entity", "term"), (per_term, "term", "entity"):
-        per_key = store(counts.join(pairs.groupBy(key).count(), key), "counts")
-        joined = balanced_join(counted, per_key, [key], load="count", spread_by=other)
-        counted = joined.drop("count")
-    above = store(_above_threshold(counted, documents.count(), policy), "disclosures")
-    return store(_with_replacements(above, policy), "revealing"), postings
-
-
-def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` of each distinct text with its ``context``, and the text's ``rows``."""
-    reach = policy.context_chars + 1
-    padded = F.concat(F.lit(" " * reach), whole_text(), F.lit(" " * reach))
-
-    def mention(cut: Cut, span: Column) -> Column:
-        # One character too many is cut on each side, and dropped with the term that it is part of.
-        start, end = span["start"] + reach, span["end"] + reach
-        before = F.regexp_replace(cut(start - reach, start), rf"\A{_TERM}", "")
-        after = F.regexp_replace(cut(end, end + reach), rf"{_TERM}\z", "")
-        return F.struct(
-            F.concat_ws(":", span["kind"], span["entity"]).alias("entity"),
-            span["start"].alias("start"),
-            F.concat(before, cut(start, end), after).alias("context"),
-        )
-
-    def in_context(spans: Column) -> Column:
-        described = cutting(padded, lambda cut: F.transform(spans, lambda span: mention(cut, span)))
-        return F.when(F.size(spans) > 0, described)
-
-    texts = documents.select(_content(), whole_text())
-    found = texts.select("content", F.inline(let(_identifiers(F.col("text"), policy), in_context)))
-    return found.groupBy(*found.columns).agg(F.count("*").alias("rows"))
+
+
+def _disclosure(posterior: Column, with_entity: Column, corpus_size: int) -> Column:
+    prior = F.greatest(with_entity, F.lit(1)) / max(corpus_size, 1)
+    return F.try_divide(F.log(posterior / prior), -F.log(prior))
+
+
+def _within_reach(most: Column, with_entity: Column, corpus_size: int, policy: Policy) -> Column:
+    """Whether a term could disclose an entity with which it shares at ``most`` so many texts.
+
+    Disclosure rises with the posterior and falls with the prior, so this is an upper bound.
+    """
+    bound = _disclosure(most / F.col("fewest"), with_entity, corpus_size)
+    return bound >= policy.max_disclosure - 2 * _ROUNDING
 
 
 def _above_threshold(pairs: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
@@ -171,9 +207,8 @@ def _above_threshold(pairs: DataFrame, corpus_size: int, policy: Policy) -> Data
     Copies of a text that holds the entity count once. An entity that every document holds has no
     information content, so nothing can disclose it.
     """
-    prior = F.col("with_entity") / max(corpus_size, 1)
-    posterior = F.col("together") / F.greatest(F.col("with_term") - F.col("copies"), "together")
-    disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
+    posterior = F.col("together") / (F.col("with_term") - F.col("copies"))
+    disclosure = _disclosure(posterior, F.col("with_entity"), corpus_size)
     return (
         pairs.where(disclosure >= policy.max_disclosure - _ROUNDING)
         .groupBy("term")

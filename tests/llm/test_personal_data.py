@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -110,6 +111,45 @@ def test_sanitised_texts(spark, corpus, broadcast_bytes):
     assert "Python" not in plan_of(masked)
 
 
+def test_a_name_far_from_its_address_is_masked(spark):
+    body = "and so on " * 30
+    rows = [(n, f"Dear Dorwina, {body}{n} dz@x.example") for n in range(3)]
+    others = [(n, f"Dear all, {body}x example") for n in range(3, 20)]
+    expected = [(n, f"Dear [REDACTED], {body}{n} [EMAIL]") for n in range(3)]
+    masked = sanitise(documents(spark, rows + others))
+    assert_rows(masked.select("doc_id", "text"), expected + others)
+
+
+def brute_force_disclosures(texts, policy):
+    of_entity, of_term = defaultdict(set), defaultdict(list)
+    for text in texts:
+        for start, end, _ in brute_force(text):
+            of_entity[text[start:end]].add(text)
+        for term in set(re.findall(r"\w+", text.lower())):
+            of_term[term].append(text)
+    for term, rows in of_term.items():
+        highest = -math.inf
+        for own in of_entity.values():
+            if (together := len(own.intersection(rows))) >= policy.min_support:
+                posterior = together / (together + sum(text not in own for text in rows))
+                highest = max(highest, 1 - math.log(posterior) / math.log(len(own) / len(texts)))
+        if highest >= policy.max_disclosure - 1e-9:
+            yield term, highest
+
+
+def test_pruning_and_spreading_lose_no_term(spark, either_plan):
+    rng, policy = random.Random(8), Policy(max_disclosure=0.7)
+    texts = [f"name{rng.randrange(60)} {prose(rng, 30)}" for _ in range(100)]
+    for _ in range(60):
+        people = rng.choices(range(30), range(30, 0, -1), k=rng.randint(1, 4))
+        addresses = " ".join(f"u{n}@x.example" for n in people)
+        texts += [f"name{people[0]} {prose(rng, 30)} {addresses}"] * rng.choice([1, 1, 1, 5])
+    expected = list(brute_force_disclosures(texts, policy))
+    assert any(term.startswith("name") for term, _ in expected)
+    found = revealing_terms(documents(spark, enumerate(texts)), policy)
+    assert_rows(found.select("term", "disclosure"), expected)
+
+
 def test_further_entities_can_be_protected(spark):
     policy = Policy([Identifier("illness", r"(?i)\bmorbus\b")])
     rows = [(n, f"{n} Morbus tablex" if n < 3 else str(n)) for n in range(9)]
