@@ -4,11 +4,15 @@ Queries and candidates are assigned to their nearest pivot. Summaries of these c
 distance within which each group of queries finds its neighbours, and a candidate is copied only to
 the groups that may need it. Each group is solved in tiles of bounded size, so a crowded cell is
 spread over many tasks. Pivots and bounds only save work: scores are exact integers.
+
+A vector so long that its scores could overflow meets all of the other side in Python's integers.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+import operator
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -44,16 +48,23 @@ _SCORES_PER_STEP = 1 << 20
 # Inner products of shorter vectors fit in 64 bits; those below the second limit also in a double.
 _MAX_LENGTH = 3e9
 _EXACT_IN_DOUBLE = 2.0**52
+# Python's integers are slow, so each side of their tiles is this many times shorter.
+_SLOW_TILE_DIVISOR = 16
 
 _TILE = ("group", "part", "slice")
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(embedding: Column | str, scale: int) -> Column:
-    """Each component as floor(scale * x); null for a null, infinite or undefined component."""
+    """Each component as floor(scale * x); null if that is null, infinite or undefined.
+
+    The results are whole numbers but of type double, since they need not fit in 64 bits.
+    """
 
     def component(value: Column) -> Column:
-        return F.when(F.abs(value) < math.inf, F.floor(value.cast("double") * scale))
+        scaled = value.cast("double") * scale
+        floored = F.when(F.abs(scaled) < _EXACT_IN_DOUBLE, F.floor(scaled).cast("double"))
+        return floored.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(embedding, component)
 
@@ -61,30 +72,25 @@ def quantise(embedding: Column | str, scale: int) -> Column:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each query, the ``k`` candidates of highest inner product, or all if there are fewer.
 
-    Both tables have a ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``. Ties go to the smaller id, and no query finds its own id.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers. Returns ``query_id``, ``rank``
+    from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and no query finds its own id. A
+    pair whose product does not fit in 64 bits has its exact rank, and a null ``score``.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector's length
-    passes 3e9, where scores could overflow. Missing components count as 0. An id that occurs twice
-    stands for the least of its vectors.
+    A row takes no part if its id or its vector is null, or a component is null or not finite.
+    Missing components count as 0. An id that occurs twice stands for the least of its vectors.
 
     If either table is empty, so is the result. Other columns are ignored, whatever their names.
     """
     require_count("k", k, minimum=1)
     queries, candidates = _usable(queries), _usable(candidates)
-    count, width, radius = candidates.agg(
-        F.count("*"), F.max(F.size("vector")), F.max(_length())
-    ).first()
-    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
-    if count == 0 or query_width is None:
-        scores = candidates.sparkSession.createDataFrame([], _SCORES)
-    else:
-        sphere = Sphere(max(width, query_width), max(radius, 1.0))
-        query_tiles, candidate_tiles = _tiles(queries, candidates, sphere, count, k)
-        tiles = query_tiles.groupBy(*_TILE).cogroup(candidate_tiles.groupBy(*_TILE))
-        scores = tiles.applyInArrow(lambda left, right: _solve(k, sphere, left, right), _SCORES)
-    best = top_rows(scores, k, [F.desc("score"), "vec_id"], within=["query_id"])
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    too_long = F.col("too_long")
+    scores = _bounded_scores(_short(queries), _short(candidates), k)
+    scores = scores.withColumn("excess", F.lit(_sort_key(0)))
+    scores = scores.union(_unbounded_scores(queries.where(too_long), candidates, k))
+    scores = scores.union(_unbounded_scores(_short(queries), candidates.where(too_long), k))
+    best = top_rows(scores, k, [F.desc("score"), F.desc("excess"), "vec_id"], within=["query_id"])
+    score = F.when(F.col("excess") == F.lit(_sort_key(0)), F.col("score")).alias("score")
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score)
 
 
 def _length() -> Column:
@@ -92,9 +98,53 @@ def _length() -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    valid = typed.where(F.col("vec_id").isNotNull() & (_length() <= _MAX_LENGTH))
-    return store(valid.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    """One ``vector`` for each ``vec_id``, and whether it is ``too_long`` for 64-bit scores."""
+    floating = vectors.select("vector").dtypes[0][1] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if floating else "array<long>")
+    typed = vectors.select(F.col("vec_id").cast("long"), vector)
+    finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
+    valid = typed.where(F.col("vec_id").isNotNull() & finite)
+    distinct = valid.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return store(distinct.withColumn("too_long", _length() > _MAX_LENGTH), "vectors")
+
+
+def _short(usable: DataFrame) -> DataFrame:
+    return usable.where(~F.col("too_long")).select("vec_id", F.col("vector").cast("array<long>"))
+
+
+def _bounded_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Scores of short vectors, among them the best ``k`` of each query."""
+    count, width, radius = candidates.agg(
+        F.count("*"), F.max(F.size("vector")), F.max(_length())
+    ).first()
+    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
+    if count == 0 or query_width is None:
+        return candidates.sparkSession.createDataFrame([], _SCORES)
+    sphere = Sphere(max(width, query_width), max(radius, 1.0))
+    query_tiles, candidate_tiles = _tiles(queries, candidates, sphere, count, k)
+    tiles = query_tiles.groupBy(*_TILE).cogroup(candidate_tiles.groupBy(*_TILE))
+    return tiles.applyInArrow(lambda left, right: _solve(k, sphere, left, right), _SCORES)
+
+
+def _unbounded_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The same for any vectors. A ``score`` is clamped to 64 bits; ``excess`` orders the rest."""
+    spark, schema = queries.sparkSession, f"{_SCORES}, excess binary"
+    parts = math.ceil(queries.count() * _SLOW_TILE_DIVISOR / TILE_QUERIES.get(spark))
+    slices = math.ceil(candidates.count() * _SLOW_TILE_DIVISOR / TILE_CANDIDATES.get(spark))
+    if parts == 0 or slices == 0:
+        return spark.createDataFrame([], schema).limit(0)
+    tiling = {"group": F.lit(0), "parts": F.lit(parts), "slices": F.lit(slices)}
+    tiling = {name: value.cast("long") for name, value in tiling.items()}
+    query_tiles = _deal(queries.withColumns(tiling), "part", "slice")
+    candidate_tiles = _deal(candidates.withColumns(tiling), "slice", "part")
+    tiles = query_tiles.groupBy(*_TILE).cogroup(candidate_tiles.groupBy(*_TILE))
+    return tiles.applyInArrow(lambda left, right: _solve_unbounded(k, left, right), schema)
+
+
+def _deal(rows: DataFrame, spread: str, copied: str) -> DataFrame:
+    own = F.pmod(F.xxhash64("vec_id"), f"{spread}s").alias(spread)
+    every = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied)
+    return rows.select("group", own, every, "vec_id", "vector")
 
 
 def _tiles(
@@ -109,14 +159,9 @@ def _tiles(
     # One more neighbour than asked for is bounded, since one of them may be the query itself.
     groups, routes = _plan_routes(queries, candidates, pivots, k + 1)
 
-    def deal(rows: DataFrame, spread: str, copied: str) -> DataFrame:
-        own = F.pmod(F.xxhash64("vec_id"), f"{spread}s").alias(spread)
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied)
-        return rows.select("group", own, every, "vec_id", "vector")
-
     needed = candidates.join(F.broadcast(routes), "cell").where("distance >= min_distance")
     grouped = queries.join(F.broadcast(groups), "cell")
-    return deal(grouped, "part", "slice"), deal(needed, "slice", "part")
+    return _deal(grouped, "part", "slice"), _deal(needed, "slice", "part")
 
 
 def _in_cells(vectors: DataFrame, lift: Callable, pivots: np.ndarray) -> DataFrame:
@@ -186,3 +231,27 @@ def _solve(k: int, sphere: Sphere, queries: pa.Table, candidates: pa.Table) -> p
         best = [query_ids[start + rows], ids[columns], scores[rows, columns].astype(np.int64)]
         found.append(np.stack(best)[:, best[0] != best[1]])
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+
+
+def _solve_unbounded(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """``_solve`` in integers of any size."""
+    left, right = (
+        [(row["vec_id"], [int(value) for value in row["vector"]]) for row in side.to_pylist()]
+        for side in (queries, candidates)
+    )
+    found = []
+    for query_id, query in left:
+        scores = ((-sum(map(operator.mul, query, each)), n) for n, each in right if n != query_id)
+        for negated, vec_id in heapq.nsmallest(k, scores):
+            clamped = min(max(-negated, -(2**63)), 2**63 - 1)
+            found.append((query_id, vec_id, clamped, _sort_key(-negated - clamped)))
+    numbers = [(name, pa.int64()) for name in ("query_id", "vec_id", "score")]
+    rows = pa.array(found, pa.struct([*numbers, ("excess", pa.binary())]))
+    return pa.Table.from_struct_array(rows)
+
+
+def _sort_key(number: int) -> bytes:
+    """Bytes that sort as the integers do: first by sign and size, then by the digits."""
+    size = (number.bit_length() + 7) // 8
+    head = 2**15 + (size if number > 0 else -size)
+    return head.to_bytes(2) + (number % 256**size).to_bytes(size)

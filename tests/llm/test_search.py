@@ -22,7 +22,7 @@ def brute_force(queries, rows, k):
     for query_id, query in queries:
         scores = [(-sum(map(operator.mul, query, each)), n) for n, each in rows if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
-            yield query_id, rank, vec_id, -score
+            yield query_id, rank, vec_id, -score if -(2**63) <= -score < 2**63 else None
 
 
 def clusters(rng):
@@ -56,12 +56,24 @@ def test_a_candidate_is_copied_only_to_groups_nearby(spark):
 
 def test_odd_vectors(spark):
     usable = [(1, [0, 0]), (2, []), (3, [1]), (-6, [-1, 2])]
-    usable += [(4, [2**31, 1, 1]), (5, [2**31 - 1, 3])]
-    unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (9, [2**62]), (3, [1]), (3, [5])]
+    usable += [(4, [2**31, 1, 1]), (5, [2**31 - 1, 3]), (9, [2**62])]
+    unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (3, [1]), (3, [5])]
     table = vectors(spark, usable + unusable)
     assert_rows(top_inner_products(table, table, 10), brute_force(usable, usable, 10))
 
 
+@pytest.mark.parametrize("k", [3, 20])
+def test_very_long_embeddings_are_ranked_exactly(spark, k):
+    raw = [[1.0, 0.5], [-0.25, 1.0], [0.0, -1.0], [1.0, 1.0], [4e6, 0.0], [-5e6, 1.0], [3e6, 3e6]]
+    raw += [[2.0**100, -(2.0**100)], [2.0**101, 1.0], [2.0**101, 2.0], [-(2.0**120), 0.0]]
+    embeddings = documents(spark, enumerate(raw), "vec_id bigint, embedding array<float>")
+    table = embeddings.select("vec_id", quantise("embedding", 1024).alias("vector"))
+    rows = [(n, [math.floor(1024 * value) for value in each]) for n, each in enumerate(raw)]
+    with temporary_settings(spark, SMALL_TILES):
+        found = top_inner_products(table, table, k)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(rows, rows, k))
+
+
 def test_too_few_rows(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     for queries, candidates in (one, one), (one, none), (none, one):
