@@ -1,24 +1,25 @@
-"""Topics of a corpus, by latent Dirichlet allocation in Spark ML."""
+"""Topics of a corpus, by latent Dirichlet allocation."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.common import callJavaFunc
+from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_choice, require_count
 from mailscope.functions.arrays import constant_array, position_of_max
 from mailscope.operators.terms import term_overlaps
+from mailscope.operators.topic_em import fit_term_counts, pack_vectors
 from mailscope.operators.vocabulary import Corpus, Vocabulary
 from mailscope.scratch import checkpoint
 from mailscope.session import partitions_for
@@ -28,8 +29,8 @@ TERMS_PER_TOPIC = 10
 ITERATIONS = 20
 SEED = 123
 TOPIC_CONCENTRATION = 1.1
-# Until its first checkpoint the fit reads all vectors from a shuffle again in every iteration.
-_ITERATIONS_PER_CHECKPOINT = 4
+# Spark ML's shape of the distribution from which it starts to infer the shares of a message.
+_GAMMA_SHAPE = 100.0
 
 
 @dataclass(frozen=True)
@@ -115,21 +116,9 @@ def fit_topics(
     require_choice("features", features, ("weights", "counts"))
     require_choice("optimizer", optimizer, ("em", "online"))
     vectors = _training_vectors(corpus, features)
-    with _graphs_released(vectors.sparkSession):
-        return _fit(vectors, corpus.vocabulary, topic_count, optimizer)
-
-
-@contextmanager
-def _graphs_released(spark: SparkSession) -> Iterator[None]:
-    """Uncache the graphs that EM fits leave behind, for which Spark ML has no method."""
-    cached = spark.sparkContext._jsc.getPersistentRDDs
-    before = set(cached())
-    try:
-        yield
-    finally:
-        for rdd_id, rdd in cached().items():
-            if rdd_id not in before and (rdd.name() or "").startswith(("VertexRDD", "EdgeRDD")):
-                rdd.unpersist(False)
+    if optimizer == "online":
+        return _fit_online(vectors, corpus.vocabulary, topic_count)
+    return _fit_by_em(vectors, corpus.vocabulary, [topic_count])[0]
 
 
 def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
@@ -140,27 +129,58 @@ def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
         raise ValueError("no term has a weight: every term of the vocabulary is in every message")
     partitions = partitions_for(corpus.messages.sparkSession, corpus.entries)
     vectors = corpus.messages.select(corpus.key, features).repartition(partitions, corpus.key)
-    return checkpoint(vectors.sortWithinPartitions(corpus.key).select(features))
+    return vectors.sortWithinPartitions(corpus.key).select(features)
 
 
-def _fit(
-    vectors: DataFrame, vocabulary: Vocabulary, topic_count: int, optimizer: str = "em"
-) -> TopicModel:
+def _doc_concentration(topic_count: int) -> float:
+    return 50 / topic_count + 1
+
+
+def _fit_online(vectors: DataFrame, vocabulary: Vocabulary, topic_count: int) -> TopicModel:
     (features,) = vectors.columns
     fitted = LDA(
         featuresCol=features,
         k=topic_count,
-        optimizer=optimizer,
+        optimizer="online",
         maxIter=ITERATIONS,
         seed=SEED,
-        docConcentration=[50 / topic_count + 1],
+        docConcentration=[_doc_concentration(topic_count)],
         topicConcentration=TOPIC_CONCENTRATION,
-        checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-    ).fit(vectors)
-    # The local form holds only the terms of each topic, and nothing about single messages.
-    local = fitted.toLocal() if fitted.isDistributed() else fitted
-    settings = {local.featuresCol: features, local.k: topic_count, local.seed: SEED}
-    return TopicModel(vocabulary, local.copy(settings))
+    ).fit(checkpoint(vectors))
+    return TopicModel(vocabulary, fitted)
+
+
+def _fit_by_em(
+    vectors: DataFrame, vocabulary: Vocabulary, topic_counts: Sequence[int]
+) -> list[TopicModel]:
+    spark, (features,) = vectors.sparkSession, vectors.columns
+    fitted = fit_term_counts(
+        checkpoint(pack_vectors(vectors)),
+        len(vocabulary.terms),
+        topic_counts,
+        iterations=ITERATIONS,
+        seed=SEED,
+        doc_concentrations=[_doc_concentration(topic_count) for topic_count in topic_counts],
+        topic_concentration=TOPIC_CONCENTRATION,
+    )
+    return [TopicModel(vocabulary, _local_model(spark, counts, features)) for counts in fitted]
+
+
+def _local_model(spark: SparkSession, counts: np.ndarray, features: str) -> LocalLDAModel:
+    """Hand counts by topic and term to Spark ML, whose model has no constructor in Python."""
+    package, (topic_count, term_count) = spark._jvm.org.apache.spark, counts.shape
+    topics = callJavaFunc(
+        spark.sparkContext,
+        package.mllib.clustering.LocalLDAModel,
+        DenseMatrix(term_count, topic_count, counts.ravel()),
+        DenseVector([_doc_concentration(topic_count)] * topic_count),
+        TOPIC_CONCENTRATION,
+        _GAMMA_SHAPE,
+    )
+    local = LocalLDAModel(
+        package.ml.clustering.LocalLDAModel(LDA().uid, term_count, topics, spark._jsparkSession)
+    )
+    return local.copy({local.featuresCol: features, local.k: topic_count, local.seed: SEED})
 
 
 def topic_terms(described: DataFrame) -> DataFrame:
@@ -178,7 +198,7 @@ def topic_terms(described: DataFrame) -> DataFrame:
 def compare_topic_counts(
     corpus: Corpus, topic_counts: Sequence[int] = (5, 10, 20, 40)
 ) -> DataFrame:
-    """Fit a model for each number of topics, side by side, and score every topic.
+    """Fit a model for each number of topics, in the same passes, and score every topic.
 
     A topic's ``coherence`` is the mean overlap of all pairs of its ``top_terms``. The rows of
     the ``topic_count`` with the highest mean coherence, the smallest on a tie, are ``chosen``.
@@ -187,15 +207,12 @@ def compare_topic_counts(
     require_count("the number of topic counts", len(candidates), minimum=1)
     for topic_count in candidates:
         require_count("topic_count", topic_count, minimum=2)
-    vectors = _training_vectors(corpus, "weights")
-
-    @inheritable_thread_target(vectors.sparkSession)
-    def described(topic_count: int) -> DataFrame:
-        model = _fit(vectors, corpus.vocabulary, topic_count)
-        return model.describe().withColumn("topic_count", F.lit(topic_count))
-
-    with _graphs_released(vectors.sparkSession), ThreadPoolExecutor(len(candidates)) as pool:
-        topics = reduce(DataFrame.union, pool.map(described, candidates))
+    models = _fit_by_em(_training_vectors(corpus, "weights"), corpus.vocabulary, candidates)
+    described = (
+        model.describe().withColumn("topic_count", F.lit(topic_count))
+        for topic_count, model in zip(candidates, models)
+    )
+    topics = reduce(DataFrame.union, described)
 
     places = constant_array(list(itertools.combinations(range(TERMS_PER_TOPIC), 2)), "array<int>")
     taken = F.filter(places, lambda pair: pair[1] < F.size("term_ids"))

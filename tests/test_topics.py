@@ -1,4 +1,5 @@
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from mailscope.operators.clustering import cluster_messages
@@ -8,6 +9,7 @@ from mailscope.operators.vocabulary import build_corpus
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame
 from tests.support.themes import THEMES, themed_texts
+from tests.support.work import shuffled_by
 
 
 def messages(spark, texts):
@@ -37,6 +39,27 @@ def test_planted_themes_are_recovered(corpus, model):
     assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
 
 
+@pytest.mark.parametrize("features", ["weights", "counts"])
+def test_em_gives_the_topics_and_shares_of_spark_ml(spark, lexicon, features):
+    corpus = build_corpus(messages(spark, [*themed_texts(1500), "everywhere", "the"]), lexicon)
+    fitted = fit_topics(corpus, 4, features)
+    vectors = corpus.messages.repartition(2, "msg_id").sortWithinPartitions("msg_id")
+    lda = LDA(featuresCol=features, k=4, optimizer="em", maxIter=20, seed=123)
+    expected = lda.fit(vectors.select(features)).toLocal().setFeaturesCol(features).setSeed(123)
+    counts = expected.topicsMatrix().toArray()
+    assert fitted.lda.topicsMatrix().toArray() == pytest.approx(counts, rel=1e-9)
+    found, wanted = (
+        model.with_shares(corpus.messages).select("msg_id", F.posexplode_outer("topic_shares"))
+        for model in (fitted, TopicModel(corpus.vocabulary, expected))
+    )
+    assert_rows(found, rows_of(wanted))
+
+
+def test_all_fits_of_a_comparison_share_one_shuffle_of_the_messages(spark, lexicon):
+    corpus = build_corpus(messages(spark, themed_texts(1000)), lexicon)
+    assert shuffled_by(spark, lambda: compare_topic_counts(corpus, (2, 3))).rows < 2 * 1000
+
+
 def test_the_online_optimizer_recovers_themes_from_counts(spark, lexicon):
     corpus = build_corpus(messages(spark, themed_texts(3000)), lexicon)
     described = fit_topics(corpus, 3, features="counts", optimizer="online").describe()
