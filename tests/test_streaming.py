@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from mailscope.operators.vocabulary import build_vocabulary, term_statistics
 from mailscope.schemas import DELIVERIES, EDGES, MESSAGES
 from mailscope.sources.stored import StoredTable
 from mailscope.streaming import mail, network, statistics
-from mailscope.streaming.batches import read_arrivals
+from mailscope.streaming.batches import append_batches, read_arrivals
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame
 from tests.support.graphs import PlainGraph
@@ -156,3 +157,16 @@ def test_arriving_mail_is_scored_with_the_saved_model(spark, tmp_path, either_pl
     first, *weightless = sorted(rows_of(mail.topic_scores(spark, feed.output)))
     assert first[:2] == (1, 3) and set(first[4]) == THEMES[1]
     assert weightless == [(2, 1, None, None, None), (3, 0, None, None, None)]
+
+
+def test_python_gets_a_large_arrival_in_small_pieces(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def start(rows, output):
+        return append_batches(rows, lambda new: new.mapInArrow(sizes, "size bigint"), output, None)
+
+    feed = Feed(spark, tmp_path, "message string", start)
+    feed.deliver([(f"{n:04d}" * 2_500,) for n in range(800)])
+    pieces = [row[0] for row in rows_of(spark.read.parquet(feed.output).select("size"))]
+    assert sum(pieces) >= 8_000_000 and max(pieces) < 2_000_000
