@@ -10,8 +10,13 @@ separators, line breaks and doubled quotes. Backslashes, and quotes elsewhere, m
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +25,11 @@ from mailscope.session import WHOLE_FILE_BYTES
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_TRACKED_LINES = (
+    "path string, split bigint, position bigint, record string, "
+    "opened boolean, stayed boolean, opens boolean, stays boolean, "
+    "begun_outside bigint, begun_inside bigint"
+)
 
 
 def split_fields(record: Column, separator: str, quoted: bool = True) -> Column:
@@ -87,8 +97,7 @@ def _split_unclosed(records: DataFrame, separator: str) -> DataFrame:
 
 
 def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
-    """Join the lines of large files into records. No window spans more than one input split."""
-    in_split = Window.partitionBy("path", "split").orderBy("position")
+    """Join the lines of large files into records. A record of one line is never shuffled."""
     in_file = Window.partitionBy("path").orderBy("split")
     line = F.col("value")
     has_quote = line.contains('"')
@@ -100,7 +109,7 @@ def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
         (has_quote & _leaves_quote_open(line, separator)).alias("opens"),
         (~has_quote | _leaves_quote_open(F.concat(F.lit('"'), line), separator)).alias("stays"),
     )
-    lines = stage(_accumulate_quotes(lines, in_split), "lines")
+    lines = stage(lines.mapInArrow(_track_quotes, _TRACKED_LINES), "lines")
 
     splits = lines.groupBy("path", "split").agg(
         *(F.max_by(effect, "position").alias(effect) for effect in ("opens", "stays"))
@@ -110,6 +119,7 @@ def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
     )
     open_before = F.when(F.col("in_quote"), F.col("stayed")).otherwise(F.col("opened"))
     open_after = F.when(F.col("in_quote"), F.col("stays")).otherwise(F.col("opens"))
+    begun = F.when(F.col("in_quote"), F.col("begun_inside")).otherwise(F.col("begun_outside"))
     # One row per input split, of which Spark already holds a list to schedule the scan.
     lines = lines.join(F.broadcast(entered), ["path", "split"])
     complete = lines.where(~open_before & ~open_after).select("path", "record", F.lit(False))
@@ -118,12 +128,39 @@ def _join_lines(scan: DataFrame, separator: str) -> DataFrame:
         "split",
         "position",
         "record",
-        F.count_if(~open_before).over(in_split).alias("begun"),
+        begun.alias("begun"),
         (~open_after).alias("ends"),
     )
     return complete.union(_join_fragments(stage(fragments, "fragments"), in_file))
 
 
+def _track_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_accumulate_quotes`, for the lines of each split in the order they are read.
+
+    Also counts the records of several lines that have begun up to each line, if the split starts
+    outside a quote and if it starts inside one. A window would hold the whole split in memory.
+    """
+    current = None
+    for lines in itertools.chain.from_iterable(map(_by_split, batches)):
+        if (split := (lines["path"][0].as_py(), lines["split"][0].as_py())) != current:
+            current, after, begun = split, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+        opens, stays = (np.asarray(lines[effect]) for effect in ("opens", "stays"))
+        flips, initial = np.cumsum(opens & ~stays), after[:, -1:]
+        last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+        after = (np.where(last_set < 0, initial, (opens + flips)[last_set]) + flips) % 2 == 1
+        before = np.hstack([initial, after[:, :-1]])
+        begun = begun[:, -1:] + np.cumsum(after & ~before, axis=1)
+        kept = lines.drop_columns(["opens", "stays"])
+        added = "opened", "stayed", "opens", "stays", "begun_outside", "begun_inside"
+        columns = [*kept.columns, *map(pa.array, (*before, *after, *begun))]
+        yield pa.record_batch(columns, [*kept.column_names, *added])
+
+
+def _by_split(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.union1d(*(pc.run_end_encode(lines[name]).run_ends for name in ("path", "split")))
+    return (lines[start:end] for start, end in itertools.pairwise([0, *ends.tolist()]))
+
+
 def _accumulate_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """Extend what each piece of text does to quoting to all the text up to it.
 

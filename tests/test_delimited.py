@@ -10,6 +10,7 @@ from mailscope.sources import delimited
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame, part_texts, write_files
 from tests.support.mail import delimited_records
+from tests.support.work import shuffled_by
 
 CONTENT = "row_index bigint, message string"
 
@@ -56,6 +57,28 @@ def test_arbitrary_files_are_read_like_the_csv_module_reads_them(spark, tmp_path
     assert_rows([(Path(path).name, *fields) for path, *fields in found], expected)
 
 
+def test_large_files_shuffle_only_records_of_several_lines(spark, tmp_path, tiny_limits):
+    rows = [(n, "one\ntwo\nthree" if n % 250 == 0 else "a|b") for n in range(5000)]
+    text = "".join(f'{n}|"{message}"\n' for n, message in rows)
+    folder = write_files(tmp_path, {"a.csv": text, "b.csv": text})
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
+    }
+
+    def read():
+        assert_rows(delimited.read_delimited(spark, folder, delimited.CONTENT), rows * 2)
+
+    with temporary_settings(spark, small_pieces):
+        assert shuffled_by(spark, read).rows < 500
+
+
+def test_large_files_keep_bytes_that_are_not_utf_8(spark, tmp_path, tiny_limits):
+    folder = write_files(tmp_path, {"a.csv": b"caf\xe9\n1|b\n"})
+    scanned = delimited.scan_delimited(spark, folder, delimited.CONTENT)
+    assert_rows(scanned.selectExpr("message", "hex(record)"), [(None, "636166E9"), ("b", None)])
+
+
 def quarantined(spark, output):
     return spark.read.json(f"{output}/quarantine").select("problem", "record")
 
