@@ -126,7 +126,11 @@ def _read_content(raw: bytes, full_text: bool, without_markup: bool) -> dict[str
 
 
 def mime_content(
-    raw_bytes: Column, *, full_text: bool = False, without_markup: bool = False
+    raw_bytes: Column,
+    *,
+    full_text: bool = False,
+    without_markup: bool = False,
+    copy_key: Column | None = None,
 ) -> Column:
     """Decode raw mail into a struct of ``subject``, ``body``, ``body_source``, ``parse_error``.
 
@@ -138,15 +142,24 @@ def mime_content(
         raw_bytes: one MIME message per row.
         full_text: keep bytes above 127, and fall back to the text of the HTML part (``html``).
         without_markup: also strip HTML markup from a plain-text body.
+        copy_key: a value that only the copies of a message share. A copy that follows another
+            within one Arrow batch is not decoded, and gives null.
     """
 
     @F.arrow_udf(", ".join(f"{name} string" for name in _CONTENT_FIELDS))
-    def decode_mime(messages: pa.Array) -> pa.Array:
-        rows = [_read_content(raw.as_py() or b"", full_text, without_markup) for raw in messages]
+    def decode_mime(messages: pa.Array, *keys: pa.Array) -> pa.Array:
+        rows, seen = [], set()
+        for raw, key in zip(messages, keys[0].to_pylist() if keys else range(len(messages))):
+            if key in seen:
+                rows.append(None)
+            else:
+                seen.add(key)
+                rows.append(_read_content(raw.as_py() or b"", full_text, without_markup))
         return pa.array(rows, pa.struct([(name, pa.string()) for name in _CONTENT_FIELDS]))
 
+    keys = [] if copy_key is None else [copy_key]
     # Otherwise Spark pushes a filter on the text below this call, and decodes everything twice.
-    return decode_mime.asNondeterministic()(raw_bytes)
+    return decode_mime.asNondeterministic()(raw_bytes, *keys)
 
 
 def _has_plain_body(raw: bytes) -> bool:

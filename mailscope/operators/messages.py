@@ -27,15 +27,23 @@ def message_headers(raw: DataFrame) -> DataFrame:
     return raw.select(*_other_columns(raw), header_block(F.col("raw_bytes")).alias("headers"))
 
 
-def decode_messages(raw: DataFrame, *, without_markup: bool = False) -> DataFrame:
+def decode_messages(
+    raw: DataFrame, *, without_markup: bool = False, thin_by: str | None = None
+) -> DataFrame:
     """Decode raw mail, one row out per row in, after deleting its bytes above 127.
 
     Adds ``date_header``, ``from_header`` and ``to_header`` as written, the decoded ``subject``
     and plain-text ``body``, and a ``parse_error`` for damaged mail. What is absent is null.
+
+    Rows that are equal in the column ``thin_by`` are copies. Of those that lie close together
+    only the first is decoded and kept.
     """
-    content = mime_content(F.col("raw_bytes"), without_markup=without_markup)
+    copy_key = None if thin_by is None else F.col(thin_by)
+    content = mime_content(F.col("raw_bytes"), without_markup=without_markup, copy_key=copy_key)
     headers = F.col("_headers")
     read = raw.withColumns({"_headers": header_block(F.col("raw_bytes")), "_content": content})
+    if thin_by is not None:
+        read = read.where(F.col("_content.body_source").isNotNull())
     return read.select(
         *_other_columns(raw),
         header_value(headers, "Date").alias("date_header"),
@@ -57,14 +65,15 @@ def message_fields() -> list[Column]:
     ]
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, *, thin_by: str | None = None) -> DataFrame:
     """Build the message table from raw mail, one row out per row in and without a shuffle.
 
     Adds ``date_header``, the comma-joined ``from_addrs`` and ``to_addrs``, the cleaned ASCII
     ``message`` and ``parse_error``. Mail without a plain-text part gives only its subject. If
     neither of the last two columns is used later, Spark skips the decoding of bodies.
+    ``thin_by`` drops nearby copies, as in :func:`decode_messages`.
     """
-    decoded = decode_messages(raw, without_markup=True)
+    decoded = decode_messages(raw, without_markup=True, thin_by=thin_by)
     return decoded.select(*_other_columns(raw), *message_fields(), "parse_error")
 
 

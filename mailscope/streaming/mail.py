@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,14 +27,8 @@ def parse_arriving_mail(
 def _new_messages(deliveries: DataFrame) -> DataFrame:
     files = deliveries.select("file_id", "raw_bytes")
     # Parsing comes first and keeps attachments out of the shuffle. The state holds only the ids.
-    return parse_messages(files.mapInArrow(_thin_out, files.schema)).dropDuplicates(["file_id"])
-
-
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop nearby copies early: a stream would shuffle every copy of a file to the same task."""
-    for batch in batches:
-        _, first_rows = np.unique(batch["file_id"].to_numpy(), return_index=True)
-        yield batch.take(first_rows)
+    # Nearby copies go early: a stream would shuffle every copy of a file to the same task.
+    return parse_messages(files, thin_by="file_id").dropDuplicates(["file_id"])
 
 
 def score_arriving_mail(

@@ -170,3 +170,18 @@ def test_python_gets_a_large_arrival_in_small_pieces(spark, tmp_path):
     feed.deliver([(f"{n:04d}" * 2_500,) for n in range(800)])
     pieces = [row[0] for row in rows_of(spark.read.parquet(feed.output).select("size"))]
     assert sum(pieces) >= 8_000_000 and max(pieces) < 2_000_000
+
+
+def test_one_python_step_drops_nearby_copies_and_parses(spark, tmp_path, capsys):
+    raw = b"Subject: made up\n\ntext"
+    rows = [(n % 3, "inbox", "a.eml", datetime(2022, 1, 1), raw * (n % 3 > 0)) for n in range(90)]
+    arrivals, output = str(tmp_path / "arrivals"), str(tmp_path / "output")
+    frame(spark, DELIVERIES, rows).coalesce(1).write.parquet(arrivals)
+    query = mail.parse_arriving_mail(read_arrivals(spark, arrivals, DELIVERIES), output)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    parsed = spark.read.parquet(output).select("file_id", "message")
+    assert_rows(parsed, [(0, " "), (1, "made up text"), (2, "made up text")])
