@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.arguments import require_count
 from mailscope.operators.edges import distinct_links
 from mailscope.operators.graph.components import label_components
-from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees
+from mailscope.operators.graph.indexing import both_ways, index_graph, pair_degrees, with_end_values
 from mailscope.operators.graph.iteration import Step, along_links, receiver
 from mailscope.operators.skew import with_group_summary
 from mailscope.operators.tables import with_row_index
@@ -42,11 +42,17 @@ def estimate_betweenness(edges: DataFrame, sources: int = SOURCES_PER_GROUP) ->
 
     width = min(2 + sources * link_count // _VISITS_PER_COLUMN, _MAX_SEARCHES_PER_ROW)
     states = members.agg(F.zeroifnull(F.sum("picks"))).first()[0]
-    with along_links(both_ways(pairs), max(link_count, states), nodes) as send:
-        dependencies = _dependencies(_count_shortest_paths(starts, send, width), send, width)
-    if not dependencies:
+    size = max(link_count, states)
+    with along_links(both_ways(pairs), size, nodes) as send:
+        levels = _count_shortest_paths(starts, send, width)
+    if len(levels) < 3:
         return graph.nodes.select("email", F.lit(0.0).alias("betweenness"))
 
+    depths = stage(nodes.join(_depths(levels, width), "id"), "depths")
+    links = with_end_values(both_ways(pairs), depths, "depths", ["dst"])
+    with along_links(links, size, nodes) as send:
+        dependencies = _dependencies(levels, send, width)
+
     pair_count = (graph.node_count - 1) * (graph.node_count - 2) / 2
     by_node = reduce(DataFrame.union, dependencies).groupBy("id")
     totals = by_node.agg(F.sum("dependency").alias("sum"))
@@ -114,27 +120,58 @@ def _count_shortest_paths(starts: DataFrame, send: Step, width: int) -> list[Dat
     return levels
 
 
+def _reached_bits(width: int) -> Column:
+    """An integer with two bits for each slot, of which the lower says that the slot has paths."""
+    counts = enumerate(_slots("paths", width))
+    return sum((F.col(paths) > 0).cast("bigint") * 4**slot for slot, paths in counts)
+
+
+def _depths(levels: list[DataFrame], width: int) -> DataFrame:
+    """Each node's distances from the sources, as ``depths``: an integer per batch, two bits a slot.
+
+    The distances of neighbours differ by at most 1, so their lowest two bits say which is nearer.
+    """
+    bits = F.sum(_reached_bits(width) * (F.col("distance") % 4)).alias("bits")
+    by_batch = reduce(DataFrame.union, levels).groupBy("id", "batch").agg(bits)
+    in_order = F.sort_array(F.collect_list(F.struct("batch", "bits")))["bits"]
+    return by_batch.groupBy("id").agg(in_order.alias("depths"))
+
+
+def _towards_sources(sent: DataFrame, names: list[str]) -> DataFrame:
+    """Keep each value only on the links that lead a step nearer to the source of its slot."""
+    reached, depths = F.col("reached"), F.get("dst_depths", F.col("batch").cast("int"))
+    differing = depths.bitwiseXOR(reached * ((F.col("distance") - 1) % 4))
+    nearer = reached.bitwiseAND(F.bitwise_not(differing.bitwiseOR(F.shiftright(differing, 1))))
+    # With a condition for each slot, the generated method grows too long for the JVM to compile.
+    kept = {
+        name: F.col(name) * F.shiftright("nearer", 2 * slot).bitwiseAND(1)
+        for slot, name in enumerate(names)
+    }
+    return sent.withColumn("nearer", F.zeroifnull(nearer)).where("nearer <> 0").withColumns(kept)
+
+
 def _dependencies(levels: list[DataFrame], send: Step, width: int) -> list[DataFrame]:
     """Walk back from the farthest level, summing how much the sources depend on each node.
 
     A path counts for a node in proportion to how far along it the node lies (Geisberger, Sanders
     and Schultes 2008), which keeps the neighbours of a sampled source from being overrated.
+    Most links are on no shortest path from a source, and what they carry is never shuffled.
     """
-    if len(levels) < 3:
-        return []
     distance, names = F.col("distance"), _slots("beyond", width)
     slots = list(zip(map(F.col, _slots("paths", width)), map(F.zeroifnull, names)))
     credits = [
         F.when(paths > 0, 1 / (paths * distance) + beyond).otherwise(0.0).alias(name)
         for (paths, beyond), name in zip(slots, names)
     ]
+    reached = _reached_bits(width).alias("reached")
     sums = [F.sum(name).alias(name) for name in names]
     dependency = (distance * sum(paths * beyond for paths, beyond in slots)).alias("dependency")
 
     farther = levels[-1].withColumns(dict.fromkeys(names, F.lit(0.0)))
     dependencies = []
     for level in reversed(levels[1:-1]):
-        owed = send(farther.select("id", "batch", *credits)).groupBy(receiver(), "batch").agg(*sums)
+        sent = send(farther.select("id", "batch", "distance", reached, *credits))
+        owed = _towards_sources(sent, names).groupBy(receiver(), "batch").agg(*sums)
         farther = checkpoint(level.join(owed.hint("shuffle_hash"), ["id", "batch"], "left"))
         dependencies.append(farther.select("id", dependency))
     return dependencies

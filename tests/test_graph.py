@@ -315,3 +315,19 @@ def test_bad_arguments_are_rejected(spark, arguments):
 def test_an_unknown_origin_is_rejected(spark):
     with pytest.raises(ValueError, match="not in the graph"):
         paths.hop_distances(edge_frame(spark, [("a", "b")]), "c")
+
+
+def test_dependencies_travel_only_towards_their_sources(spark):
+    paths, names = brokers._slots("paths", 16), brokers._slots("beyond", 16)
+    schema = ", ".join(["id int, batch bigint, distance int", *(f"{n} double" for n in paths)])
+    levels = [
+        frame(spark, schema, [(7, 0, distance, *(float(n % 3 + 2 == distance) for n in range(16)))])
+        for distance in (2, 3, 4)
+    ]
+    senders = frame(spark, "distance int, reached bigint", [(3, 0x55555555), (2, 1), (5, 1 << 4)])
+    sent = brokers._depths(levels, 16).toDF("dst", "dst_depths").crossJoin(senders)
+    sent = sent.withColumns({"batch": F.lit(0), **dict.fromkeys(names, F.lit(0.5))})
+    assert_rows(
+        brokers._towards_sources(sent, names).select("distance", *names),
+        [(3, *(0.5 * (n % 3 == 0) for n in range(16))), (5, *(0.5 * (n == 2) for n in range(16)))],
+    )
