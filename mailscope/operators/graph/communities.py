@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from mailscope.arguments import require_fraction
 from mailscope.operators.edges import distinct_links
 from mailscope.operators.graph.indexing import both_ways, index_graph, with_end_values
-from mailscope.operators.graph.iteration import along_links, own_value, receiver, with_own_links
+from mailscope.operators.graph.iteration import (
+    along_links,
+    at_receivers,
+    own_value,
+    receiver,
+    with_own_links,
+)
 from mailscope.operators.skew import balanced_join, with_group_summary
 from mailscope.scratch import checkpoint, stage
 from mailscope.session import ROWS_PER_KEY
@@ -60,23 +67,28 @@ def _choose_communities(
     links: DataFrame, total_weight: int, min_gain: float
 ) -> tuple[DataFrame, float]:
     """One level: each linked node's ``id``, weighted ``degree`` and ``community``, and the gain."""
-    nodes = stage(links.groupBy(receiver()).agg(F.sum("weight").alias("degree")), "degrees")
+    totals = F.sum("weight").alias("degree"), F.count("*").alias("links")
+    counted = stage(links.groupBy(receiver()).agg(*totals), "degrees")
+    is_hub = F.col("links") > ROWS_PER_KEY.get(links.sparkSession)
+    size, hub_degree = counted.agg(F.sum("links"), F.min(F.when(is_hub, F.col("degree")))).first()
+    nodes = counted.drop("links")
     between_nodes = with_own_links(links.where(F.col("src") != F.col("dst")), nodes)
     chosen = nodes.withColumn("community", F.col("id"))
-    ties = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
-    node = receiver(), F.col("dst_degree").alias("degree")
     with_degrees = with_end_values(between_nodes, nodes, "degree", ["dst"])
-    # What a node adds to modularity in a community, apart from its links to itself.
-    by_chance = F.col("dst_degree") * (F.col("volume") / total_weight)
-    share = (F.col("weight") - by_chance) / total_weight
     best, records = chosen, []
-    with along_links(with_degrees, links.count()) as send:
+    with ExitStack() as held:
+        if hub_degree is not None:
+            # A hub has too many links for one task, so they stay with their other ends.
+            into_hub = F.col("dst_degree") >= hub_degree
+            send_to_hubs = held.enter_context(along_links(with_degrees.where(into_hub), size))
+            with_degrees = with_degrees.where(~into_hub)
+        send = held.enter_context(at_receivers(with_degrees, size))
         for sweep in itertools.count():
-            sent = send(_with_volume(chosen, total_weight))
-            offers = sent.groupBy("dst", "dst_degree", "community", "volume").agg(*ties)
-            choice = F.max_by("community", _appeal(total_weight, sweep)).alias("community")
-            by_node = offers.withColumn("share", share).groupBy(*node)
-            moves = stage(by_node.agg(choice, own_value("share").alias("share")), "choices")
+            values = _with_volume(chosen, total_weight).select("id", "community", "volume")
+            moves = _moves(send(values), total_weight, sweep, "home")
+            if hub_degree is not None:
+                moves = moves.union(_moves(send_to_hubs(values), total_weight, sweep))
+            moves = stage(moves, "choices")
 
             modularity = round(moves.agg(F.sum("share")).first()[0], 12)
             records.append(max([modularity, *records]))
@@ -87,6 +99,18 @@ def _choose_communities(
             chosen = moves.drop("share")
 
 
+def _moves(sent: DataFrame, total_weight: int, sweep: int, *within: str) -> DataFrame:
+    """Each node's next ``community``, and its ``share`` of the modularity in its present one."""
+    ties = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
+    offers = sent.groupBy(*within, "dst", "dst_degree", "community", "volume").agg(*ties)
+    # What a node adds to modularity in a community, apart from its links to itself.
+    by_chance = F.col("dst_degree") * (F.col("volume") / total_weight)
+    shares = offers.withColumn("share", (F.col("weight") - by_chance) / total_weight)
+    choice = F.max_by("community", _appeal(total_weight, sweep)).alias("community")
+    by_node = shares.groupBy(*within, receiver(), F.col("dst_degree").alias("degree"))
+    return by_node.agg(choice, own_value("share").alias("share")).drop(*within)
+
+
 def _with_volume(chosen: DataFrame, total_weight: int) -> DataFrame:
     """Add the summed degree of each node's community."""
     volumes = chosen.groupBy("community").agg(

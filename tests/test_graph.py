@@ -22,6 +22,7 @@ from mailscope.scratch import checkpoint
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import edge_frame, frame, plan_of
 from tests.support.graphs import PlainGraph, first_news
+from tests.support.work import shuffled_by
 
 
 def chain(*nodes):
@@ -331,3 +332,12 @@ def test_dependencies_travel_only_towards_their_sources(spark):
         brokers._towards_sources(sent, names).select("distance", *names),
         [(3, *(0.5 * (n % 3 == 0) for n in range(16))), (5, *(0.5 * (n == 2) for n in range(16)))],
     )
+
+
+def test_a_step_at_the_receivers_shuffles_nodes_and_not_links(spark):
+    pairs = list(itertools.permutations(range(60), 2))
+    values = frame(spark, "id bigint, label bigint", [(n, -n) for n in range(60)])
+    with iteration.at_receivers(frame(spark, "src bigint, dst bigint", pairs), len(pairs)) as send:
+        offers = send(values).groupBy("home", "dst", "label").count().drop("home")
+        expected = [(dst, -src, 1) for src, dst in pairs]
+        assert shuffled_by(spark, lambda: assert_rows(offers, expected)).rows < len(pairs) / 5
