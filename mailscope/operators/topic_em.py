@@ -9,6 +9,7 @@ only the counts of the terms, whose number the vocabulary bounds, are summed and
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -126,13 +127,17 @@ def _assign_at_random(
 def _reassign(
     parts: Iterator[_Part], models: Broadcast[list[np.ndarray]], doc_concentrations: Sequence[float]
 ) -> Iterator[_Part]:
-    sums = [np.zeros(topics.shape) for topics in models.value]
+    sums, workspace = [np.zeros(topics.shape) for topics in models.value], _Workspace()
     for block in (part for part in parts if isinstance(part, _Block)):
+        term_ids = block.term_ids.astype(np.intp)
+        owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
         counts = []
         for model, topics in enumerate(models.value):
             smoothed = block.counts[model] + (doc_concentrations[model] - 1)
-            odds = topics.take(block.term_ids, axis=1)
-            odds *= np.repeat(smoothed, block.lengths, axis=1)
+            odds, factors = workspace.shaped(2, len(topics), len(term_ids))
+            # In its default mode, ``take`` would fill a new array and copy that to ``out``.
+            topics.take(term_ids, axis=1, out=odds, mode="clip")
+            odds *= smoothed.take(owners, axis=1, out=factors, mode="clip")
             counts.append(_share_out(block, odds, sums[model]))
         yield block._replace(counts=counts)
     yield sums
@@ -150,6 +155,23 @@ def _share_out(block: _Block, odds: np.ndarray, term_counts: np.ndarray) -> np.n
     return np.add.reduceat(odds, block.lengths.cumsum() - block.lengths, axis=1)
 
 
+class _Workspace:
+    """Memory that a task reuses for all its blocks.
+
+    Arrays of this size go back to the system when freed, and are slow to get from it again.
+    """
+
+    def __init__(self) -> None:
+        self._cells = np.empty(0)
+
+    def shaped(self, *shape: int) -> np.ndarray:
+        """An uninitialised array that is valid until the next call."""
+        size = math.prod(shape)
+        if size > len(self._cells):
+            self._cells = np.empty(size)
+        return self._cells[:size].reshape(shape)
+
+
 class _Dice:
     """The numbers of ``java.util.Random``, from which Spark ML starts a fit with the same seed."""
 
