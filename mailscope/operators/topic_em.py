@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 _ENTRIES_PER_BLOCK = 4_096
 # Partial sums beyond this size in all are first added up on the executors.
 _MAX_COLLECTED_BYTES = 16 << 20
+_DRAWS_AT_ONCE = 4_096
 _MULTIPLIER, _INCREMENT, _STATE_MASK = 0x5DEECE66D, 11, (1 << 48) - 1
 
 
@@ -111,15 +112,17 @@ def _cache_and_sum(state: RDD[_Part], depth: int) -> list[np.ndarray]:
 def _assign_at_random(
     partition: int, rows: Iterator[Row], shapes: list[tuple[int, int]], seed: int
 ) -> Iterator[_Part]:
-    sums = [np.zeros(shape) for shape in shapes]
+    sums, workspace = [np.zeros(shape) for shape in shapes], _Workspace()
     all_dice = [_Dice(seed + partition) for _ in shapes]
     for row in rows:
         lengths, term_ids, values = map(np.frombuffer, row, (np.int32, np.int32, np.float64))
         block = _Block(lengths, term_ids.astype(np.min_scalar_type(term_ids.max())), values)
         counts = []
         for dice, term_counts in zip(all_dice, sums):
-            odds = dice.uniform(len(values) * len(term_counts)).reshape(len(values), -1)
-            counts.append(_share_out(block, np.ascontiguousarray(odds.T), term_counts))
+            odds, drawn = workspace.shaped(2, len(term_counts), len(values))
+            dice.fill(drawn.reshape(-1))
+            odds[:] = drawn.reshape(len(values), -1).T
+            counts.append(_share_out(block, odds, term_counts))
         yield block._replace(counts=counts)
     yield sums
 
@@ -177,10 +180,18 @@ class _Dice:
 
     def __init__(self, seed: int) -> None:
         self._state = np.uint64((seed ^ _MULTIPLIER) & _STATE_MASK)
-
-    def uniform(self, count: int) -> np.ndarray:
-        """The next ``count`` numbers between 0 and 1."""
-        powers = np.full(2 * count, _MULTIPLIER, np.uint64).cumprod()
-        states = (powers * self._state + (powers.cumsum() - powers + 1) * _INCREMENT) & _STATE_MASK
-        self._state = states[-1]
-        return ((states[::2] >> 22 << 27) + (states[1::2] >> 21)) / float(1 << 53)
+        # Each later state is a power times this one, plus an offset. A number takes two states.
+        powers = np.full(2 * _DRAWS_AT_ONCE, _MULTIPLIER, np.uint64).cumprod()
+        offsets = (powers.cumsum() - powers + 1) * _INCREMENT
+        self._jumps = [(powers[half::2].copy(), offsets[half::2].copy()) for half in (0, 1)]
+
+    def fill(self, numbers: np.ndarray) -> None:
+        """Overwrite ``numbers`` with the next ones between 0 and 1."""
+        for start in range(0, len(numbers), _DRAWS_AT_ONCE):
+            drawn = numbers[start : start + _DRAWS_AT_ONCE]
+            high, low = (
+                (powers[: len(drawn)] * self._state + offsets[: len(drawn)]) & _STATE_MASK
+                for powers, offsets in self._jumps
+            )
+            self._state = low[-1]
+            np.multiply(((high >> 22 << 27) + (low >> 21)).view(np.int64), 2.0**-53, out=drawn)

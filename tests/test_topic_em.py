@@ -25,3 +25,11 @@ def test_an_iteration_reuses_its_memory_from_block_to_block():
     next(parts)
     assert peak_bytes(lambda: next(parts)) < 8 * topics * messages * terms / 2
     assert next(parts)[0] == pytest.approx(np.full((topics, terms), 2 * messages / topics))
+
+
+def test_the_random_start_draws_the_numbers_of_java_in_bounded_memory(spark):
+    dice, drawn = topic_em._Dice(123), np.empty(200_000)
+    dice.fill(drawn[:7])
+    assert peak_bytes(lambda: dice.fill(drawn[7:])) < drawn.nbytes / 4
+    java = spark._jvm.java.util.Random(123)
+    assert drawn[:9_000].tolist() == [java.nextDouble() for _ in range(9_000)]
