@@ -30,11 +30,14 @@ _MULTIPLIER, _INCREMENT, _STATE_MASK = 0x5DEECE66D, 11, (1 << 48) - 1
 
 
 class _Block(NamedTuple):
-    """Whole messages: how many entries each has, the entries, and each model's topic counts."""
+    """Whole messages: how many entries each has, the entries, and each model's topic counts.
+
+    Blocks pass through the cache in every iteration, so their entries are two narrow integers.
+    """
 
     lengths: np.ndarray
     term_ids: np.ndarray
-    values: np.ndarray
+    occurrences: np.ndarray
     counts: Sequence[np.ndarray] = ()
 
 
@@ -42,32 +45,47 @@ class _Block(NamedTuple):
 _Part = _Block | list[np.ndarray]
 
 
-def pack_vectors(vectors: DataFrame) -> DataFrame:
-    """Pack a column of sparse vectors into blocks of whole vectors, in order and without zeros."""
+def pack_vectors(vectors: DataFrame, term_weights: np.ndarray) -> DataFrame:
+    """Pack a column of sparse term counts into blocks of whole vectors, in order.
+
+    Terms whose weight is 0 add nothing to any topic, and are left out.
+    """
     (features,) = vectors.columns
     sparse = vectors.select(F.unwrap_udt(features).alias("vector"))
     entries = sparse.select("vector.indices", "vector.values")
-    return entries.mapInArrow(_pack, "lengths binary, term_ids binary, values binary")
+    pack = partial(_pack, weighted=term_weights != 0)
+    return entries.mapInArrow(pack, "lengths binary, term_ids binary, occurrences binary")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], weighted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         term_ids, values = (lists.flatten().to_numpy() for lists in batch.columns)
-        kept = values != 0
+        kept = weighted[term_ids]
         owners = pc.list_parent_indices(batch["values"]).to_numpy()[kept]
         term_ids, values = term_ids[kept], values[kept]
         bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
         _, firsts = np.unique(bounds[:-1] // _ENTRIES_PER_BLOCK, return_index=True)
         for first, end in itertools.pairwise([*firsts, len(bounds) - 1]):
             span = slice(bounds[first], bounds[end])
-            arrays = np.diff(bounds[first : end + 1]).astype(np.int32), term_ids[span], values[span]
+            lengths = np.diff(bounds[first : end + 1]).astype(np.int32)
+            arrays = lengths, _narrowed(term_ids[span]), _narrowed(values[span])
             columns = [pa.array([array.tobytes()]) for array in arrays]
-            yield pa.record_batch(columns, ["lengths", "term_ids", "values"])
+            yield pa.record_batch(columns, ["lengths", "term_ids", "occurrences"])
+
+
+def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
+    return whole_numbers.astype(np.min_scalar_type(int(whole_numbers.max())))
+
+
+def _unpack(row: Row) -> _Block:
+    lengths = np.frombuffer(row["lengths"], np.int32)
+    entries = (np.frombuffer(data, f"u{len(data) // lengths.sum()}") for data in row[1:])
+    return _Block(lengths, *entries)
 
 
 def fit_term_counts(
     packed: DataFrame,
-    term_count: int,
+    term_weights: np.ndarray,
     topic_counts: Sequence[int],
     *,
     iterations: int,
@@ -78,12 +96,14 @@ def fit_term_counts(
     """For each number of topics, the expected count of each term (column) in each topic (row).
 
     All models are fitted in the same passes over ``packed``, the stored result of
-    :func:`pack_vectors`. The counts of the messages are cached from one iteration to the next, and
-    those that an executor loses are computed again.
+    :func:`pack_vectors`, where each occurrence of a term counts as its entry in ``term_weights``.
+    The counts of the messages are cached from one iteration to the next, and those that an
+    executor loses are computed again.
     """
-    context = packed.sparkSession.sparkContext
+    context, term_count = packed.sparkSession.sparkContext, len(term_weights)
     shapes = [(topic_count, term_count) for topic_count in topic_counts]
-    start = partial(_assign_at_random, shapes=shapes, seed=seed)
+    start = partial(_assign_at_random, term_weights=term_weights, shapes=shapes, seed=seed)
+    reassign = partial(_reassign, term_weights=term_weights, doc_concentrations=doc_concentrations)
     states, shared = [packed.rdd.mapPartitionsWithIndex(start)], []
     sums_bytes = 8 * sum(topic_counts) * term_count * states[0].getNumPartitions()
     depth = 1 if sums_bytes <= _MAX_COLLECTED_BYTES else 2
@@ -92,8 +112,7 @@ def fit_term_counts(
         for _ in range(iterations):
             smoothed = (counts + (topic_concentration - 1) for counts in models)
             shared.append(context.broadcast([c / c.sum(axis=1, keepdims=True) for c in smoothed]))
-            step = partial(_reassign, models=shared[-1], doc_concentrations=doc_concentrations)
-            states.append(states[-1].mapPartitions(step))
+            states.append(states[-1].mapPartitions(partial(reassign, models=shared[-1])))
             models = _cache_and_sum(states[-1], depth)
             states.pop(0).unpersist()
         return models
@@ -110,29 +129,36 @@ def _cache_and_sum(state: RDD[_Part], depth: int) -> list[np.ndarray]:
 
 
 def _assign_at_random(
-    partition: int, rows: Iterator[Row], shapes: list[tuple[int, int]], seed: int
+    partition: int,
+    rows: Iterator[Row],
+    term_weights: np.ndarray,
+    shapes: list[tuple[int, int]],
+    seed: int,
 ) -> Iterator[_Part]:
     sums, workspace = [np.zeros(shape) for shape in shapes], _Workspace()
     all_dice = [_Dice(seed + partition) for _ in shapes]
-    for row in rows:
-        lengths, term_ids, values = map(np.frombuffer, row, (np.int32, np.int32, np.float64))
-        block = _Block(lengths, term_ids.astype(np.min_scalar_type(term_ids.max())), values)
+    for block in map(_unpack, rows):
+        values = block.occurrences * term_weights[block.term_ids]
         counts = []
         for dice, term_counts in zip(all_dice, sums):
             odds, drawn = workspace.shaped(2, len(term_counts), len(values))
             dice.fill(drawn.reshape(-1))
             odds[:] = drawn.reshape(len(values), -1).T
-            counts.append(_share_out(block, odds, term_counts))
+            counts.append(_share_out(block, values, odds, term_counts))
         yield block._replace(counts=counts)
     yield sums
 
 
 def _reassign(
-    parts: Iterator[_Part], models: Broadcast[list[np.ndarray]], doc_concentrations: Sequence[float]
+    parts: Iterator[_Part],
+    term_weights: np.ndarray,
+    models: Broadcast[list[np.ndarray]],
+    doc_concentrations: Sequence[float],
 ) -> Iterator[_Part]:
     sums, workspace = [np.zeros(topics.shape) for topics in models.value], _Workspace()
     for block in (part for part in parts if isinstance(part, _Block)):
         term_ids = block.term_ids.astype(np.intp)
+        values = block.occurrences * term_weights[term_ids]
         owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
         counts = []
         for model, topics in enumerate(models.value):
@@ -141,17 +167,19 @@ def _reassign(
             # In its default mode, ``take`` would fill a new array and copy that to ``out``.
             topics.take(term_ids, axis=1, out=odds, mode="clip")
             odds *= smoothed.take(owners, axis=1, out=factors, mode="clip")
-            counts.append(_share_out(block, odds, sums[model]))
+            counts.append(_share_out(block, values, odds, sums[model]))
         yield block._replace(counts=counts)
     yield sums
 
 
-def _share_out(block: _Block, odds: np.ndarray, term_counts: np.ndarray) -> np.ndarray:
-    """Split the entries among the topics by their ``odds``, and add them to ``term_counts``.
+def _share_out(
+    block: _Block, values: np.ndarray, odds: np.ndarray, term_counts: np.ndarray
+) -> np.ndarray:
+    """Split the entries' ``values`` among the topics by ``odds``, and add them to ``term_counts``.
 
     Returns the counts by topic and message.
     """
-    odds *= block.values / odds.sum(axis=0)
+    odds *= values / odds.sum(axis=0)
     term_ids = block.term_ids.astype(np.intp)
     for counts, shares in zip(term_counts, odds):
         counts += np.bincount(term_ids, shares, len(counts))

@@ -115,18 +115,21 @@ def fit_topics(
     require_count("topic_count", topic_count, minimum=2)
     require_choice("features", features, ("weights", "counts"))
     require_choice("optimizer", optimizer, ("em", "online"))
-    vectors = _training_vectors(corpus, features)
+    _require_terms(corpus.vocabulary, features)
     if optimizer == "online":
-        return _fit_online(vectors, corpus.vocabulary, topic_count)
-    return _fit_by_em(vectors, corpus.vocabulary, [topic_count])[0]
+        return _fit_online(_training_vectors(corpus, features), corpus.vocabulary, topic_count)
+    return _fit_by_em(corpus, features, [topic_count])[0]
 
 
-def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
-    """The vectors arranged by their key, so that the fit does not depend on the input's order."""
-    if not corpus.vocabulary.terms:
+def _require_terms(vocabulary: Vocabulary, features: str) -> None:
+    if not vocabulary.terms:
         raise ValueError("the vocabulary is empty: no message has a word that is not a stop word")
-    if features == "weights" and not any(corpus.vocabulary.idf):
+    if features == "weights" and not any(vocabulary.idf):
         raise ValueError("no term has a weight: every term of the vocabulary is in every message")
+
+
+def _training_vectors(corpus: Corpus, features: str) -> DataFrame:
+    """The vectors arranged by their key, so that the fit does not depend on the input's order."""
     partitions = partitions_for(corpus.messages.sparkSession, corpus.entries)
     vectors = corpus.messages.select(corpus.key, features).repartition(partitions, corpus.key)
     return vectors.sortWithinPartitions(corpus.key).select(features)
@@ -150,13 +153,14 @@ def _fit_online(vectors: DataFrame, vocabulary: Vocabulary, topic_count: int) ->
     return TopicModel(vocabulary, fitted)
 
 
-def _fit_by_em(
-    vectors: DataFrame, vocabulary: Vocabulary, topic_counts: Sequence[int]
-) -> list[TopicModel]:
-    spark, (features,) = vectors.sparkSession, vectors.columns
+def _fit_by_em(corpus: Corpus, features: str, topic_counts: Sequence[int]) -> list[TopicModel]:
+    """Counts are far smaller to move and store than weights, so the fit applies the idf itself."""
+    spark, vocabulary = corpus.messages.sparkSession, corpus.vocabulary
+    idf = np.array(vocabulary.idf)
+    term_weights = idf if features == "weights" else np.ones_like(idf)
     fitted = fit_term_counts(
-        checkpoint(pack_vectors(vectors)),
-        len(vocabulary.terms),
+        checkpoint(pack_vectors(_training_vectors(corpus, "counts"), term_weights)),
+        term_weights,
         topic_counts,
         iterations=ITERATIONS,
         seed=SEED,
@@ -207,7 +211,8 @@ def compare_topic_counts(
     require_count("the number of topic counts", len(candidates), minimum=1)
     for topic_count in candidates:
         require_count("topic_count", topic_count, minimum=2)
-    models = _fit_by_em(_training_vectors(corpus, "weights"), corpus.vocabulary, candidates)
+    _require_terms(corpus.vocabulary, "weights")
+    models = _fit_by_em(corpus, "weights", candidates)
     described = (
         model.describe().withColumn("topic_count", F.lit(topic_count))
         for topic_count, model in zip(candidates, models)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from mailscope.operators import topic_em
 
@@ -21,7 +22,7 @@ def test_an_iteration_reuses_its_memory_from_block_to_block():
     entries = np.tile(np.arange(terms), messages), np.ones(messages * terms)
     block = topic_em._Block(np.full(messages, terms), *entries, [np.ones((topics, messages))])
     models = SimpleNamespace(value=[np.ones((topics, terms))])
-    parts = topic_em._reassign([block] * 2, models, [3.5])
+    parts = topic_em._reassign([block] * 2, np.ones(terms), models, [3.5])
     next(parts)
     assert peak_bytes(lambda: next(parts)) < 8 * topics * messages * terms / 2
     assert next(parts)[0] == pytest.approx(np.full((topics, terms), 2 * messages / topics))
@@ -33,3 +34,14 @@ def test_the_random_start_draws_the_numbers_of_java_in_bounded_memory(spark):
     assert peak_bytes(lambda: dice.fill(drawn[7:])) < drawn.nbytes / 4
     java = spark._jvm.java.util.Random(123)
     assert drawn[:9_000].tolist() == [java.nextDouble() for _ in range(9_000)]
+
+
+@pytest.mark.parametrize(("largest", "width"), [(255, 1), (256, 2), (65_536, 4)])
+def test_packed_entries_are_narrow_and_exact(spark, largest, width):
+    counts = Vectors.sparse(largest + 1, {0: 9, 1: 2, largest: largest})
+    term_weights = np.append(0, np.ones(largest))
+    vectors = spark.createDataFrame([(counts,)]).coalesce(1)
+    (row,) = topic_em.pack_vectors(vectors, term_weights).collect()
+    block = topic_em._unpack(row)
+    assert (block.term_ids.tolist(), block.occurrences.tolist()) == ([1, largest], [2, largest])
+    assert len(row["term_ids"]) == len(row["occurrences"]) == 2 * width

@@ -60,6 +60,13 @@ def test_all_fits_of_a_comparison_share_one_shuffle_of_the_messages(spark, lexic
     assert shuffled_by(spark, lambda: compare_topic_counts(corpus, (2, 3))).rows < 2 * 1000
 
 
+def test_a_fit_on_weights_shuffles_no_more_than_one_on_counts(corpus):
+    spark = corpus.messages.sparkSession
+    on_weights = shuffled_by(spark, lambda: fit_topics(corpus, 2, "weights"))
+    on_counts = shuffled_by(spark, lambda: fit_topics(corpus, 2, "counts"))
+    assert 0 < on_weights.size <= on_counts.size
+
+
 def test_the_online_optimizer_recovers_themes_from_counts(spark, lexicon):
     corpus = build_corpus(messages(spark, themed_texts(3000)), lexicon)
     described = fit_topics(corpus, 3, features="counts", optimizer="online").describe()
