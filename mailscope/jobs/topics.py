@@ -13,6 +13,7 @@ from mailscope.operators.messages import has_text, parse_messages
 from mailscope.operators.tokens import Lexicon
 from mailscope.operators.topics import TOPIC_COUNT, TopicModel, fit_topics, topic_terms
 from mailscope.operators.vocabulary import build_corpus, corpus_of
+from mailscope.session import short_splits
 from mailscope.sources import delimited
 from mailscope.sources.eml import read_eml
 
@@ -36,7 +37,8 @@ def discover_topics(
         needed = records.where(has_text() | F.col("problem").isNotNull())
         return lexicon.apply(needed.withColumn("words", tokenize(F.col("message"))).drop("message"))
 
-    tokens = import_files(spark, content_path, delimited.CONTENT, output_dir, prepare=tokenised)
+    with short_splits(spark):
+        tokens = import_files(spark, content_path, delimited.CONTENT, output_dir, prepare=tokenised)
     model = fit_topics(corpus_of(tokens, "row_index"), topic_count)
     return write_topics(model, f"{output_dir}/topics")
 

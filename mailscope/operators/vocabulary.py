@@ -14,6 +14,7 @@ from mailscope.arguments import require_count
 from mailscope.functions.arrays import computed_once, constant_array
 from mailscope.operators.tokens import Lexicon, prepare_tokens
 from mailscope.scratch import stage
+from mailscope.session import short_splits
 
 VOCABULARY_SIZE = 1_000
 # A vocabulary is sent to every task, so its size is bounded. This is Spark ML's default size.
@@ -148,7 +149,9 @@ def build_corpus(
 
     The key and the columns in ``keep`` stay with each message, so they need no join later.
     """
-    return corpus_of(stage(prepare_tokens(messages, lexicon, [key, *keep]), "tokens"), key, size)
+    with short_splits(messages.sparkSession):
+        tokens = stage(prepare_tokens(messages, lexicon, [key, *keep]), "tokens")
+    return corpus_of(tokens, key, size)
 
 
 def corpus_of(tokens: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> Corpus:

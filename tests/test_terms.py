@@ -56,6 +56,17 @@ def test_words_are_weighed_without_a_shuffle(spark, wordnet_dir):
     assert "Exchange" not in plan_of(terms.message_keywords(build_corpus(messages, lexicon)))
 
 
+@pytest.mark.parametrize(("own_size", "tasks"), [(None, 2), ("4m", 3)])
+def test_a_large_file_is_tokenised_in_short_tasks(spark, tmp_path, own_size, tasks):
+    folder = write_files(tmp_path, {"mail.txt": ("word" * 250 + "\n") * 10_000})
+    messages = spark.read.text(folder).selectExpr("0 AS msg_id", "value AS message")
+    own = {"spark.sql.files.maxPartitionBytes": own_size} if own_size else {}
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1", **own}):
+        corpus = build_corpus(messages, Lexicon.build(spark))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) == own_size
+    assert (len(corpus.messages.inputFiles()), corpus.entries) == (tasks, 10_000)
+
+
 def test_weights_of_a_worked_example(spark):
     messages = texts(spark, ["budget budget vote", "budget travel", "vote budget", " "])
     corpus = build_corpus(messages, Lexicon.build(spark))
