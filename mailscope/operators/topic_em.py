@@ -21,8 +21,11 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# A block times the number of topics should fit into a processor's cache.
-_ENTRIES_PER_BLOCK = 4_096
+# Each block has a fixed cost in the cache, and one for each of its terms and message lengths.
+_ENTRIES_PER_BLOCK = 1 << 19
+# These times the number of topics should fit into a processor's cache.
+_ENTRIES_PER_DRAW = 4_096
+_ENTRIES_PER_PRODUCT = 1_024
 # Partial sums beyond this size in all are first added up on the executors.
 _MAX_COLLECTED_BYTES = 16 << 20
 _DRAWS_AT_ONCE = 4_096
@@ -48,29 +51,38 @@ _Part = _Block | list[np.ndarray]
 def pack_vectors(vectors: DataFrame, term_weights: np.ndarray) -> DataFrame:
     """Pack a column of sparse term counts into blocks of whole vectors, in order.
 
-    Terms whose weight is 0 add nothing to any topic, and are left out.
+    Terms whose weight is 0 add nothing to any topic, and are left out. A block's ``partition``
+    and the ``offset`` of its first entry there fix its random start, whichever task gets it.
     """
     (features,) = vectors.columns
     sparse = vectors.select(F.unwrap_udt(features).alias("vector"))
     entries = sparse.select("vector.indices", "vector.values")
     pack = partial(_pack, weighted=term_weights != 0)
-    return entries.mapInArrow(pack, "lengths binary, term_ids binary, occurrences binary")
+    schema = "lengths binary, term_ids binary, occurrences binary, offset bigint"
+    return entries.mapInArrow(pack, schema).withColumn("partition", F.spark_partition_id())
 
 
 def _pack(batches: Iterator[pa.RecordBatch], weighted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    offset = 0
     for batch in batches:
         term_ids, values = (lists.flatten().to_numpy() for lists in batch.columns)
         kept = weighted[term_ids]
-        owners = pc.list_parent_indices(batch["values"]).to_numpy()[kept]
-        term_ids, values = term_ids[kept], values[kept]
-        bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
-        _, firsts = np.unique(bounds[:-1] // _ENTRIES_PER_BLOCK, return_index=True)
-        for first, end in itertools.pairwise([*firsts, len(bounds) - 1]):
-            span = slice(bounds[first], bounds[end])
-            lengths = np.diff(bounds[first : end + 1]).astype(np.int32)
-            arrays = lengths, _narrowed(term_ids[span]), _narrowed(values[span])
-            columns = [pa.array([array.tobytes()]) for array in arrays]
-            yield pa.record_batch(columns, ["lengths", "term_ids", "occurrences"])
+        lengths = np.bincount(pc.list_parent_indices(batch["values"]).to_numpy()[kept])
+        lengths, term_ids, values = lengths[lengths > 0], term_ids[kept], values[kept]
+        for messages, span in _spans(lengths, _ENTRIES_PER_BLOCK):
+            entries = _narrowed(term_ids[span]), _narrowed(values[span])
+            fields = [array.tobytes() for array in (lengths[messages].astype(np.int32), *entries)]
+            columns = [pa.array([field]) for field in (*fields, offset)]
+            yield pa.record_batch(columns, ["lengths", "term_ids", "occurrences", "offset"])
+            offset += len(entries[0])
+
+
+def _spans(lengths: np.ndarray, size: int) -> Iterator[tuple[slice, slice]]:
+    """Runs of whole messages with about ``size`` entries, each with the span of those entries."""
+    bounds = np.append(0, lengths.cumsum())
+    _, firsts = np.unique(bounds[:-1] // size, return_index=True)
+    for first, end in itertools.pairwise([*firsts, len(lengths)]):
+        yield slice(first, end), slice(bounds[first], bounds[end])
 
 
 def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
@@ -79,7 +91,7 @@ def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
 
 def _unpack(row: Row) -> _Block:
     lengths = np.frombuffer(row["lengths"], np.int32)
-    entries = (np.frombuffer(data, f"u{len(data) // lengths.sum()}") for data in row[1:])
+    entries = (np.frombuffer(data, f"u{len(data) // lengths.sum()}") for data in row[1:3])
     return _Block(lengths, *entries)
 
 
@@ -104,7 +116,7 @@ def fit_term_counts(
     shapes = [(topic_count, term_count) for topic_count in topic_counts]
     start = partial(_assign_at_random, term_weights=term_weights, shapes=shapes, seed=seed)
     reassign = partial(_reassign, term_weights=term_weights, doc_concentrations=doc_concentrations)
-    states, shared = [packed.rdd.mapPartitionsWithIndex(start)], []
+    states, shared = [packed.rdd.mapPartitions(start)], []
     sums_bytes = 8 * sum(topic_counts) * term_count * states[0].getNumPartitions()
     depth = 1 if sums_bytes <= _MAX_COLLECTED_BYTES else 2
     try:
@@ -129,61 +141,109 @@ def _cache_and_sum(state: RDD[_Part], depth: int) -> list[np.ndarray]:
 
 
 def _assign_at_random(
-    partition: int,
-    rows: Iterator[Row],
-    term_weights: np.ndarray,
-    shapes: list[tuple[int, int]],
-    seed: int,
+    rows: Iterator[Row], term_weights: np.ndarray, shapes: list[tuple[int, int]], seed: int
 ) -> Iterator[_Part]:
     sums, workspace = [np.zeros(shape) for shape in shapes], _Workspace()
-    all_dice = [_Dice(seed + partition) for _ in shapes]
-    for block in map(_unpack, rows):
+    for row in rows:
+        block, counts = _unpack(row), []
         values = block.occurrences * term_weights[block.term_ids]
-        counts = []
-        for dice, term_counts in zip(all_dice, sums):
-            odds, drawn = workspace.shaped(2, len(term_counts), len(values))
-            dice.fill(drawn.reshape(-1))
-            odds[:] = drawn.reshape(len(values), -1).T
-            counts.append(_share_out(block, values, odds, term_counts))
-        yield block._replace(counts=counts)
+        for term_counts in sums:
+            dice = _Dice(seed + row["partition"], skipped=row["offset"] * len(term_counts))
+            counts.append(_share_out(block, values, dice, term_counts, workspace))
+        yield _shortest_first(block._replace(counts=counts))
     yield sums
 
 
+def _shortest_first(block: _Block) -> _Block:
+    messages = np.argsort(block.lengths, kind="stable")
+    entries = np.argsort(np.repeat(_narrowed(block.lengths), block.lengths), kind="stable")
+    return _Block(
+        block.lengths[messages],
+        block.term_ids[entries],
+        block.occurrences[entries],
+        [counts.T[messages].T for counts in block.counts],
+    )
+
+
+def _share_out(
+    block: _Block, values: np.ndarray, dice: _Dice, term_counts: np.ndarray, workspace: _Workspace
+) -> np.ndarray:
+    """Split the entries' ``values`` among the topics at random, and add them to ``term_counts``.
+
+    Returns the counts by topic and message.
+    """
+    message_counts = np.empty((len(term_counts), len(block.lengths)), order="F")
+    for messages, span in _spans(block.lengths, _ENTRIES_PER_DRAW):
+        lengths, term_ids = block.lengths[messages], block.term_ids[span].astype(np.intp)
+        odds, drawn = workspace.shaped(2, len(term_counts), len(term_ids))
+        dice.fill(drawn.reshape(-1))
+        odds[:] = drawn.reshape(len(term_ids), -1).T
+        odds *= values[span] / odds.sum(axis=0)
+        for counts, shares in zip(term_counts, odds):
+            counts += np.bincount(term_ids, shares, len(counts))
+        message_counts[:, messages] = np.add.reduceat(odds, lengths.cumsum() - lengths, axis=1)
+    return message_counts
+
+
 def _reassign(
     parts: Iterator[_Part],
     term_weights: np.ndarray,
     models: Broadcast[list[np.ndarray]],
     doc_concentrations: Sequence[float],
 ) -> Iterator[_Part]:
-    sums, workspace = [np.zeros(topics.shape) for topics in models.value], _Workspace()
+    """Split each entry's value among the topics, by its term's odds times its message's odds.
+
+    The share of a topic is those two odds times a scale of the entry. So the sums by message and
+    by term are matrix products with the scales, and the shares themselves are never formed.
+    """
+    term_odds = [np.ascontiguousarray(topics.T) for topics in models.value]
+    sums, workspace = [np.zeros_like(odds) for odds in term_odds], _Workspace()
     for block in (part for part in parts if isinstance(part, _Block)):
-        term_ids = block.term_ids.astype(np.intp)
-        values = block.occurrences * term_weights[term_ids]
-        owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
+        by_term = np.argsort(block.term_ids, kind="stable")
+        owners = np.repeat(_narrowed(np.arange(len(block.lengths))), block.lengths).take(by_term)
+        term_runs = _runs(block.term_ids.take(by_term))
         counts = []
-        for model, topics in enumerate(models.value):
-            smoothed = block.counts[model] + (doc_concentrations[model] - 1)
-            odds, factors = workspace.shaped(2, len(topics), len(term_ids))
-            # In its default mode, ``take`` would fill a new array and copy that to ``out``.
-            topics.take(term_ids, axis=1, out=odds, mode="clip")
-            odds *= smoothed.take(owners, axis=1, out=factors, mode="clip")
-            counts.append(_share_out(block, values, odds, sums[model]))
+        for model, scaled in enumerate(sums):
+            odds = np.add(block.counts[model].T, doc_concentrations[model] - 1, order="C")
+            scales = term_weights.take(block.term_ids)
+            scales *= block.occurrences
+            counts.append(_count_by_message(block, scales, odds, term_odds[model], workspace).T)
+            scales = scales.take(by_term)
+            for term_id, first, end in term_runs:
+                scaled[term_id] += scales[first:end].dot(odds.take(owners[first:end], axis=0))
         yield block._replace(counts=counts)
-    yield sums
+    yield [topics * scaled.T for topics, scaled in zip(models.value, sums)]
 
 
-def _share_out(
-    block: _Block, values: np.ndarray, odds: np.ndarray, term_counts: np.ndarray
+def _count_by_message(
+    block: _Block,
+    values: np.ndarray,
+    message_odds: np.ndarray,
+    term_odds: np.ndarray,
+    workspace: _Workspace,
 ) -> np.ndarray:
-    """Split the entries' ``values`` among the topics by ``odds``, and add them to ``term_counts``.
+    """The new counts by message and topic. The entries' ``values`` are turned into their scales.
 
-    Returns the counts by topic and message.
+    Neighbours of equal length are multiplied at once, so this is fastest on a sorted block.
     """
-    odds *= values / odds.sum(axis=0)
-    term_ids = block.term_ids.astype(np.intp)
-    for counts, shares in zip(term_counts, odds):
-        counts += np.bincount(term_ids, shares, len(counts))
-    return np.add.reduceat(odds, block.lengths.cumsum() - block.lengths, axis=1)
+    counts, span = np.empty_like(message_odds), slice(0, 0)
+    for length, first, end in _runs(block.lengths):
+        at_once = math.ceil(_ENTRIES_PER_PRODUCT / length)
+        for start in range(first, end, at_once):
+            stop = min(start + at_once, end)
+            span = slice(span.stop, span.stop + (stop - start) * length)
+            of_terms = workspace.rows(term_odds, block.term_ids[span].reshape(-1, length))
+            scales = values[span].reshape(-1, 1, length)
+            scales /= message_odds[start:stop, None] @ of_terms.mT
+            np.matmul(scales, of_terms, out=counts[start:stop, None])
+    counts *= message_odds
+    return counts
+
+
+def _runs(numbers: np.ndarray) -> list[tuple[int, int, int]]:
+    """The number, the first position and the end of each run of equal ``numbers``."""
+    firsts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist()]
+    return list(zip(numbers[firsts].tolist(), firsts, [*firsts[1:], len(numbers)]))
 
 
 class _Workspace:
@@ -202,13 +262,21 @@ class _Workspace:
             self._cells = np.empty(size)
         return self._cells[:size].reshape(shape)
 
+    def rows(self, matrix: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """``matrix[numbers]``, valid until the next call."""
+        # In its default mode, ``take`` would fill a new array and copy that to ``out``.
+        out = self.shaped(*numbers.shape, matrix.shape[1])
+        return matrix.take(numbers, axis=0, out=out, mode="clip")
+
 
 class _Dice:
     """The numbers of ``java.util.Random``, from which Spark ML starts a fit with the same seed."""
 
-    def __init__(self, seed: int) -> None:
-        self._state = np.uint64((seed ^ _MULTIPLIER) & _STATE_MASK)
-        # Each later state is a power times this one, plus an offset. A number takes two states.
+    def __init__(self, seed: int, skipped: int = 0) -> None:
+        # Each state is a power times an earlier one, plus an offset. A number takes two states.
+        power = pow(_MULTIPLIER, 2 * skipped, (_MULTIPLIER - 1) * (_STATE_MASK + 1))
+        offset = (power - 1) // (_MULTIPLIER - 1) * _INCREMENT
+        self._state = np.uint64((power * (seed ^ _MULTIPLIER) + offset) & _STATE_MASK)
         powers = np.full(2 * _DRAWS_AT_ONCE, _MULTIPLIER, np.uint64).cumprod()
         offsets = (powers.cumsum() - powers + 1) * _INCREMENT
         self._jumps = [(powers[half::2].copy(), offsets[half::2].copy()) for half in (0, 1)]

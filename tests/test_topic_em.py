@@ -45,3 +45,43 @@ def test_packed_entries_are_narrow_and_exact(spark, largest, width):
     block = topic_em._unpack(row)
     assert (block.term_ids.tolist(), block.occurrences.tolist()) == ([1, largest], [2, largest])
     assert len(row["term_ids"]) == len(row["occurrences"]) == 2 * width
+
+
+def random_counts(messages, terms):
+    """Messages of all lengths, the empty one included. The last term is in none."""
+    random = np.random.default_rng(0)
+    present = random.random((messages, terms)) < np.linspace(0, 1, messages)[:, None]
+    present[:, -1] = False
+    return random.permutation(present * random.integers(1, 4, (messages, terms)))
+
+
+def packed_counts(spark, counts, partitions=1):
+    rows = [(Vectors.sparse(len(row), np.flatnonzero(row), row[row > 0]),) for row in counts]
+    vectors = spark.sparkContext.parallelize(rows, partitions).toDF()
+    return topic_em.pack_vectors(vectors, np.ones(counts.shape[1]))
+
+
+def test_a_thousand_messages_pass_through_the_cache_as_one_block(spark):
+    counts = random_counts(1_000, 40)
+    rows = packed_counts(spark, counts).collect()
+    block, (sums,) = topic_em._assign_at_random(rows, np.ones(40), [(3, 40)], seed=1)
+    assert block.lengths.tolist() == sorted(filter(None, np.count_nonzero(counts, axis=1)))
+    sizes = np.add.reduceat(block.occurrences, block.lengths.cumsum() - block.lengths)
+    assert block.counts[0].sum(axis=0) == pytest.approx(sizes)
+    assert sums.sum(axis=0) == pytest.approx(counts.sum(axis=0))
+
+
+def test_an_iteration_is_exact_without_a_share_for_each_entry_and_topic():
+    random, counts = np.random.default_rng(1), random_counts(500, 300)
+    counts = counts[counts.any(axis=1)]
+    topics, own = random.random((40, 300)), random.random((40, len(counts)))
+    term_weights = random.random(300)
+    entries = counts.nonzero()[1], counts[counts > 0]
+    block = topic_em._Block(np.count_nonzero(counts, axis=1), *entries, [own])
+    parts = []
+    step = topic_em._reassign([block], term_weights, SimpleNamespace(value=[topics]), [3.5])
+    assert peak_bytes(lambda: parts.extend(step)) < 8 * len(topics) * len(block.term_ids) / 4
+    odds = (own + 2.5)[:, :, None] * topics[:, None, :]
+    shares = odds / odds.sum(axis=0) * counts * term_weights
+    np.testing.assert_allclose(parts[0].counts[0], shares.sum(axis=2), rtol=1e-12)
+    np.testing.assert_allclose(parts[1][0], shares.sum(axis=1), rtol=1e-12)
