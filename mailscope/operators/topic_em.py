@@ -26,6 +26,8 @@ _ENTRIES_PER_BLOCK = 1 << 19
 # These times the number of topics should fit into a processor's cache.
 _ENTRIES_PER_DRAW = 4_096
 _ENTRIES_PER_PRODUCT = 1_024
+# A task passes its blocks to Python and back, and can stall if they fill the connection.
+_BYTES_PER_TASK = 24 << 20
 # Partial sums beyond this size in all are first added up on the executors.
 _MAX_COLLECTED_BYTES = 16 << 20
 _DRAWS_AT_ONCE = 4_096
@@ -116,7 +118,7 @@ def fit_term_counts(
     shapes = [(topic_count, term_count) for topic_count in topic_counts]
     start = partial(_assign_at_random, term_weights=term_weights, shapes=shapes, seed=seed)
     reassign = partial(_reassign, term_weights=term_weights, doc_concentrations=doc_concentrations)
-    states, shared = [packed.rdd.mapPartitions(start)], []
+    states, shared = [_in_short_tasks(packed, sum(topic_counts)).rdd.mapPartitions(start)], []
     sums_bytes = 8 * sum(topic_counts) * term_count * states[0].getNumPartitions()
     depth = 1 if sums_bytes <= _MAX_COLLECTED_BYTES else 2
     try:
@@ -135,6 +137,17 @@ def fit_term_counts(
             broadcast.destroy()
 
 
+def _in_short_tasks(packed: DataFrame, topic_count: int) -> DataFrame:
+    """Deal the blocks of large partitions out to more tasks, equally many for each core."""
+    counts_bytes = F.length("lengths") / 4 * 8 * topic_count
+    block_bytes = counts_bytes + F.length("term_ids") + F.length("occurrences")
+    tasks = math.ceil(packed.agg(F.zeroifnull(F.sum(block_bytes))).first()[0] / _BYTES_PER_TASK)
+    if tasks <= packed.rdd.getNumPartitions():
+        return packed
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    return packed.repartition(math.ceil(tasks / cores) * cores)
+
+
 def _cache_and_sum(state: RDD[_Part], depth: int) -> list[np.ndarray]:
     sums = state.persist(StorageLevel.MEMORY_AND_DISK).filter(lambda part: isinstance(part, list))
     return sums.treeReduce(lambda these, those: list(map(np.add, these, those)), depth)

@@ -85,3 +85,20 @@ def test_an_iteration_is_exact_without_a_share_for_each_entry_and_topic():
     shares = odds / odds.sum(axis=0) * counts * term_weights
     np.testing.assert_allclose(parts[0].counts[0], shares.sum(axis=2), rtol=1e-12)
     np.testing.assert_allclose(parts[1][0], shares.sum(axis=1), rtol=1e-12)
+
+
+def test_large_partitions_give_the_same_topics_in_short_tasks(spark, monkeypatch):
+    def fit(packed):
+        priors = {"doc_concentrations": [3.5, 2.0], "topic_concentration": 1.1}
+        return topic_em.fit_term_counts(packed, np.ones(40), [2, 3], iterations=2, seed=1, **priors)
+
+    counts = random_counts(400, 40)
+    whole = packed_counts(spark, counts, partitions=2)
+    assert topic_em._in_short_tasks(whole, 5) is whole
+    expected = fit(whole)
+    monkeypatch.setattr(topic_em, "_ENTRIES_PER_BLOCK", 200)
+    monkeypatch.setattr(topic_em, "_BYTES_PER_TASK", 4_000)
+    packed = packed_counts(spark, counts, partitions=2)
+    tasks = topic_em._in_short_tasks(packed, 5).rdd.getNumPartitions()
+    assert tasks >= 8 and tasks % spark.sparkContext.defaultParallelism == 0
+    np.testing.assert_allclose(np.vstack(fit(packed)), np.vstack(expected), rtol=1e-12)
