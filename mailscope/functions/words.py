@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_WORD_LENGTH = 3
+_LOWER_CASE = bytes(range(256)).lower()
+_DELETED_BYTES = bytes(range(256)).translate(None, f"{string.ascii_letters} ".encode())
 
 # The default stop list: English filler words, then words left behind by markup and links.
 # Only words that can be tokens are listed, that is those of three or more letters.
@@ -39,6 +45,22 @@ def tokenize(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
     return F.filter(F.split(letters, " "), lambda word: F.octet_length(word) >= min_length)
 
 
+def tokenize_batch(texts: pa.Array) -> pa.Array:
+    """The words that :func:`tokenize` gives, for texts that pass through Python anyway."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    letters = [text.translate(_LOWER_CASE, _DELETED_BYTES) for text in encoded]
+    lists = pc.split_pattern(pa.array(letters, texts.type), " ")
+    pieces = lists.flatten()
+    kept = pc.greater_equal(pc.binary_length(pieces), MIN_WORD_LENGTH)
+    return pa.ListArray.from_arrays(offsets_of_kept(lists, kept), pieces.filter(kept))
+
+
+def offsets_of_kept(lists: pa.Array, kept: pa.Array) -> np.ndarray:
+    """Where each of the ``lists`` begins and ends among those of their words that are ``kept``."""
+    ends = pc.list_value_length(lists).fill_null(0).to_numpy().cumsum()
+    return np.flatnonzero(kept.to_numpy(zero_copy_only=False)).searchsorted(np.append(0, ends))
+
+
 def remove_stop_words(words: Column, stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> Column:
     """Drop the stop words, given in any case, from an array of lower-case words."""
     unwanted = sorted({word.lower() for word in stop_words})

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.functions.words import DEFAULT_STOP_WORDS, remove_stop_words, tokenize
+from mailscope.functions.words import (
+    DEFAULT_STOP_WORDS,
+    offsets_of_kept,
+    remove_stop_words,
+    tokenize,
+    tokenize_batch,
+)
 from mailscope.operators.messages import has_text
 from mailscope.operators.skew import balanced_join
 from mailscope.scratch import stage
@@ -107,15 +112,27 @@ class Lexicon:
 
     def apply(self, tokens: DataFrame) -> DataFrame:
         """Rewrite the array ``words`` of each row, keeping order, repeats and empty arrays."""
-        table = self.in_memory
-        if table is None:
+        if self.in_memory is None:
             return _rewrite_by_join(tokens, self.rewrites)
-        if table["lemma"].null_count == len(table) <= _MAX_LITERAL_WORDS:
-            words = remove_stop_words(F.col("words"), table["form"].to_pylist())
-        else:
+        if self._is_broadcast:
             words = _rewrite_in_place(F.col("words"), self._shared)
+        else:
+            words = remove_stop_words(F.col("words"), self.in_memory["form"].to_pylist())
         return tokens.withColumn("words", words)
 
+    def words_of(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+        """The columns in ``keep``, and the tokens of ``text`` as rewritten ``words``."""
+        if self._is_broadcast:
+            return rows.select(*keep, _tokenize_and_rewrite(text, self._shared).alias("words"))
+        return self.apply(rows.select(*keep, tokenize(text).alias("words")))
+
+    @property
+    def _is_broadcast(self) -> bool:
+        table = self.in_memory
+        if table is None:
+            return False
+        return table["lemma"].null_count < len(table) or len(table) > _MAX_LITERAL_WORDS
+
     @cached_property
     def _shared(self) -> Broadcast[pa.Table]:
         return self.rewrites.sparkSession.sparkContext.broadcast(self.in_memory)
@@ -126,17 +143,31 @@ def _rewrite_in_place(words: Column, rewrites: Broadcast[pa.Table]) -> Column:
 
     @F.arrow_udf("array<string>")
     def rewrite_words(lists: pa.Array) -> pa.Array:
-        forms, lemmas = (column.combine_chunks() for column in rewrites.value.columns)
-        flat = lists.flatten()
-        entry = pc.index_in(flat, forms.cast(flat.type))
-        rewritten = pc.if_else(entry.is_null(), flat, lemmas.take(entry))
-        owners = pc.list_parent_indices(lists).filter(rewritten.is_valid()).to_numpy()
-        offsets = np.append(0, np.bincount(owners, minlength=len(lists)).cumsum())
-        return pa.ListArray.from_arrays(offsets, rewritten.drop_null())
+        return _rewritten(lists, rewrites.value)
 
     return rewrite_words(words)
 
 
+def _tokenize_and_rewrite(text: Column, rewrites: Broadcast[pa.Table]) -> Column:
+    """A whole text is much cheaper to pass to Python than its words, so it is split there."""
+
+    @F.arrow_udf("array<string>")
+    def rewrite_texts(texts: pa.Array) -> pa.Array:
+        return _rewritten(tokenize_batch(texts), rewrites.value)
+
+    return rewrite_texts(text.cast("string"))
+
+
+def _rewritten(lists: pa.Array, rewrites: pa.Table) -> pa.Array:
+    forms, lemmas = (column.combine_chunks() for column in rewrites.columns)
+    words = lists.flatten().dictionary_encode()
+    entry = pc.index_in(words.dictionary, forms.cast(words.dictionary.type))
+    results = pc.if_else(entry.is_null(), words.dictionary, lemmas.take(entry))
+    kept = results.is_valid().take(words.indices)
+    offsets = offsets_of_kept(lists, kept)
+    return pa.ListArray.from_arrays(offsets, results.take(words.indices.filter(kept)))
+
+
 def _rewrite_by_join(tokens: DataFrame, rewrites: DataFrame) -> DataFrame:
     """The same result for a lexicon of any size, at the price of shuffling every word."""
     rows = stage(tokens.withColumn("_row", F.monotonically_increasing_id()), "tokens")
@@ -161,5 +192,4 @@ def prepare_tokens(
 
     Stop words go first, so an inflected stop word survives as its lemma.
     """
-    words = tokenize(F.col("message")).alias("words")
-    return lexicon.apply(messages.where(has_text()).select(*keep, words))
+    return lexicon.words_of(messages.where(has_text()), F.col("message"), keep)

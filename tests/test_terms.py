@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailscope.functions.words import tokenize
 from mailscope.operators import terms
 from mailscope.operators.search import SearchIndex
 from mailscope.operators.tokens import Lexicon, prepare_tokens
@@ -50,6 +52,32 @@ def test_tokens_and_lemmas(spark, wordnet_dir, either_plan):
     assert_rows(tokens, enumerate(LEMMAS.values()))
 
 
+def test_texts_for_a_dictionary_are_split_where_their_words_are_looked_up(spark, wordnet_dir):
+    # Made up for the test: random pieces, some of which are deliberately broken UTF-8.
+    pieces = [piece.encode() for piece in [*"  aZ@[`{7\t\n\0\xa0éİ\u212a😀", " The ", " Boxes "]]
+    pieces += [b"\xff", b"\xc3", b"\xe2\x82"]
+    dice = random.Random(0)
+    raw = [b"".join(dice.choices(pieces, k=size % 60)) for size in range(600)]
+    messages = frame(spark, "msg_id bigint, raw binary", enumerate([*raw, None]))
+    text, lexicon = F.col("raw").cast("string"), read_lexicon(spark, wordnet_dir)
+    tokens = rows_of(messages.where(text != "").select("msg_id", tokenize(text)))
+    expected = [
+        (msg_id, ["box" if word == "boxes" else word for word in words if word != "the"])
+        for msg_id, words in tokens
+    ]
+    prepared = prepare_tokens(messages.withColumn("message", text), lexicon)
+    assert_rows(prepared, expected)
+    unfolded = messages.repartition(2).withColumn("message", text)
+    assert "regexp_replace" not in plan_of(prepare_tokens(unfolded, lexicon))
+
+
+def test_a_dictionary_drops_missing_words(spark, wordnet_dir):
+    rows = enumerate([None, [], ["geese", None, "the", "geese"], [None]])
+    tokens = frame(spark, "msg_id bigint, words array<string>", rows)
+    rewritten = read_lexicon(spark, wordnet_dir).apply(tokens)
+    assert_rows(rewritten, enumerate([[], [], ["goose", "goose"], []]))
+
+
 def test_words_are_weighed_without_a_shuffle(spark, wordnet_dir):
     lexicon, messages = read_lexicon(spark, wordnet_dir), texts(spark, LEMMAS)
     assert "Exchange" not in plan_of(prepare_tokens(messages, lexicon))
